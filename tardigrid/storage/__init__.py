@@ -1,0 +1 @@
+"""Where results go: Parquet tables that are safe to write twice, and shared scratch space."""

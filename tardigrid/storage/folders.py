@@ -1,0 +1,67 @@
+"""Folders on any file system that Spark can reach: local, HDFS or an object store."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path with the few file-system operations that the DataFrame API lacks."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path)
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._location)
+
+    def names(self) -> list[str]:
+        """What lies directly inside; nothing if the folder is missing."""
+        if not self.exists():
+            return []
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
+
+    def partitions(self, column: str) -> list[str]:
+        """The values of the ``column=value`` folders directly inside."""
+        prefix = f"{column}="
+        return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
+
+    def move_to(self, target: Folder) -> bool:
+        """Rename the folder, unless the target is taken. Tells whether it moved."""
+        if target.exists():
+            return False
+        self._files.mkdirs(target._location.getParent())
+        if not self._files.rename(self._location, target._location):
+            raise OSError(f"could not move {self.path} to {target.path}")
+        return True
+
+    def new_child(self, label: str) -> OwnFolder:
+        """Create a folder inside this one, under a name that was never used before."""
+        child = OwnFolder(self.spark, f"{self.path}/{label}-{uuid.uuid4().hex}")
+        if not child._files.mkdirs(child._location):
+            raise OSError(f"could not create {child.path}")
+        return child
+
+
+class OwnFolder(Folder):
+    """A folder that this process created. Only such folders can be removed."""
+
+    def publish_as(self, target: Folder) -> OwnFolder | None:
+        """Move to ``target`` and return the folder there; if that is taken, discard this one."""
+        if self.move_to(target):
+            return OwnFolder(self.spark, target.path)
+        self.remove()
+        return None
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._location)

@@ -1,0 +1,74 @@
+"""Intermediate tables in the cluster's shared checkpoint folder, safe from the loss of executors."""
+
+import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tardigrid.storage.folders import Folder, OwnFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tardigrid-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new, empty, shared folder that lasts as long as the application."""
+    folder = Folder(spark, _shared_root(spark)).new_child(f"tardigrid-{label}")
+    folder.remove_at_exit()
+    return folder
+
+
+def output_path(spark: SparkSession, chosen: str | None) -> str:
+    """Where a job writes: the caller's choice, or else an unused path in scratch space."""
+    return chosen or f"{scratch_folder(spark, 'job').path}/output"
+
+
+def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and read them back.
+
+    This cuts the lineage, and gives the plans that follow true sizes and column pruning.
+    """
+    return _store(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def iterate(
+    start: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    finished: Callable[[DataFrame], bool],
+) -> DataFrame:
+    """Apply ``step`` until ``finished`` holds, storing each pass and dropping the one before."""
+    rows, previous = start, None
+    while True:
+        folder = scratch_folder(start.sparkSession, "pass")
+        rows = _store(step(rows), folder)
+        if previous:
+            previous.remove()
+        if finished(rows):
+            return rows
+        previous = folder
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that feed several writes. A lost block is recomputed from its lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

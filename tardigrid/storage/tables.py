@@ -1,0 +1,141 @@
+"""Plain Parquet tables whose writes can be repeated without doubling or destroying anything.
+
+No writer here overwrites. Micro-batches are staged in a hidden folder and renamed into place, which
+asks of the file system the same atomic rename that Spark's streaming checkpoints do.
+"""
+
+from collections import deque
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tardigrid.storage.folders import Folder, OwnFolder
+from tardigrid.storage.scratch import cached
+
+DAY = "event_date"
+
+
+def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """A table without rows, which the optimizer removes from unions and joins."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    return spark.range(1).select(*nulls).limit(0)
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new table and read it back. An existing path is an error."""
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def insert_missing(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Add the rows whose keys the table lacks, and read the table back.
+
+    A rerun adds nothing, and a run after a crash adds just what is missing. Rows that have an
+    ``event_date`` are laid out by it, and are compared only with the stored rows of their days.
+    """
+    spark = rows.sparkSession
+    layout = [DAY] if DAY in rows.columns else []
+
+    def stored() -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+    def append(new: DataFrame) -> None:
+        new.write.mode("append").partitionBy(*layout).parquet(path)
+
+    if not Folder(spark, path).exists():
+        append(rows)
+        return stored()
+    with cached(rows):
+        rivals = _on_days_of(stored(), rows) if layout else stored()
+        append(rows.join(rivals, list(keys), "left_anti").select(*rows.columns))
+    return stored()
+
+
+def _on_days_of(table: DataFrame, rows: DataFrame) -> DataFrame:
+    # Times have at most 13 digits, so the calendar limits this set to 115,741 days.
+    days = rows.agg(F.collect_set(DAY)).scalar()
+    return table.where(F.col(DAY).isNull() | F.array_contains(days, F.col(DAY)))
+
+
+def _stage(rows: DataFrame, table: Folder, layout: Sequence[str] = ()) -> OwnFolder:
+    staged = table.new_child("_staged")
+    rows.write.mode("append").partitionBy(*layout).parquet(staged.path)
+    return staged
+
+
+class BatchLog:
+    """A table that grows by one folder per micro-batch; a batch that comes again is ignored.
+
+    With ``by_day`` the layout is ``event_date=.../batch_id=...``, otherwise ``batch_id=...``.
+    """
+
+    def __init__(self, folder: Folder, schema: str | StructType, by_day: bool = False):
+        self._folder = folder
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._by_day = by_day
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        rows = rows.select(*self._schema.names)
+        batch = f"batch_id={batch_id}"
+        if not self._by_day:
+            _stage(rows, self._folder).publish_as(self._folder / batch)
+            return
+        staged = _stage(rows, self._folder, [DAY])
+        for day in staged.partitions(DAY):
+            (staged / f"{DAY}={day}").move_to(self._folder / f"{DAY}={day}/{batch}")
+        staged.remove()
+
+    def read_batches(self) -> DataFrame:
+        """All rows, each with the ``batch_id`` that brought it."""
+        schema = StructType(list(self._schema)).add("batch_id", "long")
+        if not self._folder.exists():
+            return empty_table(self._folder.spark, schema)
+        stored = self._folder.spark.read.schema(schema).parquet(self._folder.path)
+        return stored.select(*schema.names)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch. Without a layout by day, no other batch is even listed."""
+        if self._by_day:
+            return self.read_batches().where(F.col("batch_id") == batch_id).drop("batch_id")
+        path = f"{self._folder.path}/batch_id={batch_id}"
+        return self._folder.spark.read.schema(self._schema).parquet(path)
+
+    def read(self) -> DataFrame:
+        return self.read_batches().drop("batch_id")
+
+
+class SnapshotTable:
+    """A table that is replaced as a whole, one ``version=N`` folder at a time.
+
+    Readers always see a complete version, and a version that comes again is ignored. Of the
+    versions that this object wrote, it keeps the last ``keep``; it never removes any other.
+    """
+
+    def __init__(self, folder: Folder, schema: str | StructType, keep: int = 10):
+        if keep < 2:
+            raise ValueError("a repeated batch needs the version before it: keep at least 2")
+        self._folder = folder
+        self._schema = schema
+        self._keep = keep
+        self._written: deque[OwnFolder] = deque()
+
+    def versions(self) -> list[int]:
+        return sorted(int(version) for version in self._folder.partitions("version"))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest version, or the newest one below ``before``. Empty if there is none."""
+        versions = [version for version in self.versions() if before is None or version < before]
+        if not versions:
+            return empty_table(self._folder.spark, self._schema)
+        path = f"{self._folder.path}/version={versions[-1]}"
+        return self._folder.spark.read.schema(self._schema).parquet(path)
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        published = _stage(rows, self._folder).publish_as(self._folder / f"version={version}")
+        if published:
+            self._written.append(published)
+        if len(self._written) > self._keep:
+            self._written.popleft().remove()
