@@ -1,50 +1,60 @@
-"""Strict JSON reading on top of ``from_json``, which alone forgives too much."""
+"""Strict JSON reading on top of ``from_json``, which alone forgives too much.
+
+It stops at the end of the first value and ignores what follows, it can resume after a syntax error,
+and it renders an object as text where text was asked for. The checks here that need a second look at
+a line stand in later branches of a ``CASE``, so only the rare suspicious lines pay for them.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false"}
-_END_KEY = "tardigrid: end of text"
-_CORRUPT = "tardigrid_corrupt_text"
+_END = "tardigrid_end_of_text"
+_COMPLAINT = "tardigrid_complaint"
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _COMPLAINT}
+
 
+def _framed(text: Column) -> Column:
+    """The text inside an outer object, whose last key a parser reaches only by reading all of it."""
+    return F.concat(F.lit('{"values":['), text, F.lit(f'],"{_END}":true}}'))
 
-def _is_one_value(text: Column) -> Column:
-    """Whether the text is one complete JSON value with nothing after it.
 
-    Spark's JSON functions stop at the end of the first value. Placing the text inside an outer
-    object makes them read all of it before they can reach that object's last key.
-    """
-    framed = F.concat(F.lit('{"":'), text, F.lit(f',"{_END_KEY}":0}}'))
-    return F.json_object_keys(framed) == F.array(F.lit(""), F.lit(_END_KEY))
+def read_framed(text: Column, kind: str) -> Column:
+    """Parse a text as the type ``kind``. Pass the result to :func:`sole_value`."""
+    schema = f"values array<{kind}>, {_END} boolean, {_COMPLAINT} string"
+    return F.from_json(_framed(text), schema, _OPTIONS)
 
 
-def parse_object(text: Column, schema: str) -> Column:
-    """A struct by ``schema``. A mistyped field alone is null; of a broken text, all fields are."""
-    return F.when(_is_one_value(text), F.from_json(text, schema, _STRICT))
+def sole_value(reading: Column, text: Column) -> Column:
+    """What was read, if the text is one well-formed value. A mistyped field alone is null."""
+    value = F.when(reading[_END] & (F.size(reading["values"]) == 1), reading["values"][0])
+    well_formed = F.json_object_keys(_framed(text)).isNotNull()
+    return F.when(reading[_COMPLAINT].isNull(), value).when(well_formed, value)
 
 
 def is_object(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON object. Never null."""
-    options = _STRICT | {"columnNameOfCorruptRecord": _CORRUPT}
-    complaint = F.from_json(text, f"{_CORRUPT} string", options)[_CORRUPT]
-    return F.coalesce(_is_one_value(text) & complaint.isNull(), F.lit(False))
+    complaint = F.from_json(text, f"{_COMPLAINT} string", _OPTIONS)[_COMPLAINT]
+    alone = sole_value(read_framed(text, "struct<>"), text).isNotNull()
+    return complaint.isNull() & alone
+
+
+def is_string_at(text: Column, path: str) -> Column:
+    """Whether the text has a JSON string at the path."""
+    member = F.try_variant_get(F.try_parse_json(text), path, "variant")
+    return F.schema_of_variant(member) == "STRING"
+
+
+def scalar_text(parsed: Column, text: Column, path: str) -> Column:
+    """A text field parsed from that path of the text, or null if an object or array stood there."""
+    looks_nested = parsed.startswith("[") | parsed.startswith('{"') | (parsed == "{}")
+    return F.when(~looks_nested, parsed).when(is_string_at(text, path), parsed)
 
 
 def json_type(variant_schema: Column) -> Column:
-    """What ``schema_of_variant`` says, in JSON's words: string, number, boolean, null, object, array."""
+    """A ``schema_of_variant`` in JSON's words: string, number, boolean, null, object or array."""
     name = F.lower(F.substring_index(variant_schema, "<", 1))
     return (
         F.when(name.isNull() | (name == "void"), "null")
         .when(name.isin("string", "boolean", "object", "array"), name)
         .otherwise("number")
     )
-
-
-def scalar_text(parsed: Column, written: Column) -> Column:
-    """A parsed text field, or null if an object or an array stood in its place.
-
-    ``from_json`` renders those as text. ``written`` is the same field read as a variant; it is
-    evaluated only for the rare values that begin like JSON.
-    """
-    suspect = parsed.startswith("[") | parsed.startswith('{"') | (parsed == "{}")
-    return F.when(~suspect | (F.schema_of_variant(written) == "STRING"), parsed)

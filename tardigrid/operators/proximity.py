@@ -9,18 +9,20 @@ from tardigrid.functions.geo import distance_m, earth_centred
 
 _AXES = ("_x", "_y", "_z")
 
+# Narrower cubes would mean more copies to shuffle, wider ones more distances to work out.
+_CUBE_WIDTH_IN_RADII = 6
+
 
 def close_pairs(points: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
     """The keys, ``id_a`` and ``id_b`` of every two points with equal keys within ``radius_m``.
 
-    ``points`` has one row per keys and ``id``, with ``lat`` and ``lng``. Space is cut into cubes
-    twice the radius wide. A point lives in one cube and visits the eight that its radius can reach,
-    so every close pair meets exactly once, at the poles and across the date line too.
+    ``points`` has one row per keys and ``id``, with ``lat`` and ``lng``. Space is cut into cubes. A
+    point lives in one and visits those that its radius reaches, 2.4 on average, so every close pair
+    meets exactly once, at the poles and across the date line too.
     """
     position = earth_centred(F.col("lat"), F.col("lng"))
-    placed = points.withColumns(
-        {axis: metres / (2 * radius_m) for axis, metres in zip(_AXES, position)}
-    )
+    width, reach = _CUBE_WIDTH_IN_RADII * radius_m, 1 / _CUBE_WIDTH_IN_RADII
+    placed = points.withColumns({axis: metres / width for axis, metres in zip(_AXES, position)})
 
     def side(suffix: str) -> DataFrame:
         own = [F.col(name).alias(f"{name}_{suffix}") for name in ("id", "lat", "lng")]
@@ -29,8 +31,8 @@ def close_pairs(points: DataFrame, keys: Sequence[str], radius_m: float) -> Data
     residents = side("b").withColumns({axis: F.floor(axis) for axis in _AXES})
     visitors = side("a")
     for axis in _AXES:
-        nearest_wall = F.floor(F.col(axis) + 0.5)
-        visitors = visitors.withColumn(axis, F.explode(F.array(nearest_wall - 1, nearest_wall)))
+        reached = F.sequence(F.floor(F.col(axis) - reach), F.floor(F.col(axis) + reach))
+        visitors = visitors.withColumn(axis, F.explode(reached))
     apart = distance_m(F.col("lat_a"), F.col("lng_a"), F.col("lat_b"), F.col("lng_b"))
     return (
         visitors.join(residents, [*keys, *_AXES])

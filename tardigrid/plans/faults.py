@@ -27,6 +27,10 @@ SUSPECT_SCORE = 4.0
 _CLEAR_MOVE_M = 30
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
+# The share of the fleet that is taken to be healthy when normal rates are learnt.
+_HEALTHY_SHARE = 0.95
+# A vehicle with more chances than this has no more say in what is normal.
+_FULL_WEIGHT_CHANCES = 200
 
 
 def _tally(rows: DataFrame, symptoms: Mapping[str, Column]) -> DataFrame:
@@ -75,29 +79,49 @@ def _motion_symptoms(reports: DataFrame) -> DataFrame:
     )
 
 
-def symptom_scores(reports: DataFrame) -> DataFrame:
-    """Per vehicle and symptom, by how many standard deviations its rate exceeds the normal one.
+def _normal_behaviour(tallies: DataFrame) -> DataFrame:
+    """One row per symptom: its ``normal_rate``, and the ``variation`` among healthy units.
 
-    Rates are compared as angles, ``asin(sqrt(rate))``, whose sampling variance is ``1 / (4 n)``
-    whatever the rate; so a vehicle with few reports cannot stand out by chance. Normal is the fleet's
-    median and spread its interquartile range, which the faulty units themselves hardly move.
+    The rate is a mean over the vehicles, leaving out the worst of them. The variation is the share
+    of the variance that lies between units, taken from the interquartile range of their rates on
+    the arcsine scale. Faulty units hardly move either figure.
     """
-    tallies = materialize(_value_symptoms(reports).unionByName(_motion_symptoms(reports)))
-    rate = F.col("hits") / F.col("chances")
-    angle = F.asin(F.sqrt(rate))
-    quartiles = F.percentile_approx(angle, [0.25, 0.5, 0.75])
-    # One row per symptom.
-    normal = tallies.groupBy("symptom").agg(
-        quartiles[1].alias("centre"), ((quartiles[2] - quartiles[0]) / _NORMAL_IQR).alias("spread")
+    rate = F.col("rate")
+    low, high, healthy = (F.percentile_approx(rate, share) for share in (0.25, 0.75, _HEALTHY_SHARE))
+    spread = (F.asin(F.sqrt(high)) - F.asin(F.sqrt(low))) / _NORMAL_IQR
+    limits = tallies.groupBy("symptom").agg(
+        healthy.alias("healthy_rate"), F.least(4 * spread * spread, F.lit(1.0)).alias("variation")
+    )
+    weight = F.least("chances", F.lit(_FULL_WEIGHT_CHANCES))
+    # Half a hit and half a miss keep a symptom that was never seen from being impossible.
+    normal_rate = (F.sum(weight * rate) + 0.5) / (F.sum(weight) + 1)
+    return (
+        tallies.join(F.broadcast(limits), "symptom")
+        .where(rate <= F.col("healthy_rate"))
+        .groupBy("symptom", "variation")
+        .agg(normal_rate.alias("normal_rate"))
     )
-    deviation = F.sqrt(F.pow("spread", 2) + 1 / (4 * F.col("chances")))
-    return tallies.join(F.broadcast(normal), "symptom").select(
+
+
+def symptom_scores(reports: DataFrame) -> DataFrame:
+    """Per vehicle and symptom, by about how many standard deviations its rate is above normal.
+
+    The score is the root of the binomial likelihood ratio, so it weighs the amount of evidence.
+    As healthy units differ too, ever more reports of one unit add ever less.
+    """
+    counts = _value_symptoms(reports).unionByName(_motion_symptoms(reports))
+    tallies = materialize(counts.withColumn("rate", F.col("hits") / F.col("chances")))
+    rate, normal, chances = F.col("rate"), F.col("normal_rate"), F.col("chances")
+    evidence = chances / (1 + (chances - 1) * F.col("variation"))
+    misses = F.when(rate < 1, (1 - rate) * F.log((1 - rate) / (1 - normal))).otherwise(0)
+    surprise = F.abs(rate * F.log(rate / normal) + misses)
+    return tallies.join(F.broadcast(_normal_behaviour(tallies)), "symptom").select(
         "id",
-        F.greatest((angle - F.col("centre")) / deviation, F.lit(0.0)).alias("score"),
+        F.when(rate > normal, F.sqrt(2 * evidence * surprise)).otherwise(0.0).alias("score"),
         "symptom",
-        rate.alias("rate"),
-        F.pow(F.sin("centre"), 2).alias("normal_rate"),
-        F.col("chances").alias("observation_count"),
+        "rate",
+        "normal_rate",
+        chances.alias("observation_count"),
     )
 
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tardigrid.functions.clock import RECENT_MS, received_ms
 from tardigrid.functions.geo import is_bearing, is_position
-from tardigrid.functions.json_text import json_type, parse_object
+from tardigrid.functions.json_text import json_type
 from tardigrid.functions.values import finite, flag
 from tardigrid.operators.filters import active, attributable
 from tardigrid.operators.ordered import with_equal_ranges, with_max_before
 from tardigrid.schema import ATTRIBUTES, WGS84
 from tardigrid.sources.tables import archive, feed_lines
-from tardigrid.sources.wire import feed_reports, with_computed_once
+from tardigrid.sources.wire import feed_reports, with_member
 from tardigrid.storage.scratch import materialize, output_path
 from tardigrid.storage.tables import insert_missing
 
@@ -23,14 +23,11 @@ def field_audit(lines: DataFrame) -> DataFrame:
     last one counts, as in parsing. Lines come in few shapes, so the shapes are counted first and
     only they are taken apart.
     """
-    members = parse_object(F.col("value"), "attributes map<string, variant>")["attributes"]
+    types = F.transform(F.map_values("attributes"), lambda value: F.schema_of_variant(value))
     shapes = (
-        with_computed_once(lines.select("value"), "members", members)
-        .where(F.col("members").isNotNull())
-        .groupBy(
-            F.map_keys("members").alias("keys"),
-            F.transform(F.map_values("members"), lambda value: F.schema_of_variant(value)).alias("types"),
-        )
+        with_member(lines, "value", "attributes", "map<string, variant>")
+        .where(F.col("attributes").isNotNull())
+        .groupBy(F.map_keys("attributes").alias("keys"), types.alias("types"))
         .agg(F.count("*").alias("line_count"))
     )
     declared = F.lit(list(ATTRIBUTES))

@@ -201,12 +201,14 @@ def answer_modes(
 ) -> dict[str, DataFrame]:
     """Answer the chosen questions over a folder of capture files.
 
-    A summary that is read more than once is stored first, so that the files are not parsed again.
+    Whatever is read more than once is stored first, so the files are parsed a single time.
     """
     groups = questions_by_summary(modes)
     if rules.clock != "reports":
         raise ValueError("capture files hold no arrival times: only the 'reports' clock applies")
     reports = active(captured_reports(read_capture_folder(spark, folder), QUESTION_FIELDS))
+    if len(groups) > 1:
+        reports = materialize(reports)
     answers = {}
     for summarise, questions in groups.items():
         summary = summarise(reports, rules)

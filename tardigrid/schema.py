@@ -31,8 +31,6 @@ WGS84 = 4326
 
 FEED_SCHEMA = "message_id bigint, received_at timestamp, value string"
 CAPTURE_SCHEMA = "file_name string, line_no bigint, raw_line string"
-# A line of a capture file. As a variant, a string can be told from an object in its place.
-ENVELOPE_SCHEMA = "value variant"
 ARCHIVE_SCHEMA = ", ".join(
     [
         "report_id bigint",
@@ -52,7 +50,7 @@ _TYPED_COLUMNS = ATTRIBUTES | {
 TYPED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _TYPED_COLUMNS.items())
 
 
-def report_schema(fields: Iterable[str] = ATTRIBUTES) -> str:
-    """The wire schema narrowed to ``fields``, so that the parser skips everything else."""
+def attributes_type(fields: Iterable[str] = ATTRIBUTES) -> str:
+    """The wire type of a report's attributes, narrowed so that the parser skips all other fields."""
     members = ", ".join(f"{name}: {ATTRIBUTES[name]}" for name in fields)
-    return f"attributes struct<{members}>"
+    return f"struct<{members}>"

@@ -10,7 +10,7 @@ from tardigrid.schema import FEED_SCHEMA
 from tardigrid.sources.captures import watch_capture_folder
 from tardigrid.sources.tables import feed_path
 from tardigrid.sources.wire import unwrap
-from tardigrid.storage.scratch import scratch_folder
+from tardigrid.storage.scratch import SPLITTABLE, scratch_folder
 
 LINES_PER_DELIVERY = 1_000_000_000
 
@@ -52,7 +52,7 @@ def replay(lines: DataFrame, arrival: Column, deliveries: int | None = None) ->
     count = deliveries or max(2, math.ceil(lines.count() / LINES_PER_DELIVERY))
     waiting, inbox = scratch_folder(spark, "recording"), scratch_folder(spark, "inbox")
     cut = with_equal_ranges(lines, arrival, "delivery", count)
-    cut.write.mode("append").partitionBy("delivery").parquet(waiting.path)
+    cut.write.mode("append").options(**SPLITTABLE).partitionBy("delivery").parquet(waiting.path)
     for number in sorted(waiting.partitions("delivery"), key=int):
         (waiting / f"delivery={number}").move_to(inbox / f"delivery-{number}")
         yield table_feed(spark, inbox.path, bytes_per_trigger=None)

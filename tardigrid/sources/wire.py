@@ -6,27 +6,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tardigrid.functions.clock import utc_day
-from tardigrid.functions.json_text import is_object, parse_object, scalar_text
+from tardigrid.functions.json_text import (
+    is_object,
+    is_string_at,
+    read_framed,
+    scalar_text,
+    sole_value,
+)
 from tardigrid.functions.values import epoch_ms, finite, flag
-from tardigrid.schema import ATTRIBUTES, ENVELOPE_SCHEMA, report_schema
+from tardigrid.schema import ATTRIBUTES, attributes_type
 
 
-def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that later filters use as it is.
+def with_member(rows: DataFrame, text: str, name: str, kind: str) -> DataFrame:
+    """Add the member ``name`` of the JSON object in the column ``text``; null if there is none.
 
     Catalyst copies a projected expression into every filter that it pushes down, and would parse
-    each line several times over. It pushes no filter through a generator.
+    each line several times over. It pushes no filter through a generator, hence the ``explode``.
     """
-    return rows.select("*", F.explode(F.array(costly)).alias(name))
+    reading = read_framed(F.col(text), f"struct<{name}: {kind}>")
+    read = rows.select("*", F.explode(F.array(reading)).alias("_reading"))
+    return read.withColumn(name, sole_value(F.col("_reading"), F.col(text))[name]).drop("_reading")
 
 
 def unwrap(capture_lines: DataFrame) -> DataFrame:
     """Add ``value``, the feed line inside ``raw_line``; null unless it is there as a JSON string."""
-    content = parse_object(F.col("raw_line"), ENVELOPE_SCHEMA)["value"]
-    is_text = F.schema_of_variant("_content") == "STRING"
-    opened = with_computed_once(capture_lines, "_content", content)
-    value = F.when(is_text, F.col("_content").cast("string"))
-    return with_computed_once(opened, "value", value).drop("_content")
+    line, value = F.col("raw_line"), F.col("value")
+    text = F.when(line.startswith('{"value":"'), value).when(is_string_at(line, "$.value"), value)
+    return with_member(capture_lines, "raw_line", "value", "string").withColumn("value", text)
 
 
 def parse_lines(lines: DataFrame, fields: Collection[str] = ATTRIBUTES) -> DataFrame:
@@ -35,18 +41,15 @@ def parse_lines(lines: DataFrame, fields: Collection[str] = ATTRIBUTES) -> DataF
     A line is readable if it is one JSON object with an object under ``attributes``. A missing or
     mistyped attribute is null and spares the others.
     """
-    line = F.col("value")
-    parsed = parse_object(line, report_schema(fields))["attributes"]
+    attributes = F.col("attributes")
 
     def attribute(name: str) -> Column:
-        value = F.col("_attributes")[name]
         if ATTRIBUTES[name] != "string":
-            return value.alias(name)
-        written = F.from_json(line, f"attributes struct<{name}: variant>")["attributes"][name]
-        return scalar_text(value, written).alias(name)
+            return attributes[name].alias(name)
+        return scalar_text(attributes[name], F.col("value"), f"$.attributes.{name}").alias(name)
 
-    return with_computed_once(lines, "_attributes", parsed).select(
-        *lines.columns, F.col("_attributes").isNotNull().alias("readable"), *map(attribute, fields)
+    return with_member(lines, "value", "attributes", attributes_type(fields)).select(
+        *lines.columns, attributes.isNotNull().alias("readable"), *map(attribute, fields)
     )
 
 

@@ -10,6 +10,9 @@ from tardigrid.storage.folders import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Small row groups let many tasks share a file that one task wrote.
+SPLITTABLE = {"parquet.block.size": str(8 * 2**20)}
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -35,7 +38,7 @@ def output_path(spark: SparkSession, chosen: str | None) -> str:
 
 
 def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.mode("append").options(**SPLITTABLE).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tardigrid.functions.clock import received_ms
-from tardigrid.operators.filters import active, is_active
+from tardigrid.operators.filters import is_active
 from tardigrid.plans.questions import (
     DEFAULT_RULES,
     MODES,
@@ -35,8 +35,8 @@ from tardigrid.plans.questions import (
 from tardigrid.schema import FEED_SCHEMA
 from tardigrid.sources.feeds import recorded_feed, replay
 from tardigrid.sources.tables import feed_lines
-from tardigrid.sources.wire import clean, feed_reports, parse_lines
-from tardigrid.storage.scratch import cached, output_path
+from tardigrid.sources.wire import clean, parse_lines
+from tardigrid.storage.scratch import SPLITTABLE, cached, output_path
 from tardigrid.storage.tables import BatchLog, SnapshotTable, empty_table
 from tardigrid.streaming.job import TRIGGER_INTERVAL, StreamJob, await_all
 from tardigrid.streaming.operators import first_sightings
@@ -57,8 +57,34 @@ def print_rows(mode: str, batch_id: int, rows: DataFrame) -> None:
         print(end="", flush=True)
 
 
+def _counted_values(lines: DataFrame) -> DataFrame:
+    """Each line's arrival and, if it is an active report, what the questions need of it.
+
+    Every line moves the wall clock, so those that do not count stay, with nulls for values.
+    """
+    values = [F.when(is_active(), F.col(name)).alias(name) for name in QUESTION_FIELDS]
+    return clean(parse_lines(lines, QUESTION_FIELDS)).select("received_at", *values)
+
+
+class _SharedParse(StreamJob):
+    """Parses the feed into a table that several queries follow, so that it is read only once."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._table = self.folder / "values"
+        self._schema = _counted_values(empty_table(spark, FEED_SCHEMA)).schema
+
+    def writer(self, lines: DataFrame) -> DataStreamWriter:
+        writer = _counted_values(lines).writeStream.format("parquet")
+        return writer.options(path=self._table.path, **SPLITTABLE)
+
+    def result(self) -> DataFrame:
+        """The table as a stream."""
+        return self.spark.readStream.schema(self._schema).parquet(self._table.path)
+
+
 class _QuestionJob(StreamJob):
-    """One streaming query that serves all the questions of one summary."""
+    """One streaming query over counted values, which serves all the questions of one summary."""
 
     def __init__(
         self,
@@ -88,7 +114,7 @@ class _Sightings(_QuestionJob):
     """
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        new = first_sightings(headings(active(feed_reports(lines, QUESTION_FIELDS)), self.rules))
+        new = first_sightings(headings(lines, self.rules))
         return new.writeStream.outputMode("update").foreachBatch(self._publish)
 
     def answer(self, mode: str) -> DataFrame:
@@ -117,12 +143,12 @@ class _WholeAnswers(_QuestionJob):
 
     @abstractmethod
     def summarise(self, lines: DataFrame) -> DataFrame:
-        """The summary of some feed lines."""
+        """The summary of some counted values."""
 
     def answer(self, mode: str) -> DataFrame:
         if self._tables[mode].versions():
             return self._tables[mode].read()
-        nothing = self.summarise(empty_table(self.spark, FEED_SCHEMA))
+        nothing = self.summarise(_counted_values(empty_table(self.spark, FEED_SCHEMA)))
         return self.questions[mode].answer(nothing, self.rules)
 
     def publish(self, summary: DataFrame, batch_id: int) -> None:
@@ -136,17 +162,10 @@ class _VehicleAnswers(_WholeAnswers):
     """Keeps one row per vehicle in the state store."""
 
     def summarise(self, lines: DataFrame) -> DataFrame:
-        # Every line moves the wall clock, so those that do not count stay, stripped of their values.
-        counted = [F.when(is_active(), F.col(name)).alias(name) for name in QUESTION_FIELDS]
-        return (
-            clean(parse_lines(lines, QUESTION_FIELDS))
-            .select("received_at", *counted)
-            .groupBy("id")
-            .agg(
-                *vehicle_facts(self.rules),
-                F.min(received_ms()).alias("first_arrival"),
-                F.max(received_ms()).alias("last_arrival"),
-            )
+        return lines.groupBy("id").agg(
+            *vehicle_facts(self.rules),
+            F.min(received_ms()).alias("first_arrival"),
+            F.max(received_ms()).alias("last_arrival"),
         )
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
@@ -165,13 +184,10 @@ class _GapAnswers(_WholeAnswers):
         self._state = SnapshotTable(self.folder / "state", "id string, lastupdate bigint")
 
     def summarise(self, lines: DataFrame) -> DataFrame:
-        return two_newest_times(self._times(lines))
+        return two_newest_times(lines)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return self._times(lines).writeStream.foreachBatch(self._apply)
-
-    def _times(self, lines: DataFrame) -> DataFrame:
-        return active(feed_reports(lines, ["id", "isinactive", "lastupdate"])).select("id", "lastupdate")
+        return lines.select("id", "lastupdate").writeStream.foreachBatch(self._apply)
 
     def _apply(self, times: DataFrame, batch_id: int) -> None:
         known = self._state.read(before=batch_id)
@@ -189,7 +205,8 @@ _JOBS = {
 class LiveQuestions:
     """Keeps the chosen modes answered: ``north`` by its new rows, the others by their whole result.
 
-    Modes that need the same summary share one streaming query and one state.
+    Modes that need the same summary share one streaming query and one state. A folder belongs to
+    the source, modes and rules that it was first run with.
     """
 
     def __init__(
@@ -206,14 +223,22 @@ class LiveQuestions:
         for summarise, questions in groups.items():
             name, job = _JOBS[summarise]
             self._jobs.append(job(spark, f"{root}/{name}", questions, rules, viewer))
+        self._shared = _SharedParse(spark, f"{root}/parsed") if len(groups) > 1 else None
 
-    def start(self, lines: DataFrame, interval: str | None = TRIGGER_INTERVAL) -> list[StreamingQuery]:
-        """Run every ``interval`` or, given None, until the lines available now are done."""
-        return [job.start(lines, interval) for job in self._jobs]
+    def start(self, lines: DataFrame, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:
+        """Resume, and publish every ``interval`` until the returned queries are stopped."""
+        if self._shared is None:
+            return self._start_jobs(_counted_values(lines), interval)
+        parser = self._shared.start(lines, interval)
+        return [parser, *self._start_jobs(self._shared.result(), interval)]
 
     def drain(self, lines: DataFrame) -> None:
         """Resume, process the lines that are available, and stop."""
-        await_all(self.start(lines, interval=None))
+        values = self._shared.drain(lines) if self._shared else _counted_values(lines)
+        await_all(self._start_jobs(values, interval=None))
+
+    def _start_jobs(self, values: DataFrame, interval: str | None) -> list[StreamingQuery]:
+        return [job.start(values, interval) for job in self._jobs]
 
     def answers(self) -> dict[str, DataFrame]:
         """The answers as last published."""
@@ -246,6 +271,9 @@ class WallClockDelay(_VehicleAnswers):
     def __init__(self, spark: SparkSession, folder: str | None = None, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder, {"clocks": self._QUESTION}, rules)
 
+    def writer(self, lines: DataFrame) -> DataStreamWriter:
+        return super().writer(_counted_values(lines))
+
     def result(self) -> DataFrame:
         return self.answer("clocks")
 
