@@ -52,11 +52,12 @@ def _with_prerequisites(name: str) -> dict[str, str]:
     return parts | {name: text}
 
 
-def statements() -> dict[str, str]:
-    """For each job that has one, a self-contained statement over the three raw tables."""
+def statement(name: str) -> str:
+    """A self-contained statement over the three raw tables, for a job that has one."""
+    views = ",\n".join(f"{view} AS (\n{text})" for view, text in _with_prerequisites(name).items())
+    return f"WITH {views}\nSELECT * FROM {name}"
 
-    def assemble(name: str) -> str:
-        views = ",\n".join(f"{view} AS (\n{text})" for view, text in _with_prerequisites(name).items())
-        return f"WITH {views}\nSELECT * FROM {name}"
 
-    return {name: assemble(name) for name in jobs() if _sql_file(name)}
+def statements() -> dict[str, str]:
+    """The statement of every job that has one."""
+    return {name: statement(name) for name in jobs() if _sql_file(name)}

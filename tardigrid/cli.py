@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tardigrid import catalog
 from tardigrid.plans.questions import CLOCKS, DEFAULT_RULES, MODES, Rules, answer_modes
 from tardigrid.session import build_session
+from tardigrid.sinks.console import print_rows
+from tardigrid.sinks.tables import write_table
 from tardigrid.sources.captures import watch_capture_folder
 from tardigrid.sources.feeds import capture_feed, socket_feed, table_feed
-from tardigrid.storage.tables import write_table
 from tardigrid.streaming.capture import CaptureIngest, Recorder
 from tardigrid.streaming.job import TRIGGER_INTERVAL, await_all
-from tardigrid.streaming.questions import CONSOLE_ROWS, LiveQuestions, print_rows
+from tardigrid.streaming.questions import LiveQuestions
 
 
 def _question_options() -> argparse.ArgumentParser:
@@ -115,11 +116,12 @@ def _interval(arguments: argparse.Namespace) -> str | None:
 
 def _answer(arguments: argparse.Namespace) -> None:
     """Answer one question over a folder of capture files."""
-    spark = build_session(f"tardigrid answer {arguments.mode}")
-    rows = answer_modes(spark, arguments.input, [arguments.mode], _rules(arguments))[arguments.mode]
+    mode = arguments.mode
+    spark = build_session(f"tardigrid answer {mode}")
+    rows = answer_modes(spark, arguments.input, [mode], _rules(arguments))[mode]
     if arguments.output:
-        rows = write_table(rows, arguments.output)
-    rows.show(CONSOLE_ROWS, truncate=False)
+        rows = MODES[mode].present(write_table(rows, arguments.output))
+    print_rows(mode, rows)
 
 
 def _follow(arguments: argparse.Namespace) -> None:

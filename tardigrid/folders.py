@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def names(self) -> list[str]:
         """What lies directly inside; nothing if the folder is missing."""
         if not self.exists():
@@ -33,6 +38,11 @@ class Folder:
         prefix = f"{column}="
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
+    def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        if not self._files.mkdirs(self._location):
+            raise OSError(f"could not create {self.path}")
+
     def move_to(self, target: Folder) -> bool:
         """Rename the folder, unless the target is taken. Tells whether it moved."""
         if target.exists():
@@ -45,14 +55,28 @@ class Folder:
     def new_child(self, label: str) -> OwnFolder:
         """Create a folder inside this one, under a name that was never used before."""
         child = OwnFolder(self.spark, f"{self.path}/{label}-{uuid.uuid4().hex}")
-        if not child._files.mkdirs(child._location):
-            raise OSError(f"could not create {child.path}")
+        child.create()
+        return child
+
+    def fill_once(self, name: str, write: Callable[[str], None]) -> Folder:
+        """The child ``name``. If it is missing, ``write`` fills a hidden path that becomes it."""
+        child = self / name
+        if not child.exists():
+            staged = self.new_child("_staged")
+            write(staged.path)
+            staged.publish_as(child)
         return child
 
 
 class OwnFolder(Folder):
     """A folder that this process created. Only such folders can be removed."""
 
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
     def publish_as(self, target: Folder) -> OwnFolder | None:
         """Move to ``target`` and return the folder there; if that is taken, discard this one."""
         if self.move_to(target):
@@ -61,6 +85,7 @@ class OwnFolder(Folder):
         return None
 
     def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._location)
         self._files.delete(self._location, True)
 
     def remove_at_exit(self) -> None:

@@ -1,10 +1,12 @@
 """Strict JSON reading on top of ``from_json``, which alone forgives too much.
 
-It stops at the end of the first value and ignores what follows, it can resume after a syntax error,
-and it renders an object as text where text was asked for. The checks here that need a second look at
+It stops at the end of the first value and ignores what follows, it can resume after a syntax
+error, and it renders an object as text where text was asked for. Checks that need a second look at
 a line stand in later branches of a ``CASE``, so only the rare suspicious lines pay for them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,40 +16,54 @@ _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _COMPLAIN
 
 
 def _framed(text: Column) -> Column:
-    """The text inside an outer object, whose last key a parser reaches only by reading all of it."""
+    """The text inside an outer object, whose last key a parser reaches only by reading it all."""
     return F.concat(F.lit('{"values":['), text, F.lit(f'],"{_END}":true}}'))
 
 
-def read_framed(text: Column, kind: str) -> Column:
-    """Parse a text as the type ``kind``. Pass the result to :func:`sole_value`."""
+def _parse(text: Column, kind: str) -> Column:
+    """An array of one element: the text as a ``kind``, or null unless it is one sound value."""
     schema = f"values array<{kind}>, {_END} boolean, {_COMPLAINT} string"
-    return F.from_json(_framed(text), schema, _OPTIONS)
+    framed = _framed(text)
+
+    def sole_value(reading: Column) -> Column:
+        sound = reading[_COMPLAINT].isNull() | F.json_object_keys(framed).isNotNull()
+        alone = reading[_END] & (F.size(reading["values"]) == 1)
+        return F.when(alone & sound, reading["values"][0])
+
+    return F.transform(F.array(F.from_json(framed, schema, _OPTIONS)), sole_value)
+
+
+def member_columns(
+    text: Column, name: str, kind: str, columns: Callable[[Column], list[Column]]
+) -> Column:
+    """For ``select``: the ``columns`` made from one member of the JSON object in the text.
 
+    The member is null if the text is no such object. Within it, a mistyped field alone is null.
 
-def sole_value(reading: Column, text: Column) -> Column:
-    """What was read, if the text is one well-formed value. A mistyped field alone is null."""
-    value = F.when(reading[_END] & (F.size(reading["values"]) == 1), reading["values"][0])
-    well_formed = F.json_object_keys(_framed(text)).isNotNull()
-    return F.when(reading[_COMPLAINT].isNull(), value).when(well_formed, value)
+    Catalyst copies a projected expression into every filter that it pushes down. That would parse
+    a line several times over, in methods too long for the JVM to compile. It pushes nothing
+    through a generator, hence the ``inline``.
+    """
+    parsed = _parse(text, f"struct<{name}: {kind}>")
+    return F.inline(F.transform(parsed, lambda whole: F.struct(*columns(whole[name]))))
 
 
 def is_object(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON object. Never null."""
     complaint = F.from_json(text, f"{_COMPLAINT} string", _OPTIONS)[_COMPLAINT]
-    alone = sole_value(read_framed(text, "struct<>"), text).isNotNull()
-    return complaint.isNull() & alone
+    return complaint.isNull() & _parse(text, "struct<>")[0].isNotNull()
 
 
 def is_string_at(text: Column, path: str) -> Column:
     """Whether the text has a JSON string at the path."""
-    member = F.try_variant_get(F.try_parse_json(text), path, "variant")
-    return F.schema_of_variant(member) == "STRING"
+    found = F.try_variant_get(F.try_parse_json(text), path, "variant")
+    return F.schema_of_variant(found) == "STRING"
 
 
 def scalar_text(parsed: Column, text: Column, path: str) -> Column:
-    """A text field parsed from that path of the text, or null if an object or array stood there."""
+    """A text field parsed from that path, or null if an object or an array stood there."""
     looks_nested = parsed.startswith("[") | parsed.startswith('{"') | (parsed == "{}")
-    return F.when(~looks_nested, parsed).when(is_string_at(text, path), parsed)
+    return F.when(~looks_nested | (parsed.isNotNull() & is_string_at(text, path)), parsed)
 
 
 def json_type(variant_schema: Column) -> Column:

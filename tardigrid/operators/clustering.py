@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 Centre = tuple[float, float]
@@ -15,9 +15,9 @@ def cluster_positions(points: DataFrame, count: int, tolerance: float = 0.002) -
     """``cluster``, ``lat``, ``lng`` and total ``weight`` of ``count`` centres, numbered from 1.
 
     ``points`` is a stored table of distinct ``lat`` and ``lng`` with their ``weight``; if there are
-    fewer than ``count``, each is a centre. MLlib places the centres first. It may stop early or leave
-    a centre without points, so Lloyd steps follow until every centre has some and another step would
-    gain less than ``tolerance`` of the squared distance. Only the centres leave the cluster.
+    fewer than ``count``, each is a centre. MLlib places the centres first. It may stop early or
+    leave a centre without points, so Lloyd steps follow until every centre has some and another
+    step would gain less than ``tolerance`` of the squared distance. Only centres are collected.
     """
     centres = [(row.lat, row.lng) for row in points.take(count + 1)]
     if not centres:
@@ -38,7 +38,7 @@ def _first_centres(points: DataFrame, count: int) -> list[Centre]:
 
 
 def _with_nearest(points: DataFrame, centres: list[Centre]) -> DataFrame:
-    """Add the struct ``centre``, with the ``squared`` distance to it. Ties go to the earlier one."""
+    """Add the struct ``centre``, with the ``squared`` distance to it. Ties go to the first."""
     options = [
         F.struct(
             (F.pow(F.col("lat") - lat, 2) + F.pow(F.col("lng") - lng, 2)).alias("squared"),
@@ -55,7 +55,7 @@ def _pulls(assigned: DataFrame) -> list[Row]:
     """Per centre with points: their weight and cost, and the way from it to their mean."""
     weight = F.col("weight")
 
-    def way(axis: str):
+    def way(axis: str) -> Column:
         return F.sum(weight * (F.col(axis) - F.col("centre")[axis])) / F.sum(weight)
 
     return (

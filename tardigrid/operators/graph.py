@@ -8,7 +8,7 @@ adaptive execution splits the joins on a hub.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tardigrid.storage.scratch import iterate, materialize
+from tardigrid.scratch import iterate, materialize
 
 _HOPS_PER_PASS = 6
 
@@ -35,7 +35,7 @@ def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the greater neighbours of every node to the least node that it knows."""
     known = edges.join(_least_neighbours(edges, "low"), "low", "left")
-    return known.select("high", F.coalesce("least", "low").alias("low")).distinct()
+    return known.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -55,9 +55,9 @@ def _are_stars(edges: DataFrame) -> bool:
 def nearest_goal(links: DataFrame, goals: DataFrame) -> DataFrame:
     """For every ``node`` with a way to a goal: the least total ``cost``, and that ``goal``.
 
-    ``links`` has ``source``, ``target`` and a positive whole ``cost``; ``goals`` has ``node``. Among
-    equally near goals the least wins. This is Bellman-Ford from all goals at once, in which only
-    the nodes that improved in the last hop make offers to their neighbours.
+    ``links`` has ``source``, ``target`` and a positive whole ``cost``; ``goals`` has ``node``.
+    Among equally near goals the least wins. This is Bellman-Ford from all goals at once, in which
+    only the nodes that improved in the last hop make offers to their neighbours.
     """
     moves = links.select(F.col("target").alias("node"), "source", F.col("cost").alias("length"))
     # A free move from every node to itself carries its best offer over to the next hop.

@@ -20,8 +20,8 @@ def top_at_steps(
     """For each ``step``, the first ``count`` spans with ``from_step <= step < until_step``.
 
     Copying every span to each of its steps would cost spans times steps. Instead a span of at most
-    ``longest`` steps is tiled with aligned blocks of 1, 2, 4, ... steps, at most two of a size. Each
-    block keeps its leaders, and a step chooses among the leaders of the blocks that contain it.
+    ``longest`` steps is tiled with aligned blocks of 1, 2, 4, ... steps, at most two of a size.
+    Each block keeps its leaders, and a step chooses among those of the blocks that contain it.
     """
     size = F.col("_size")
     first, end = F.ceil(F.col("from_step") / size), F.floor(F.col("until_step") / size)

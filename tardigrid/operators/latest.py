@@ -18,7 +18,7 @@ def latest_by_key(
     order: Sequence[str],
     columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Per key, ``order`` and ``columns`` of the one row that is greatest by ``order``, null lowest."""
+    """Per key, ``order`` and ``columns`` of the row that is greatest by ``order``, null lowest."""
     latest = F.max(F.struct(*order, *columns)).alias("_latest")
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
 
@@ -28,24 +28,20 @@ def latest_reports(reports: DataFrame, keys: Sequence[str], columns: Sequence[st
     return latest_by_key(reports, keys, ["lastupdate", "report_id"], columns)
 
 
-def corrected(reports: DataFrame, *columns: str) -> DataFrame:
-    """One report per vehicle and time: the last to arrive replaces repeats and earlier versions.
+def service_track(reports: DataFrame, *columns: str) -> DataFrame:
+    """What each vehicle did in service: one active report per time, with the given columns.
 
-    Rows with equal ``report_id`` are copies, so the columns can be picked one by one. Unlike a
-    struct, that lets Spark aggregate by hashing instead of sorting.
+    The last report to arrive replaces repeats and earlier versions. Rows with equal ``report_id``
+    are copies, so the columns can be picked one by one. Unlike a struct, that lets Spark aggregate
+    by hashing instead of sorting.
     """
-    known = attributable(reports)
+    known = attributable(active(reports))
     if not columns:
         return known.select("id", "lastupdate").distinct()
     picks = [F.max_by(column, "report_id").alias(column) for column in columns]
     return known.groupBy("id", "lastupdate").agg(*picks)
 
 
-def service_track(reports: DataFrame, *columns: str) -> DataFrame:
-    """What each vehicle did in service: its corrected active reports, with the given columns."""
-    return corrected(active(reports), *columns)
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
 ) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tardigrid.scratch import materialize
 from tardigrid.session import shuffle_partitions
-from tardigrid.storage.scratch import materialize
 
 # Lookup tables hold a few numbers per row, so this many rows stay below about 100 MB.
 BROADCAST_ROWS = 1_000_000

@@ -112,4 +112,5 @@ def _with_prefixes(
     chunked = rows.withColumn("_chunk", chunk)
     totals = chunked.groupBy(*place).agg(fold(value).alias("_total"))
     carried = totals.select(*place, fold(F.col("_total")).over(across).alias("_across"))
-    return chunked.withColumn("_inside", fold(value).over(inside)).join(carried, place).drop("_chunk")
+    folded = chunked.withColumn("_inside", fold(value).over(inside))
+    return folded.join(carried, place).drop("_chunk")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tardigrid.operators.ordered import with_equal_ranges
-from tardigrid.storage.scratch import materialize
+from tardigrid.scratch import materialize
 
 MEDIAN = 50
 
@@ -32,7 +32,8 @@ def describe_gaps(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     weight = F.when(gap.isNotNull(), F.col("weight"))
     group = Window.partitionBy(*keys).orderBy("gap_ms")
     running = F.sum(weight).over(group.rowsBetween(Window.unboundedPreceding, 0))
-    total = F.sum(weight).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = F.sum(weight).over(whole)
     return (
         histogram.withColumn("upper_half", _reaches(running, total, MEDIAN))
         .groupBy(*keys)

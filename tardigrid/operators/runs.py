@@ -33,9 +33,9 @@ def run_pieces(
     """The pieces of all runs, each labelled with the ``start_time`` of its run.
 
     ``track`` holds one row per ``id`` and ``lastupdate``. A run ends when a column in ``same``
-    changes or the vehicle is silent for more than ``max_gap_ms``. A piece has its own ``from_time``,
-    ``end_time``, ``report_count`` and ``measures``, the ``opening`` columns of its first report, and
-    the structs ``before`` and ``after``, which describe the reports next to it.
+    changes or the vehicle is silent for more than ``max_gap_ms``. A piece has its own
+    ``from_time``, ``end_time``, ``report_count`` and ``measures``, the ``opening`` columns of its
+    first report, and the structs ``before`` and ``after``, which describe the reports next to it.
     """
     reports = Window.partitionBy("id", "chunk").orderBy("lastupdate")
     previous = F.lag(F.struct(F.col("lastupdate").alias("time"), *same)).over(reports)

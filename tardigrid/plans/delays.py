@@ -1,4 +1,4 @@
-"""Who runs late, when and where. A delay above 0 is late; zero and negative delays count in means."""
+"""Who runs late, when and where. A delay above 0 is late; means count 0 and less as well."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +21,13 @@ from tardigrid.sources.tables import archive
 def top_delayed_per_line(reports: DataFrame, count: int = 5) -> DataFrame:
     """Each line's most delayed vehicles. A vehicle's latest report tells its line and its delay."""
     latest = latest_reports(attributable(active(reports)), ["id"], ["lineid", "delay"])
-    ranked = top_per_group(latest.where(is_delayed()), ["lineid"], [F.desc("delay"), F.asc("id")], count)
+    order = [F.desc("delay"), F.asc("id")]
+    ranked = top_per_group(latest.where(is_delayed()), ["lineid"], order, count)
     return ranked.select("lineid", "place", "id", "lastupdate", "delay")
 
 
 def recent_delay_rollup(reports: DataFrame, lookback_ms: int = RECENT_MS) -> DataFrame:
-    """The mean current delay per ``line``, per vehicle ``type`` and for ``all``, each vehicle once."""
+    """The mean current delay per ``line``, per ``type`` and for ``all``, each vehicle once."""
     latest = latest_reports(attributable(active(reports)), ["id"], ["vtype", "lineid", "delay"])
     current = having(lookback(latest, lookback_ms), "delay")
     figures = [
@@ -35,7 +36,8 @@ def recent_delay_rollup(reports: DataFrame, lookback_ms: int = RECENT_MS) -> Dat
         F.avg("delay").alias("average_delay"),
     ]
     level = F.when(F.grouping("lineid") == 0, "line").otherwise("type").alias("level")
-    parts = current.groupingSets([["vtype", "lineid"], ["vtype"]], "vtype", "lineid").agg(level, *figures)
+    keys = ["vtype", "lineid"]
+    parts = current.groupingSets([keys, ["vtype"]], *keys).agg(level, *figures)
     # A rollup would give no total when no vehicle is current.
     total = current.agg(F.lit("all").alias("level"), *figures)
     return parts.unionByName(total, allowMissingColumns=True).select(
@@ -51,9 +53,10 @@ def delay_timeline(reports: DataFrame, window_ticks: int = RECENT_MS // TICK_MS)
     """
     tick = period_start(F.col("lastupdate") + TICK_MS - 1, TICK_MS)
     ticked = attributable(active(reports)).withColumn("tick", tick)
-    latest = latest_reports(ticked, ["id", "tick"], ["delay"]).withColumn("countdown", -F.col("tick"))
+    latest = latest_reports(ticked, ["id", "tick"], ["delay"])
     # In reverse order, a row's predecessor is the vehicle's next report.
-    linked = with_previous(latest, ["id"], "countdown", time_chunk("countdown"))
+    reversed_ticks = latest.withColumn("countdown", -F.col("tick"))
+    linked = with_previous(reversed_ticks, ["id"], "countdown", time_chunk("countdown"))
     until_next = F.col("countdown") - F.col("previous.countdown")
     stands_ms = F.least(until_next, F.lit(window_ticks * TICK_MS))
     sums = linked.groupBy("tick", (F.col("tick") + stands_ms - TICK_MS).alias("last_tick")).agg(
@@ -93,7 +96,7 @@ def daily_peak_delays(reports: DataFrame, count: int = 5) -> DataFrame:
 
 
 def line_punctuality(reports: DataFrame) -> DataFrame:
-    """Delay per line and hour, averaged per vehicle first so that a talkative one weighs no more."""
+    """Delay per line and hour, averaged per vehicle first so that all vehicles weigh alike."""
     hour = period_start(F.col("lastupdate"), HOUR_MS).alias("hour_start")
     return (
         having(service_track(reports, "lineid", "delay"), "delay")
@@ -116,7 +119,7 @@ def line_punctuality(reports: DataFrame) -> DataFrame:
 
 
 def delay_episodes(reports: DataFrame, max_gap_ms: int = RECENT_MS) -> DataFrame:
-    """Each unbroken stretch of delay. It is ``recovered`` if it ends on time rather than in silence."""
+    """Each unbroken stretch of delay. It is ``recovered`` if it ends on time, not in silence."""
     track = having(service_track(reports, "delay"), "delay").withColumn("delayed", is_delayed())
     runs = find_runs(track, ["delayed"], max_gap_ms, greatest=["delay"])
     recovered = (F.col("next_time") - F.col("end_time") <= max_gap_ms).eqNullSafe(True)

@@ -1,4 +1,4 @@
-"""Dashboard figures from sketches: one scan, and a shuffle whose size does not grow with the rows."""
+"""Dashboard figures from sketches: one scan, and a shuffle that does not grow with the rows."""
 
 import math
 
@@ -22,7 +22,7 @@ def _hour() -> Column:
 
 
 def vehicle_counts(reports: DataFrame) -> DataFrame:
-    """Estimated numbers of vehicles in service and delayed, per ``hour``, per ``day`` and in ``all``.
+    """About how many vehicles were in service and delayed, per ``hour``, ``day`` and in ``all``.
 
     Days and the total are merged from the HyperLogLog sketches of the hours.
     """
@@ -55,7 +55,8 @@ def vehicle_counts(reports: DataFrame) -> DataFrame:
 def delay_quantiles(reports: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of reported delay, per line and day."""
     percents = (50, 90, 99)
-    estimates = F.percentile_approx("delay", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    shares = [percent / 100 for percent in percents]
+    estimates = F.percentile_approx("delay", shares, _QUANTILE_ACCURACY)
     return (
         having(timed(active(reports)), "delay")
         .groupBy("lineid", utc_day(F.col("lastupdate")).alias("event_date"))

@@ -18,8 +18,8 @@ from tardigrid.operators.lookup import Lookup
 from tardigrid.operators.ordered import with_equal_ranges, with_previous_report, with_sum_before
 from tardigrid.operators.quantiles import count_values
 from tardigrid.plans.journeys import is_jump, leg_length_m
+from tardigrid.scratch import materialize
 from tardigrid.sources.tables import archive
-from tardigrid.storage.scratch import materialize
 
 SUSPECT_SCORE = 4.0
 
@@ -36,7 +36,11 @@ _FULL_WEIGHT_CHANCES = 200
 def _tally(rows: DataFrame, symptoms: Mapping[str, Column]) -> DataFrame:
     """Per vehicle and symptom, the ``chances`` and ``hits``. A null test is no chance."""
     entries = [
-        F.struct(F.lit(name).alias("symptom"), F.count(test).alias("chances"), F.count_if(test).alias("hits"))
+        F.struct(
+            F.lit(name).alias("symptom"),
+            F.count(test).alias("chances"),
+            F.count_if(test).alias("hits"),
+        )
         for name, test in symptoms.items()
     ]
     counted = rows.groupBy("id").agg(F.array(*entries).alias("entries"))
@@ -67,14 +71,16 @@ def _motion_symptoms(reports: DataFrame) -> DataFrame:
         .withColumn("metres", F.when(is_position(*origin) & is_position(*here), leg_length_m()))
     )
     has_direction = (metres >= _CLEAR_MOVE_M) & ~is_jump(metres) & bearing.between(0, 360)
+    off_course = angle_between(bearing, course(*origin, *here)) > 90
+    reached_stop = F.col("laststopid") != F.col("previous.laststopid")
     return _tally(
         legs,
         {
             "flooding": gap < TICK_MS / 2,
             "dropouts": gap > TICK_MS * 1.5,
             "position_jumps": is_jump(metres),
-            "frozen_position": F.when(F.col("laststopid") != F.col("previous.laststopid"), metres == 0),
-            "wrong_bearing": F.when(has_direction, angle_between(bearing, course(*origin, *here)) > 90),
+            "frozen_position": F.when(reached_stop, metres == 0),
+            "wrong_bearing": F.when(has_direction, off_course),
         },
     )
 
@@ -87,7 +93,8 @@ def _normal_behaviour(tallies: DataFrame) -> DataFrame:
     the arcsine scale. Faulty units hardly move either figure.
     """
     rate = F.col("rate")
-    low, high, healthy = (F.percentile_approx(rate, share) for share in (0.25, 0.75, _HEALTHY_SHARE))
+    quantiles = F.percentile_approx(rate, [0.25, 0.75, _HEALTHY_SHARE])
+    low, high, healthy = quantiles[0], quantiles[1], quantiles[2]
     spread = (F.asin(F.sqrt(high)) - F.asin(F.sqrt(low))) / _NORMAL_IQR
     limits = tallies.groupBy("symptom").agg(
         healthy.alias("healthy_rate"), F.least(4 * spread * spread, F.lit(1.0)).alias("variation")

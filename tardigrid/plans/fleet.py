@@ -10,8 +10,8 @@ from tardigrid.functions.geo import in_heading_band
 from tardigrid.functions.values import flag
 from tardigrid.operators.filters import active, attributable, lookback, newest_time, timed
 from tardigrid.operators.latest import latest_reports
+from tardigrid.scratch import materialize
 from tardigrid.sources.tables import archive
-from tardigrid.storage.scratch import materialize
 
 COMPASS = (0, 90, 180, 270)
 
@@ -34,12 +34,12 @@ def latest_positions(reports: DataFrame) -> DataFrame:
 
 
 def newest_report(reports: DataFrame) -> DataFrame:
-    """The one time that trailing windows take for the present: the newest of a vehicle in service."""
+    """What trailing windows take for the present: the newest time of a vehicle in service."""
     return active(reports).agg(F.max("lastupdate").alias("newest"))
 
 
 def last_seen(reports: DataFrame, silent_after_ms: int = RECENT_MS) -> DataFrame:
-    """When each vehicle was last heard in service, and how long before the newest report that was."""
+    """When each vehicle was last heard in service, and how long before the newest report."""
     heard = timed(active(reports)).groupBy("id").agg(F.max("lastupdate").alias("lastupdate"))
     return (
         heard.withColumn("newest", newest_time(heard))
@@ -52,10 +52,11 @@ def heading_bands(
     reports: DataFrame, centres: Sequence[int] = COMPASS, tolerance: float = 45
 ) -> DataFrame:
     """Per direction and line, the deliveries and vehicles heading that way. Bands share borders."""
-    bands = [F.when(in_heading_band(F.col("bearing"), centre, tolerance), centre) for centre in centres]
+    bearing = F.col("bearing")
+    bands = [F.when(in_heading_band(bearing, centre, tolerance), centre) for centre in centres]
     return (
         active(reports)
-        .where(F.col("bearing").between(0, 360))
+        .where(bearing.between(0, 360))
         .select("report_id", "lineid", "id", "bearing")
         .distinct()
         .withColumn("centre", F.explode(F.array(*bands)))
@@ -97,7 +98,9 @@ def daily_snapshots(reports: DataFrame) -> DataFrame:
     closing = materialize(latest_reports(dated, ["id", "day"], values))
     # Times have at most 13 digits, so the calendar holds at most 115,741 days.
     days = closing.agg(F.sort_array(F.collect_set("day")).alias("days"))
-    calendar = F.broadcast(days.select(F.posexplode("days").alias("number", "day"), F.size("days").alias("length")))
+    calendar = F.broadcast(
+        days.select(F.posexplode("days").alias("number", "day"), F.size("days").alias("length"))
+    )
     next_number = F.lead("number").over(Window.partitionBy("id").orderBy("number"))
     covered = F.sequence("number", F.coalesce(next_number, "length") - 1)
     return (

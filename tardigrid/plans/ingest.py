@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tardigrid.folders import Folder
 from tardigrid.functions.clock import utc_day
 from tardigrid.operators.filters import active, attributable
 from tardigrid.operators.latest import latest_by_key, latest_reports
-from tardigrid.schema import ATTRIBUTES
+from tardigrid.schema import ATTRIBUTES, TYPED_SCHEMA
+from tardigrid.scratch import output_path
+from tardigrid.sinks.tables import DAY, SnapshotTable, insert_missing, write_table
 from tardigrid.sources.tables import archive, capture_lines, feed_lines, raw_archive
 from tardigrid.sources.wire import (
     captured_reports,
@@ -16,9 +19,6 @@ from tardigrid.sources.wire import (
     unwrap,
     with_finite_numbers,
 )
-from tardigrid.storage.folders import Folder
-from tardigrid.storage.scratch import cached, output_path
-from tardigrid.storage.tables import SnapshotTable, insert_missing, write_table
 
 _STATE_VALUES = ("lineid", "laststopid", "delay")
 _HISTORY_KEY = ("id", "lastupdate")
@@ -26,19 +26,46 @@ _HISTORY_VALUES = ("isinactive", "laststopid", "delay", "globalid")
 _CAPTURE_ORDER = ("file_name", "line_no")
 
 
-def shred_reports(lines: DataFrame, reports_path: str, quarantine_path: str) -> DataFrame:
-    """Parse feed lines once into a typed table by day, and return that table.
+class ShreddedFeed:
+    """Feed lines parsed once: typed ``reports`` laid out by day, and a ``quarantine`` for the rest.
 
     Later queries can then prune columns and days and push filters into the scan, none of which
-    works through JSON text. Unreadable lines go to the quarantine unchanged.
+    works through JSON text. The two tables are the ``part=reports`` and ``part=quarantine`` of one
+    folder, so that a single pass writes both and no line can end up in neither.
     """
-    kept_text = F.when(~F.col("readable"), F.col("value"))
-    parsed = parse_lines(lines.select("message_id", "value")).withColumn("value", kept_text)
-    with cached(parsed):
-        reports = fully_typed(parsed.where("readable").select("message_id", *ATTRIBUTES))
-        unreadable = parsed.where(~F.col("readable")).select("message_id", "value")
-        insert_missing(unreadable, quarantine_path, ["message_id"])
-        return insert_missing(reports, reports_path, ["message_id"])
+
+    _SCHEMA = f"message_id bigint, {TYPED_SCHEMA}, value string, part string"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def load(self, lines: DataFrame) -> None:
+        """Add the lines whose ``message_id`` is in neither table. The others are not parsed."""
+        new = lines.select("message_id", "value")
+        if self._folder.exists():
+            first = new.agg(F.min("message_id")).scalar()
+            known = self._read().where(F.col("message_id") >= first)
+            new = new.join(known, "message_id", "left_anti")
+        readable = F.col("readable")
+        rows = fully_typed(parse_lines(new)).withColumns(
+            {
+                "value": F.when(~readable, F.col("value")),
+                "part": F.when(readable, "reports").otherwise("quarantine"),
+            }
+        )
+        writer = rows.drop("readable").write.mode("append")
+        writer.partitionBy("part", DAY).parquet(self._folder.path)
+
+    def reports(self) -> DataFrame:
+        """Every readable line, typed, with its ``message_id``."""
+        return self._read().where(F.col("part") == "reports").drop("value", "part")
+
+    def quarantine(self) -> DataFrame:
+        """Every other line, unchanged."""
+        return self._read().where(F.col("part") == "quarantine").select("message_id", "value")
+
+    def _read(self) -> DataFrame:
+        return self._folder.spark.read.schema(self._SCHEMA).parquet(self._folder.path)
 
 
 def rejected_lines(captures: DataFrame) -> DataFrame:
@@ -48,7 +75,7 @@ def rejected_lines(captures: DataFrame) -> DataFrame:
 
 
 def compact(raw_reports: DataFrame) -> DataFrame:
-    """One row for every set of archived rows with equal attributes: the first, with ``copy_count``."""
+    """The first of every set of archived rows with equal attributes, with its ``copy_count``."""
     # The nearly unique globalid leads the key, so that sorting rarely compares the other sixteen.
     key = sorted(ATTRIBUTES, key=lambda name: name != "globalid")
     return (
@@ -64,7 +91,7 @@ def compact(raw_reports: DataFrame) -> DataFrame:
 
 
 class VehicleStates:
-    """A stored table of each vehicle's latest state, with the ``action`` that the last merge took."""
+    """A stored table of each vehicle's latest state, with the ``action`` of the last merge."""
 
     SCHEMA = "id string, action string, lastupdate bigint, lineid int, laststopid int, delay double"
 
@@ -100,7 +127,9 @@ class VehicleStates:
         self._table.write(merged.select("id", "action", "state.*"), version)
 
 
-def _extend_history(reports: DataFrame, arrival: tuple[str, ...], source: str, path: str) -> DataFrame:
+def _extend_history(
+    reports: DataFrame, arrival: tuple[str, ...], source: str, path: str
+) -> DataFrame:
     last_arrived = latest_by_key(attributable(reports), _HISTORY_KEY, arrival, _HISTORY_VALUES)
     rows = last_arrived.select(
         *_HISTORY_KEY,
@@ -124,17 +153,22 @@ def backfill_history(captures: DataFrame, path: str) -> DataFrame:
 
 def shred_reports_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse the recorded feed into a typed table by day, setting unreadable lines aside."""
-    folder = output_path(spark, output)
-    return shred_reports(feed_lines(spark, data_dir), f"{folder}/reports", f"{folder}/quarantine")
+    tables = ShreddedFeed(spark, output_path(spark, output))
+    tables.load(feed_lines(spark, data_dir))
+    return tables.reports()
 
 
-def quarantine_lines_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quarantine_lines_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store every captured line that the other jobs skip, with the reason."""
     rejected = rejected_lines(capture_lines(spark, data_dir))
     return insert_missing(rejected, output_path(spark, output), _CAPTURE_ORDER)
 
 
-def distinct_reports_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def distinct_reports_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the archive without its copies, and list what was kept."""
     table = write_table(compact(raw_archive(spark, data_dir)), output_path(spark, output))
     return table.select("report_id", "id", "lastupdate", "globalid", "copy_count")
@@ -150,7 +184,9 @@ def vehicle_state_upsert_job(
     return states.read()
 
 
-def archive_backfill_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def archive_backfill_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the archive by day, then fill its holes from the capture files."""
     path = output_path(spark, output)
     store_history(archive(spark, data_dir), path)

@@ -24,8 +24,8 @@ from tardigrid.operators.proximity import close_pairs
 from tardigrid.operators.quantiles import MEDIAN, count_values, describe_gaps, quantile
 from tardigrid.operators.runs import find_runs, run_pieces
 from tardigrid.schema import TRAIN
+from tardigrid.scratch import materialize
 from tardigrid.sources.tables import archive
-from tardigrid.storage.scratch import materialize
 
 SEGMENT = ["from_stop", "to_stop"]
 TOP_SPEED_M_PER_S = 100
@@ -69,7 +69,8 @@ def train_stop_log(reports: DataFrame) -> DataFrame:
             "report_count",
         )
     )
-    counted = with_sum_before(visits, ["id"], "valid_from", time_chunk("valid_from"), F.lit(1), "earlier")
+    chunk = time_chunk("valid_from")
+    counted = with_sum_before(visits, ["id"], "valid_from", chunk, F.lit(1), "earlier")
     return counted.select("id", (F.col("earlier") + 1).alias("visit_no"), *visits.columns[1:])
 
 
@@ -89,8 +90,8 @@ def segment_travel_times(reports: DataFrame) -> DataFrame:
         F.try_divide(F.sum("gained"), F.sum("gains")).alias("average_delay_gain"),
     )
     medians = quantile(durations, SEGMENT, "duration_ms", MEDIAN)
-    return totals.join(medians, SEGMENT).select(
-        *SEGMENT, "hop_count", F.col("duration_ms").alias("median_ms"), "max_ms", "average_delay_gain"
+    return totals.join(medians.withColumnRenamed("duration_ms", "median_ms"), SEGMENT).select(
+        *SEGMENT, "hop_count", "median_ms", "max_ms", "average_delay_gain"
     )
 
 

@@ -1,8 +1,8 @@
-"""What can be learnt from the archive: how delay develops, how long hops take, where delay gathers."""
+"""Learning from the archive: how delay develops, how long hops take, where delay gathers."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tardigrid.functions.clock import DAY_MS, MINUTE_MS, period_number, period_start
@@ -12,58 +12,55 @@ from tardigrid.operators.filters import having, is_delayed, positioned
 from tardigrid.operators.latest import service_track
 from tardigrid.operators.lookup import Lookup
 from tardigrid.plans.journeys import SEGMENT, hops, stop_visits
+from tardigrid.scratch import materialize
 from tardigrid.sources.tables import archive
-from tardigrid.storage.scratch import materialize
 
 # The prediction when nothing at all has been learnt.
 _UNTRAINED_HOP_MS = 90_000.0
 
 
 def delay_examples(reports: DataFrame, horizon_minutes: int) -> DataFrame:
-    """A vehicle's delay ``x`` at the end of a minute and its delay ``y`` later on the same line.
-
-    Equal examples of a line are one row with a ``weight``.
-    """
-    minutes = (
-        having(service_track(reports, "lineid", "delay"), "lineid", "delay")
+    """A vehicle's delay ``x`` at the end of a minute and its delay ``y`` later on the same line."""
+    minute, values = F.col("minute"), ("lineid", "delay")
+    # Minutes a whole horizon apart follow each other here; a vehicle has at most 1440 a day.
+    in_step = Window.partitionBy("id", minute % horizon_minutes).orderBy(minute)
+    return (
+        having(service_track(reports, *values), *values)
         .groupBy("id", period_number(F.col("lastupdate"), MINUTE_MS).alias("minute"))
-        .agg(*(F.max_by(column, "lastupdate").alias(column) for column in ("lineid", "delay")))
+        .agg(*(F.max_by(column, "lastupdate").alias(column) for column in values))
+        .withColumn("earlier", F.lag(F.struct(minute, *values)).over(in_step))
+        .where(F.col("earlier.minute") == minute - horizon_minutes)
+        .where(F.col("earlier.lineid") == F.col("lineid"))
+        .select("lineid", F.col("earlier.delay").alias("x"), F.col("delay").alias("y"))
     )
-    earlier = minutes.withColumnRenamed("delay", "x")
-    later = minutes.withColumnRenamed("delay", "y").withColumn("minute", F.col("minute") - horizon_minutes)
-    pairs = earlier.join(later, ["id", "lineid", "minute"])
-    return pairs.groupBy("lineid", "x", "y").agg(F.count("*").alias("weight"))
 
 
 def delay_forecast(reports: DataFrame, horizon_minutes: int = 3) -> DataFrame:
     """Per line, the least-squares line that leads from a vehicle's delay to its later delay.
 
-    Means, slope and residuals each take a pass over the counted examples. The one-pass formulas
-    subtract large, nearly equal sums, and would show an error where the fit is perfect.
+    The residuals take a second pass. The one-pass formula subtracts large, nearly equal sums, and
+    would show an error where the fit is perfect.
     """
     examples = materialize(delay_examples(reports, horizon_minutes))
-    weight = F.col("weight")
-
-    def mean(value):
-        return F.sum(weight * value) / F.sum(weight)
-
-    def per_line(rows: DataFrame, *figures) -> Lookup:
-        return Lookup(rows.groupBy("lineid").agg(*figures), ["lineid"])
-
-    varied = (F.min("x") < F.max("x")).alias("varied")
-    means = per_line(examples, mean(F.col("x")).alias("mean_x"), mean(F.col("y")).alias("mean_y"), varied)
-    centred = means.join(examples).where("varied")
-    x, y = F.col("x") - F.col("mean_x"), F.col("y") - F.col("mean_y")
-    slopes = per_line(centred, F.try_divide(mean(x * y), mean(x * x)).alias("slope"))
-    slope = F.col("slope")
+    fits = (
+        examples.groupBy("lineid")
+        .agg(
+            F.regr_intercept("y", "x").alias("intercept"),
+            F.regr_slope("y", "x").alias("slope"),
+            (F.min("x") < F.max("x")).alias("varied"),
+        )
+        .where("varied")
+    )
+    residual = F.col("y") - F.col("intercept") - F.col("slope") * F.col("x")
     return (
-        slopes.join(centred)
+        Lookup(fits, ["lineid"])
+        .join(examples)
         .groupBy("lineid")
         .agg(
-            F.sum(weight).alias("example_count"),
-            zero_if_tiny(F.max(F.col("mean_y") - slope * F.col("mean_x"))).alias("intercept"),
-            zero_if_tiny(F.max(slope)).alias("slope"),
-            zero_if_tiny(F.sqrt(mean(F.pow(y - slope * x, 2)))).alias("rmse"),
+            F.count("*").alias("example_count"),
+            zero_if_tiny(F.max("intercept")).alias("intercept"),
+            zero_if_tiny(F.max("slope")).alias("slope"),
+            zero_if_tiny(F.sqrt(F.avg(residual * residual))).alias("rmse"),
         )
     )
 
@@ -88,7 +85,11 @@ def travel_time_forecast(reports: DataFrame) -> DataFrame:
     overall = training.agg(F.percentile_approx("duration_ms", 0.5, 1000)).scalar()
     predicted = F.coalesce("by_segment", "by_line", overall, F.lit(_UNTRAINED_HOP_MS))
     return targets.select(
-        "id", "start_time", *SEGMENT, F.col("duration_ms").alias("actual_ms"), predicted.alias("predicted_ms")
+        "id",
+        "start_time",
+        *SEGMENT,
+        F.col("duration_ms").alias("actual_ms"),
+        predicted.alias("predicted_ms"),
     )
 
 

@@ -8,8 +8,8 @@ from tardigrid.operators.lookup import Lookup
 from tardigrid.operators.quantiles import MEDIAN, count_values, quantile
 from tardigrid.plans.journeys import SEGMENT, hops, stop_visits
 from tardigrid.schema import TRAIN
+from tardigrid.scratch import materialize
 from tardigrid.sources.tables import archive
-from tardigrid.storage.scratch import materialize
 
 
 def stop_components(reports: DataFrame) -> DataFrame:
@@ -25,8 +25,9 @@ def stop_components(reports: DataFrame) -> DataFrame:
     )
     stops = links.select(F.col("source").alias("node")).distinct()
     labelled = connected_components(stops, links)
-    sizes = Lookup(labelled.groupBy("component").agg(F.count("*").alias("stop_count")), ["component"])
-    return sizes.join(labelled).select(
+    sizes = labelled.groupBy("component").agg(F.count("*").alias("stop_count"))
+    sized = Lookup(sizes, ["component"]).join(labelled)
+    return sized.select(
         F.col("node").alias("stop_id"), F.col("component").alias("component_id"), "stop_count"
     )
 
@@ -37,9 +38,8 @@ def nearest_stations(reports: DataFrame) -> DataFrame:
     A link between stops takes the median time of the hops observed in that direction.
     """
     marked = reports.withColumn("station", F.col("vtype") == TRAIN)
-    visits = materialize(
-        stop_visits(marked, greatest=["station"]).drop("id", "end_time", "report_count", "previous_time")
-    )
+    unused = ("id", "end_time", "report_count", "previous_time")
+    visits = materialize(stop_visits(marked, greatest=["station"]).drop(*unused))
     stops = visits.groupBy(F.col("laststopid").alias("node")).agg(F.max("station").alias("station"))
     durations = count_values(hops(visits), SEGMENT, "duration_ms")
     links = quantile(durations, SEGMENT, "duration_ms", MEDIAN).toDF("source", "target", "cost")

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from tardigrid.functions.clock import RECENT_MS, received_ms
 from tardigrid.functions.geo import is_bearing, is_position
-from tardigrid.functions.json_text import json_type
+from tardigrid.functions.json_text import json_type, member_columns
 from tardigrid.functions.values import finite, flag
 from tardigrid.operators.filters import active, attributable
 from tardigrid.operators.ordered import with_equal_ranges, with_max_before
 from tardigrid.schema import ATTRIBUTES, WGS84
+from tardigrid.scratch import materialize, output_path
+from tardigrid.sinks.tables import insert_missing
 from tardigrid.sources.tables import archive, feed_lines
-from tardigrid.sources.wire import feed_reports, with_member
-from tardigrid.storage.scratch import materialize, output_path
-from tardigrid.storage.tables import insert_missing
+from tardigrid.sources.wire import feed_reports
 
 
 def field_audit(lines: DataFrame) -> DataFrame:
@@ -23,11 +23,15 @@ def field_audit(lines: DataFrame) -> DataFrame:
     last one counts, as in parsing. Lines come in few shapes, so the shapes are counted first and
     only they are taken apart.
     """
-    types = F.transform(F.map_values("attributes"), lambda value: F.schema_of_variant(value))
+
+    def shape(attributes: Column) -> list[Column]:
+        types = F.transform(F.map_values(attributes), lambda value: F.schema_of_variant(value))
+        return [F.map_keys(attributes).alias("keys"), types.alias("types")]
+
     shapes = (
-        with_member(lines, "value", "attributes", "map<string, variant>")
-        .where(F.col("attributes").isNotNull())
-        .groupBy(F.map_keys("attributes").alias("keys"), types.alias("types"))
+        lines.select(member_columns(F.col("value"), "attributes", "map<string, variant>", shape))
+        .where(F.col("keys").isNotNull())
+        .groupBy("keys", "types")
         .agg(F.count("*").alias("line_count"))
     )
     declared = F.lit(list(ATTRIBUTES))
@@ -35,7 +39,8 @@ def field_audit(lines: DataFrame) -> DataFrame:
     kind = F.when(from_end == 0, "missing").otherwise(json_type(F.element_at("types", -from_end)))
     return (
         shapes.withColumn("field", F.explode(F.array_union("keys", declared)))
-        .groupBy("field", kind.alias("json_type"), F.col("field").isin(*ATTRIBUTES).alias("declared"))
+        .withColumns({"json_type": kind, "declared": F.col("field").isin(*ATTRIBUTES)})
+        .groupBy("field", "json_type", "declared")
         .agg(F.sum("line_count").alias("line_count"))
     )
 
@@ -59,7 +64,7 @@ def _broken_rules() -> dict[str, Column]:
 
 
 def violations(reports: DataFrame) -> DataFrame:
-    """One row per archived report and rule that it breaks. Sound reports never reach the shuffle."""
+    """One row per archived report and rule that it breaks. Sound ones are never shuffled."""
     names = F.array(*(F.when(broken, name) for name, broken in _broken_rules().items()))
     found = reports.select("report_id", F.explode(names).alias("rule"))
     return found.where(F.col("rule").isNotNull()).distinct()
@@ -113,7 +118,9 @@ def payload_field_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_audit(feed_lines(spark, data_dir))
 
 
-def report_validation_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def report_validation_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store which archived reports break which rule."""
     found = violations(archive(spark, data_dir))
     return insert_missing(found, output_path(spark, output), found.columns)

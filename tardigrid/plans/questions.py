@@ -8,6 +8,7 @@ Ids are exact text, and reports without one count as a single vehicle. Rankings
 """
 
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,12 +19,12 @@ from tardigrid.functions.clock import RECENT_MS
 from tardigrid.operators.filters import active, heading, timed
 from tardigrid.operators.latest import top_per_group
 from tardigrid.schema import TRAIN
-from tardigrid.sources.captures import read_capture_folder, unpack_lines
+from tardigrid.scratch import materialize, scratch_folder, stored
+from tardigrid.sinks.tables import empty_table
+from tardigrid.sources.captures import export_lines, read_capture_folder
+from tardigrid.sources.tables import capture_lines
 from tardigrid.sources.wire import captured_reports
-from tardigrid.storage.scratch import materialize
-from tardigrid.storage.tables import empty_table
 
-QUESTION_FIELDS = ("id", "vtype", "bearing", "delay", "laststopid", "isinactive", "lastupdate")
 CLOCKS = ("reports", "moving", "start")
 
 _COMBINED_SCHEMA = (
@@ -37,9 +38,9 @@ class Rules:
     """The numbers and choices behind the questions.
 
     ``clock`` says where the trailing window ends: at the newest active report (``reports``), at
-    the arrival of the latest line (``moving``), or for good at the arrival of the first (``start``).
-    The last two need a live feed. ``stalest`` measures the reporting gap on the vehicles that have
-    been silent longest instead of those heard last.
+    the arrival of the latest line (``moving``), or for good at the arrival of the first line
+    (``start``). The last two need a live feed. ``stalest`` measures the reporting gap on the
+    vehicles that have been silent longest instead of those heard last.
     """
 
     centre: float = 0
@@ -112,12 +113,12 @@ def heading_list(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def train_board(vehicles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every vehicle that ever reported as a train, with the stop and time of the last such report."""
+    """Every vehicle that ever reported as a train, with its last stop and time as one."""
     return vehicles.where(F.col("train").isNotNull()).select("id", "train.*")
 
 
 def most_delayed(vehicles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The vehicles whose latest report has the greatest delay. One that caught up is not listed."""
+    """The vehicles whose latest report has the greatest delay, leaving out any that caught up."""
     delayed = vehicles.select("id", "latest.*").where(F.col("delay") > rules.delayed_above)
     return delayed.orderBy(F.desc("delay"), "id").limit(rules.board_size)
 
@@ -156,66 +157,89 @@ def average_gap(times: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 Step = Callable[[DataFrame, Rules], DataFrame]
 
 
+@dataclass(frozen=True)
+class Summary:
+    """A reduction of the active reports, and the attributes that it needs beside id and time."""
+
+    name: str
+    fields: tuple[str, ...]
+    compute: Step
+
+
+SIGHTINGS = Summary("sightings", ("bearing",), distinct_headings)
+VEHICLES = Summary("vehicles", ("vtype", "delay", "laststopid"), vehicle_summary)
+TIMES = Summary("times", (), two_newest_times)
+
+
 @dataclass(frozen=True)
 class Question:
-    """How to sum up active reports, how to read the answer off that summary, and its columns."""
+    """A summary, how to read the answer off it, and the answer's columns.
+
+    A board of a few places names the column that it is ``ranked_by``, greatest first.
+    """
 
-    summarise: Step
+    summary: Summary
     answer: Step
     schema: str
-    uses_cutoff: bool = False
+    ranked_by: str | None = None
+
+    def present(self, rows: DataFrame) -> DataFrame:
+        """Put an answer that was read from a table back into its order."""
+        if self.ranked_by is None:
+            return rows
+        return rows.coalesce(1).sortWithinPartitions(F.desc(self.ranked_by), "id")
 
 
 MODES = {
-    "north": Question(
-        distinct_headings, heading_list, "id string, bearing double, lastupdate bigint"
-    ),
-    "trains": Question(
-        vehicle_summary, train_board, "id string, lastupdate bigint, laststopid int"
-    ),
+    "north": Question(SIGHTINGS, heading_list, "id string, bearing double, lastupdate bigint"),
+    "trains": Question(VEHICLES, train_board, "id string, lastupdate bigint, laststopid int"),
     "mostdelayed": Question(
-        vehicle_summary, most_delayed, "id string, lastupdate bigint, delay double"
+        VEHICLES, most_delayed, "id string, lastupdate bigint, delay double", ranked_by="delay"
     ),
     "delayed3min": Question(
-        vehicle_summary, recently_delayed, "id string, lastupdate bigint", uses_cutoff=True
+        VEHICLES, recently_delayed, "id string, lastupdate bigint", ranked_by="lastupdate"
     ),
-    "avgdelay": Question(vehicle_summary, average_delay, "average_delay double", uses_cutoff=True),
-    "avganntime": Question(two_newest_times, average_gap, "average_gap_ms double"),
+    "avgdelay": Question(VEHICLES, average_delay, "average_delay double"),
+    "avganntime": Question(TIMES, average_gap, "average_gap_ms double"),
 }
 
 
-def questions_by_summary(modes: Iterable[str]) -> dict[Step, dict[str, Question]]:
+def questions_by_summary(modes: Iterable[str]) -> dict[Summary, dict[str, Question]]:
     """The questions of the modes, grouped by their summary. Refuses a missing or unknown mode."""
-    groups: dict[Step, dict[str, Question]] = {}
+    groups: dict[Summary, dict[str, Question]] = {}
     for mode in modes:
         if mode not in MODES:
             raise ValueError(f"unknown mode {mode!r}; choose from {', '.join(MODES)}")
-        groups.setdefault(MODES[mode].summarise, {})[mode] = MODES[mode]
+        groups.setdefault(MODES[mode].summary, {})[mode] = MODES[mode]
     if not groups:
         raise ValueError(f"no mode given; choose from {', '.join(MODES)}")
     return groups
 
 
+def needed_fields(summaries: Iterable[Summary]) -> list[str]:
+    """The attributes to parse for the summaries."""
+    own = sorted({field for summary in summaries for field in summary.fields})
+    return ["id", "isinactive", "lastupdate", *own]
+
+
 def answer_modes(
     spark: SparkSession, folder: str, modes: Iterable[str], rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
     """Answer the chosen questions over a folder of capture files.
 
-    Whatever is read more than once is stored first, so the files are parsed a single time.
+    The files are parsed a single time, during this call. The answers read only stored summaries.
     """
     groups = questions_by_summary(modes)
     if rules.clock != "reports":
         raise ValueError("capture files hold no arrival times: only the 'reports' clock applies")
-    reports = active(captured_reports(read_capture_folder(spark, folder), QUESTION_FIELDS))
-    if len(groups) > 1:
-        reports = materialize(reports)
-    answers = {}
-    for summarise, questions in groups.items():
-        summary = summarise(reports, rules)
-        if len(questions) > 1 or any(question.uses_cutoff for question in questions.values()):
-            summary = materialize(summary)
-        answers |= {mode: question.answer(summary, rules) for mode, question in questions.items()}
-    return answers
+    parsed = active(captured_reports(read_capture_folder(spark, folder), needed_fields(groups)))
+    with stored(parsed) if len(groups) > 1 else nullcontext(parsed) as reports:
+        tables = {summary: materialize(summary.compute(reports, rules)) for summary in groups}
+    return {
+        mode: question.answer(tables[summary], rules)
+        for summary, questions in groups.items()
+        for mode, question in questions.items()
+    }
 
 
 def combine_answers(spark: SparkSession, answers: Mapping[str, DataFrame]) -> DataFrame:
@@ -232,8 +256,19 @@ def combine_answers(spark: SparkSession, answers: Mapping[str, DataFrame]) -> Da
     )
 
 
-def _answer(spark: SparkSession, data_dir: str, mode: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return answer_modes(spark, unpack_lines(spark, data_dir), [mode], rules)[mode]
+def _answers(
+    spark: SparkSession, data_dir: str, modes: Iterable[str], rules: Rules = DEFAULT_RULES
+) -> dict[str, DataFrame]:
+    """Answer over a data folder, which holds its capture files packed into one table."""
+    with scratch_folder(spark, "captures") as folder:
+        export_lines(capture_lines(spark, data_dir), folder.path)
+        return answer_modes(spark, folder.path, modes, rules)
+
+
+def _answer(
+    spark: SparkSession, data_dir: str, mode: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    return _answers(spark, data_dir, [mode], rules)[mode]
 
 
 def north_heading_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,4 +308,4 @@ def avg_report_gap_stalest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_modes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six answers over the capture files, as one table."""
-    return combine_answers(spark, answer_modes(spark, unpack_lines(spark, data_dir), MODES))
+    return combine_answers(spark, _answers(spark, data_dir, MODES))

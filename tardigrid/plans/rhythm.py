@@ -1,11 +1,11 @@
 """How regularly vehicles report."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tardigrid.functions.clock import RECENT_MS, period_start
-from tardigrid.operators.filters import active, is_active, timed
-from tardigrid.operators.latest import corrected, service_track, top_per_group
+from tardigrid.functions.clock import RECENT_MS, period_number, period_start
+from tardigrid.operators.filters import active, attributable, is_active, timed
+from tardigrid.operators.latest import service_track, top_per_group
 from tardigrid.operators.ordered import CHUNK_MS, with_previous_report
 from tardigrid.operators.quantiles import describe_gaps
 from tardigrid.sources.tables import archive
@@ -17,7 +17,7 @@ def _counted_times(reports: DataFrame) -> DataFrame:
 
 
 def last_two_reports(reports: DataFrame) -> DataFrame:
-    """Each vehicle's two newest times. A redelivery makes ``gap_ms`` 0 but not ``distinct_gap_ms``."""
+    """Each vehicle's two newest times. A repeat makes ``gap_ms`` 0 but not ``distinct_gap_ms``."""
     time = F.col("lastupdate")
     newest = F.max(time)
     older = F.max(F.when(F.col("place") == 2, time))
@@ -75,18 +75,27 @@ def gap_statistics(reports: DataFrame) -> DataFrame:
 
 
 def outages(reports: DataFrame, longer_than_ms: int = RECENT_MS) -> DataFrame:
-    """Every long silence that began in service and ended with another report, active or not."""
-    track = corrected(reports.withColumn("active", is_active()), "active", "laststopid")
+    """Every long silence that began in service and ended with another report, active or not.
+
+    Such a silence does not fit into a period of ``longer_than_ms``, so only the first and the last
+    report of each period are shuffled: 480 rows a day for a vehicle, however often it reports.
+    """
+    first = F.struct("lastupdate", F.bitwise_not("report_id").alias("superseded"), "laststopid")
+    last = F.struct("lastupdate", "report_id", "laststopid", is_active().alias("active"))
     return (
-        with_previous_report(track, "active", "laststopid")
-        .where(F.col("previous.active") & (F.col("gap_ms") > longer_than_ms))
+        attributable(reports)
+        .groupBy("id", period_number(F.col("lastupdate"), longer_than_ms).alias("period"))
+        .agg(F.min(first).alias("first"), F.max(last).alias("last"))
+        .withColumn("before", F.lag("last").over(Window.partitionBy("id").orderBy("period")))
+        .withColumn("silent_ms", F.col("first.lastupdate") - F.col("before.lastupdate"))
+        .where(F.col("before.active") & (F.col("silent_ms") > longer_than_ms))
         .select(
             "id",
-            F.col("previous.lastupdate").alias("silent_from"),
-            F.col("lastupdate").alias("silent_until"),
-            F.col("gap_ms").alias("silent_ms"),
-            F.col("previous.laststopid").alias("stop_before"),
-            F.col("laststopid").alias("stop_after"),
+            F.col("before.lastupdate").alias("silent_from"),
+            F.col("first.lastupdate").alias("silent_until"),
+            "silent_ms",
+            F.col("before.laststopid").alias("stop_before"),
+            F.col("first.laststopid").alias("stop_after"),
         )
     )
 

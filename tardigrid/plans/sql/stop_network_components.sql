@@ -2,7 +2,9 @@
 -- Uses: stop_reports
 WITH RECURSIVE
 links AS (
-    SELECT stop_before AS here, laststopid AS there FROM stop_reports WHERE laststopid <> stop_before
+    SELECT stop_before AS here, laststopid AS there
+    FROM stop_reports
+    WHERE laststopid <> stop_before
     UNION
     SELECT laststopid, stop_before FROM stop_reports WHERE laststopid <> stop_before
 ),

@@ -1,4 +1,4 @@
--- The reports that name a stop, with the vehicle's session and its stop just before in that session.
+-- The reports that name a stop, with the vehicle's session and its previous stop in that session.
 -- Uses: track
 SELECT *, count(*) FILTER (stop_before IS NULL) OVER (PARTITION BY id ORDER BY lastupdate) AS spell
 FROM (

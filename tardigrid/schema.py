@@ -51,6 +51,6 @@ TYPED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _TYPED_COLUMNS.items
 
 
 def attributes_type(fields: Iterable[str] = ATTRIBUTES) -> str:
-    """The wire type of a report's attributes, narrowed so that the parser skips all other fields."""
+    """The wire type of a report's attributes, narrowed so that the parser skips the others."""
     members = ", ".join(f"{name}: {ATTRIBUTES[name]}" for name in fields)
     return f"struct<{members}>"

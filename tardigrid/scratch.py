@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared checkpoint folder, safe from the loss of executors."""
+"""Intermediate tables in the shared checkpoint folder, where losing an executor loses nothing."""
 
 import tempfile
 from collections.abc import Callable, Iterator
@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tardigrid.storage.folders import Folder, OwnFolder
+from tardigrid.folders import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,7 +26,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new, empty, shared folder that lasts as long as the application."""
+    """A new, empty, shared folder. It lasts as long as the application, or as a ``with`` block."""
     folder = Folder(spark, _shared_root(spark)).new_child(f"tardigrid-{label}")
     folder.remove_at_exit()
     return folder
@@ -50,6 +50,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, "table"))
 
 
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for the length of the block."""
+    with scratch_folder(rows.sparkSession, "table") as folder:
+        yield _store(rows, folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch that feeds several writes. A lost block is recomputed from its lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def iterate(
     start: DataFrame,
     step: Callable[[DataFrame], DataFrame],
@@ -65,13 +82,3 @@ def iterate(
         if finished(rows):
             return rows
         previous = folder
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that feed several writes. A lost block is recomputed from its lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

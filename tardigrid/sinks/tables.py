@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tardigrid.storage.folders import Folder, OwnFolder
-from tardigrid.storage.scratch import cached
+from tardigrid.folders import Folder, OwnFolder
+from tardigrid.scratch import stored
 
 DAY = "event_date"
 
@@ -39,7 +39,7 @@ def insert_missing(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame
     spark = rows.sparkSession
     layout = [DAY] if DAY in rows.columns else []
 
-    def stored() -> DataFrame:
+    def read() -> DataFrame:
         return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     def append(new: DataFrame) -> None:
@@ -47,11 +47,11 @@ def insert_missing(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame
 
     if not Folder(spark, path).exists():
         append(rows)
-        return stored()
-    with cached(rows):
-        rivals = _on_days_of(stored(), rows) if layout else stored()
-        append(rows.join(rivals, list(keys), "left_anti").select(*rows.columns))
-    return stored()
+        return read()
+    with stored(rows) as offered:
+        rivals = _on_days_of(read(), offered) if layout else read()
+        append(offered.join(rivals, list(keys), "left_anti").select(*rows.columns))
+    return read()
 
 
 def _on_days_of(table: DataFrame, rows: DataFrame) -> DataFrame:
@@ -93,8 +93,8 @@ class BatchLog:
         schema = StructType(list(self._schema)).add("batch_id", "long")
         if not self._folder.exists():
             return empty_table(self._folder.spark, schema)
-        stored = self._folder.spark.read.schema(schema).parquet(self._folder.path)
-        return stored.select(*schema.names)
+        batches = self._folder.spark.read.schema(schema).parquet(self._folder.path)
+        return batches.select(*schema.names)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch. Without a layout by day, no other batch is even listed."""

@@ -8,12 +8,12 @@ accept arrays and glued-together lines, which the quarantine rejects.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardigrid.sources.tables import capture_lines
-from tardigrid.storage.scratch import scratch_folder
+# A stream that has fallen behind catches up in micro-batches of about this size.
+BYTES_PER_TRIGGER = 64 * 2**30
 
 _LINE_SCHEMA = "raw_line string"
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_LINES_PER_PART = 100_000
+_LINES_PER_PART = 50_000
 
 
 def read_capture_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +22,7 @@ def read_capture_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_capture_folder(
-    spark: SparkSession, folder: str, bytes_per_trigger: int = 64 * 2**30
+    spark: SparkSession, folder: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> DataFrame:
     """A stream of the lines of files that land in the folder.
 
@@ -38,33 +38,28 @@ def watch_capture_folder(
 
 
 def _capture_name() -> Column:
-    """A file's own name or, for a part that was unpacked from a table, the name of the whole."""
-    parent = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    unpacked = F.unhex(F.substring_index(parent, "=x", -1)).cast("string")
+    """A file's own name or, for a part from :func:`export_files`, the name of the whole."""
+    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    exported = F.unhex(F.substring_index(parent, "=x", -1)).cast("string")
     own = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return F.when(parent.startswith("capture=x"), unpacked).otherwise(own)
+    return F.when(parent.startswith("capture=x"), exported).otherwise(own)
 
 
-def unpack_lines(spark: SparkSession, data_dir: str) -> str:
-    """Write the capture table out as a folder of JSON-lines files, for jobs that ignore names."""
-    folder = scratch_folder(spark, "captures").path
-    capture_lines(spark, data_dir).select("raw_line").write.mode("append").text(folder)
-    return folder
+def export_lines(capture_lines: DataFrame, folder: str) -> None:
+    """Write a table of capture lines out as JSON-lines files, for jobs that ignore file names."""
+    capture_lines.select("raw_line").write.mode("append").text(folder)
 
 
-def unpack_files(spark: SparkSession, data_dir: str) -> str:
-    """Write the capture table out file by file, keeping the names.
+def export_files(capture_lines: DataFrame, folder: str) -> None:
+    """Write a table of capture lines out file by file, keeping the names.
 
     Each file becomes a folder of parts, so that many tasks share a huge one. The folder spells the
     name in hexadecimal, which every file system can hold.
     """
-    folder = scratch_folder(spark, "captures").path
     (
-        capture_lines(spark, data_dir)
-        .repartition("file_name", F.floor(F.col("line_no") / _LINES_PER_PART))
+        capture_lines.repartition("file_name", F.floor(F.col("line_no") / _LINES_PER_PART))
         .select(F.concat(F.lit("x"), F.hex("file_name")).alias("capture"), "raw_line")
         .write.mode("append")
         .partitionBy("capture")
         .text(folder)
     )
-    return folder

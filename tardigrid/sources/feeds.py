@@ -3,16 +3,16 @@
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tardigrid.folders import Folder
 from tardigrid.operators.ordered import with_equal_ranges
 from tardigrid.schema import FEED_SCHEMA
-from tardigrid.sources.captures import watch_capture_folder
-from tardigrid.sources.tables import feed_path
+from tardigrid.scratch import SPLITTABLE
+from tardigrid.sources.captures import BYTES_PER_TRIGGER, watch_capture_folder
+from tardigrid.sources.tables import feed_lines, feed_path
 from tardigrid.sources.wire import unwrap
-from tardigrid.storage.scratch import SPLITTABLE, scratch_folder
-
-LINES_PER_DELIVERY = 1_000_000_000
 
 
 def socket_feed(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -22,12 +22,13 @@ def socket_feed(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def capture_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines from capture files as they land in a folder."""
-    return unwrap(watch_capture_folder(spark, folder)).select("received_at", "value")
+    """Lines from capture files as they land in a folder. One without a value is an empty line."""
+    lines = unwrap(watch_capture_folder(spark, folder))
+    return lines.select("received_at", F.coalesce("value", F.lit("")).alias("value"))
 
 
 def table_feed(
-    spark: SparkSession, path: str, bytes_per_trigger: int | None = 64 * 2**30
+    spark: SparkSession, path: str, bytes_per_trigger: int | None = BYTES_PER_TRIGGER
 ) -> DataFrame:
     """Lines from a Parquet feed table as it grows, with their ``message_id``."""
     reader = spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", True)
@@ -41,18 +42,32 @@ def recorded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_feed(spark, feed_path(data_dir))
 
 
-def replay(lines: DataFrame, arrival: Column, deliveries: int | None = None) -> Iterator[DataFrame]:
-    """Play a recorded feed back in the order of ``arrival``, for jobs that depend on that order.
+def replay(
+    folder: Folder, data_dir: str, arrival: str, min_deliveries: int = 1
+) -> Iterator[DataFrame]:
+    """Play the feed table back in the order of the column ``arrival``, for jobs that depend on it.
 
-    A table keeps no order among its files. One pass without a shuffle cuts it into consecutive
-    deliveries of similar size, at least two. Each step of the iteration moves the next delivery into
-    a watched folder and yields the stream of that folder, to be drained before the next step.
+    Each step of the iteration yields a stream with one more *delivery*, to be drained before the
+    next step. A table that fits one trigger is a single delivery and is read in place. A table
+    keeps no order among its files, so a larger one is first cut into consecutive deliveries, in one
+    pass without a shuffle. They wait in the job's ``folder``, and a replay that was interrupted
+    goes on from there.
     """
-    spark = lines.sparkSession
-    count = deliveries or max(2, math.ceil(lines.count() / LINES_PER_DELIVERY))
-    waiting, inbox = scratch_folder(spark, "recording"), scratch_folder(spark, "inbox")
-    cut = with_equal_ranges(lines, arrival, "delivery", count)
-    cut.write.mode("append").options(**SPLITTABLE).partitionBy("delivery").parquet(waiting.path)
-    for number in sorted(waiting.partitions("delivery"), key=int):
+    spark, path = folder.spark, feed_path(data_dir)
+    count = max(min_deliveries, math.ceil(Folder(spark, path).size() / BYTES_PER_TRIGGER))
+    if count == 1:
+        yield table_feed(spark, path, bytes_per_trigger=None)
+        return
+
+    def cut(target: str) -> None:
+        lines = with_equal_ranges(feed_lines(spark, data_dir), F.col(arrival), "delivery", count)
+        lines.write.mode("append").options(**SPLITTABLE).partitionBy("delivery").parquet(target)
+
+    waiting, inbox = folder.fill_once("waiting", cut), folder / "inbox"
+    inbox.create()
+    numbers = sorted(waiting.partitions("delivery"), key=int)
+    if inbox.names() or not numbers:
+        yield table_feed(spark, inbox.path, bytes_per_trigger=None)
+    for number in numbers:
         (waiting / f"delivery={number}").move_to(inbox / f"delivery-{number}")
         yield table_feed(spark, inbox.path, bytes_per_trigger=None)

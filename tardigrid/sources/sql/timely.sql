@@ -1,4 +1,4 @@
--- The feed's active reports that have a vehicle and were made within three minutes of their arrival.
+-- The feed's active reports that have a vehicle and were made within three minutes of arrival.
 -- Uses: received
 SELECT *
 FROM received

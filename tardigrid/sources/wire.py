@@ -6,33 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tardigrid.functions.clock import utc_day
-from tardigrid.functions.json_text import (
-    is_object,
-    is_string_at,
-    read_framed,
-    scalar_text,
-    sole_value,
-)
+from tardigrid.functions.json_text import is_object, is_string_at, member_columns, scalar_text
 from tardigrid.functions.values import epoch_ms, finite, flag
 from tardigrid.schema import ATTRIBUTES, attributes_type
 
 
-def with_member(rows: DataFrame, text: str, name: str, kind: str) -> DataFrame:
-    """Add the member ``name`` of the JSON object in the column ``text``; null if there is none.
-
-    Catalyst copies a projected expression into every filter that it pushes down, and would parse
-    each line several times over. It pushes no filter through a generator, hence the ``explode``.
-    """
-    reading = read_framed(F.col(text), f"struct<{name}: {kind}>")
-    read = rows.select("*", F.explode(F.array(reading)).alias("_reading"))
-    return read.withColumn(name, sole_value(F.col("_reading"), F.col(text))[name]).drop("_reading")
+def unwrap(capture_lines: DataFrame) -> DataFrame:
+    """Add ``value``, the feed line inside ``raw_line``; null unless it is a JSON string there."""
+    line = F.col("raw_line")
+    quoted = line.startswith('{"value":"') | is_string_at(line, "$.value")
 
+    def columns(value: Column) -> list[Column]:
+        return [F.when(quoted, value).alias("value")]
 
-def unwrap(capture_lines: DataFrame) -> DataFrame:
-    """Add ``value``, the feed line inside ``raw_line``; null unless it is there as a JSON string."""
-    line, value = F.col("raw_line"), F.col("value")
-    text = F.when(line.startswith('{"value":"'), value).when(is_string_at(line, "$.value"), value)
-    return with_member(capture_lines, "raw_line", "value", "string").withColumn("value", text)
+    return capture_lines.select("*", member_columns(line, "value", "string", columns))
 
 
 def parse_lines(lines: DataFrame, fields: Collection[str] = ATTRIBUTES) -> DataFrame:
@@ -41,16 +28,18 @@ def parse_lines(lines: DataFrame, fields: Collection[str] = ATTRIBUTES) -> DataF
     A line is readable if it is one JSON object with an object under ``attributes``. A missing or
     mistyped attribute is null and spares the others.
     """
-    attributes = F.col("attributes")
+    line = F.col("value")
 
-    def attribute(name: str) -> Column:
-        if ATTRIBUTES[name] != "string":
-            return attributes[name].alias(name)
-        return scalar_text(attributes[name], F.col("value"), f"$.attributes.{name}").alias(name)
+    def field(attributes: Column, name: str) -> Column:
+        if ATTRIBUTES[name] == "string":
+            return scalar_text(attributes[name], line, f"$.attributes.{name}")
+        return attributes[name]
 
-    return with_member(lines, "value", "attributes", attributes_type(fields)).select(
-        *lines.columns, attributes.isNotNull().alias("readable"), *map(attribute, fields)
-    )
+    def columns(attributes: Column) -> list[Column]:
+        readable = attributes.isNotNull().alias("readable")
+        return [readable, *(field(attributes, name).alias(name) for name in fields)]
+
+    return lines.select("*", member_columns(line, "attributes", attributes_type(fields), columns))
 
 
 def with_finite_numbers(reports: DataFrame) -> DataFrame:

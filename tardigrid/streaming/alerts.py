@@ -9,11 +9,11 @@ from tardigrid.operators.latest import service_track
 from tardigrid.operators.lookup import Lookup
 from tardigrid.operators.ordered import with_equal_ranges, with_max_before
 from tardigrid.operators.quantiles import count_values, quantile
-from tardigrid.sources.feeds import recorded_feed, replay
-from tardigrid.sources.tables import archive, feed_lines
+from tardigrid.scratch import cached
+from tardigrid.sinks.tables import BatchLog, SnapshotTable
+from tardigrid.sources.feeds import recorded_feed
+from tardigrid.sources.tables import archive
 from tardigrid.sources.wire import feed_reports
-from tardigrid.storage.scratch import cached
-from tardigrid.storage.tables import BatchLog, SnapshotTable
 from tardigrid.streaming.job import StreamJob
 
 _BEFORE_ALL_MESSAGES = -(2**63)
@@ -30,7 +30,7 @@ class DelayAlerts(StreamJob):
     """Raises an alert when a vehicle becomes delayed, and clears it when it is on time again.
 
     Reports are taken in the order of ``message_id``, which batches must follow. One that is not
-    newer than all before it changes nothing, so repeats and stragglers cannot make an alert flicker.
+    newer than all before it changes nothing, so repeats and stragglers make no alert flicker.
 
     The report in force is the first one with the greatest time so far. That is a running maximum,
     which many tasks can share; a state machine would run all of a vehicle's reports through one.
@@ -38,7 +38,9 @@ class DelayAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._state = SnapshotTable(self.folder / "state", "id string, lastupdate bigint, delay double")
+        self._state = SnapshotTable(
+            self.folder / "state", "id string, lastupdate bigint, delay double"
+        )
         self._alerts = BatchLog(
             self.folder / "alerts",
             "message_id bigint, id string, kind string, lastupdate bigint, delay double",
@@ -48,7 +50,8 @@ class DelayAlerts(StreamJob):
         return _delay_reports(lines).writeStream.foreachBatch(self._apply)
 
     def _apply(self, reports: DataFrame, batch_id: int) -> None:
-        carried = self._state.read(before=batch_id).withColumn("message_id", F.lit(_BEFORE_ALL_MESSAGES))
+        state = self._state.read(before=batch_id)
+        carried = state.withColumn("message_id", F.lit(_BEFORE_ALL_MESSAGES))
         claim = F.struct("lastupdate", F.bitwise_not("message_id").alias("earliness"), "delay")
         newer = F.coalesce(F.col("lastupdate") > F.col("in_force.lastupdate"), F.lit(True))
         was_delayed = F.coalesce(F.col("in_force.delay") > 0, F.lit(False))
@@ -76,7 +79,7 @@ def usual_delays(reports: DataFrame, percent: int = 95) -> DataFrame:
 
 
 class UnusualDelays(StreamJob):
-    """Appends the delayed reports that exceed their line's usual delay, from :func:`usual_delays`."""
+    """Appends the delayed reports that exceed their line's value in :func:`usual_delays`."""
 
     _SCHEMA = (
         "message_id bigint, id string, lineid int, lastupdate bigint, delay double, "
@@ -101,13 +104,16 @@ class UnusualDelays(StreamJob):
         return self._flagged.read()
 
 
-def stream_delay_alerts_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_delay_alerts_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every moment in the feed at which a vehicle became delayed or was on time again."""
-    deliveries = replay(feed_lines(spark, data_dir), F.col("message_id"))
-    return DelayAlerts(spark, output).drain_each(deliveries)
+    return DelayAlerts(spark, output).drain_in_order(data_dir, "message_id")
 
 
-def stream_delay_vs_history_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The reports of the feed whose delay is among the worst 5% that the archive has for the line."""
+def stream_delay_vs_history_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The reports of the feed with more delay than 95% of their line's archived ones."""
     usual = usual_delays(archive(spark, data_dir))
     return UnusualDelays(spark, usual, output).drain(recorded_feed(spark, data_dir))

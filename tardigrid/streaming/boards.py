@@ -16,11 +16,9 @@ from tardigrid.operators.filters import is_active, is_delayed
 from tardigrid.operators.intervals import top_at_steps
 from tardigrid.plans.questions import DEFAULT_RULES
 from tardigrid.schema import ATTRIBUTES, TRAIN
-from tardigrid.sources.feeds import replay
-from tardigrid.sources.tables import feed_lines
+from tardigrid.scratch import cached
+from tardigrid.sinks.tables import BatchLog, SnapshotTable
 from tardigrid.sources.wire import clean, parse_lines
-from tardigrid.storage.scratch import cached
-from tardigrid.storage.tables import BatchLog, SnapshotTable
 from tardigrid.streaming.job import StreamJob
 
 
@@ -34,8 +32,12 @@ def _changes(steps: DataFrame) -> DataFrame:
     A vehicle has one row per ten seconds of the batch, however often it reports.
     """
     earlier = Window.partitionBy("id").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    compared = steps.where(F.col("report").isNotNull()).withColumn("shown", F.max("report").over(earlier))
-    return compared.where(F.col("shown").isNull() | (F.col("report") > F.col("shown"))).drop("shown")
+    return (
+        steps.where(F.col("report").isNotNull())
+        .withColumn("shown", F.max("report").over(earlier))
+        .where(F.col("shown").isNull() | (F.col("report") > F.col("shown")))
+        .drop("shown")
+    )
 
 
 class _BoardHistory(StreamJob):
@@ -52,7 +54,8 @@ class _BoardHistory(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         report = f"struct<lastupdate: bigint, {self.measure}: {ATTRIBUTES[self.measure]}>"
-        self._state = SnapshotTable(self.folder / "state", f"id string, step bigint, report {report}")
+        state_schema = f"id string, step bigint, report {report}"
+        self._state = SnapshotTable(self.folder / "state", state_schema)
         self._finished = BatchLog(self.folder / "history", self.schema)
         self._open = SnapshotTable(self.folder / "open", self.schema)
 
@@ -77,7 +80,7 @@ class _BoardHistory(StreamJob):
 
     def _apply(self, rows: DataFrame, batch_id: int) -> None:
         state = self._state.read(before=batch_id)
-        # Should the receiver's clock step back, the line joins the open edition, not a finished one.
+        # Should the receiver's clock step back, the line joins the open edition.
         fresh = rows.withColumn("step", F.greatest("step", state.agg(F.max("step")).scalar()))
         greatest = F.max("report").alias("report")
         with cached(state.unionByName(fresh).groupBy("id", "step").agg(greatest)) as steps:
@@ -124,7 +127,7 @@ class DelayBoardEditions(_BoardHistory):
 
 
 class TrainBoardUpdates(_BoardHistory):
-    """The changes to the train board from edition to edition; replaying them rebuilds any edition."""
+    """The changes to the train board from edition to edition; replaying them rebuilds any one."""
 
     measure = "laststopid"
     schema = "trigger_at bigint, id string, lastupdate bigint, laststopid int"
@@ -136,13 +139,15 @@ class TrainBoardUpdates(_BoardHistory):
         return _changes(steps).where(F.col("step") >= first).select(_trigger_at(), "id", "report.*")
 
 
-def stream_top_delayed_per_trigger_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_top_delayed_per_trigger_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every ten-second edition of the five most delayed vehicles."""
-    deliveries = replay(feed_lines(spark, data_dir), F.col("received_at"))
-    return DelayBoardEditions(spark, output).drain_each(deliveries)
+    return DelayBoardEditions(spark, output).drain_in_order(data_dir, "received_at")
 
 
-def stream_train_board_updates_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_train_board_updates_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The log of changes to the live train board."""
-    deliveries = replay(feed_lines(spark, data_dir), F.col("received_at"))
-    return TrainBoardUpdates(spark, output).drain_each(deliveries)
+    return TrainBoardUpdates(spark, output).drain_in_order(data_dir, "received_at")

@@ -1,17 +1,19 @@
 """Recording the feed, cleaning it of redeliveries, and loading recorded files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tardigrid.operators.filters import is_active
 from tardigrid.schema import TYPED_SCHEMA
-from tardigrid.sources.captures import unpack_files, watch_capture_folder
-from tardigrid.sources.feeds import recorded_feed, replay
-from tardigrid.sources.tables import feed_lines
+from tardigrid.scratch import cached
+from tardigrid.sinks.tables import BatchLog, empty_table
+from tardigrid.sources.captures import export_files, watch_capture_folder
+from tardigrid.sources.feeds import recorded_feed
+from tardigrid.sources.tables import capture_lines
 from tardigrid.sources.wire import fully_typed, parse_lines, rejection_reason, unwrap
-from tardigrid.storage.scratch import cached
-from tardigrid.storage.tables import BatchLog, empty_table
 from tardigrid.streaming.job import StreamJob
 from tardigrid.streaming.operators import first_sightings, timely_reports
 
@@ -60,10 +62,10 @@ class Deduplicator(StreamJob):
 
 
 class CaptureIngest(StreamJob):
-    """Loads capture files as they land: ``reports`` by day, a ``quarantine``, and a ledger per file.
+    """Loads capture files as they land: ``reports`` by day, a ``quarantine``, and a ledger.
 
-    It takes the stream of :func:`~tardigrid.sources.captures.watch_capture_folder`. A batch is parsed
-    once and all three tables are written from that, so they agree.
+    It takes the stream of :func:`~tardigrid.sources.captures.watch_capture_folder`. A batch is
+    parsed once and all three tables are written from that, so they agree.
     """
 
     _LEDGER_SCHEMA = (
@@ -122,13 +124,17 @@ def raw_capture_job(spark: SparkSession, data_dir: str, output: str | None = Non
     return Recorder(spark, output).drain(recorded_feed(spark, data_dir))
 
 
-def stream_dedup_reports_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_dedup_reports_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The timely reports of the feed, without redeliveries."""
-    deliveries = replay(feed_lines(spark, data_dir), F.col("received_at"))
-    return Deduplicator(spark, output).drain_each(deliveries)
+    return Deduplicator(spark, output).drain_in_order(data_dir, "received_at")
 
 
-def stream_capture_ingest_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_capture_ingest_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load the capture files as a stream, and give the ledger."""
-    lines = watch_capture_folder(spark, unpack_files(spark, data_dir))
-    return CaptureIngest(spark, output).drain(lines)
+    ingest = CaptureIngest(spark, output)
+    inbox = ingest.folder.fill_once("inbox", partial(export_files, capture_lines(spark, data_dir)))
+    return ingest.drain(watch_capture_folder(spark, inbox.path))

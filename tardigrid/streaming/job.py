@@ -1,35 +1,39 @@
 """What all live jobs share: a folder, a checkpoint, a trigger and a result."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tardigrid.folders import Folder
+from tardigrid.scratch import output_path
 from tardigrid.session import default_settings
-from tardigrid.storage.folders import Folder
-from tardigrid.storage.scratch import output_path
+from tardigrid.sources.feeds import replay
 
 TRIGGER_INTERVAL = "10 seconds"
 
-# State lives off the heap and only its changes are checkpointed. Session windows are merged before
-# the shuffle too, so that a talkative vehicle crosses it as a few sessions and not report by report.
-_STREAM_DEFAULTS = {
+# State lives off the heap and only its changes are checkpointed. A trigger without new lines would
+# only free state, which the next one with lines does as well.
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
 class StreamJob(ABC):
     """A streaming query together with the tables that it maintains.
 
-    The checkpoint and the tables share one folder. Started again on that folder, a job resumes where
-    it stopped and counts every line exactly once. Without a folder it works in scratch space.
+    The checkpoint and the tables share one folder. Started again on that folder, a job resumes
+    where it stopped and counts every line exactly once. Without a folder it works in scratch space.
     """
 
+    # Settings for the query, unless the session has its own.
+    defaults: Mapping[str, str] = STREAM_DEFAULTS
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, output_path(spark, folder))
@@ -52,16 +56,17 @@ class StreamJob(ABC):
         """Run every ``interval`` or, given None, until the lines available now are done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(lines).trigger(**trigger)
-        with default_settings(self.spark, _STREAM_DEFAULTS):
+        with default_settings(self.spark, self.defaults):
             return writer.option("checkpointLocation", self.checkpoint.path).start()
 
     def drain(self, lines: DataFrame) -> DataFrame:
         """Process the lines that are available, stop, and return the result."""
-        return self.drain_each([lines])
+        await_all([self.start(lines, interval=None)])
+        return self.result()
 
-    def drain_each(self, deliveries: Iterable[DataFrame]) -> DataFrame:
-        """Resume, catch up and stop for each delivery in turn, and return the final result."""
-        for lines in deliveries:
+    def drain_in_order(self, data_dir: str, arrival: str, min_deliveries: int = 1) -> DataFrame:
+        """Process the feed table of a data folder in the order of the column ``arrival``."""
+        for lines in replay(self.folder, data_dir, arrival, min_deliveries):
             await_all([self.start(lines, interval=None)])
         return self.result()
 

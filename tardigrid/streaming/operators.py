@@ -18,10 +18,10 @@ def timely_reports(
 ) -> DataFrame:
     """Active reports made within ``tolerance_ms`` of their arrival, watermarked on ``event_time``.
 
-    Lateness is judged by the receiver's clock, so the same reports are dropped however the stream is
-    cut, and a vehicle whose clock runs ahead cannot drag the watermark along. The watermark only
-    frees state. It trails by the whole width of the accepted band, and therefore drops nothing as long
-    as batches follow the order of arrival to within ``disorder_ms``.
+    Lateness is judged by the receiver's clock, so the same reports are dropped however the stream
+    is cut, and a vehicle whose clock runs ahead cannot drag the watermark along. The watermark only
+    frees state. It trails by the whole width of the accepted band, and therefore drops nothing as
+    long as batches follow the order of arrival to within ``disorder_ms``.
     """
     reports = attributable(active(feed_reports(lines, ["id", "isinactive", "lastupdate", *fields])))
     return (

@@ -6,76 +6,67 @@ cutoff moves, and late or reordered lines cannot change the outcome.
 """
 
 from abc import abstractmethod
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
-from threading import Lock
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tardigrid.folders import Folder
 from tardigrid.functions.clock import received_ms
 from tardigrid.operators.filters import is_active
 from tardigrid.plans.questions import (
     DEFAULT_RULES,
     MODES,
-    QUESTION_FIELDS,
+    SIGHTINGS,
+    TIMES,
+    VEHICLES,
     Question,
     Rules,
     combine_answers,
     current_delays,
     cutoff,
-    distinct_headings,
     headings,
+    needed_fields,
     questions_by_summary,
     two_newest_times,
     vehicle_facts,
-    vehicle_summary,
 )
 from tardigrid.schema import FEED_SCHEMA
+from tardigrid.scratch import SPLITTABLE, output_path, stored
+from tardigrid.sinks.console import print_rows
+from tardigrid.sinks.tables import BatchLog, SnapshotTable, empty_table
 from tardigrid.sources.feeds import recorded_feed, replay
-from tardigrid.sources.tables import feed_lines
 from tardigrid.sources.wire import clean, parse_lines
-from tardigrid.storage.scratch import SPLITTABLE, cached, output_path
-from tardigrid.storage.tables import BatchLog, SnapshotTable, empty_table
 from tardigrid.streaming.job import TRIGGER_INTERVAL, StreamJob, await_all
 from tardigrid.streaming.operators import first_sightings
 
-CONSOLE_ROWS = 1000
+# Called at every trigger with a title and the rows that were published.
+Viewer = Callable[[str, DataFrame], None]
 
-# Called with the mode, the batch number and the rows that a trigger published.
-Viewer = Callable[[str, int, DataFrame], None]
 
-_console_lock = Lock()
-
-
-def print_rows(mode: str, batch_id: int, rows: DataFrame) -> None:
-    """A viewer that prints up to 1000 rows, with no value cut short."""
-    with _console_lock:
-        print(f"{mode}, batch {batch_id}")
-        rows.show(CONSOLE_ROWS, truncate=False)
-        print(end="", flush=True)
-
-
-def _counted_values(lines: DataFrame) -> DataFrame:
-    """Each line's arrival and, if it is an active report, what the questions need of it.
+def _counted_values(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each line's arrival and, if it is an active report, the given fields.
 
     Every line moves the wall clock, so those that do not count stay, with nulls for values.
     """
-    values = [F.when(is_active(), F.col(name)).alias(name) for name in QUESTION_FIELDS]
-    return clean(parse_lines(lines, QUESTION_FIELDS)).select("received_at", *values)
+    values = [F.when(is_active(), F.col(name)).alias(name) for name in fields]
+    return clean(parse_lines(lines, fields)).select("received_at", *values)
 
 
 class _SharedParse(StreamJob):
     """Parses the feed into a table that several queries follow, so that it is read only once."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, fields: Sequence[str]):
         super().__init__(spark, folder)
+        self._fields = fields
         self._table = self.folder / "values"
-        self._schema = _counted_values(empty_table(spark, FEED_SCHEMA)).schema
+        self._schema = _counted_values(empty_table(spark, FEED_SCHEMA), fields).schema
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        writer = _counted_values(lines).writeStream.format("parquet")
+        writer = _counted_values(lines, self._fields).writeStream.format("parquet")
         return writer.options(path=self._table.path, **SPLITTABLE)
 
     def result(self) -> DataFrame:
@@ -106,6 +97,10 @@ class _QuestionJob(StreamJob):
     def result(self) -> DataFrame:
         return combine_answers(self.spark, {mode: self.answer(mode) for mode in self.questions})
 
+    def show(self, mode: str, batch_id: int, read: Callable[[], DataFrame]) -> None:
+        if self.viewer:
+            self.viewer(f"{mode}, batch {batch_id}", read())
+
 
 class _Sightings(_QuestionJob):
     """Appends the headings that no earlier trigger brought.
@@ -113,22 +108,21 @@ class _Sightings(_QuestionJob):
     A repeat may come at any later time, so the state store forgets none of them.
     """
 
+    def __init__(self, *args, **kwargs):
+        super().__init__(*args, **kwargs)
+        [(self._mode, question)] = self.questions.items()
+        self._log = BatchLog(self.folder / self._mode, question.schema)
+
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         new = first_sightings(headings(lines, self.rules))
         return new.writeStream.outputMode("update").foreachBatch(self._publish)
 
     def answer(self, mode: str) -> DataFrame:
-        return self._log(mode).read()
-
-    def _log(self, mode: str) -> BatchLog:
-        return BatchLog(self.folder / mode, self.questions[mode].schema)
+        return self._log.read()
 
     def _publish(self, new: DataFrame, batch_id: int) -> None:
-        for mode in self.questions:
-            log = self._log(mode)
-            log.append(new, batch_id)
-            if self.viewer:
-                self.viewer(mode, batch_id, log.read_batch(batch_id))
+        self._log.append(new, batch_id)
+        self.show(self._mode, batch_id, lambda: self._log.read_batch(batch_id))
 
 
 class _WholeAnswers(_QuestionJob):
@@ -146,16 +140,17 @@ class _WholeAnswers(_QuestionJob):
         """The summary of some counted values."""
 
     def answer(self, mode: str) -> DataFrame:
-        if self._tables[mode].versions():
-            return self._tables[mode].read()
-        nothing = self.summarise(_counted_values(empty_table(self.spark, FEED_SCHEMA)))
-        return self.questions[mode].answer(nothing, self.rules)
+        question, table = self.questions[mode], self._tables[mode]
+        if table.versions():
+            return question.present(table.read())
+        no_lines = empty_table(self.spark, FEED_SCHEMA)
+        nothing = _counted_values(no_lines, needed_fields([question.summary]))
+        return question.answer(self.summarise(nothing), self.rules)
 
     def publish(self, summary: DataFrame, batch_id: int) -> None:
         for mode, table in self._tables.items():
             table.write(self.questions[mode].answer(summary, self.rules), batch_id)
-            if self.viewer:
-                self.viewer(mode, batch_id, table.read())
+            self.show(mode, batch_id, partial(self.answer, mode))
 
 
 class _VehicleAnswers(_WholeAnswers):
@@ -172,12 +167,13 @@ class _VehicleAnswers(_WholeAnswers):
         return self.summarise(lines).writeStream.outputMode("complete").foreachBatch(self._apply)
 
     def _apply(self, vehicles: DataFrame, batch_id: int) -> None:
-        with cached(vehicles):
-            self.publish(vehicles, batch_id)
+        # Every read of the micro-batch itself would update and commit the state store once more.
+        with stored(vehicles) as summary:
+            self.publish(summary, batch_id)
 
 
 class _GapAnswers(_WholeAnswers):
-    """Keeps two times per vehicle in a table, as no streaming aggregate gives the second greatest."""
+    """Keeps two times per vehicle in a table: no streaming aggregate gives a second greatest."""
 
     def __init__(self, *args, **kwargs):
         super().__init__(*args, **kwargs)
@@ -191,15 +187,11 @@ class _GapAnswers(_WholeAnswers):
 
     def _apply(self, times: DataFrame, batch_id: int) -> None:
         known = self._state.read(before=batch_id)
-        self._state.write(two_newest_times(known.unionByName(times)), batch_id)
+        self._state.write(self.summarise(known.unionByName(times)), batch_id)
         self.publish(self._state.read(before=batch_id + 1), batch_id)
 
 
-_JOBS = {
-    distinct_headings: ("headings", _Sightings),
-    vehicle_summary: ("vehicles", _VehicleAnswers),
-    two_newest_times: ("gaps", _GapAnswers),
-}
+_JOBS = {SIGHTINGS: _Sightings, VEHICLES: _VehicleAnswers, TIMES: _GapAnswers}
 
 
 class LiveQuestions:
@@ -219,22 +211,24 @@ class LiveQuestions:
     ):
         groups = questions_by_summary(modes)
         root = output_path(spark, folder)
-        self._jobs: list[_QuestionJob] = []
-        for summarise, questions in groups.items():
-            name, job = _JOBS[summarise]
-            self._jobs.append(job(spark, f"{root}/{name}", questions, rules, viewer))
-        self._shared = _SharedParse(spark, f"{root}/parsed") if len(groups) > 1 else None
+        self._fields = needed_fields(groups)
+        self._jobs = [
+            _JOBS[summary](spark, f"{root}/{summary.name}", questions, rules, viewer)
+            for summary, questions in groups.items()
+        ]
+        shared = len(groups) > 1
+        self._parser = _SharedParse(spark, f"{root}/parsed", self._fields) if shared else None
 
     def start(self, lines: DataFrame, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:
         """Resume, and publish every ``interval`` until the returned queries are stopped."""
-        if self._shared is None:
-            return self._start_jobs(_counted_values(lines), interval)
-        parser = self._shared.start(lines, interval)
-        return [parser, *self._start_jobs(self._shared.result(), interval)]
+        if self._parser is None:
+            return self._start_jobs(_counted_values(lines, self._fields), interval)
+        parsing = self._parser.start(lines, interval)
+        return [parsing, *self._start_jobs(self._parser.result(), interval)]
 
     def drain(self, lines: DataFrame) -> None:
         """Resume, process the lines that are available, and stop."""
-        values = self._shared.drain(lines) if self._shared else _counted_values(lines)
+        values = self._parser.drain(lines) if self._parser else _counted_values(lines, self._fields)
         await_all(self._start_jobs(values, interval=None))
 
     def _start_jobs(self, values: DataFrame, interval: str | None) -> list[StreamingQuery]:
@@ -247,11 +241,12 @@ class LiveQuestions:
 
 def _delay_by_wall_clock(vehicles: DataFrame, rules: Rules) -> DataFrame:
     def row(clock: str) -> DataFrame:
-        timed = replace(rules, clock=clock)
-        figures = current_delays(vehicles, timed).agg(
+        chosen = replace(rules, clock=clock)
+        figures = current_delays(vehicles, chosen).agg(
             F.count("delay").alias("vehicle_count"), F.avg("delay").alias("average_delay")
         )
-        return figures.select(F.lit(clock).alias("clock"), cutoff(vehicles, timed).alias("cutoff"), "*")
+        label = F.lit(clock).alias("clock")
+        return figures.select(label, cutoff(vehicles, chosen).alias("cutoff"), "*")
 
     return row("moving").unionByName(row("start"))
 
@@ -263,80 +258,111 @@ class WallClockDelay(_VehicleAnswers):
     """
 
     _QUESTION = Question(
-        vehicle_summary,
+        VEHICLES,
         _delay_by_wall_clock,
         "clock string, cutoff bigint, vehicle_count bigint, average_delay double",
     )
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, rules: Rules = DEFAULT_RULES):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, rules: Rules = DEFAULT_RULES
+    ):
         super().__init__(spark, folder, {"clocks": self._QUESTION}, rules)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return super().writer(_counted_values(lines))
+        return super().writer(_counted_values(lines, needed_fields([VEHICLES])))
 
     def result(self) -> DataFrame:
         return self.answer("clocks")
 
 
-def _final_answer(spark: SparkSession, data_dir: str, output: str | None, mode: str, **options) -> DataFrame:
-    live = LiveQuestions(spark, [mode], output, **options)
+def _final_answer(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    mode: str,
+    rules: Rules = DEFAULT_RULES,
+    viewer: Viewer | None = None,
+) -> DataFrame:
+    live = LiveQuestions(spark, [mode], output, rules, viewer)
     live.drain(recorded_feed(spark, data_dir))
     return live.answers()[mode]
 
 
-def stream_north_heading_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_north_heading_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Live reports of active vehicles heading north."""
     return _final_answer(spark, data_dir, output, "north")
 
 
-def stream_trains_latest_stop_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_trains_latest_stop_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The live board of all trains and the stops that they reported last."""
     return _final_answer(spark, data_dir, output, "trains")
 
 
-def stream_top_delayed_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_top_delayed_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The live board of the five most delayed vehicles."""
     return _final_answer(spark, data_dir, output, "mostdelayed")
 
 
-def stream_recent_delayed_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The five vehicles last reported as delayed within three minutes of the newest report, live."""
+def stream_recent_delayed_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The live board of the five vehicles last reported as delayed in the last three minutes."""
     return _final_answer(spark, data_dir, output, "delayed3min")
 
 
-def stream_recent_delayed_wall_clock_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The five vehicles last reported as delayed within three minutes of the wall clock, live."""
+def stream_recent_delayed_wall_clock_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The five vehicles last reported as delayed, in three minutes by the wall clock, live."""
     return _final_answer(spark, data_dir, output, "delayed3min", rules=Rules(clock="moving"))
 
 
-def stream_avg_recent_delay_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_avg_recent_delay_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The mean current delay of the vehicles heard in the last three minutes, live."""
     return _final_answer(spark, data_dir, output, "avgdelay")
 
 
-def stream_avg_report_gap_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_avg_report_gap_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The mean last reporting gap of the ten vehicles heard last, live."""
     return _final_answer(spark, data_dir, output, "avganntime")
 
 
-def stream_avg_report_gap_stalest_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_avg_report_gap_stalest_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The mean last reporting gap of the ten vehicles silent longest, live."""
     return _final_answer(spark, data_dir, output, "avganntime", rules=Rules(stalest=True))
 
 
-def stream_avg_delay_wall_clock_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The live mean delay by the wall clock, with a moving cutoff and with one fixed at the start."""
+def stream_avg_delay_wall_clock_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The live mean delay by the wall clock, with a moving cutoff and with a fixed one."""
     return WallClockDelay(spark, output).drain(recorded_feed(spark, data_dir))
 
 
-def stream_socket_console_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_socket_console_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Print the train board as the ``follow`` command does, the recording in place of a socket."""
     return _final_answer(spark, data_dir, output, "trains", viewer=print_rows)
 
 
-def stream_run_modes_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_run_modes_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """All six live answers as one table, from a run that stops midway and is started anew."""
-    folder = output_path(spark, output)
-    for lines in replay(feed_lines(spark, data_dir), F.col("message_id")):
-        LiveQuestions(spark, MODES, folder).drain(lines)
-    return combine_answers(spark, LiveQuestions(spark, MODES, folder).answers())
+    folder = Folder(spark, output_path(spark, output))
+    for lines in replay(folder, data_dir, "message_id", min_deliveries=2):
+        LiveQuestions(spark, MODES, folder.path).drain(lines)
+    return combine_answers(spark, LiveQuestions(spark, MODES, folder.path).answers())

@@ -1,4 +1,4 @@
--- Each state that a train ever had at the end of ten seconds, with the first trigger that showed it.
+-- Each state that a train ever had at the end of ten seconds, with the first trigger to show it.
 -- Uses: received
 SELECT min(trigger_at) AS trigger_at, id, lastupdate, laststopid
 FROM (

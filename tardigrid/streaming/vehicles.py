@@ -7,11 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tardigrid.functions.clock import RECENT_MS
 from tardigrid.operators.filters import active, attributable, is_active, timed
 from tardigrid.operators.latest import latest_by_key
-from tardigrid.plans.questions import DEFAULT_RULES, QUESTION_FIELDS, vehicle_facts
+from tardigrid.plans.questions import DEFAULT_RULES, VEHICLES, needed_fields, vehicle_facts
+from tardigrid.scratch import cached
+from tardigrid.sinks.tables import SnapshotTable
 from tardigrid.sources.feeds import recorded_feed
 from tardigrid.sources.wire import feed_reports
-from tardigrid.storage.scratch import cached
-from tardigrid.storage.tables import SnapshotTable
 from tardigrid.streaming.job import StreamJob
 
 
@@ -36,7 +36,7 @@ class VehicleState(StreamJob):
             return F.max(F.struct("lastupdate", column))[column].alias(column)
 
         vehicles = (
-            timed(active(feed_reports(lines, QUESTION_FIELDS)))
+            timed(active(feed_reports(lines, needed_fields([VEHICLES]))))
             .groupBy("id")
             .agg(
                 *vehicle_facts(DEFAULT_RULES),
@@ -84,7 +84,9 @@ class LiveFleet(StreamJob):
         "lat double, lng double, bearing double, delay double, active_at bigint"
     )
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, silent_after_ms: int = RECENT_MS):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, silent_after_ms: int = RECENT_MS
+    ):
         super().__init__(spark, folder)
         self._silent_after_ms = silent_after_ms
         self.table = SnapshotTable(self.folder / "vehicles", self._SCHEMA)
@@ -112,17 +114,22 @@ class LiveFleet(StreamJob):
         )
         with cached(merged):
             now = merged.agg(F.zeroifnull(F.max("active_at"))).scalar()
-            self.table.write(merged.where(F.col("lastupdate") > now - self._silent_after_ms), batch_id)
+            recent = merged.where(F.col("lastupdate") > now - self._silent_after_ms)
+            self.table.write(recent, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().where("in_service").select("id", "lastupdate", *self._VALUES)
 
 
-def stream_vehicle_state_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_vehicle_state_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored state of every vehicle at the end of the feed."""
     return VehicleState(spark, output).drain(recorded_feed(spark, data_dir))
 
 
-def stream_live_fleet_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_live_fleet_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The vehicles in service at the end of the feed."""
     return LiveFleet(spark, output).drain(recorded_feed(spark, data_dir))

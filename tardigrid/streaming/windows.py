@@ -6,10 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tardigrid.functions.clock import RECENT_MS, TICK_MS, interval
 from tardigrid.operators.filters import is_delayed
-from tardigrid.sources.feeds import replay
-from tardigrid.sources.tables import feed_lines
-from tardigrid.storage.tables import BatchLog
-from tardigrid.streaming.job import StreamJob
+from tardigrid.sinks.tables import BatchLog
+from tardigrid.streaming.job import STREAM_DEFAULTS, StreamJob
 from tardigrid.streaming.operators import timely_reports
 
 
@@ -46,8 +44,9 @@ class SlidingDelay(StreamJob):
 
     def result(self) -> DataFrame:
         changes = self._changes.read_batches()
-        figures = [name for name in changes.columns if name not in (*self._KEY, "batch_id")]
-        return changes.groupBy(*self._KEY).agg(*(F.max_by(name, "batch_id").alias(name) for name in figures))
+        figures = changes.drop(*self._KEY, "batch_id").columns
+        last_written = [F.max_by(name, "batch_id").alias(name) for name in figures]
+        return changes.groupBy(*self._KEY).agg(*last_written)
 
 
 class VehicleSessions(StreamJob):
@@ -57,6 +56,13 @@ class VehicleSessions(StreamJob):
     then it lives in the state store, where a late report can still join it to its neighbour.
     """
 
+    # Sessions close in the trigger after the watermark moves, with or without new lines. They are
+    # merged before the shuffle too, so a talkative vehicle crosses it as a few rows.
+    defaults = STREAM_DEFAULTS | {
+        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
+
     _SCHEMA = "id string, start_time bigint, end_time bigint, report_count bigint, max_delay double"
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -69,7 +75,8 @@ class VehicleSessions(StreamJob):
             .groupBy("id", F.session_window("event_time", interval(RECENT_MS)))
             .agg(F.count("*").alias("report_count"), F.max("delay").alias("max_delay"))
         )
-        return self._with_ends(sessions).writeStream.outputMode("append").foreachBatch(self.closed.append)
+        spells = self._with_ends(sessions)
+        return spells.writeStream.outputMode("append").foreachBatch(self.closed.append)
 
     @staticmethod
     def _with_ends(sessions: DataFrame) -> DataFrame:
@@ -87,19 +94,23 @@ class VehicleSessions(StreamJob):
         batch_id = self.last_committed_batch()
         if batch_id is None:
             return self.closed.read().limit(0)
-        state = self.spark.read.format("statestore").option("batchId", batch_id).load(self.checkpoint.path)
-        still_open = state.select("value.*").withColumnsRenamed({"count": "report_count", "max": "max_delay"})
+        state = self.spark.read.load(self.checkpoint.path, "statestore", batchId=batch_id)
+        # The state store names its columns after the aggregate functions.
+        names = {"count": "report_count", "max": "max_delay"}
+        still_open = state.select("value.*").withColumnsRenamed(names)
         closed = self.closed.read_batches().where(F.col("batch_id") <= batch_id).drop("batch_id")
         return closed.unionByName(self._with_ends(still_open))
 
 
-def stream_sliding_delay_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_sliding_delay_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each line's delay in sliding three-minute windows."""
-    deliveries = replay(feed_lines(spark, data_dir), F.col("received_at"))
-    return SlidingDelay(spark, output).drain_each(deliveries)
+    return SlidingDelay(spark, output).drain_in_order(data_dir, "received_at")
 
 
-def stream_vehicle_sessions_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_vehicle_sessions_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every vehicle's spells of service in the feed."""
-    deliveries = replay(feed_lines(spark, data_dir), F.col("received_at"))
-    return VehicleSessions(spark, output).drain_each(deliveries)
+    return VehicleSessions(spark, output).drain_in_order(data_dir, "received_at")
