@@ -57,8 +57,8 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
-def assert_matches_sql(result: DataFrame, data_dir: Path | str, statement: str) -> None:
+def assert_matches_sql(actual: pa.Table, data_dir: Path | str, statement: str) -> None:
     """The same columns, types and rows as the statement gives."""
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
+    expected = run_sql(data_dir, statement)
     assert _columns(actual) == _columns(expected)
     assert_rows(actual, expected)

@@ -1,21 +1,24 @@
 """Fixtures for all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tardigrid.session import build_session
+from tests.samples import rough_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session in a time zone far from UTC, on which no result may depend."""
     session = build_session(
         "tardigrid-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.ui.showConsoleProgress": "false",
@@ -29,3 +32,35 @@ def spark():
 def data_root() -> Path:
     """The folder that holds the data sets sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def rough_data(tmp_path_factory) -> str:
+    """A small data folder that consists mostly of ties, borders and broken values."""
+    return write_tables(tmp_path_factory.mktemp("rough"), **rough_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def side_by_side(spark):
+    """Gives ``work(session, **parameters)`` for a test case, and works ahead on its siblings.
+
+    Jobs over a few rows spend their time planning on one core, so several fit next to each other.
+    """
+    # PySpark prepares its callbacks on first use, which is not safe from several threads at once.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+    pool, futures = ThreadPoolExecutor(5), {}
+
+    def outcome(request, work):
+        for case in request.session.items:
+            if case.function is request.function and case not in futures:
+                futures[case] = pool.submit(work, spark.newSession(), **case.callspec.params)
+        return futures[request.node].result()
+
+    yield outcome
+    pool.shutdown(cancel_futures=True)
