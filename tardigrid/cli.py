@@ -8,12 +8,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tardigrid import catalog
-from tardigrid.plans.questions import CLOCKS, DEFAULT_RULES, MODES, Rules, answer_modes
+from tardigrid.plans.questions import (
+    CLOCKS,
+    DEFAULT_RULES,
+    MODES,
+    Rules,
+    answer_captures,
+    answer_reports,
+)
 from tardigrid.session import build_session
 from tardigrid.sinks.console import print_rows
 from tardigrid.sinks.tables import write_table
 from tardigrid.sources.captures import watch_capture_folder
-from tardigrid.sources.feeds import capture_feed, socket_feed, table_feed
+from tardigrid.sources.feeds import capture_feed, kafka_feed, socket_feed, table_feed
+from tardigrid.sources.tables import typed_reports
 from tardigrid.streaming.capture import CaptureIngest, Recorder
 from tardigrid.streaming.job import TRIGGER_INTERVAL, await_all
 from tardigrid.streaming.questions import LiveQuestions
@@ -33,6 +41,9 @@ def _question_options() -> argparse.ArgumentParser:
         action="store_true",
         help="for avganntime: take the vehicles silent longest, not those heard last",
     )
+    options.add_argument(
+        "--distinct-times", action="store_true", help="for avganntime: ignore repeated times"
+    )
     return options
 
 
@@ -42,7 +53,8 @@ def _feed_options() -> argparse.ArgumentParser:
     source.add_argument("--host", default="localhost", help="read lines from this TCP host")
     source.add_argument("--captures", metavar="FOLDER", help="watch a folder of capture files")
     source.add_argument("--feed-table", metavar="PATH", help="follow a Parquet table of feed lines")
-    options.add_argument("--port", type=int, default=9999, help="its port (default: %(default)s)")
+    source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="follow a topic")
+    options.add_argument("--port", type=int, default=9999, help="the host's (default: %(default)s)")
     return options
 
 
@@ -67,7 +79,9 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     answer = command("answer", _answer, question)
-    answer.add_argument("--input", required=True, metavar="FOLDER", help="the capture files")
+    source = answer.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", metavar="FOLDER", help="the capture files")
+    source.add_argument("--table", metavar="PATH", help="a typed table, which needs no parsing")
     answer.add_argument("--output", metavar="PATH", help="also write all rows as a new table")
 
     follow = command("follow", _follow, question, feed, trigger)
@@ -78,6 +92,11 @@ def build_parser() -> argparse.ArgumentParser:
         default=DEFAULT_RULES.clock,
         help="what counts as now: the newest report, the latest arrival or the first arrival",
     )
+    follow.add_argument(
+        "--remember-seconds",
+        type=int,
+        help="for north: forget a sighting after this long (default: never)",
+    )
 
     record = command("record", _record, feed, trigger)
     record.add_argument("--output", required=True, metavar="FOLDER", help="files and progress")
@@ -96,7 +115,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _rules(arguments: argparse.Namespace, **more) -> Rules:
-    return Rules(lookback_ms=arguments.lookback_seconds * 1000, stalest=arguments.stalest, **more)
+    return Rules(
+        lookback_ms=arguments.lookback_seconds * 1000,
+        stalest=arguments.stalest,
+        distinct_times=arguments.distinct_times,
+        **more,
+    )
 
 
 def _feed(spark: SparkSession, arguments: argparse.Namespace) -> tuple[DataFrame, str | None]:
@@ -105,6 +129,8 @@ def _feed(spark: SparkSession, arguments: argparse.Namespace) -> tuple[DataFrame
         return capture_feed(spark, arguments.captures), arguments.output
     if arguments.feed_table:
         return table_feed(spark, arguments.feed_table), arguments.output
+    if arguments.kafka:
+        return kafka_feed(spark, *arguments.kafka), arguments.output
     # A socket numbers its lines anew on every connection, so an old checkpoint would not fit.
     folder = arguments.output and f"{arguments.output}/connection-{uuid.uuid4().hex}"
     return socket_feed(spark, arguments.host, arguments.port), folder
@@ -115,10 +141,13 @@ def _interval(arguments: argparse.Namespace) -> str | None:
 
 
 def _answer(arguments: argparse.Namespace) -> None:
-    """Answer one question over a folder of capture files."""
-    mode = arguments.mode
+    """Answer one question over a folder of capture files or a typed table."""
+    mode, rules = arguments.mode, _rules(arguments)
     spark = build_session(f"tardigrid answer {mode}")
-    rows = answer_modes(spark, arguments.input, [mode], _rules(arguments))[mode]
+    if arguments.table:
+        rows = answer_reports(typed_reports(spark, arguments.table), [mode], rules)[mode]
+    else:
+        rows = answer_captures(spark, arguments.input, [mode], rules)[mode]
     if arguments.output:
         rows = MODES[mode].present(write_table(rows, arguments.output))
     print_rows(mode, rows)
@@ -128,7 +157,8 @@ def _follow(arguments: argparse.Namespace) -> None:
     """Keep one question answered from a live feed, and print it at every trigger."""
     spark = build_session(f"tardigrid follow {arguments.mode}")
     lines, folder = _feed(spark, arguments)
-    rules = _rules(arguments, clock=arguments.clock)
+    remember_ms = arguments.remember_seconds and arguments.remember_seconds * 1000
+    rules = _rules(arguments, clock=arguments.clock, remember_ms=remember_ms)
     live = LiveQuestions(spark, [arguments.mode], folder, rules, print_rows)
     if arguments.once:
         live.drain(lines)

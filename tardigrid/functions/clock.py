@@ -32,6 +32,6 @@ def received_ms() -> Column:
     return F.unix_millis("received_at")
 
 
-def interval(length_ms: int) -> str:
-    """A duration in the form that windows, watermarks and triggers take."""
+def duration(length_ms: int) -> str:
+    """A length of time in the form that windows, watermarks and triggers take."""
     return f"{length_ms} milliseconds"

@@ -68,9 +68,11 @@ def scalar_text(parsed: Column, text: Column, path: str) -> Column:
 
 def json_type(variant_schema: Column) -> Column:
     """A ``schema_of_variant`` in JSON's words: string, number, boolean, null, object or array."""
-    name = F.lower(F.substring_index(variant_schema, "<", 1))
     return (
-        F.when(name.isNull() | (name == "void"), "null")
-        .when(name.isin("string", "boolean", "object", "array"), name)
+        F.when(variant_schema.isNull() | (variant_schema == "VOID"), "null")
+        .when(variant_schema == "STRING", "string")
+        .when(variant_schema == "BOOLEAN", "boolean")
+        .when(variant_schema.startswith("OBJECT"), "object")
+        .when(variant_schema.startswith("ARRAY"), "array")
         .otherwise("number")
     )

@@ -11,7 +11,7 @@ def finite(number: Column) -> Column:
 
 def epoch_ms(text: Column) -> Column:
     """The time held by a text of 1 to 13 ASCII digits and nothing else."""
-    return F.when(text.cast("string").rlike(r"\A[0-9]{1,13}\z"), text.cast("bigint"))
+    return F.when(text.rlike(r"\A[0-9]{1,13}\z"), text.cast("bigint"))
 
 
 def flag(text: Column) -> Column:

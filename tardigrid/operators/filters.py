@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tardigrid.functions.clock import RECENT_MS
 from tardigrid.functions.geo import in_heading_band, is_position
@@ -18,7 +19,9 @@ def is_delayed() -> Column:
 
 def active(reports: DataFrame) -> DataFrame:
     """Reports of vehicles in service. A missing or misspelt flag does not count as such."""
-    return reports.where(is_active())
+    typed = isinstance(reports.schema["isinactive"].dataType, BooleanType)
+    # Without a cast in the way, the test reaches the scan of a typed table too.
+    return reports.where(~F.col("isinactive") if typed else is_active())
 
 
 def timed(reports: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ is normal and how much healthy units differ, and scores each vehicle by its most
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tardigrid.functions.clock import RECENT_MS, TICK_MS
@@ -85,6 +85,19 @@ def _motion_symptoms(reports: DataFrame) -> DataFrame:
     )
 
 
+def _symptom_rates(reports: DataFrame) -> DataFrame:
+    """All symptoms with their ``rate``. A gap left by a report without a time is no dropout."""
+    symptom, hits = F.col("symptom"), F.col("hits")
+    timeless = F.max(F.when(symptom == "unreadable_time", hits)).over(Window.partitionBy("id"))
+    unexplained = F.greatest(hits - timeless, F.lit(0))
+    return (
+        _value_symptoms(reports)
+        .unionByName(_motion_symptoms(reports))
+        .withColumn("hits", F.when(symptom == "dropouts", unexplained).otherwise(hits))
+        .withColumn("rate", hits / F.col("chances"))
+    )
+
+
 def _normal_behaviour(tallies: DataFrame) -> DataFrame:
     """One row per symptom: its ``normal_rate``, and the ``variation`` among healthy units.
 
@@ -116,8 +129,7 @@ def symptom_scores(reports: DataFrame) -> DataFrame:
     The score is the root of the binomial likelihood ratio, so it weighs the amount of evidence.
     As healthy units differ too, ever more reports of one unit add ever less.
     """
-    counts = _value_symptoms(reports).unionByName(_motion_symptoms(reports))
-    tallies = materialize(counts.withColumn("rate", F.col("hits") / F.col("chances")))
+    tallies = materialize(_symptom_rates(reports))
     rate, normal, chances = F.col("rate"), F.col("normal_rate"), F.col("chances")
     evidence = chances / (1 + (chances - 1) * F.col("variation"))
     misses = F.when(rate < 1, (1 - rate) * F.log((1 - rate) / (1 - normal))).otherwise(0)

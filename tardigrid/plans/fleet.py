@@ -11,7 +11,7 @@ from tardigrid.functions.values import flag
 from tardigrid.operators.filters import active, attributable, lookback, newest_time, timed
 from tardigrid.operators.latest import latest_reports
 from tardigrid.scratch import materialize
-from tardigrid.sources.tables import archive
+from tardigrid.sources.tables import archive, raw_archive
 
 COMPASS = (0, 90, 180, 270)
 
@@ -146,7 +146,7 @@ def last_seen_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heading_band_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports and vehicles heading north, east, south and west on each line."""
-    return heading_bands(archive(spark, data_dir))
+    return heading_bands(raw_archive(spark, data_dir))
 
 
 def fleet_in_service_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:

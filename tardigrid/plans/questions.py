@@ -7,7 +7,7 @@ state, and both use the answers defined here, so they cannot disagree.
 Ids are exact text, and reports without one count as a single vehicle. Rankings break ties by id.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import reduce
@@ -40,7 +40,9 @@ class Rules:
     ``clock`` says where the trailing window ends: at the newest active report (``reports``), at
     the arrival of the latest line (``moving``), or for good at the arrival of the first line
     (``start``). The last two need a live feed. ``stalest`` measures the reporting gap on the
-    vehicles that have been silent longest instead of those heard last.
+    vehicles that have been silent longest instead of those heard last, and ``distinct_times`` keeps
+    a redelivery from making that gap 0. With ``remember_ms``, the live list of headings forgets a
+    sighting that long after its arrival: its state is then bounded, but a later repeat shows again.
     """
 
     centre: float = 0
@@ -52,6 +54,8 @@ class Rules:
     gap_vehicles: int = 10
     clock: str = "reports"
     stalest: bool = False
+    distinct_times: bool = False
+    remember_ms: int | None = None
 
     def __post_init__(self) -> None:
         if self.clock not in CLOCKS:
@@ -88,8 +92,10 @@ def vehicle_summary(reports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 
 def two_newest_times(reports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The two greatest times of each vehicle, repeats kept. It can be fed its own result."""
+    """The two greatest times of each vehicle. It can be fed its own result."""
     times = timed(reports).select("id", "lastupdate")
+    if rules.distinct_times:
+        times = times.distinct()
     return top_per_group(times, ["id"], [F.desc("lastupdate")], 2).drop("place")
 
 
@@ -222,24 +228,31 @@ def needed_fields(summaries: Iterable[Summary]) -> list[str]:
     return ["id", "isinactive", "lastupdate", *own]
 
 
-def answer_modes(
-    spark: SparkSession, folder: str, modes: Iterable[str], rules: Rules = DEFAULT_RULES
+def answer_reports(
+    reports: DataFrame, modes: Collection[str], rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
-    """Answer the chosen questions over a folder of capture files.
+    """Answer the chosen questions over parsed reports, such as the archive or a typed table.
 
-    The files are parsed a single time, during this call. The answers read only stored summaries.
+    The reports are read during this call, once per summary. The answers read only the summaries.
     """
     groups = questions_by_summary(modes)
     if rules.clock != "reports":
-        raise ValueError("capture files hold no arrival times: only the 'reports' clock applies")
-    parsed = active(captured_reports(read_capture_folder(spark, folder), needed_fields(groups)))
-    with stored(parsed) if len(groups) > 1 else nullcontext(parsed) as reports:
-        tables = {summary: materialize(summary.compute(reports, rules)) for summary in groups}
-    return {
-        mode: question.answer(tables[summary], rules)
-        for summary, questions in groups.items()
-        for mode, question in questions.items()
-    }
+        raise ValueError("stored reports hold no arrival times: only the 'reports' clock applies")
+    answers = {}
+    for summary, questions in groups.items():
+        table = materialize(summary.compute(active(reports), rules))
+        answers |= {mode: question.answer(table, rules) for mode, question in questions.items()}
+    return answers
+
+
+def answer_captures(
+    spark: SparkSession, folder: str, modes: Collection[str], rules: Rules = DEFAULT_RULES
+) -> dict[str, DataFrame]:
+    """Answer the chosen questions over a folder of capture files, which are parsed only once."""
+    groups = questions_by_summary(modes)
+    parsed = captured_reports(read_capture_folder(spark, folder), needed_fields(groups))
+    with stored(active(parsed)) if len(groups) > 1 else nullcontext(parsed) as reports:
+        return answer_reports(reports, modes, rules)
 
 
 def combine_answers(spark: SparkSession, answers: Mapping[str, DataFrame]) -> DataFrame:
@@ -257,12 +270,12 @@ def combine_answers(spark: SparkSession, answers: Mapping[str, DataFrame]) -> Da
 
 
 def _answers(
-    spark: SparkSession, data_dir: str, modes: Iterable[str], rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, modes: Collection[str], rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
     """Answer over a data folder, which holds its capture files packed into one table."""
     with scratch_folder(spark, "captures") as folder:
         export_lines(capture_lines(spark, data_dir), folder.path)
-        return answer_modes(spark, folder.path, modes, rules)
+        return answer_captures(spark, folder.path, modes, rules)
 
 
 def _answer(

@@ -13,7 +13,11 @@ BYTES_PER_TRIGGER = 64 * 2**30
 
 _LINE_SCHEMA = "raw_line string"
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_LINES_PER_PART = 50_000
+
+# Plain text would take ten times the room of the table. A compressed part has a single reader, so
+# parts are kept to about 100 MB of text.
+_LINES_PER_PART = 200_000
+_EXPORT_OPTIONS = {"compression": "lz4", "maxRecordsPerFile": _LINES_PER_PART}
 
 
 def read_capture_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,19 +51,20 @@ def _capture_name() -> Column:
 
 def export_lines(capture_lines: DataFrame, folder: str) -> None:
     """Write a table of capture lines out as JSON-lines files, for jobs that ignore file names."""
-    capture_lines.select("raw_line").write.mode("append").text(folder)
+    capture_lines.select("raw_line").write.mode("append").options(**_EXPORT_OPTIONS).text(folder)
 
 
 def export_files(capture_lines: DataFrame, folder: str) -> None:
     """Write a table of capture lines out file by file, keeping the names.
 
     Each file becomes a folder of parts, so that many tasks share a huge one. The folder spells the
-    name in hexadecimal, which every file system can hold.
+    name in hexadecimal, which every file system can hold for names of up to 120 bytes.
     """
     (
         capture_lines.repartition("file_name", F.floor(F.col("line_no") / _LINES_PER_PART))
         .select(F.concat(F.lit("x"), F.hex("file_name")).alias("capture"), "raw_line")
         .write.mode("append")
+        .options(**_EXPORT_OPTIONS)
         .partitionBy("capture")
         .text(folder)
     )

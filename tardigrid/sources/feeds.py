@@ -11,9 +11,11 @@ from tardigrid.operators.ordered import with_equal_ranges
 from tardigrid.schema import FEED_SCHEMA
 from tardigrid.scratch import SPLITTABLE
 from tardigrid.sources.captures import BYTES_PER_TRIGGER, watch_capture_folder
-from tardigrid.sources.tables import feed_lines, feed_path
+from tardigrid.sources.tables import feed_lines, feed_path, spread_if_small
 from tardigrid.sources.wire import unwrap
 
+_TYPICAL_LINE_BYTES = 512
+
 
 def socket_feed(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines from a TCP connection. A socket cannot be read twice, so its jobs cannot resume."""
@@ -21,6 +23,23 @@ def socket_feed(spark: SparkSession, host: str, port: int) -> DataFrame:
     return reader.load().withColumnRenamed("timestamp", "received_at")
 
 
+def kafka_feed(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """Lines from a Kafka topic, from its start. Needs Spark's Kafka connector on the class path."""
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": BYTES_PER_TRIGGER // _TYPICAL_LINE_BYTES,
+    }
+    return kafka_lines(spark.readStream.format("kafka").options(**options).load())
+
+
+def kafka_lines(records: DataFrame) -> DataFrame:
+    """Kafka records as feed lines. One without a value is an empty line."""
+    value = F.coalesce(F.col("value").cast("string"), F.lit(""))
+    return records.select(F.col("timestamp").alias("received_at"), value.alias("value"))
+
+
 def capture_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Lines from capture files as they land in a folder. One without a value is an empty line."""
     lines = unwrap(watch_capture_folder(spark, folder))
@@ -39,7 +58,8 @@ def table_feed(
 
 def recorded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed table of a data folder as a stream, in place and in no particular order."""
-    return table_feed(spark, feed_path(data_dir))
+    path = feed_path(data_dir)
+    return spread_if_small(table_feed(spark, path), path, "message_id")
 
 
 def replay(
@@ -56,7 +76,7 @@ def replay(
     spark, path = folder.spark, feed_path(data_dir)
     count = max(min_deliveries, math.ceil(Folder(spark, path).size() / BYTES_PER_TRIGGER))
     if count == 1:
-        yield table_feed(spark, path, bytes_per_trigger=None)
+        yield recorded_feed(spark, data_dir)
         return
 
     def cut(target: str) -> None:

@@ -1,10 +1,25 @@
-"""The three tables of a data folder, each stored as ``NAME.parquet``."""
+"""The three tables of a data folder, each stored as ``NAME.parquet``, and typed report tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tardigrid.schema import ARCHIVE_SCHEMA, CAPTURE_SCHEMA, FEED_SCHEMA
+from tardigrid.folders import Folder
+from tardigrid.schema import ARCHIVE_SCHEMA, CAPTURE_SCHEMA, FEED_SCHEMA, TYPED_SCHEMA
 from tardigrid.sources.wire import clean
 
+# Spark gives a task at least 4 MB of a table. With half that per core, half the cores would idle.
+_SMALL_BYTES_PER_CORE = 2 * 2**20
+
+
+def spread_if_small(lines: DataFrame, path: str, *key: str) -> DataFrame:
+    """Deal out the lines of a table that is too small to be read by all cores, by their unique key.
+
+    Parsing a line costs several times more than moving it. A larger table is never shuffled.
+    """
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    small = Folder(spark, path).size() < cores * _SMALL_BYTES_PER_CORE
+    return lines.repartition(cores, *key) if small else lines
+
 
 def feed_path(data_dir: str) -> str:
     return f"{data_dir}/feed_lines.parquet"
@@ -12,12 +27,15 @@ def feed_path(data_dir: str) -> str:
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded live feed: ``message_id``, ``received_at`` and the line as ``value``."""
-    return spark.read.schema(FEED_SCHEMA).parquet(feed_path(data_dir))
+    path = feed_path(data_dir)
+    return spread_if_small(spark.read.schema(FEED_SCHEMA).parquet(path), path, "message_id")
 
 
 def capture_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all capture files: ``file_name``, ``line_no`` and ``raw_line``."""
-    return spark.read.schema(CAPTURE_SCHEMA).parquet(f"{data_dir}/capture_lines.parquet")
+    path = f"{data_dir}/capture_lines.parquet"
+    lines = spark.read.schema(CAPTURE_SCHEMA).parquet(path)
+    return spread_if_small(lines, path, "file_name", "line_no")
 
 
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +46,8 @@ def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive with numeric times and finite numbers."""
     return clean(raw_archive(spark, data_dir))
+
+
+def typed_reports(spark: SparkSession, path: str) -> DataFrame:
+    """A table of parsed reports, as shredding the feed or loading capture files leaves it."""
+    return spark.read.schema(TYPED_SCHEMA).parquet(path)

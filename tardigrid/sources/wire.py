@@ -50,7 +50,9 @@ def with_finite_numbers(reports: DataFrame) -> DataFrame:
 
 def clean(reports: DataFrame) -> DataFrame:
     """Make ``lastupdate`` a number and all measures finite. No row is dropped, no text changed."""
-    return with_finite_numbers(reports).withColumn("lastupdate", epoch_ms(F.col("lastupdate")))
+    # The generator keeps Catalyst from repeating the conversion in every filter on the time.
+    time = F.explode(F.array(epoch_ms(F.col("lastupdate"))))
+    return with_finite_numbers(reports).withColumn("lastupdate", time)
 
 
 def fully_typed(reports: DataFrame) -> DataFrame:

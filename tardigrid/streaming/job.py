@@ -13,13 +13,15 @@ from tardigrid.sources.feeds import replay
 
 TRIGGER_INTERVAL = "10 seconds"
 
-# State lives off the heap and only its changes are checkpointed. A trigger without new lines would
-# only free state, which the next one with lines does as well.
+# State lives off the heap, only its changes are checkpointed, and its rows are not counted, which
+# would cost a read per write. A trigger without new lines would only free state, which the next one
+# with lines does as well.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 

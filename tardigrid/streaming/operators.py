@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tardigrid.functions.clock import RECENT_MS, TICK_MS, interval, received_ms
+from tardigrid.functions.clock import RECENT_MS, TICK_MS, duration, received_ms
 from tardigrid.operators.filters import active, attributable
 from tardigrid.sources.wire import feed_reports
 
@@ -27,7 +27,7 @@ def timely_reports(
     return (
         reports.where(F.abs(F.col("lastupdate") - received_ms()) <= tolerance_ms)
         .select("id", "lastupdate", *fields, F.timestamp_millis("lastupdate").alias("event_time"))
-        .withWatermark("event_time", interval(2 * tolerance_ms + disorder_ms))
+        .withWatermark("event_time", duration(2 * tolerance_ms + disorder_ms))
     )
 
 

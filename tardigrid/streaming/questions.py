@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tardigrid.folders import Folder
-from tardigrid.functions.clock import received_ms
-from tardigrid.operators.filters import is_active
+from tardigrid.functions.clock import duration, received_ms
+from tardigrid.operators.filters import heading, is_active
 from tardigrid.plans.questions import (
     DEFAULT_RULES,
     MODES,
@@ -105,7 +105,7 @@ class _QuestionJob(StreamJob):
 class _Sightings(_QuestionJob):
     """Appends the headings that no earlier trigger brought.
 
-    A repeat may come at any later time, so the state store forgets none of them.
+    A repeat may come at any later time, so the state store forgets none unless the rules say so.
     """
 
     def __init__(self, *args, **kwargs):
@@ -114,8 +114,18 @@ class _Sightings(_QuestionJob):
         self._log = BatchLog(self.folder / self._mode, question.schema)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        new = first_sightings(headings(lines, self.rules))
-        return new.writeStream.outputMode("update").foreachBatch(self._publish)
+        return self._new_rows(lines).writeStream.outputMode("update").foreachBatch(self._publish)
+
+    def _new_rows(self, lines: DataFrame) -> DataFrame:
+        rules = self.rules
+        sightings = headings(lines, rules)
+        if rules.remember_ms is None:
+            return first_sightings(sightings)
+        return (
+            heading(lines, rules.centre, rules.tolerance)
+            .withWatermark("received_at", duration(rules.remember_ms))
+            .dropDuplicatesWithinWatermark(sightings.columns)
+        )
 
     def answer(self, mode: str) -> DataFrame:
         return self._log.read()
@@ -167,7 +177,8 @@ class _VehicleAnswers(_WholeAnswers):
         return self.summarise(lines).writeStream.outputMode("complete").foreachBatch(self._apply)
 
     def _apply(self, vehicles: DataFrame, batch_id: int) -> None:
-        # Every read of the micro-batch itself would update and commit the state store once more.
+        # Every read of the micro-batch itself would update and commit the state store once more,
+        # and the subquery for the cutoff would miss a cache.
         with stored(vehicles) as summary:
             self.publish(summary, batch_id)
 
@@ -180,7 +191,7 @@ class _GapAnswers(_WholeAnswers):
         self._state = SnapshotTable(self.folder / "state", "id string, lastupdate bigint")
 
     def summarise(self, lines: DataFrame) -> DataFrame:
-        return two_newest_times(lines)
+        return two_newest_times(lines, self.rules)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         return lines.select("id", "lastupdate").writeStream.foreachBatch(self._apply)

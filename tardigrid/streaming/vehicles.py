@@ -113,7 +113,7 @@ class LiveFleet(StreamJob):
             .select("id", "latest.*", "active_at")
         )
         with cached(merged):
-            now = merged.agg(F.zeroifnull(F.max("active_at"))).scalar()
+            now = merged.agg(F.zeroifnull(F.max("active_at"))).first()[0]
             recent = merged.where(F.col("lastupdate") > now - self._silent_after_ms)
             self.table.write(recent, batch_id)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tardigrid.functions.clock import RECENT_MS, TICK_MS, interval
+from tardigrid.functions.clock import RECENT_MS, TICK_MS, duration
 from tardigrid.operators.filters import is_delayed
 from tardigrid.sinks.tables import BatchLog
 from tardigrid.streaming.job import STREAM_DEFAULTS, StreamJob
@@ -31,7 +31,7 @@ class SlidingDelay(StreamJob):
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         windows = (
             timely_reports(lines, ["lineid", "delay"])
-            .groupBy(F.window("event_time", interval(RECENT_MS), interval(TICK_MS)), "lineid")
+            .groupBy(F.window("event_time", duration(RECENT_MS), duration(TICK_MS)), "lineid")
             .agg(
                 F.count("*").alias("report_count"),
                 F.count_if(is_delayed()).alias("delayed_count"),
@@ -72,7 +72,7 @@ class VehicleSessions(StreamJob):
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         sessions = (
             timely_reports(lines, ["delay"])
-            .groupBy("id", F.session_window("event_time", interval(RECENT_MS)))
+            .groupBy("id", F.session_window("event_time", duration(RECENT_MS)))
             .agg(F.count("*").alias("report_count"), F.max("delay").alias("max_delay"))
         )
         spells = self._with_ends(sessions)

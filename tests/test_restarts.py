@@ -1,12 +1,10 @@
 """Live jobs give the same result however the feed is cut, and however often they stop or crash."""
 
-from pathlib import Path
-
 import pytest
 
 from tardigrid import catalog
 from tests.comparison import assert_matches_sql
-from tests.samples import rough_tables, write_rows
+from tests.samples import forget_last_commit, rough_tables, write_rows
 
 ORDER_BLIND = (
     "raw_capture",
@@ -31,14 +29,6 @@ IN_ARRIVAL_ORDER = (
 )
 
 
-def forget_last_commit(folder: Path) -> None:
-    """Leave a job as if it had crashed after writing a batch's output and before noting that."""
-    for commits in folder.rglob("commits"):
-        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("name", [*ORDER_BLIND, *IN_ARRIVAL_ORDER])
 def test_stops_and_a_crash_change_nothing(request, side_by_side, tmp_path, rough_data, name):
     def run(spark, name):
