@@ -1,8 +1,8 @@
-"""Looking back along a key's rows without putting the whole key into one task.
+"""Looking along a key's rows without putting the whole key into one task.
 
 A window over a vehicle sends all its reports to one task. These operators cut the order into
-*chunks*, run the window inside each chunk, and pass only one or two rows per chunk across the
-borders. A chunk number must never fall as the order rises, and the order must be unique in a key.
+*chunks*, run the window inside each chunk, and pass only what is needed across the borders. A chunk
+number must never fall as the order rises, and the order must be unique in a key.
 """
 
 from collections.abc import Callable, Sequence
@@ -43,36 +43,66 @@ def with_equal_ranges(
 
 
 def with_previous(
+    rows: DataFrame, keys: Sequence[str], time: str, reach_ms: int, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``gap_ms`` since the key's row before, and that row's values as ``previous_<column>``.
+
+    They are null unless there is such a row within ``reach_ms``.
+    """
+    return _with_neighbour(rows, keys, time, reach_ms, columns, "previous", -1)
+
+
+def with_next(
+    rows: DataFrame, keys: Sequence[str], time: str, reach_ms: int, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`with_previous`, with ``gap_ms`` until the row after and ``next_<column>``."""
+    return _with_neighbour(rows, keys, time, reach_ms, columns, "next", 1)
+
+
+def _with_neighbour(
     rows: DataFrame,
     keys: Sequence[str],
-    order: str,
-    chunk: Column,
-    columns: Sequence[str] = (),
+    time: str,
+    reach_ms: int,
+    columns: Sequence[str],
+    prefix: str,
+    direction: int,
+) -> DataFrame:
+    """A row near a border is lent to the chunk beyond it, so one window finds every neighbour."""
+    seen_from = period_number(F.col(time) - direction * reach_ms, CHUNK_MS)
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(time)
+    found = {f"{prefix}_{column}": F.lead(column, direction).over(inside) for column in columns}
+    found["gap_ms"] = F.abs(F.lead(time, direction).over(inside) - F.col(time))
+    return (
+        rows.withColumn("_chunk", F.explode(F.sequence(time_chunk(time), seen_from)))
+        .withColumns(found)
+        .where(F.col("_chunk") == time_chunk(time))
+        .withColumns({name: F.when(F.col("gap_ms") <= reach_ms, F.col(name)) for name in found})
+        .drop("_chunk")
+    )
+
+
+def all_gaps(
+    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the struct ``previous``: ``order`` and ``columns`` of the key's row before, or null.
+    """Each row's keys, ``columns`` and ``gap_ms`` since the key's row before, however long ago.
 
-    Both halves of the union read the same shuffle, which Spark runs once.
+    The gap of a key's first row is null. Gaps across borders come from one row per chunk.
     """
-    carried = F.struct(order, *columns)
-    inside = Window.partitionBy(*keys, "_chunk").orderBy(order)
-    linked = rows.withColumn("_chunk", chunk).withColumns(
-        {"previous": F.lag(carried).over(inside), "_last": F.lead(order).over(inside).isNull()}
-    )
-    across = Window.partitionBy(*keys).orderBy(order)
-    heads = (
-        linked.withColumn("_first", F.col("previous").isNull())
-        .where(F.col("_first") | F.col("_last"))
-        .withColumn("previous", F.lag(carried).over(across))
-        .where("_first")
-        .drop("_first")
-    )
-    return linked.where(F.col("previous").isNotNull()).unionByName(heads).drop("_chunk", "_last")
 
+    def gap_since(earlier: str, *group: str) -> Column:
+        before = F.lag(earlier).over(Window.partitionBy(*group).orderBy(time))
+        return (F.col(time) - before).alias("gap_ms")
 
-def with_previous_report(track: DataFrame, *columns: str) -> DataFrame:
-    """Add a vehicle's ``previous`` report and ``gap_ms`` since then. Times must not repeat."""
-    linked = with_previous(track, ["id"], "lastupdate", time_chunk(), columns)
-    return linked.withColumn("gap_ms", F.col("lastupdate") - F.col("previous.lastupdate"))
+    chunked = rows.withColumn("_chunk", time_chunk(time)).repartition(*keys, "_chunk")
+    inside = chunked.select(*keys, *columns, gap_since(time, *keys, "_chunk"))
+    ends = chunked.groupBy(*keys, "_chunk").agg(
+        F.min(time).alias(time),
+        F.max(time).alias("_end"),
+        *(F.min_by(column, time).alias(column) for column in columns),
+    )
+    across = ends.select(*keys, *columns, gap_since("_end", *keys))
+    return inside.where(F.col("gap_ms").isNotNull()).unionByName(across)
 
 
 def with_max_before(

@@ -10,15 +10,15 @@ from tardigrid.functions.geo import distance_m, earth_centred
 _AXES = ("_x", "_y", "_z")
 
 # Narrower cubes would mean more copies to shuffle, wider ones more distances to work out.
-_CUBE_WIDTH_IN_RADII = 6
+_CUBE_WIDTH_IN_RADII = 8
 
 
 def close_pairs(points: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
     """The keys, ``id_a`` and ``id_b`` of every two points with equal keys within ``radius_m``.
 
     ``points`` has one row per keys and ``id``, with ``lat`` and ``lng``. Space is cut into cubes. A
-    point lives in one and visits those that its radius reaches, 2.4 on average, so every close pair
-    meets exactly once, at the poles and across the date line too.
+    point searches its own and, of the others that its radius reaches, those that sort after it: 1.5
+    cubes on average. So every close pair meets exactly once, at the poles and the date line too.
     """
     position = earth_centred(F.col("lat"), F.col("lng"))
     width, reach = _CUBE_WIDTH_IN_RADII * radius_m, 1 / _CUBE_WIDTH_IN_RADII
@@ -28,14 +28,20 @@ def close_pairs(points: DataFrame, keys: Sequence[str], radius_m: float) -> Data
         own = [F.col(name).alias(f"{name}_{suffix}") for name in ("id", "lat", "lng")]
         return placed.select(*keys, *_AXES, *own)
 
-    residents = side("b").withColumns({axis: F.floor(axis) for axis in _AXES})
-    visitors = side("a")
+    home = {axis: F.floor(axis) for axis in _AXES}
+    residents = side("b").withColumns(home)
+    visitors = side("a").withColumn("_home", F.array(*home.values()))
     for axis in _AXES:
         reached = F.sequence(F.floor(F.col(axis) - reach), F.floor(F.col(axis) + reach))
         visitors = visitors.withColumn(axis, F.explode(reached))
+    cube = F.array(*_AXES)
     apart = distance_m(F.col("lat_a"), F.col("lng_a"), F.col("lat_b"), F.col("lng_b"))
+    pair = {"id_a": F.least("id_a", "id_b"), "id_b": F.greatest("id_a", "id_b")}
     return (
-        visitors.join(residents, [*keys, *_AXES])
-        .where((F.col("id_a") < F.col("id_b")) & (apart <= radius_m))
-        .select(*keys, "id_a", "id_b")
+        visitors.where(cube >= F.col("_home"))
+        .withColumn("_away", cube != F.col("_home"))
+        .join(residents, [*keys, *_AXES])
+        .where((F.col("_away") | (F.col("id_a") < F.col("id_b"))) & (apart <= radius_m))
+        .withColumns(pair)
+        .select(*keys, *pair)
     )

@@ -15,7 +15,7 @@ from tardigrid.operators.ordered import time_chunk
 
 def _opens_run(before: Column, same: Sequence[str], time: str, max_gap_ms: int | None) -> Column:
     """Whether the row does not continue ``before``, a struct of ``time`` and the same columns."""
-    continues = before.isNotNull()
+    continues = before["time"].isNotNull()
     for column in same:
         continues = continues & before[column].eqNullSafe(F.col(column))
     if max_gap_ms is not None:
@@ -38,7 +38,10 @@ def run_pieces(
     first report, and the structs ``before`` and ``after``, which describe the reports next to it.
     """
     reports = Window.partitionBy("id", "chunk").orderBy("lastupdate")
-    previous = F.lag(F.struct(F.col("lastupdate").alias("time"), *same)).over(reports)
+    previous = F.struct(
+        F.lag("lastupdate").over(reports).alias("time"),
+        *(F.lag(column).over(reports).alias(column) for column in same),
+    )
     opens_piece = _opens_run(F.col("before"), same, "lastupdate", max_gap_ms)
     pieces = (
         track.withColumn("chunk", time_chunk())

@@ -13,7 +13,7 @@ from tardigrid.operators.filters import (
     positioned,
 )
 from tardigrid.operators.latest import latest_reports, service_track, top_per_group
-from tardigrid.operators.ordered import time_chunk, with_previous
+from tardigrid.operators.ordered import with_next
 from tardigrid.operators.runs import find_runs
 from tardigrid.sources.tables import archive
 
@@ -54,11 +54,9 @@ def delay_timeline(reports: DataFrame, window_ticks: int = RECENT_MS // TICK_MS)
     tick = period_start(F.col("lastupdate") + TICK_MS - 1, TICK_MS)
     ticked = attributable(active(reports)).withColumn("tick", tick)
     latest = latest_reports(ticked, ["id", "tick"], ["delay"])
-    # In reverse order, a row's predecessor is the vehicle's next report.
-    reversed_ticks = latest.withColumn("countdown", -F.col("tick"))
-    linked = with_previous(reversed_ticks, ["id"], "countdown", time_chunk("countdown"))
-    until_next = F.col("countdown") - F.col("previous.countdown")
-    stands_ms = F.least(until_next, F.lit(window_ticks * TICK_MS))
+    window_ms = window_ticks * TICK_MS
+    linked = with_next(latest, ["id"], "tick", window_ms)
+    stands_ms = F.coalesce("gap_ms", F.lit(window_ms))
     sums = linked.groupBy("tick", (F.col("tick") + stands_ms - TICK_MS).alias("last_tick")).agg(
         F.count("*").alias("vehicles"),
         F.count_if(is_delayed()).alias("delayed"),

@@ -10,14 +10,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tardigrid.functions.clock import RECENT_MS, TICK_MS
+from tardigrid.functions.clock import TICK_MS
 from tardigrid.functions.geo import angle_between, course, is_bearing, is_position
 from tardigrid.operators.filters import active, having
 from tardigrid.operators.latest import service_track
 from tardigrid.operators.lookup import Lookup
-from tardigrid.operators.ordered import with_equal_ranges, with_previous_report, with_sum_before
+from tardigrid.operators.ordered import with_equal_ranges, with_sum_before
 from tardigrid.operators.quantiles import count_values
-from tardigrid.plans.journeys import is_jump, leg_length_m
+from tardigrid.plans.journeys import is_jump, leg_length_m, legs
 from tardigrid.scratch import materialize
 from tardigrid.sources.tables import archive
 
@@ -62,19 +62,15 @@ def _value_symptoms(reports: DataFrame) -> DataFrame:
 def _motion_symptoms(reports: DataFrame) -> DataFrame:
     """Symptoms that show between two reports in close succession."""
     track = service_track(reports, "lat", "lng", "bearing", "laststopid")
-    origin = F.col("previous.lat"), F.col("previous.lng")
+    origin = F.col("previous_lat"), F.col("previous_lng")
     here = F.col("lat"), F.col("lng")
     gap, metres, bearing = F.col("gap_ms"), F.col("metres"), F.col("bearing")
-    legs = (
-        with_previous_report(track, "lat", "lng", "laststopid")
-        .where(gap <= RECENT_MS)
-        .withColumn("metres", F.when(is_position(*origin) & is_position(*here), leg_length_m()))
-    )
+    length = F.when(is_position(*origin) & is_position(*here), leg_length_m())
     has_direction = (metres >= _CLEAR_MOVE_M) & ~is_jump(metres) & bearing.between(0, 360)
     off_course = angle_between(bearing, course(*origin, *here)) > 90
-    reached_stop = F.col("laststopid") != F.col("previous.laststopid")
+    reached_stop = F.col("laststopid") != F.col("previous_laststopid")
     return _tally(
-        legs,
+        legs(track, "lat", "lng", "laststopid").withColumn("metres", length),
         {
             "flooding": gap < TICK_MS / 2,
             "dropouts": gap > TICK_MS * 1.5,

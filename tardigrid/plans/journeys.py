@@ -14,12 +14,7 @@ from tardigrid.functions.clock import RECENT_MS, TICK_MS, period_start, utc_day
 from tardigrid.functions.geo import distance_m
 from tardigrid.operators.filters import having, of_type, positioned
 from tardigrid.operators.latest import service_track
-from tardigrid.operators.ordered import (
-    time_chunk,
-    with_previous,
-    with_previous_report,
-    with_sum_before,
-)
+from tardigrid.operators.ordered import all_gaps, time_chunk, with_previous, with_sum_before
 from tardigrid.operators.proximity import close_pairs
 from tardigrid.operators.quantiles import MEDIAN, count_values, describe_gaps, quantile
 from tardigrid.operators.runs import find_runs, run_pieces
@@ -109,10 +104,10 @@ def stop_headways(reports: DataFrame) -> DataFrame:
         return F.struct(gap.cast("bigint").alias("gap_ms"), weight.cast("bigint").alias("weight"))
 
     # Of the vehicles that arrive in the same instant, one ends the wait and the rest follow at 0.
-    waited = bar(F.col("start_time") - F.col("previous.start_time"), F.lit(1))
+    waited = bar(F.col("gap_ms"), F.lit(1))
     together = bar(F.lit(0), F.col("arrivals") - 1)
     histogram = (
-        with_previous(instants, group, "start_time", time_chunk("start_time"))
+        all_gaps(instants, group, "start_time", ["arrivals"])
         .select(*group, F.inline(F.array(waited, together)))
         .where(F.col("gap_ms").isNotNull() & (F.col("weight") > 0))
         .groupBy(*group, "gap_ms")
@@ -149,9 +144,14 @@ def vehicle_trips(reports: DataFrame) -> DataFrame:
     )
 
 
+def legs(track: DataFrame, *columns: str) -> DataFrame:
+    """The reports that closely follow another, with ``gap_ms`` and its ``previous_<column>``."""
+    return having(with_previous(track, ["id"], "lastupdate", RECENT_MS, columns), "gap_ms")
+
+
 def leg_length_m() -> Column:
-    """The distance from a report's ``previous`` position to its own."""
-    return distance_m(F.col("previous.lat"), F.col("previous.lng"), F.col("lat"), F.col("lng"))
+    """The distance from a leg's previous position to its own."""
+    return distance_m(F.col("previous_lat"), F.col("previous_lng"), F.col("lat"), F.col("lng"))
 
 
 def is_jump(metres: Column) -> Column:
@@ -164,8 +164,7 @@ def daily_distance(reports: DataFrame) -> DataFrame:
     track = positioned(service_track(reports, "lat", "lng"))
     jump = is_jump(F.col("metres"))
     return (
-        with_previous_report(track, "lat", "lng")
-        .where(F.col("gap_ms") <= RECENT_MS)
+        legs(track, "lat", "lng")
         .withColumn("metres", leg_length_m())
         .groupBy("id", utc_day(F.col("lastupdate")).alias("event_date"))
         .agg(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardigrid.functions.clock import DAY_MS, MINUTE_MS, period_number, period_start
@@ -11,6 +11,7 @@ from tardigrid.operators.clustering import cluster_positions
 from tardigrid.operators.filters import having, is_delayed, positioned
 from tardigrid.operators.latest import service_track
 from tardigrid.operators.lookup import Lookup
+from tardigrid.operators.ordered import with_previous
 from tardigrid.plans.journeys import SEGMENT, hops, stop_visits
 from tardigrid.scratch import materialize
 from tardigrid.sources.tables import archive
@@ -21,17 +22,18 @@ _UNTRAINED_HOP_MS = 90_000.0
 
 def delay_examples(reports: DataFrame, horizon_minutes: int) -> DataFrame:
     """A vehicle's delay ``x`` at the end of a minute and its delay ``y`` later on the same line."""
-    minute, values = F.col("minute"), ("lineid", "delay")
-    # Minutes a whole horizon apart follow each other here; a vehicle has at most 1440 a day.
-    in_step = Window.partitionBy("id", minute % horizon_minutes).orderBy(minute)
-    return (
+    values, horizon_ms = ("lineid", "delay"), horizon_minutes * MINUTE_MS
+    minutes = (
         having(service_track(reports, *values), *values)
-        .groupBy("id", period_number(F.col("lastupdate"), MINUTE_MS).alias("minute"))
+        .groupBy("id", period_start(F.col("lastupdate"), MINUTE_MS).alias("minute"))
         .agg(*(F.max_by(column, "lastupdate").alias(column) for column in values))
-        .withColumn("earlier", F.lag(F.struct(minute, *values)).over(in_step))
-        .where(F.col("earlier.minute") == minute - horizon_minutes)
-        .where(F.col("earlier.lineid") == F.col("lineid"))
-        .select("lineid", F.col("earlier.delay").alias("x"), F.col("delay").alias("y"))
+    )
+    # Within a phase, minutes a whole horizon apart follow each other.
+    phased = minutes.withColumn("phase", F.col("minute") % horizon_ms)
+    return (
+        with_previous(phased, ["id", "phase"], "minute", horizon_ms, values)
+        .where(F.col("previous_lineid") == F.col("lineid"))
+        .select("lineid", F.col("previous_delay").alias("x"), F.col("delay").alias("y"))
     )
 
 
@@ -71,7 +73,11 @@ def _typical_durations(training: DataFrame, keys: Sequence[str], name: str) -> L
 
 
 def travel_time_forecast(reports: DataFrame) -> DataFrame:
-    """Predict how long each hop of the last day takes, from the hops that ended before that day."""
+    """Predict how long each hop of the last day takes, from the hops that ended before that day.
+
+    The prediction is the median of the same segment, which minimises the absolute error. For a new
+    segment it is the median of the line, and for a new line that of all hops.
+    """
     all_hops = materialize(
         hops(stop_visits(reports, opening=["lineid"])).select(
             "id", "start_time", *SEGMENT, "duration_ms", "lineid"

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tardigrid.functions.clock import RECENT_MS, period_number, period_start
 from tardigrid.operators.filters import active, attributable, is_active, timed
 from tardigrid.operators.latest import service_track, top_per_group
-from tardigrid.operators.ordered import CHUNK_MS, with_previous_report
+from tardigrid.operators.ordered import CHUNK_MS, all_gaps
 from tardigrid.operators.quantiles import describe_gaps
 from tardigrid.sources.tables import archive
 
 
 def _counted_times(reports: DataFrame) -> DataFrame:
-    """Each time that a vehicle reported in service, with the number of its ``copies``."""
-    return timed(active(reports)).groupBy("id", "lastupdate").agg(F.count("*").alias("copies"))
+    """Each time that a vehicle reported, with the number of its ``copies``."""
+    return reports.groupBy("id", "lastupdate").agg(F.count("*").alias("copies"))
 
 
 def last_two_reports(reports: DataFrame) -> DataFrame:
@@ -22,8 +22,17 @@ def last_two_reports(reports: DataFrame) -> DataFrame:
     newest = F.max(time)
     older = F.max(F.when(F.col("place") == 2, time))
     previous = F.max(F.when((F.col("place") == 2) | (F.col("copies") > 1), time))
+    # Only the two newest times of a vehicle in each input partition are shuffled. Their copies may
+    # be many, so the partitions stay apart until those are counted.
+    locally = Window.partitionBy("id", "partition").orderBy(time.desc())
+    candidates = (
+        timed(active(reports))
+        .select("id", "lastupdate", F.spark_partition_id().alias("partition"))
+        .withColumn("rank", F.dense_rank().over(locally))
+        .where(F.col("rank") <= 2)
+    )
     return (
-        top_per_group(_counted_times(reports), ["id"], [time.desc()], 2)
+        top_per_group(_counted_times(candidates), ["id"], [time.desc()], 2)
         .groupBy("id")
         .agg(
             newest.alias("newest"),
@@ -47,7 +56,7 @@ def history_parts(reports: DataFrame) -> DataFrame:
     digits = F.col("lastupdate").cast("string")
     repeats = F.repeat(F.concat(F.lit(","), digits), (F.col("copies") - 1).cast("int"))
     return (
-        _counted_times(reports)
+        _counted_times(timed(active(reports)))
         .groupBy("id", period_start(F.col("lastupdate"), CHUNK_MS).alias("part_start"))
         .agg(
             F.sum("copies").alias("report_count"),
@@ -70,7 +79,7 @@ def report_history(reports: DataFrame) -> DataFrame:
 
 def gap_statistics(reports: DataFrame) -> DataFrame:
     """Per vehicle, the number, extremes, exact median and mean of the gaps between its reports."""
-    gaps = with_previous_report(service_track(reports))
+    gaps = all_gaps(service_track(reports), ["id"], "lastupdate")
     return describe_gaps(gaps.groupBy("id", "gap_ms").agg(F.count("*").alias("weight")), ["id"])
 
 

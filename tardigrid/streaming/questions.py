@@ -38,7 +38,7 @@ from tardigrid.schema import FEED_SCHEMA
 from tardigrid.scratch import SPLITTABLE, output_path, stored
 from tardigrid.sinks.console import print_rows
 from tardigrid.sinks.tables import BatchLog, SnapshotTable, empty_table
-from tardigrid.sources.feeds import recorded_feed, replay
+from tardigrid.sources.feeds import recorded_feed, replay, socket_feed
 from tardigrid.sources.wire import clean, parse_lines
 from tardigrid.streaming.job import TRIGGER_INTERVAL, StreamJob, await_all
 from tardigrid.streaming.operators import first_sightings
@@ -287,14 +287,9 @@ class WallClockDelay(_VehicleAnswers):
 
 
 def _final_answer(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None,
-    mode: str,
-    rules: Rules = DEFAULT_RULES,
-    viewer: Viewer | None = None,
+    spark: SparkSession, data_dir: str, output: str | None, mode: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    live = LiveQuestions(spark, [mode], output, rules, viewer)
+    live = LiveQuestions(spark, [mode], output, rules)
     live.drain(recorded_feed(spark, data_dir))
     return live.answers()[mode]
 
@@ -363,10 +358,22 @@ def stream_avg_delay_wall_clock_job(
 
 
 def stream_socket_console_job(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    mode: str = "trains",
+    address: tuple[str, int] | None = None,
 ) -> DataFrame:
-    """Print the train board as the ``follow`` command does, the recording in place of a socket."""
-    return _final_answer(spark, data_dir, output, "trains", viewer=print_rows)
+    """Print a mode's rows at every trigger, from a socket or else from the recorded feed.
+
+    Given a host and port as ``address``, it prints every ten seconds until it is stopped.
+    """
+    live = LiveQuestions(spark, [mode], output, viewer=print_rows)
+    if address:
+        await_all(live.start(socket_feed(spark, *address)))
+    else:
+        live.drain(recorded_feed(spark, data_dir))
+    return live.answers()[mode]
 
 
 def stream_run_modes_job(

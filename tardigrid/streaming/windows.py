@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tardigrid.functions.clock import RECENT_MS, TICK_MS, duration
 from tardigrid.operators.filters import is_delayed
-from tardigrid.sinks.tables import BatchLog
+from tardigrid.sinks.tables import BatchLog, SnapshotTable
 from tardigrid.streaming.job import STREAM_DEFAULTS, StreamJob
 from tardigrid.streaming.operators import timely_reports
 
@@ -68,6 +68,7 @@ class VehicleSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self.closed = BatchLog(self.folder / "sessions", self._SCHEMA)
+        self.open = SnapshotTable(self.folder / "open", self._SCHEMA)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         sessions = (
@@ -90,16 +91,23 @@ class VehicleSessions(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        """The closed sessions and the open ones, both as of the last committed batch."""
+        """The closed sessions and the open ones, both as of the last committed batch.
+
+        The open ones are copied to the table ``open``, which outlives that version of the state.
+        """
         batch_id = self.last_committed_batch()
         if batch_id is None:
-            return self.closed.read().limit(0)
+            return self.open.read()
+        if batch_id not in self.open.versions():
+            self.open.write(self._sessions_in_state(batch_id), batch_id)
+        closed = self.closed.read_batches().where(F.col("batch_id") <= batch_id).drop("batch_id")
+        return closed.unionByName(self.open.read(before=batch_id + 1))
+
+    def _sessions_in_state(self, batch_id: int) -> DataFrame:
         state = self.spark.read.load(self.checkpoint.path, "statestore", batchId=batch_id)
         # The state store names its columns after the aggregate functions.
         names = {"count": "report_count", "max": "max_delay"}
-        still_open = state.select("value.*").withColumnsRenamed(names)
-        closed = self.closed.read_batches().where(F.col("batch_id") <= batch_id).drop("batch_id")
-        return closed.unionByName(self._with_ends(still_open))
+        return self._with_ends(state.select("value.*").withColumnsRenamed(names))
 
 
 def stream_sliding_delay_job(

@@ -15,8 +15,10 @@ from tardigrid.operators.intervals import top_at_steps
 from tardigrid.operators.lookup import Lookup
 from tardigrid.operators.ordered import (
     CHUNK_MS,
+    all_gaps,
     with_equal_ranges,
     with_max_before,
+    with_next,
     with_previous,
     with_sum_before,
 )
@@ -47,16 +49,29 @@ def table(spark, series):
     return spark.createDataFrame(flat, "key string, at bigint, value bigint")
 
 
-@pytest.mark.parametrize("width", [1, 17, 10_000])
-def test_the_previous_row_is_found_across_chunks(table, series, width):
-    linked = with_previous(table, ["key"], "at", F.floor(F.col("at") / width), ["value"])
-    expected = [
-        (key, at, *before)
+@pytest.mark.parametrize("chunk_width", [1, 20, 10_000])
+@pytest.mark.parametrize(("operator", "step"), [(with_previous, 1), (with_next, -1)])
+def test_neighbours_in_reach_are_found_across_chunks(table, series, operator, step, chunk_width):
+    unit = CHUNK_MS // chunk_width
+    expected = []
+    for key, entries in series.items():
+        for (at, value), (other_at, other) in zip(entries[::step], [(1e9, 0), *entries[::step]]):
+            neighbour = (other, abs(at - other_at) * unit) if abs(at - other_at) <= 3 else [None] * 2
+            expected.append((key, at * unit, value, *neighbour))
+    timed = table.withColumn("at", F.col("at") * unit)
+    assert_rows(operator(timed, ["key"], "at", 3 * unit, ["value"]), expected)
+
+
+@pytest.mark.parametrize("chunk_width", [1, 20, 10_000])
+def test_gaps_of_any_length_are_found_across_chunks(table, series, chunk_width):
+    unit = CHUNK_MS // chunk_width
+    expected = [(key, entries[0][1], None) for key, entries in series.items()] + [
+        (key, value, (at - before) * unit)
         for key, entries in series.items()
-        for (at, _), before in zip(entries, [(None, None), *entries])
+        for (before, _), (at, value) in itertools.pairwise(entries)
     ]
-    found = linked.select("key", "at", F.col("previous.at").alias("before"), "previous.value")
-    assert_rows(found, expected)
+    timed = table.withColumn("at", F.col("at") * unit)
+    assert_rows(all_gaps(timed, ["key"], "at", ["value"]), expected)
 
 
 @pytest.mark.parametrize(
