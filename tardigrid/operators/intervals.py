@@ -6,12 +6,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tardigrid.operators.latest import top_per_group
+from tardigrid.session import shuffle_partitions
 
+# A block consists of this many blocks of the next smaller size.
+_FAN_OUT = 32
 
-def _block_sizes(longest: Column) -> Column:
-    """The powers of two up to ``longest``."""
-    levels = F.sequence(F.lit(0), F.length(F.bin(longest)) - 1)
-    return F.transform(levels, lambda level: F.pow(2, level).cast("bigint"))
+
+def _block_sizes(longest: int) -> Column:
+    """One row for each size of block that fits into ``longest`` steps."""
+    sizes = [1]
+    while sizes[-1] * _FAN_OUT <= longest:
+        sizes.append(sizes[-1] * _FAN_OUT)
+    return F.explode(F.lit(sizes).cast("array<bigint>"))
+
+
+def _tiles(spans: DataFrame, longest: int) -> DataFrame:
+    """Each span as the aligned blocks that lie within it, while the block around them does not."""
+    size, block = F.col("_size"), F.col("_block")
+    first, last = F.ceil(F.col("from_step") / size), F.floor(F.col("until_step") / size) - 1
+    near_ends = F.array_union(
+        F.sequence(first, F.least(first + _FAN_OUT, last)),
+        F.sequence(F.greatest(last - _FAN_OUT, first), last),
+    )
+    around = block - F.pmod(block, F.lit(_FAN_OUT))
+    return (
+        spans.withColumn("_size", _block_sizes(longest))
+        .where(first <= last)
+        .withColumn("_block", F.explode(near_ends))
+        .where((around < first) | (around + _FAN_OUT - 1 > last))
+        .drop("from_step", "until_step")
+    )
 
 
 def top_at_steps(
@@ -20,23 +44,19 @@ def top_at_steps(
     """For each ``step``, the first ``count`` spans with ``from_step <= step < until_step``.
 
     Copying every span to each of its steps would cost spans times steps. Instead a span of at most
-    ``longest`` steps is tiled with aligned blocks of 1, 2, 4, ... steps, at most two of a size.
-    Each block keeps its leaders, and a step chooses among those of the blocks that contain it.
+    ``longest`` steps is tiled with a few blocks of 1, 32, 1024, ... steps. Each block keeps its
+    leaders, and a step chooses among those of the blocks that contain it.
     """
-    size = F.col("_size")
-    first, end = F.ceil(F.col("from_step") / size), F.floor(F.col("until_step") / size)
-    # A block at either end is a tile unless it pairs up with its neighbour into a larger one.
-    tiles = F.array(F.when(first % 2 != 0, first), F.when(end % 2 != 0, end - 1))
-    tiled = (
-        spans.withColumn("_size", F.explode(_block_sizes(F.col("until_step") - F.col("from_step"))))
-        .where(first < end)
-        .withColumn("_block", F.explode(tiles))
-        .where(F.col("_block").isNotNull())
-        .drop("from_step", "until_step")
+    size, step = F.col("_size"), F.col("step")
+    # The many steps of a large block are shared out among tasks, each with a copy of its leaders.
+    ways = F.least(F.ceil(size / _FAN_OUT), F.lit(shuffle_partitions(spans.sparkSession)))
+    leaders = (
+        top_per_group(_tiles(spans, longest), ["_size", "_block"], order, count)
+        .drop("place")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     )
-    leaders = top_per_group(tiled, ["_size", "_block"], order, count).drop("place")
-    containing = steps.withColumn("_size", F.explode(_block_sizes(F.lit(longest)))).withColumn(
-        "_block", F.floor(F.col("step") / size)
+    containing = steps.withColumn("_size", _block_sizes(longest)).withColumns(
+        {"_block": F.floor(step / size), "_salt": F.pmod(step, ways)}
     )
-    candidates = containing.join(leaders, ["_size", "_block"]).drop("_size", "_block")
-    return top_per_group(candidates, ["step"], order, count)
+    place = ["_size", "_block", "_salt"]
+    return top_per_group(containing.join(leaders, place).drop(*place), ["step"], order, count)

@@ -17,6 +17,8 @@ from tardigrid.session import shuffle_partitions
 # With one row per key and millisecond, a chunk holds at most 900,000 rows, and a key has 96 a day.
 CHUNK_MS = 15 * MINUTE_MS
 
+EARLIER_ROWS = (Window.unboundedPreceding, -1)
+
 
 def time_chunk(time: str = "lastupdate") -> Column:
     """The chunk of a time in epoch milliseconds."""
@@ -109,38 +111,38 @@ def with_max_before(
     rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, value: Column, name: str
 ) -> DataFrame:
     """Add the greatest ``value`` among the key's earlier rows; null for its first row."""
-    parts = _with_prefixes(rows, keys, order, chunk, value, F.max)
-    return parts.withColumn(name, F.greatest("_inside", "_across")).drop("_inside", "_across")
+    return _with_fold_before(rows, keys, order, chunk, value, name, F.max)
 
 
 def with_sum_before(
     rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, value: Column, name: str
 ) -> DataFrame:
     """Add the sum of ``value`` over the key's earlier rows; 0 for its first row."""
-    parts = _with_prefixes(rows, keys, order, chunk, value, F.sum)
-    total = F.zeroifnull("_inside") + F.zeroifnull("_across")
-    return parts.withColumn(name, total).drop("_inside", "_across")
+    summed = _with_fold_before(rows, keys, order, chunk, value, name, F.sum)
+    return summed.withColumn(name, F.zeroifnull(name))
 
 
-def _with_prefixes(
+def _with_fold_before(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
     chunk: Column,
     value: Column,
-    fold: Callable[[Column], Column],
+    name: str,
+    fold: Callable[[str], Column],
 ) -> DataFrame:
-    """Fold the earlier rows of the chunk into ``_inside`` and earlier chunks into ``_across``.
+    """Each chunk is opened by an extra row, null in ``order``, that stands for the earlier chunks.
 
-    The rows are read twice, so costly ones should be stored first. Keys must not be null. The join
-    is on the columns by which the window has just spread the rows, and does not move them again.
+    The rows are read twice, so costly ones should be stored first.
     """
-    place = [*keys, "_chunk"]
-    earlier = (Window.unboundedPreceding, -1)
-    inside = Window.partitionBy(*place).orderBy(order).rowsBetween(*earlier)
-    across = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(*earlier)
-    chunked = rows.withColumn("_chunk", chunk)
-    totals = chunked.groupBy(*place).agg(fold(value).alias("_total"))
-    carried = totals.select(*place, fold(F.col("_total")).over(across).alias("_across"))
-    folded = chunked.withColumn("_inside", fold(value).over(inside))
-    return folded.join(carried, place).drop("_chunk")
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(*EARLIER_ROWS)
+    across = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(*EARLIER_ROWS)
+    chunked = rows.withColumns({"_chunk": chunk, name: value})
+    totals = chunked.groupBy(*keys, "_chunk").agg(fold(name).alias(name))
+    openings = totals.withColumn(name, fold(name).over(across))
+    return (
+        chunked.unionByName(openings, allowMissingColumns=True)
+        .withColumn(name, fold(name).over(inside))
+        .where(F.col(order).isNotNull())
+        .drop("_chunk")
+    )

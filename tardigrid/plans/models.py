@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardigrid.functions.clock import DAY_MS, MINUTE_MS, period_number, period_start
+from tardigrid.functions.clock import DAY_MS, MINUTE_MS, period_start
 from tardigrid.functions.values import zero_if_tiny
 from tardigrid.operators.clustering import cluster_positions
 from tardigrid.operators.filters import having, is_delayed, positioned

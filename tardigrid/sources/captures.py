@@ -16,8 +16,8 @@ _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 # Plain text would take ten times the room of the table. A compressed part has a single reader, so
 # parts are kept to about 100 MB of text.
-_LINES_PER_PART = 200_000
-_EXPORT_OPTIONS = {"compression": "lz4", "maxRecordsPerFile": _LINES_PER_PART}
+LINES_PER_PART = 200_000
+_EXPORT_OPTIONS = {"compression": "lz4", "maxRecordsPerFile": LINES_PER_PART}
 
 
 def read_capture_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +61,7 @@ def export_files(capture_lines: DataFrame, folder: str) -> None:
     name in hexadecimal, which every file system can hold for names of up to 120 bytes.
     """
     (
-        capture_lines.repartition("file_name", F.floor(F.col("line_no") / _LINES_PER_PART))
+        capture_lines.repartition("file_name", F.floor(F.col("line_no") / LINES_PER_PART))
         .select(F.concat(F.lit("x"), F.hex("file_name")).alias("capture"), "raw_line")
         .write.mode("append")
         .options(**_EXPORT_OPTIONS)

@@ -1,6 +1,7 @@
 """The three tables of a data folder, each stored as ``NAME.parquet``, and typed report tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tardigrid.folders import Folder
 from tardigrid.schema import ARCHIVE_SCHEMA, CAPTURE_SCHEMA, FEED_SCHEMA, TYPED_SCHEMA
@@ -8,17 +9,20 @@ from tardigrid.sources.wire import clean
 
 # Spark gives a task at least 4 MB of a table. With half that per core, half the cores would idle.
 _SMALL_BYTES_PER_CORE = 2 * 2**20
+_LINE_NUMBERS_PER_HAND = 256
 
 
-def spread_if_small(lines: DataFrame, path: str, *key: str) -> DataFrame:
-    """Deal out the lines of a table that is too small to be read by all cores, by their unique key.
+def spread_if_small(lines: DataFrame, path: str, number: str, *scope: str) -> DataFrame:
+    """Deal out the lines of a table that is too small to be read by all cores.
 
-    Parsing a line costs several times more than moving it. A larger table is never shuffled.
+    Parsing a line costs several times more than moving it. Lines with a close ``number`` within
+    their ``scope`` stay together, as they tend to share groups. A larger table is never shuffled.
     """
     spark = lines.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    small = Folder(spark, path).size() < cores * _SMALL_BYTES_PER_CORE
-    return lines.repartition(cores, *key) if small else lines
+    if Folder(spark, path).size() >= cores * _SMALL_BYTES_PER_CORE:
+        return lines
+    return lines.repartition(cores, F.floor(F.col(number) / _LINE_NUMBERS_PER_HAND), *scope)
 
 
 def feed_path(data_dir: str) -> str:
@@ -35,7 +39,7 @@ def capture_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all capture files: ``file_name``, ``line_no`` and ``raw_line``."""
     path = f"{data_dir}/capture_lines.parquet"
     lines = spark.read.schema(CAPTURE_SCHEMA).parquet(path)
-    return spread_if_small(lines, path, "file_name", "line_no")
+    return spread_if_small(lines, path, "line_no", "file_name")
 
 
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tardigrid.functions.clock import TICK_MS, period_number, received_ms
+from tardigrid.functions.clock import TICK_MS, period_number, period_start, received_ms
 from tardigrid.operators.filters import is_active, is_delayed
 from tardigrid.operators.intervals import top_at_steps
+from tardigrid.operators.ordered import CHUNK_MS, EARLIER_ROWS
 from tardigrid.plans.questions import DEFAULT_RULES
 from tardigrid.schema import ATTRIBUTES, TRAIN
 from tardigrid.scratch import cached
@@ -26,17 +27,38 @@ def _trigger_at() -> Column:
     return ((F.col("step") + 1) * TICK_MS).alias("trigger_at")
 
 
-def _changes(steps: DataFrame) -> DataFrame:
-    """The rows whose report is greater than all that the vehicle had in earlier steps.
+def _standing_reports(steps: DataFrame, first: int, last: int) -> DataFrame:
+    """Which report was a vehicle's greatest so far, from ``from_step`` to before ``until_step``.
 
-    A vehicle has one row per ten seconds of the batch, however often it reports.
+    The steps are cut into chunks, and a vehicle enters each with its greatest report from before.
+    Such a repetition has a null ``step``, and a report from an earlier batch one before ``first``.
     """
-    earlier = Window.partitionBy("id").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    report = F.col("report")
+    across = Window.partitionBy("id").orderBy("chunk")
+    inside = Window.partitionBy("id", "chunk").orderBy("step")
+    own = (
+        steps.where(report.isNotNull())
+        .withColumn("step", F.coalesce("step", F.lit(first - 1)))
+        .withColumn("chunk", period_start(F.col("step"), CHUNK_MS // TICK_MS))
+    )
+    openings = (
+        own.groupBy("id", "chunk")
+        .agg(F.max(report).alias("report"))
+        .withColumn("report", F.max(report).over(across.rowsBetween(*EARLIER_ROWS)))
+        .withColumn("next_chunk", F.lead("chunk", default=last + 1).over(across))
+    )
     return (
-        steps.where(F.col("report").isNotNull())
-        .withColumn("shown", F.max("report").over(earlier))
-        .where(F.col("shown").isNull() | (F.col("report") > F.col("shown")))
-        .drop("shown")
+        own.unionByName(openings, allowMissingColumns=True)
+        .withColumn("shown", F.max(report).over(inside.rowsBetween(*EARLIER_ROWS)))
+        .withColumn("next_chunk", F.max("next_chunk").over(inside))
+        .where(report.isNotNull() & (F.col("shown").isNull() | (report > F.col("shown"))))
+        .select(
+            "id",
+            "step",
+            "report.*",
+            F.coalesce("step", "chunk").alias("from_step"),
+            F.coalesce(F.lead("step").over(inside), "next_chunk").alias("until_step"),
+        )
     )
 
 
@@ -111,18 +133,10 @@ class DelayBoardEditions(_BoardHistory):
         return is_active()
 
     def editions(self, steps: DataFrame, first: int, last: int) -> DataFrame:
-        next_change = F.lead("step").over(Window.partitionBy("id").orderBy("step"))
-        spans = _changes(steps).select(
-            "id",
-            "report.*",
-            F.coalesce("step", F.lit(first)).alias("from_step"),
-            F.coalesce(next_change, F.lit(last + 1)).alias("until_step"),
-        )
+        spans = _standing_reports(steps, first, last).where(is_delayed()).drop("step")
         published = steps.select("step").where(F.col("step").isNotNull()).distinct()
         order = [F.desc("delay"), F.asc("id")]
-        leaders = top_at_steps(
-            spans.where(is_delayed()), published, order, DEFAULT_RULES.board_size, last + 1 - first
-        )
+        leaders = top_at_steps(spans, published, order, DEFAULT_RULES.board_size, last + 2 - first)
         return leaders.select(_trigger_at(), "place", "id", "lastupdate", "delay")
 
 
@@ -136,7 +150,8 @@ class TrainBoardUpdates(_BoardHistory):
         return is_active() & (F.col("vtype") == TRAIN)
 
     def editions(self, steps: DataFrame, first: int, last: int) -> DataFrame:
-        return _changes(steps).where(F.col("step") >= first).select(_trigger_at(), "id", "report.*")
+        changes = _standing_reports(steps, first, last).where(F.col("step") >= first)
+        return changes.select(_trigger_at(), "id", "lastupdate", "laststopid")
 
 
 def stream_top_delayed_per_trigger_job(

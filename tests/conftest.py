@@ -1,31 +1,17 @@
 """Fixtures for all tests."""
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from tardigrid.session import build_session
 from tests.samples import rough_tables, write_tables
+from tests.sessions import job_threads, local_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a time zone far from UTC, on which no result may depend."""
-    session = build_session(
-        "tardigrid-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session({"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))})
 
 
 @pytest.fixture(scope="session")
@@ -48,13 +34,8 @@ def empty_data(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def side_by_side(spark):
-    """Gives ``work(session, **parameters)`` for a test case, and works ahead on its siblings.
-
-    Jobs over a few rows spend their time planning on one core, so several fit next to each other.
-    """
-    # PySpark prepares its callbacks on first use, which is not safe from several threads at once.
-    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
-    pool, futures = ThreadPoolExecutor(5), {}
+    """Gives ``work(session, **parameters)`` for a test case, and works ahead on its siblings."""
+    pool, futures = job_threads(spark), {}
 
     def outcome(request, work):
         for case in request.session.items:

@@ -60,7 +60,9 @@ def test_chatty_vehicles_are_told_from_quiet_ones(spark, data_dir):
         "SELECT hour_start, id, count(*), (sum(count(*)) OVER (PARTITION BY hour_start))::BIGINT "
         "GROUP BY hour_start, id",
     )
-    found = {row[:2]: row[2:] for row in rows(estimates.approx_chatty_vehicles_job(spark, data_dir))}
+    listed = rows(estimates.approx_chatty_vehicles_job(spark, data_dir))
+    found = {row[:2]: row[2:] for row in listed}
+    assert len(found) == len(listed)
     assert set(found) <= {row[:2] for row in truth}
     for hour, vehicle, count, total in truth:
         if (hour, vehicle) in found:

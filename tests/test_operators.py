@@ -4,7 +4,6 @@ import heapq
 import itertools
 import math
 import random
-from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,7 +55,8 @@ def test_neighbours_in_reach_are_found_across_chunks(table, series, operator, st
     expected = []
     for key, entries in series.items():
         for (at, value), (other_at, other) in zip(entries[::step], [(1e9, 0), *entries[::step]]):
-            neighbour = (other, abs(at - other_at) * unit) if abs(at - other_at) <= 3 else [None] * 2
+            apart = abs(at - other_at)
+            neighbour = (other, apart * unit) if apart <= 3 else (None, None)
             expected.append((key, at * unit, value, *neighbour))
     timed = table.withColumn("at", F.col("at") * unit)
     assert_rows(operator(timed, ["key"], "at", 3 * unit, ["value"]), expected)
@@ -137,18 +137,19 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, how):
 
 
 def test_leaders_are_found_at_every_step(spark, dice):
-    starts = [dice.randrange(1000, 1070) for _ in range(150)]
+    starts = [dice.choice((1024, 2048, dice.randrange(1000, 4000))) for _ in range(300)]
+    lengths = (0, 1, 2, 31, 32, 33, 64, 70, 1023, 1024, 1100, 2500)
     spans = [
-        (name, dice.randrange(9), start, min(1070, start + dice.choice((0, 1, 2, 5, 16, 70))))
+        (name, dice.randrange(99), start, start + dice.choice(lengths))
         for name, start in enumerate(starts)
     ]
-    steps = dice.sample(range(1000, 1070), 50)
+    steps = dice.sample(range(1000, 7000), 5000)
     found = top_at_steps(
         spark.createDataFrame(spans, "name int, score int, from_step bigint, until_step bigint"),
         spark.createDataFrame([(step,) for step in steps], "step bigint"),
         [F.desc("score"), F.asc("name")],
         count=3,
-        longest=70,
+        longest=2500,
     )
     expected = []
     for step in steps:
