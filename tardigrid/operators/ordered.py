@@ -19,6 +19,8 @@ CHUNK_MS = 15 * MINUTE_MS
 
 EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
+_PROBES_PER_RANGE = 100
+
 
 def time_chunk(time: str = "lastupdate") -> Column:
     """The chunk of a time in epoch milliseconds."""
@@ -30,13 +32,15 @@ def with_equal_ranges(
 ) -> DataFrame:
     """Number consecutive ranges of a non-null ``value`` that hold about equally many rows.
 
-    This gives chunks for an order with no natural width. It reads the rows once, for a quantile
-    sketch; the borders are then constants, so a task that is run again cuts at the same places.
+    This gives chunks for an order with no natural width. As in Spark's range partitioning, a sample
+    only places the borders; a sketch of all rows would have one task merge all partitions. Every
+    row gets a range, and as the borders are constants, a task that is run again cuts alike.
     """
     count = count or 4 * shuffle_partitions(rows.sparkSession)
     placed = rows.withColumn("_position", value.cast("double"))
+    probes = placed.sample(min(1.0, _PROBES_PER_RANGE * count / max(rows.count(), 1)), seed=0)
     shares = [step / count for step in range(1, count)]
-    borders = placed.approxQuantile("_position", shares, 0.1 / count) if shares else []
+    borders = probes.approxQuantile("_position", shares, 0.1 / count) if shares else []
     if not borders:
         return rows.withColumn(name, F.lit(0))
     splits = [float("-inf"), *sorted(set(borders)), float("inf")]
@@ -84,27 +88,29 @@ def _with_neighbour(
     )
 
 
-def all_gaps(
+def with_any_previous(
     rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str] = ()
 ) -> DataFrame:
-    """Each row's keys, ``columns`` and ``gap_ms`` since the key's row before, however long ago.
+    """Like :func:`with_previous`, however long ago the row before was.
 
-    The gap of a key's first row is null. Gaps across borders come from one row per chunk.
+    The first row of each chunk finds it among the chunks' last rows. Both halves of the union read
+    the same shuffle, which Spark runs once.
     """
 
-    def gap_since(earlier: str, *group: str) -> Column:
-        before = F.lag(earlier).over(Window.partitionBy(*group).orderBy(time))
-        return (F.col(time) - before).alias("gap_ms")
-
-    chunked = rows.withColumn("_chunk", time_chunk(time)).repartition(*keys, "_chunk")
-    inside = chunked.select(*keys, *columns, gap_since(time, *keys, "_chunk"))
-    ends = chunked.groupBy(*keys, "_chunk").agg(
-        F.min(time).alias(time),
-        F.max(time).alias("_end"),
-        *(F.min_by(column, time).alias(column) for column in columns),
+    def looking_back(group: Sequence[str], source: str) -> dict[str, Column]:
+        window = Window.partitionBy(*group).orderBy(time)
+        found = {f"previous_{name}": F.lag(source + name).over(window) for name in columns}
+        return found | {"gap_ms": F.col(time) - F.lag(source + time).over(window)}
+
+    place = [*keys, "_chunk"]
+    chunked = rows.withColumn("_chunk", time_chunk(time)).repartition(*place)
+    inside = chunked.withColumns(looking_back(place, "")).drop("_chunk")
+    ends = chunked.groupBy(*place).agg(
+        *(F.min_by(name, time).alias(name) for name in rows.columns if name not in keys),
+        *(F.max_by(name, time).alias(f"_last_{name}") for name in (time, *columns)),
     )
-    across = ends.select(*keys, *columns, gap_since("_end", *keys))
-    return inside.where(F.col("gap_ms").isNotNull()).unionByName(across)
+    firsts = ends.withColumns(looking_back(keys, "_last_")).select(*inside.columns)
+    return inside.where(F.col("gap_ms").isNotNull()).union(firsts)
 
 
 def with_max_before(

@@ -7,7 +7,7 @@ the vehicle's other chunks. No task ever holds all of a vehicle's reports, or al
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tardigrid.operators.ordered import time_chunk
@@ -35,7 +35,7 @@ def run_pieces(
     ``track`` holds one row per ``id`` and ``lastupdate``. A run ends when a column in ``same``
     changes or the vehicle is silent for more than ``max_gap_ms``. A piece has its own
     ``from_time``, ``end_time``, ``report_count`` and ``measures``, the ``opening`` columns of its
-    first report, and the structs ``before`` and ``after``, which describe the reports next to it.
+    first report, and the ``next_time`` at which the vehicle reported.
     """
     reports = Window.partitionBy("id", "chunk").orderBy("lastupdate")
     previous = F.struct(
@@ -57,21 +57,18 @@ def run_pieces(
     )
 
     tail = F.struct(F.col("end_time").alias("time"), *same)
-    head = F.struct(F.col("from_time").alias("time"), *same, *opening)
-    inside = Window.partitionBy("id", "chunk").orderBy("from_time")
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {"before": F.lag(tail).over(window), "next_time": F.lead("from_time").over(window)}
+
     # Pieces on a border share their vehicle's null lane; the others stay with their chunk.
-    enclosed = F.col("before").isNotNull() & F.col("after").isNotNull()
+    enclosed = F.col("before").isNotNull() & F.col("next_time").isNotNull()
     lane = Window.partitionBy("id", "lane").orderBy("from_time")
     opens_run = _opens_run(F.col("before"), same, "from_time", max_gap_ms)
     return (
-        pieces.withColumns({"before": F.lag(tail).over(inside), "after": F.lead(head).over(inside)})
+        pieces.withColumns(neighbours(Window.partitionBy("id", "chunk").orderBy("from_time")))
         .withColumn("lane", F.when(enclosed, F.col("chunk")))
-        .withColumns(
-            {
-                "before": F.coalesce("before", F.lag(tail).over(lane)),
-                "after": F.coalesce("after", F.lead(head).over(lane)),
-            }
-        )
+        .withColumns({name: F.coalesce(name, found) for name, found in neighbours(lane).items()})
         .withColumn("start_time", F.max(F.when(opens_run, F.col("from_time"))).over(lane))
         .drop("chunk")
     )
@@ -87,14 +84,9 @@ def find_runs(
     """One row per run, with its ``start_time``, ``end_time`` and ``report_count``.
 
     ``opening`` columns come from its first report, and of ``greatest`` columns it has the maximum.
-    ``previous_time`` is the time of the vehicle's report before the run. ``next_time``, and
-    ``next_<column>`` for the ``same`` and ``opening`` columns, describe its report after the run.
+    ``next_time`` is the time of the vehicle's report after the run.
     """
     peaks = [F.max(column).alias(column) for column in greatest]
-    following = [
-        F.max_by(F.col("after")[column], "from_time").alias(f"next_{column}")
-        for column in ("time", *same, *opening)
-    ]
     # All pieces of a run lie in one lane, so grouping by it saves a shuffle.
     return (
         run_pieces(track, same, max_gap_ms, opening, peaks)
@@ -104,8 +96,7 @@ def find_runs(
             F.sum("report_count").alias("report_count"),
             *(F.min_by(column, "from_time").alias(column) for column in opening),
             *peaks,
-            F.min_by("before.time", "from_time").alias("previous_time"),
-            *following,
+            F.max_by("next_time", "from_time").alias("next_time"),
         )
         .drop("lane")
     )

@@ -5,8 +5,6 @@ the same last stop. It begins with an *arrival* if the vehicle was heard shortly
 stop; after a silence, nobody knows when it got there. A *hop* leads from one arrival to the next.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,12 @@ from tardigrid.functions.clock import RECENT_MS, TICK_MS, period_start, utc_day
 from tardigrid.functions.geo import distance_m
 from tardigrid.operators.filters import having, of_type, positioned
 from tardigrid.operators.latest import service_track
-from tardigrid.operators.ordered import all_gaps, time_chunk, with_previous, with_sum_before
+from tardigrid.operators.ordered import (
+    time_chunk,
+    with_any_previous,
+    with_previous,
+    with_sum_before,
+)
 from tardigrid.operators.proximity import close_pairs
 from tardigrid.operators.quantiles import MEDIAN, count_values, describe_gaps, quantile
 from tardigrid.operators.runs import find_runs, run_pieces
@@ -28,25 +31,38 @@ TOP_SPEED_M_PER_S = 100
 _SERVICE = ["lineid", "finalstopid"]
 
 
-def stop_visits(
-    reports: DataFrame, opening: Sequence[str] = (), greatest: Sequence[str] = ()
-) -> DataFrame:
-    """All visits, as runs. ``arrived`` and ``moved_on`` tell whether their ends were observed."""
-    track = having(service_track(reports, "laststopid", *opening, *greatest), "laststopid")
-    return find_runs(track, ["laststopid"], RECENT_MS, opening, greatest).withColumns(
-        {
-            "arrived": F.col("start_time") - F.col("previous_time") <= RECENT_MS,
-            "moved_on": F.col("next_time") - F.col("end_time") <= RECENT_MS,
-        }
-    )
+def stop_track(reports: DataFrame, *columns: str) -> DataFrame:
+    """The reports that name a stop, with the given columns and their ``previous_<column>``.
+
+    ``arrived`` is true for an arrival, false within a visit, and null after a silence.
+    """
+    values = ["laststopid", *columns]
+    track = having(service_track(reports, *values), "laststopid")
+    linked = with_previous(track, ["id"], "lastupdate", RECENT_MS, values)
+    return linked.withColumn("arrived", F.col("laststopid") != F.col("previous_laststopid"))
+
 
+def begins_visit() -> Column:
+    """Whether a row of :func:`stop_track` is the first of its visit."""
+    return ~F.col("arrived").eqNullSafe(False)
 
-def hops(visits: DataFrame) -> DataFrame:
-    """The visits that are hops, with ``from_stop``, ``to_stop`` and ``duration_ms``."""
+
+def hops(track: DataFrame, *columns: str) -> DataFrame:
+    """The hops of a :func:`stop_track`, with ``start_<column>`` and ``end_<column>``."""
+    values = ["laststopid", "arrived", *columns]
+    visits = track.where(begins_visit()).select("id", "lastupdate", *values)
     return (
-        visits.where(F.col("arrived") & F.col("moved_on"))
-        .withColumnsRenamed({"laststopid": "from_stop", "next_laststopid": "to_stop"})
-        .withColumn("duration_ms", F.col("next_time") - F.col("start_time"))
+        with_any_previous(visits, ["id"], "lastupdate", values)
+        .where(F.col("previous_arrived") & F.col("arrived"))
+        .select(
+            "id",
+            (F.col("lastupdate") - F.col("gap_ms")).alias("start_time"),
+            F.col("previous_laststopid").alias("from_stop"),
+            F.col("laststopid").alias("to_stop"),
+            F.col("gap_ms").alias("duration_ms"),
+            *(F.col(f"previous_{name}").alias(f"start_{name}") for name in columns),
+            *(F.col(name).alias(f"end_{name}") for name in columns),
+        )
     )
 
 
@@ -71,9 +87,9 @@ def train_stop_log(reports: DataFrame) -> DataFrame:
 
 def segment_travel_times(reports: DataFrame) -> DataFrame:
     """For each pair of successive stops, how long hops take and how much delay they add."""
-    gain = F.col("next_delay") - F.col("delay")
+    gain = F.col("end_delay") - F.col("start_delay")
     durations = count_values(
-        hops(stop_visits(reports, opening=["delay"])),
+        hops(stop_track(reports, "delay"), "delay"),
         SEGMENT,
         "duration_ms",
         F.sum(gain).alias("gained"),
@@ -94,9 +110,9 @@ def stop_headways(reports: DataFrame) -> DataFrame:
     """The waits between successive arrivals of a line at a stop, per destination and day."""
     group = [*_SERVICE, "laststopid", "event_date"]
     instants = (
-        having(stop_visits(reports, opening=_SERVICE).where("arrived"), *_SERVICE)
-        .withColumn("event_date", utc_day(F.col("start_time")))
-        .groupBy(*group, "start_time")
+        having(stop_track(reports, *_SERVICE).where("arrived"), *_SERVICE)
+        .withColumn("event_date", utc_day(F.col("lastupdate")))
+        .groupBy(*group, "lastupdate")
         .agg(F.count("*").alias("arrivals"))
     )
 
@@ -107,7 +123,7 @@ def stop_headways(reports: DataFrame) -> DataFrame:
     waited = bar(F.col("gap_ms"), F.lit(1))
     together = bar(F.lit(0), F.col("arrivals") - 1)
     histogram = (
-        all_gaps(instants, group, "start_time", ["arrivals"])
+        with_any_previous(instants, group, "lastupdate")
         .select(*group, F.inline(F.array(waited, together)))
         .where(F.col("gap_ms").isNotNull() & (F.col("weight") > 0))
         .groupBy(*group, "gap_ms")

@@ -12,7 +12,7 @@ from tardigrid.operators.filters import having, is_delayed, positioned
 from tardigrid.operators.latest import service_track
 from tardigrid.operators.lookup import Lookup
 from tardigrid.operators.ordered import with_previous
-from tardigrid.plans.journeys import SEGMENT, hops, stop_visits
+from tardigrid.plans.journeys import SEGMENT, hops, stop_track
 from tardigrid.scratch import materialize
 from tardigrid.sources.tables import archive
 
@@ -78,16 +78,12 @@ def travel_time_forecast(reports: DataFrame) -> DataFrame:
     The prediction is the median of the same segment, which minimises the absolute error. For a new
     segment it is the median of the line, and for a new line that of all hops.
     """
-    all_hops = materialize(
-        hops(stop_visits(reports, opening=["lineid"])).select(
-            "id", "start_time", *SEGMENT, "duration_ms", "lineid"
-        )
-    )
+    all_hops = materialize(hops(stop_track(reports, "lineid"), "lineid").drop("end_lineid"))
     last_day = all_hops.agg(period_start(F.max("start_time"), DAY_MS)).first()[0]
     training = all_hops.where(F.col("start_time") + F.col("duration_ms") < F.lit(last_day))
     targets = all_hops.where(F.col("start_time") >= F.lit(last_day))
     targets = _typical_durations(training, SEGMENT, "by_segment").join(targets, "left")
-    targets = _typical_durations(training, ["lineid"], "by_line").join(targets, "left")
+    targets = _typical_durations(training, ["start_lineid"], "by_line").join(targets, "left")
     overall = training.agg(F.percentile_approx("duration_ms", 0.5, 1000)).scalar()
     predicted = F.coalesce("by_segment", "by_line", overall, F.lit(_UNTRAINED_HOP_MS))
     return targets.select(

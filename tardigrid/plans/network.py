@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tardigrid.operators.graph import connected_components, nearest_goal
 from tardigrid.operators.lookup import Lookup
 from tardigrid.operators.quantiles import MEDIAN, count_values, quantile
-from tardigrid.plans.journeys import SEGMENT, hops, stop_visits
+from tardigrid.plans.journeys import SEGMENT, begins_visit, hops, stop_track
 from tardigrid.schema import TRAIN
 from tardigrid.scratch import materialize
 from tardigrid.sources.tables import archive
@@ -17,12 +17,9 @@ def stop_components(reports: DataFrame) -> DataFrame:
 
     Two stops are linked once any vehicle has reported one directly after the other.
     """
-    onward = F.when(F.col("moved_on"), F.col("next_laststopid"))
-    links = materialize(
-        stop_visits(reports)
-        .select(F.col("laststopid").alias("source"), onward.alias("target"))
-        .distinct()
-    )
+    visits = stop_track(reports).where(begins_visit())
+    pairs = visits.select("laststopid", "previous_laststopid").distinct()
+    links = materialize(pairs.toDF("source", "target"))
     stops = links.select(F.col("source").alias("node")).distinct()
     labelled = connected_components(stops, links)
     sizes = labelled.groupBy("component").agg(F.count("*").alias("stop_count"))
@@ -37,9 +34,12 @@ def nearest_stations(reports: DataFrame) -> DataFrame:
 
     A link between stops takes the median time of the hops observed in that direction.
     """
-    marked = reports.withColumn("station", F.col("vtype") == TRAIN)
-    unused = ("id", "end_time", "report_count", "previous_time")
-    visits = materialize(stop_visits(marked, greatest=["station"]).drop(*unused))
+    track = stop_track(reports.withColumn("station", F.col("vtype") == TRAIN), "station")
+    # A vehicle can also turn into a train in the middle of a visit.
+    telling = begins_visit() | ~F.col("station").eqNullSafe(F.col("previous_station"))
+    visits = materialize(
+        track.where(telling).select("id", "lastupdate", "laststopid", "arrived", "station")
+    )
     stops = visits.groupBy(F.col("laststopid").alias("node")).agg(F.max("station").alias("station"))
     durations = count_values(hops(visits), SEGMENT, "duration_ms")
     links = quantile(durations, SEGMENT, "duration_ms", MEDIAN).toDF("source", "target", "cost")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tardigrid.functions.clock import RECENT_MS, period_number, period_start
 from tardigrid.operators.filters import active, attributable, is_active, timed
 from tardigrid.operators.latest import service_track, top_per_group
-from tardigrid.operators.ordered import CHUNK_MS, all_gaps
+from tardigrid.operators.ordered import CHUNK_MS, with_any_previous
 from tardigrid.operators.quantiles import describe_gaps
 from tardigrid.sources.tables import archive
 
@@ -70,7 +70,7 @@ def report_history(reports: DataFrame) -> DataFrame:
 
 def gap_statistics(reports: DataFrame) -> DataFrame:
     """Per vehicle, the number, extremes, exact median and mean of the gaps between its reports."""
-    gaps = all_gaps(service_track(reports), ["id"], "lastupdate")
+    gaps = with_any_previous(service_track(reports), ["id"], "lastupdate")
     return describe_gaps(gaps.groupBy("id", "gap_ms").agg(F.count("*").alias("weight")), ["id"])
 
 

@@ -14,7 +14,7 @@ from tardigrid.operators.intervals import top_at_steps
 from tardigrid.operators.lookup import Lookup
 from tardigrid.operators.ordered import (
     CHUNK_MS,
-    all_gaps,
+    with_any_previous,
     with_equal_ranges,
     with_max_before,
     with_next,
@@ -63,15 +63,16 @@ def test_neighbours_in_reach_are_found_across_chunks(table, series, operator, st
 
 
 @pytest.mark.parametrize("chunk_width", [1, 20, 10_000])
-def test_gaps_of_any_length_are_found_across_chunks(table, series, chunk_width):
+def test_a_previous_row_at_any_distance_is_found_across_chunks(table, series, chunk_width):
     unit = CHUNK_MS // chunk_width
-    expected = [(key, entries[0][1], None) for key, entries in series.items()] + [
-        (key, value, (at - before) * unit)
+    expected = [(key, at * unit, value, None, None) for key, [(at, value), *_] in series.items()]
+    expected += [
+        (key, at * unit, value, earlier, (at - earlier_at) * unit)
         for key, entries in series.items()
-        for (before, _), (at, value) in itertools.pairwise(entries)
+        for (earlier_at, earlier), (at, value) in itertools.pairwise(entries)
     ]
     timed = table.withColumn("at", F.col("at") * unit)
-    assert_rows(all_gaps(timed, ["key"], "at", ["value"]), expected)
+    assert_rows(with_any_previous(timed, ["key"], "at", ["value"]), expected)
 
 
 @pytest.mark.parametrize(
@@ -118,13 +119,13 @@ def test_runs_continue_across_chunks(spark, dice, max_gap_ms):
             if not runs or state != before or gap > (max_gap_ms or math.inf):
                 runs.append([])
             runs[-1].append((vehicle, time, state, dice.randrange(99), dice.randrange(99)))
-        for previous, run, following in zip([None, *runs], runs, [*runs[1:], None]):
+        for run, following in zip(runs, [*runs[1:], None]):
             track += run
-            ends = (run[0][1], run[-1][1], previous and previous[-1][1], following and following[0][1])
+            ends = (run[0][1], run[-1][1], following and following[0][1])
             expected.append((vehicle, *ends, len(run), run[0][3], max(row[4] for row in run)))
     table = spark.createDataFrame(track, "id string, lastupdate bigint, state int, a int, b int")
     found = find_runs(table, ["state"], max_gap_ms, opening=["a"], greatest=["b"])
-    times = ("start_time", "end_time", "previous_time", "next_time")
+    times = ("start_time", "end_time", "next_time")
     assert_rows(found.select("id", *times, "report_count", "a", "b"), expected)
 
 

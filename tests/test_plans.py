@@ -7,7 +7,9 @@ import pytest
 from tardigrid import catalog
 from tardigrid.operators.filters import active
 from tardigrid.plans.ingest import shred_reports_job
+from tardigrid.plans.journeys import hops, stop_headways, stop_track
 from tardigrid.plans.questions import distinct_headings, two_newest_times
+from tardigrid.plans.rhythm import gap_statistics
 from tardigrid.sources.tables import archive, feed_lines, typed_reports
 from tardigrid.sources.wire import feed_reports
 
@@ -56,3 +58,13 @@ def test_a_line_and_its_time_are_parsed_once_under_any_filter(spark, rough_data,
 
 def test_the_two_newest_times_are_chosen_before_the_shuffle(spark, rough_data, plan):
     assert "row_number(), 2, Partial" in plan(two_newest_times(archive(spark, rough_data)))
+
+
+@pytest.mark.parametrize(
+    "analysis", [gap_statistics, stop_headways, lambda reports: hops(stop_track(reports))]
+)
+def test_rows_inside_chunks_and_on_their_borders_share_a_shuffle(spark, rough_data, plan, analysis):
+    result = analysis(archive(spark, rough_data))
+    result.collect()
+    [reused] = re.findall(r"ReusedExchange \[Reuses operator id: (\d+)\]", plan(result))
+    assert re.search(rf"\({reused}\) Exchange\n.*\n.*REPARTITION_BY_COL", plan(result))
