@@ -32,6 +32,11 @@ def received_ms() -> Column:
     return F.unix_millis("received_at")
 
 
+def lag_ms() -> Column:
+    """How long after its own time a report arrived. It is negative if its clock runs ahead."""
+    return received_ms() - F.col("lastupdate")
+
+
 def duration(length_ms: int) -> str:
     """A length of time in the form that windows, watermarks and triggers take."""
     return f"{length_ms} milliseconds"

@@ -53,21 +53,21 @@ def count_values(rows: DataFrame, keys: Sequence[str], value: str, *measures: Co
 
 
 def quantile(histogram: DataFrame, keys: Sequence[str], value: str, percent: int) -> DataFrame:
-    """Per group, the least ``value`` that at least ``percent`` of its values do not exceed.
+    """Per group, the least ``value`` that at least ``percent`` of its ``total`` do not exceed.
 
     A group may have any number of different values. They are cut into ranges of similar size; the
     totals of the ranges tell which one holds the answer, and only that one is searched. The
-    histogram is read three times, as :func:`count_values` allows. Keys and values must not be null.
+    histogram is read repeatedly, as :func:`count_values` allows. Keys and values must not be null.
     """
     place = [*keys, "_chunk"]
     ranged = with_equal_ranges(histogram, F.col(value), "_chunk")
     group = Window.partitionBy(*keys)
-    through, weight, total = F.col("_through"), F.col("weight"), F.col("_total")
+    through, weight, total = F.col("_through"), F.col("weight"), F.col("total")
     holders = (
         ranged.groupBy(*place)
         .agg(F.sum(weight).alias("weight"))
         .withColumn("_through", F.sum(weight).over(group.orderBy("_chunk")))
-        .withColumn("_total", F.sum(weight).over(group))
+        .withColumn("total", F.sum(weight).over(group))
         .where(_reaches(through, total, percent) & ~_reaches(through - weight, total, percent))
         .select(*place, (through - weight).alias("_below"), total)
     )
@@ -76,5 +76,5 @@ def quantile(histogram: DataFrame, keys: Sequence[str], value: str, percent: int
         ranged.join(holders, place)
         .withColumn("_through", running)
         .where(_reaches(through, total, percent) & ~_reaches(through - weight, total, percent))
-        .select(*keys, value)
+        .select(*keys, value, total)
     )

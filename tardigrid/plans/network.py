@@ -42,7 +42,8 @@ def nearest_stations(reports: DataFrame) -> DataFrame:
     )
     stops = visits.groupBy(F.col("laststopid").alias("node")).agg(F.max("station").alias("station"))
     durations = count_values(hops(visits), SEGMENT, "duration_ms")
-    links = quantile(durations, SEGMENT, "duration_ms", MEDIAN).toDF("source", "target", "cost")
+    medians = quantile(durations, SEGMENT, "duration_ms", MEDIAN)
+    links = medians.select(*SEGMENT, "duration_ms").toDF("source", "target", "cost")
     return stops.join(nearest_goal(links, stops.where("station")), "node", "left").select(
         F.col("node").alias("stop_id"),
         F.col("goal").alias("station_id"),

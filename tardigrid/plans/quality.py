@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardigrid.functions.clock import RECENT_MS, received_ms
+from tardigrid.functions.clock import RECENT_MS, lag_ms
 from tardigrid.functions.geo import is_bearing, is_position
 from tardigrid.functions.json_text import json_type, member_columns
 from tardigrid.functions.values import finite, flag
 from tardigrid.operators.filters import active, attributable
 from tardigrid.operators.ordered import with_equal_ranges, with_max_before
+from tardigrid.operators.quantiles import MEDIAN, count_values, quantile
 from tardigrid.schema import ATTRIBUTES, WGS84
 from tardigrid.scratch import materialize, output_path
 from tardigrid.sinks.tables import insert_missing
@@ -88,18 +89,35 @@ def conflicting_reports(reports: DataFrame) -> DataFrame:
     )
 
 
+def _lags(lines: DataFrame) -> DataFrame:
+    """The reports with a vehicle and a time, and how long after that time they arrived."""
+    return attributable(feed_reports(lines, ["id", "lastupdate"])).select(
+        "id", "message_id", "lastupdate", lag_ms().alias("lag_ms")
+    )
+
+
+def clock_offsets(lines: DataFrame, tolerance_ms: int = RECENT_MS) -> DataFrame:
+    """How far each vehicle's clock is behind the receiver's, by the median lag of its reports.
+
+    A vehicle with a ``wrong_clock`` is never recent, or pushes all others out of the recent window.
+    Stragglers do not move a median, so they are not taken for a wrong clock.
+    """
+    medians = quantile(count_values(_lags(lines), ["id"], "lag_ms"), ["id"], "lag_ms", MEDIAN)
+    return medians.select(
+        "id",
+        F.col("total").alias("report_count"),
+        F.col("lag_ms").alias("behind_ms"),
+        (F.abs("lag_ms") > tolerance_ms).alias("wrong_clock"),
+    )
+
+
 def arrival_lateness(lines: DataFrame, late_after_ms: int = RECENT_MS) -> DataFrame:
     """Per vehicle, how long its reports take to arrive and how far they fall out of order.
 
     These are the figures from which to choose a watermark. A report is behind by as much as its
     time is less than the greatest time that its vehicle had delivered before it.
     """
-    arrivals = materialize(
-        attributable(feed_reports(lines, ["id", "lastupdate"])).select(
-            "id", "message_id", "lastupdate", (received_ms() - F.col("lastupdate")).alias("lag_ms")
-        )
-    )
-    chunked = with_equal_ranges(arrivals, F.col("message_id"), "chunk")
+    chunked = with_equal_ranges(materialize(_lags(lines)), F.col("message_id"), "chunk")
     compared = with_max_before(
         chunked, ["id"], "message_id", F.col("chunk"), F.col("lastupdate"), "seen_time"
     )
@@ -134,3 +152,8 @@ def conflicting_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_lateness_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how far out of order each vehicle's reports arrived."""
     return arrival_lateness(feed_lines(spark, data_dir))
+
+
+def vehicle_clock_offsets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicles' clock errors, and whose is too large for the three-minute questions."""
+    return clock_offsets(feed_lines(spark, data_dir))

@@ -22,7 +22,7 @@ from tardigrid.schema import TRAIN
 from tardigrid.scratch import materialize, scratch_folder, stored
 from tardigrid.sinks.tables import empty_table
 from tardigrid.sources.captures import export_lines, read_capture_folder
-from tardigrid.sources.tables import capture_lines
+from tardigrid.sources.tables import archive, capture_lines
 from tardigrid.sources.wire import captured_reports
 
 CLOCKS = ("reports", "moving", "start")
@@ -322,3 +322,8 @@ def avg_report_gap_stalest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_modes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six answers over the capture files, as one table."""
     return combine_answers(spark, _answers(spark, data_dir, MODES))
+
+
+def archive_run_modes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six answers over the archive, which needs no parsing, as one table."""
+    return combine_answers(spark, answer_reports(archive(spark, data_dir), MODES))

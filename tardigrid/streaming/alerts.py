@@ -74,8 +74,8 @@ class DelayAlerts(StreamJob):
 def usual_delays(reports: DataFrame, percent: int = 95) -> DataFrame:
     """Per line, the delay that ``percent`` of its archived reports do not exceed."""
     track = having(service_track(reports, "lineid", "delay"), "lineid", "delay")
-    delays = count_values(track, ["lineid"], "delay")
-    return quantile(delays, ["lineid"], "delay", percent).withColumnRenamed("delay", "usual_delay")
+    usual = quantile(count_values(track, ["lineid"], "delay"), ["lineid"], "delay", percent)
+    return usual.select("lineid", F.col("delay").alias("usual_delay"))
 
 
 class UnusualDelays(StreamJob):

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tardigrid.functions.clock import RECENT_MS, TICK_MS, duration, received_ms
+from tardigrid.functions.clock import RECENT_MS, TICK_MS, duration, lag_ms
 from tardigrid.operators.filters import active, attributable
 from tardigrid.sources.wire import feed_reports
 
@@ -25,7 +25,7 @@ def timely_reports(
     """
     reports = attributable(active(feed_reports(lines, ["id", "isinactive", "lastupdate", *fields])))
     return (
-        reports.where(F.abs(F.col("lastupdate") - received_ms()) <= tolerance_ms)
+        reports.where(F.abs(lag_ms()) <= tolerance_ms)
         .select("id", "lastupdate", *fields, F.timestamp_millis("lastupdate").alias("event_time"))
         .withWatermark("event_time", duration(2 * tolerance_ms + disorder_ms))
     )

@@ -1,35 +1,58 @@
-"""Event-time windows over the timely reports of the feed. Batches must follow ``received_at``."""
+"""Windows of time over the feed. Batches must follow ``received_at``."""
+
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tardigrid.functions.clock import RECENT_MS, TICK_MS, duration
-from tardigrid.operators.filters import is_delayed
+from tardigrid.functions.clock import HOUR_MS, MINUTE_MS, RECENT_MS, TICK_MS, duration, lag_ms
+from tardigrid.operators.filters import is_active, is_delayed
 from tardigrid.sinks.tables import BatchLog, SnapshotTable
+from tardigrid.sources.wire import clean, parse_lines
 from tardigrid.streaming.job import STREAM_DEFAULTS, StreamJob
 from tardigrid.streaming.operators import timely_reports
 
 
-class SlidingDelay(StreamJob):
-    """Each line's delay in three-minute windows that start every ten seconds.
+class _WindowLog(StreamJob):
+    """Every trigger appends the windows that it changed, so they can be seen while still open.
 
-    Every trigger appends the windows that it changed, so a window can be seen while it is still
-    open. The last row written for a window is its value.
+    The last row written for a ``key`` is its value.
     """
 
-    _KEY = ("window_start", "lineid")
-    _SCHEMA = (
-        "window_start bigint, lineid int, report_count bigint, delayed_count bigint, "
-        "average_delay double, max_delay double"
-    )
+    key: tuple[str, ...]
+    schema: str
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._changes = BatchLog(self.folder / "windows", self._SCHEMA)
+        self._changes = BatchLog(self.folder / "windows", self.schema)
+
+    @abstractmethod
+    def windows(self, lines: DataFrame) -> DataFrame:
+        """The aggregation, grouped by a ``window``."""
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        windows = (
+        windows = self.windows(lines).withColumn("window_start", F.unix_millis("window.start"))
+        return windows.writeStream.outputMode("update").foreachBatch(self._changes.append)
+
+    def result(self) -> DataFrame:
+        changes = self._changes.read_batches()
+        figures = changes.drop(*self.key, "batch_id").columns
+        last_written = [F.max_by(name, "batch_id").alias(name) for name in figures]
+        return changes.groupBy(*self.key).agg(*last_written)
+
+
+class SlidingDelay(_WindowLog):
+    """Each line's delay by its timely reports, in three-minute windows ten seconds apart."""
+
+    key = ("window_start", "lineid")
+    schema = (
+        "window_start bigint, lineid int, report_count bigint, delayed_count bigint, "
+        "average_delay double, max_delay double"
+    )
+
+    def windows(self, lines: DataFrame) -> DataFrame:
+        return (
             timely_reports(lines, ["lineid", "delay"])
             .groupBy(F.window("event_time", duration(RECENT_MS), duration(TICK_MS)), "lineid")
             .agg(
@@ -38,15 +61,35 @@ class SlidingDelay(StreamJob):
                 F.avg("delay").alias("average_delay"),
                 F.max("delay").alias("max_delay"),
             )
-            .withColumn("window_start", F.unix_millis("window.start"))
         )
-        return windows.writeStream.outputMode("update").foreachBatch(self._changes.append)
 
-    def result(self) -> DataFrame:
-        changes = self._changes.read_batches()
-        figures = changes.drop(*self._KEY, "batch_id").columns
-        last_written = [F.max_by(name, "batch_id").alias(name) for name in figures]
-        return changes.groupBy(*self._KEY).agg(*last_written)
+
+class FeedHealth(_WindowLog):
+    """What arrives per minute, and how much of it the other live jobs pass over in silence.
+
+    It tells a quiet fleet from a broken feed. A minute in which nothing arrived has no row.
+    """
+
+    key = ("window_start",)
+    schema = (
+        "window_start bigint, line_count bigint, unreadable_count bigint, active_count bigint, "
+        "timeless_count bigint, untimely_count bigint"
+    )
+
+    def windows(self, lines: DataFrame) -> DataFrame:
+        readable = F.col("readable")
+        return (
+            clean(parse_lines(lines, ["isinactive", "lastupdate"]))
+            .withWatermark("received_at", duration(HOUR_MS))
+            .groupBy(F.window("received_at", duration(MINUTE_MS)))
+            .agg(
+                F.count("*").alias("line_count"),
+                F.count_if(~readable).alias("unreadable_count"),
+                F.count_if(is_active()).alias("active_count"),
+                F.count_if(readable & F.col("lastupdate").isNull()).alias("timeless_count"),
+                F.count_if(F.abs(lag_ms()) > RECENT_MS).alias("untimely_count"),
+            )
+        )
 
 
 class VehicleSessions(StreamJob):
@@ -117,6 +160,13 @@ def stream_sliding_delay_job(
     return SlidingDelay(spark, output).drain_in_order(data_dir, "received_at")
 
 
+def stream_feed_health_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Per minute, how many lines arrived, and how many were unreadable or had a bad time."""
+    return FeedHealth(spark, output).drain_in_order(data_dir, "received_at")
+
+
 def stream_vehicle_sessions_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

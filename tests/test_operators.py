@@ -99,9 +99,10 @@ def test_ranges_are_equally_full_however_the_values_crowd(spark):
 @pytest.mark.parametrize("percent", [1, 50, 95, 100])
 def test_quantiles_are_exact(table, series, percent):
     found = quantile(count_values(table, ["key"], "value"), ["key"], "value", percent)
+    ordered = {key: sorted(value for _, value in entries) for key, entries in series.items()}
     expected = [
-        (key, sorted(value for _, value in entries)[math.ceil(len(entries) * percent / 100) - 1])
-        for key, entries in series.items()
+        (key, values[math.ceil(len(values) * percent / 100) - 1], len(values))
+        for key, values in ordered.items()
     ]
     assert_rows(found, expected)
 

@@ -2,9 +2,17 @@
 
 import pytest
 
-from tardigrid.plans.questions import MODES, Rules, answer_captures
-from tests.comparison import rows, rows_in_order
-from tests.samples import MIDNIGHT, report, write_capture_file
+from tardigrid import catalog
+from tardigrid.plans.questions import MODES, Rules, answer_captures, archive_run_modes_job
+from tests.comparison import assert_matches_sql, rows, rows_in_order
+from tests.samples import (
+    MIDNIGHT,
+    capture_rows,
+    report,
+    rough_tables,
+    write_capture_file,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -90,6 +98,13 @@ def test_a_redelivery_makes_the_gap_zero_unless_times_are_distinct(answer):
     assert rows(answer("avganntime", reports, distinct_times=True)) == [(10.0,)]
 
 
+@pytest.mark.parametrize("reports", [rough_tables()["reports"], []], ids=["rough", "empty"])
+def test_the_archive_gives_the_answers_that_its_reports_give_as_lines(spark, tmp_path, reports):
+    data_dir = write_tables(tmp_path, reports=reports, capture_lines=capture_rows(reports))
+    answers = archive_run_modes_job(spark, data_dir).toArrow()
+    assert_matches_sql(answers, data_dir, catalog.statement("run_modes"))
+
+
 @pytest.mark.parametrize("modes", [[], ["south"], [*MODES, ""]])
 def test_a_missing_or_unknown_mode_is_refused_before_reading(spark, tmp_path, modes):
     with pytest.raises(ValueError, match="choose from north"):

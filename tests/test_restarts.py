@@ -22,6 +22,7 @@ ORDER_BLIND = (
 IN_ARRIVAL_ORDER = (
     "stream_dedup_reports",
     "stream_delay_alerts",
+    "stream_feed_health",
     "stream_sliding_delay",
     "stream_top_delayed_per_trigger",
     "stream_train_board_updates",
