@@ -13,24 +13,29 @@ from pyspark.sql import functions as F
 _END = "tardigrid_end_of_text"
 _COMPLAINT = "tardigrid_complaint"
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _COMPLAINT}
+_SPACE = r"[ \t\r\n]*"
 
 
-def _framed(text: Column) -> Column:
-    """The text inside an outer object, whose last key a parser reaches only by reading it all."""
-    return F.concat(F.lit('{"values":['), text, F.lit(f'],"{_END}":true}}'))
+def _sealed(text: Column) -> Column:
+    """The text with one more key before its last brace. A parser gets there only by reading all."""
+    ending = f',"{_END}":true}}'
+    # Bytes are cut much faster than characters.
+    opened = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    padded = F.regexp_replace(text, rf"\}}{_SPACE}\z", ending)
+    return F.when(text.endswith("}"), F.concat(opened, F.lit(ending))).otherwise(padded)
 
 
-def _parse(text: Column, kind: str) -> Column:
-    """An array of one element: the text as a ``kind``, or null unless it is one sound value."""
-    schema = f"values array<{kind}>, {_END} boolean, {_COMPLAINT} string"
-    framed = _framed(text)
+def _read(text: Column, *members: str) -> Column:
+    """The members, whether the parser reached the end, and whether it complained on the way."""
+    schema = ", ".join([*members, f"{_END} boolean", f"{_COMPLAINT} string"])
+    return F.from_json(_sealed(text), schema, _OPTIONS)
 
-    def sole_value(reading: Column) -> Column:
-        sound = reading[_COMPLAINT].isNull() | F.json_object_keys(framed).isNotNull()
-        alone = reading[_END] & (F.size(reading["values"]) == 1)
-        return F.when(alone & sound, reading["values"][0])
 
-    return F.transform(F.array(F.from_json(framed, schema, _OPTIONS)), sole_value)
+def is_object(text: Column) -> Column:
+    """Whether the text is exactly one well-formed JSON object."""
+    flawless = F.struct(F.lit(True).alias(_END), F.lit(None).cast("string").alias(_COMPLAINT))
+    empty = text.rlike(rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z")
+    return _read(text).eqNullSafe(flawless) | empty
 
 
 def member_columns(
@@ -44,14 +49,14 @@ def member_columns(
     a line several times over, in methods too long for the JVM to compile. It pushes nothing
     through a generator, hence the ``inline``.
     """
-    parsed = _parse(text, f"struct<{name}: {kind}>")
-    return F.inline(F.transform(parsed, lambda whole: F.struct(*columns(whole[name]))))
 
+    def member(reading: Column) -> Column:
+        # A complaint may be about a field's type, which is no reason to reject the line.
+        sound = reading[_END] & (reading[_COMPLAINT].isNull() | is_object(text))
+        return F.when(sound, reading[name])
 
-def is_object(text: Column) -> Column:
-    """Whether the text is exactly one well-formed JSON object. Never null."""
-    complaint = F.from_json(text, f"{_COMPLAINT} string", _OPTIONS)[_COMPLAINT]
-    return complaint.isNull() & _parse(text, "struct<>")[0].isNotNull()
+    found = F.transform(F.array(_read(text, f"{name} {kind}")), member)
+    return F.inline(F.transform(found, lambda value: F.struct(*columns(value))))
 
 
 def is_string_at(text: Column, path: str) -> Column:

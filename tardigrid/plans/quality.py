@@ -12,6 +12,7 @@ from tardigrid.operators.ordered import with_equal_ranges, with_max_before
 from tardigrid.operators.quantiles import MEDIAN, count_values, quantile
 from tardigrid.schema import ATTRIBUTES, WGS84
 from tardigrid.scratch import materialize, output_path
+from tardigrid.session import default_settings
 from tardigrid.sinks.tables import insert_missing
 from tardigrid.sources.tables import archive, feed_lines
 from tardigrid.sources.wire import feed_reports
@@ -35,6 +36,9 @@ def field_audit(lines: DataFrame) -> DataFrame:
         .groupBy("keys", "types")
         .agg(F.count("*").alias("line_count"))
     )
+    # JSON lets a nested object repeat a key; by default a variant does not, and the line is lost.
+    with default_settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        shapes = materialize(shapes)
     declared = F.lit(list(ATTRIBUTES))
     from_end = F.array_position(F.reverse("keys"), F.col("field")).cast("int")
     kind = F.when(from_end == 0, "missing").otherwise(json_type(F.element_at("types", -from_end)))

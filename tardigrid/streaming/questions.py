@@ -8,7 +8,7 @@ cutoff moves, and late or reordered lines cannot change the outcome.
 from abc import abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,10 +108,11 @@ class _Sightings(_QuestionJob):
     A repeat may come at any later time, so the state store forgets none unless the rules say so.
     """
 
-    def __init__(self, *args, **kwargs):
-        super().__init__(*args, **kwargs)
-        [(self._mode, question)] = self.questions.items()
-        self._log = BatchLog(self.folder / self._mode, question.schema)
+    _MODE = "north"
+
+    @cached_property
+    def _log(self) -> BatchLog:
+        return BatchLog(self.folder / self._MODE, MODES[self._MODE].schema)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         return self._new_rows(lines).writeStream.outputMode("update").foreachBatch(self._publish)
@@ -132,15 +133,15 @@ class _Sightings(_QuestionJob):
 
     def _publish(self, new: DataFrame, batch_id: int) -> None:
         self._log.append(new, batch_id)
-        self.show(self._mode, batch_id, lambda: self._log.read_batch(batch_id))
+        self.show(self._MODE, batch_id, lambda: self._log.read_batch(batch_id))
 
 
 class _WholeAnswers(_QuestionJob):
     """Publishes each answer whole, as a new version of the table that bears its mode's name."""
 
-    def __init__(self, *args, **kwargs):
-        super().__init__(*args, **kwargs)
-        self._tables = {
+    @cached_property
+    def _tables(self) -> dict[str, SnapshotTable]:
+        return {
             mode: SnapshotTable(self.folder / mode, question.schema)
             for mode, question in self.questions.items()
         }
@@ -186,9 +187,9 @@ class _VehicleAnswers(_WholeAnswers):
 class _GapAnswers(_WholeAnswers):
     """Keeps two times per vehicle in a table: no streaming aggregate gives a second greatest."""
 
-    def __init__(self, *args, **kwargs):
-        super().__init__(*args, **kwargs)
-        self._state = SnapshotTable(self.folder / "state", "id string, lastupdate bigint")
+    @cached_property
+    def _state(self) -> SnapshotTable:
+        return SnapshotTable(self.folder / "state", "id string, lastupdate bigint")
 
     def summarise(self, lines: DataFrame) -> DataFrame:
         return two_newest_times(lines, self.rules)

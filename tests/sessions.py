@@ -12,6 +12,8 @@ def local_session(settings: dict[str, str]) -> SparkSession:
     defaults = {
         "spark.master": "local[8]",
         "spark.driver.memory": "6g",
+        # The jobs are too short to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.ui.showConsoleProgress": "false",

@@ -53,7 +53,7 @@ def test_the_heading_test_reaches_the_scan_of_a_typed_table(spark, rough_data, t
 def test_a_line_and_its_time_are_parsed_once_under_any_filter(spark, rough_data, plan):
     reports = feed_reports(feed_lines(spark, rough_data), ["id", "isinactive", "lastupdate"])
     text = plan(two_newest_times(active(reports)))
-    assert text.count("from_json") == text.count("RLIKE") == 1
+    assert text.count("from_json(StructField(attributes") == text.count("[0-9]{1,13}") == 1
 
 
 def test_the_two_newest_times_are_chosen_before_the_shuffle(spark, rough_data, plan):

@@ -4,9 +4,10 @@ import json
 import random
 from datetime import date, datetime
 
+from tardigrid.plans.quality import field_audit
 from tardigrid.sources.feeds import kafka_lines
 from tardigrid.sources.wire import feed_reports, fully_typed, parse_lines, rejection_reason, unwrap
-from tests.comparison import rows
+from tests.comparison import assert_rows, rows
 from tests.samples import capture_line, feed_line, report
 
 
@@ -91,6 +92,7 @@ def test_damaged_lines_are_judged_as_by_a_strict_json_parser(spark):
     sound = '{"geometry":{"x":1.5},"attributes":{"id":"7","vtype":"bus","delay":[2],"lat":3}}'
     values = ["", "null", "7", "[]", "{}", f"[{sound}]", f"{sound},{sound}", f" {sound} "]
     values += ['{"attributes":{}}', '{"attributes":[]}', '{"attributes":""}', '{"Attributes":{}}']
+    values += [f'{sound},"x":1', f'{sound}],"x":[1', f"{sound}}}", " { } ", sound.replace('"', "'")]
     values += [damaged(dice, sound) for _ in range(2000)]
     lines = ["", " \t", "null", "[]", '{"value":7}', f'{{"value":{sound}}}', '{"Value":"{}"}']
     lines += [json.dumps({"other": 1, "value": sound}), *map(capture_line, values)]
@@ -101,6 +103,23 @@ def test_damaged_lines_are_judged_as_by_a_strict_json_parser(spark):
     assert found == {line: expected_reason(line) for line in lines}
 
 
+def test_the_audit_names_the_type_of_any_value_as_written(spark):
+    literals = {
+        "string": ['"5"', '"null"', '"{}"', '""'],
+        "number": ["-0", "1e999", "1e-999", "9" * 60, "0." + "1" * 60],
+        "boolean": ["false"],
+        "null": ["null"],
+        "object": ["{}", '{"id":1}', '{"a":1,"a":2}'],
+        "array": ["[]", '[1,"a",{}]', '[{"a":1,"a":2}]'],
+    }
+    cases = {f"{kind} {each}": (kind, each) for kind, group in literals.items() for each in group}
+    texts = [f'{{"attributes":{{{json.dumps(key)}:{each}}}}}' for key, (_, each) in cases.items()]
+    audit = field_audit(numbered(spark, texts))
+    expected = [(key, kind, False, 1) for key, (kind, _) in cases.items()]
+    assert_rows(audit.where("not declared"), expected)
+    assert_rows(audit.where("field = 'id'"), [("id", "missing", True, len(texts))])
+
+
 def test_kafka_records_become_feed_lines(spark):
     records = spark.createDataFrame([("ž".encode(), 1), (None, 2)], "value binary, second int")
     lines = kafka_lines(records.selectExpr("value", "timestamp_seconds(second) as timestamp"))
