@@ -22,7 +22,8 @@ def spread_if_small(lines: DataFrame, path: str, number: str, *scope: str) -> Da
     cores = spark.sparkContext.defaultParallelism
     if Folder(spark, path).size() >= cores * _SMALL_BYTES_PER_CORE:
         return lines
-    return lines.repartition(cores, F.floor(F.col(number) / _LINE_NUMBERS_PER_HAND), *scope)
+    hand = F.floor(F.col(number) / _LINE_NUMBERS_PER_HAND) + (F.hash(*scope) if scope else 0)
+    return lines.repartitionById(cores, F.pmod(hand, F.lit(cores)).cast("int"))
 
 
 def feed_path(data_dir: str) -> str:
