@@ -126,10 +126,13 @@ def symptom_scores(reports: DataFrame) -> DataFrame:
     As healthy units differ too, ever more reports of one unit add ever less.
     """
     tallies = materialize(_symptom_rates(reports))
-    rate, normal, chances = F.col("rate"), F.col("normal_rate"), F.col("chances")
+    normal, chances = F.col("normal_rate"), F.col("chances")
+    # Every unit is forgiven one slip, however rare the symptom.
+    rate = (F.col("hits") - 1) / chances
     evidence = chances / (1 + (chances - 1) * F.col("variation"))
     misses = F.when(rate < 1, (1 - rate) * F.log((1 - rate) / (1 - normal))).otherwise(0)
     surprise = F.abs(rate * F.log(rate / normal) + misses)
+    # The broadcast has one row for each of the eight symptoms.
     return tallies.join(F.broadcast(_normal_behaviour(tallies)), "symptom").select(
         "id",
         F.when(rate > normal, F.sqrt(2 * evidence * surprise)).otherwise(0.0).alias("score"),

@@ -21,8 +21,8 @@ from tardigrid.operators.latest import top_per_group
 from tardigrid.schema import TRAIN
 from tardigrid.scratch import materialize, scratch_folder, stored
 from tardigrid.sinks.tables import empty_table
-from tardigrid.sources.captures import export_lines, read_capture_folder
-from tardigrid.sources.tables import archive, capture_lines
+from tardigrid.sources.captures import read_capture_folder
+from tardigrid.sources.tables import archive, unpack_captures
 from tardigrid.sources.wire import captured_reports
 
 CLOCKS = ("reports", "moving", "start")
@@ -274,7 +274,7 @@ def _answers(
 ) -> dict[str, DataFrame]:
     """Answer over a data folder, which holds its capture files packed into one table."""
     with scratch_folder(spark, "captures") as folder:
-        export_lines(capture_lines(spark, data_dir), folder.path)
+        unpack_captures(spark, data_dir, folder.path)
         return answer_captures(spark, folder.path, modes, rules)
 
 

@@ -17,7 +17,7 @@ _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 # Plain text would take ten times the room of the table. A compressed part has a single reader, so
 # parts are kept to about 100 MB of text.
 LINES_PER_PART = 200_000
-_EXPORT_OPTIONS = {"compression": "lz4", "maxRecordsPerFile": LINES_PER_PART}
+_COMPRESSED = {"compression": "lz4", "maxRecordsPerFile": LINES_PER_PART}
 
 
 def read_capture_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,9 +49,10 @@ def _capture_name() -> Column:
     return F.when(parent.startswith("capture=x"), exported).otherwise(own)
 
 
-def export_lines(capture_lines: DataFrame, folder: str) -> None:
+def export_lines(capture_lines: DataFrame, folder: str, compress: bool = True) -> None:
     """Write a table of capture lines out as JSON-lines files, for jobs that ignore file names."""
-    capture_lines.select("raw_line").write.mode("append").options(**_EXPORT_OPTIONS).text(folder)
+    options = _COMPRESSED if compress else {}
+    capture_lines.select("raw_line").write.mode("append").options(**options).text(folder)
 
 
 def export_files(capture_lines: DataFrame, folder: str) -> None:
@@ -64,7 +65,7 @@ def export_files(capture_lines: DataFrame, folder: str) -> None:
         capture_lines.repartition("file_name", F.floor(F.col("line_no") / LINES_PER_PART))
         .select(F.concat(F.lit("x"), F.hex("file_name")).alias("capture"), "raw_line")
         .write.mode("append")
-        .options(**_EXPORT_OPTIONS)
+        .options(**_COMPRESSED)
         .partitionBy("capture")
         .text(folder)
     )

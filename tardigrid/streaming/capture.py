@@ -11,8 +11,8 @@ from tardigrid.schema import TYPED_SCHEMA
 from tardigrid.scratch import cached
 from tardigrid.sinks.tables import BatchLog, empty_table
 from tardigrid.sources.captures import export_files, watch_capture_folder
-from tardigrid.sources.feeds import recorded_feed
-from tardigrid.sources.tables import capture_lines
+from tardigrid.sources.feeds import table_feed
+from tardigrid.sources.tables import capture_lines, feed_path
 from tardigrid.sources.wire import fully_typed, parse_lines, rejection_reason, unwrap
 from tardigrid.streaming.job import StreamJob
 from tardigrid.streaming.operators import first_sightings, timely_reports
@@ -121,7 +121,7 @@ class CaptureIngest(StreamJob):
 
 def raw_capture_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Record the feed into capture files, and read them back."""
-    return Recorder(spark, output).drain(recorded_feed(spark, data_dir))
+    return Recorder(spark, output).drain(table_feed(spark, feed_path(data_dir)))
 
 
 def stream_dedup_reports_job(

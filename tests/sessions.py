@@ -6,19 +6,29 @@ from pyspark.sql import SparkSession
 
 from tardigrid.session import build_session
 
+# For very short jobs: skip the JVM's optimising compiler, reuse generated code across sessions, and
+# rename local checkpoint files without starting a shell command for each.
+_QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def local_session(settings: dict[str, str]) -> SparkSession:
     """A local session in a time zone far from UTC, on which no result may depend."""
     defaults = {
         "spark.master": "local[8]",
         "spark.driver.memory": "6g",
-        # The jobs are too short to repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tardigrid-tests", defaults | settings)
+    session = build_session("tardigrid-tests", _QUICK_START | defaults | settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

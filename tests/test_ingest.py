@@ -1,5 +1,7 @@
 """Loads account for every line, and can be run again."""
 
+import pytest
+
 from tardigrid import catalog
 from tardigrid.plans.ingest import (
     ShreddedFeed,
@@ -9,7 +11,7 @@ from tardigrid.plans.ingest import (
     distinct_reports_job,
     vehicle_state_upsert_job,
 )
-from tardigrid.sources.captures import watch_capture_folder
+from tardigrid.sources.captures import export_lines, read_capture_folder, watch_capture_folder
 from tardigrid.sources.tables import capture_lines, feed_lines, raw_archive
 from tardigrid.streaming.capture import CaptureIngest
 from tests.comparison import assert_matches_sql, assert_rows, rows
@@ -50,6 +52,13 @@ def test_a_second_backfill_touches_no_file(spark, rough_data, tmp_path):
     assert files and set(path.rglob("*.parquet")) == files
 
 
+@pytest.mark.parametrize("compress", [False, True])
+def test_exported_lines_read_back_unchanged(spark, rough_data, tmp_path, compress):
+    lines = capture_lines(spark, rough_data)
+    export_lines(lines, str(tmp_path), compress)
+    assert_rows(read_capture_folder(spark, str(tmp_path)), lines.select("raw_line"))
+
+
 def test_capture_files_are_loaded_once_as_they_land(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", tmp_path / "tables"
 

@@ -117,9 +117,11 @@ def test_planted_faults_lead_the_ranking_and_are_named(spark, tmp_path):
     faults |= {"impossible_bearing", "impossible_position", "unreadable_time"}
     fleet = [*sorted(faults), *map(str, range(60))]
     reports = [each for vehicle in fleet for each in ride(dice, vehicle)]
+    reports.append(report("slipped once", bearing=405.0))
     data_dir = write_tables(tmp_path, reports=archive_rows(reports))
     ranking = faulty_unit_detection_job(spark, data_dir).collect()
-    assert sorted(row.id for row in ranking) == sorted(fleet)
+    assert sorted(row.id for row in ranking) == sorted([*fleet, "slipped once"])
+    assert [row.score for row in ranking if row.id == "slipped once"] == [0]
     assert {(row.id, row.symptom) for row in ranking if row.suspect} == set(zip(faults, faults))
     assert {row.id for row in ranking[: len(faults)]} == faults
     for row in ranking:

@@ -56,6 +56,13 @@ def test_a_line_and_its_time_are_parsed_once_under_any_filter(spark, rough_data,
     assert text.count("from_json(StructField(attributes") == text.count("[0-9]{1,13}") == 1
 
 
+def test_only_a_small_table_is_shuffled_before_parsing(spark, rough_data, tmp_path, plan):
+    assert "Exchange" in plan(feed_lines(spark, rough_data))
+    lines = spark.range(300_000).selectExpr("id as message_id", "sha2(string(id), 256) as value")
+    lines.write.parquet(f"{tmp_path}/feed_lines.parquet", compression="none")
+    assert "Exchange" not in plan(feed_lines(spark, str(tmp_path)))
+
+
 def test_the_two_newest_times_are_chosen_before_the_shuffle(spark, rough_data, plan):
     assert "row_number(), 2, Partial" in plan(two_newest_times(archive(spark, rough_data)))
 
