@@ -20,6 +20,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which means the same place on every machine."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -43,6 +48,16 @@ class Folder:
         if not self._files.mkdirs(self._location):
             raise OSError(f"could not create {self.path}")
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Put a small, new file into the folder, and give its address."""
+        file = self / name
+        stream = self._files.create(file._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return file.uri
+
     def move_to(self, target: Folder) -> bool:
         """Rename the folder, unless the target is taken. Tells whether it moved."""
         if target.exists():

@@ -29,7 +29,10 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(key)).agg(F.min("low").alias("least"))
+    # Adaptive execution splits a hub only if both sides of the join are shuffled for it. Taking the
+    # key from an aggregate makes Spark forget that these rows are already dealt by it.
+    grouped = edges.groupBy(F.col("high").alias("_node"))
+    return grouped.agg(F.max("high").alias(key), F.min("low").alias("least")).drop("_node")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -12,11 +12,38 @@ from tardigrid.session import shuffle_partitions
 BROADCAST_ROWS = 1_000_000
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An ``inner`` or ``left`` join that spreads each key over as many tasks as its rows call for.
+
+    The rows are read more than once, so costly ones should be stored first.
+    """
+    keys = list(keys)
+    hot = F.broadcast(_hot_keys(rows, keys))
+    ways = F.coalesce("_ways", F.lit(1))
+    # The salt comes from the row's content, so a task that is run again salts alike.
+    salted = rows.join(hot, keys, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(*rows.columns), ways)
+    )
+    copies = table.join(hot, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
+    )
+    return salted.drop("_ways").join(copies.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more than one task's share of the rows: fewer than there are tasks."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    share = F.col("_rows") / rows.agg(F.count("*")).scalar()
+    ways = F.ceil(share * shuffle_partitions(rows.sparkSession))
+    return counts.select(*keys, ways.alias("_ways")).where("_ways > 1")
+
+
 class Lookup:
     """A stored table of fixed-width columns with unique, non-null keys.
 
-    It is broadcast if a count shows it to be small. A larger one is joined by a shuffle in which
-    every key is spread over as many tasks as its share of the rows calls for.
+    It is broadcast if a count shows it to be small. A larger one takes :func:`salted_join`.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS):
@@ -28,21 +55,4 @@ class Lookup:
         """Add the table's columns to the rows, by an ``inner`` or a ``left`` join."""
         if self._small:
             return rows.join(F.broadcast(self.table), self._keys, how)
-        hot = F.broadcast(self._hot_keys(rows))
-        ways = F.coalesce("_ways", F.lit(1))
-        # The salt comes from the row's content, so a task that is run again salts alike.
-        salted = rows.join(hot, self._keys, "left").withColumn(
-            "_salt", F.pmod(F.xxhash64(*rows.columns), ways)
-        )
-        copies = self.table.join(hot, self._keys, "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
-        )
-        joined = salted.drop("_ways").join(copies.drop("_ways"), [*self._keys, "_salt"], how)
-        return joined.drop("_salt")
-
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """The keys with more than one task's share of the rows: fewer than there are tasks."""
-        counts = rows.groupBy(*self._keys).agg(F.count("*").alias("_rows"))
-        share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-        ways = F.ceil(share * shuffle_partitions(rows.sparkSession))
-        return counts.select(*self._keys, ways.alias("_ways")).where("_ways > 1")
+        return salted_join(rows, self.table, self._keys, how)

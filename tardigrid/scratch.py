@@ -37,8 +37,8 @@ def output_path(spark: SparkSession, chosen: str | None) -> str:
     return chosen or f"{scratch_folder(spark, 'job').path}/output"
 
 
-def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.mode("append").options(**SPLITTABLE).parquet(folder.path)
+def _store(rows: DataFrame, folder: OwnFolder, **options: str) -> DataFrame:
+    rows.write.mode("append").options(**SPLITTABLE, **options).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -51,10 +51,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def stored(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for the length of the block."""
+def stored(rows: DataFrame, **options: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for the length of the block. ``options`` go to the writer."""
     with scratch_folder(rows.sparkSession, "table") as folder:
-        yield _store(rows, folder)
+        yield _store(rows, folder, **options)
 
 
 @contextmanager
