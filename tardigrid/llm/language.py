@@ -93,7 +93,7 @@ DEFAULT_TRUST = Trust()
 
 
 def page_evidence(web_pages: DataFrame) -> DataFrame:
-    """``page_id``, the ``text`` less markup and menus, the ``declared`` language and the ``host``."""
+    """``page_id``, the ``text`` less markup and menus, the ``declared`` language and ``host``."""
     html = whole_text("html")
     text = F.regexp_replace(F.regexp_replace(html, _NOT_CONTENT, " "), _TAG_OR_ENTITY, " ")
     declared = F.coalesce(*(_first_group(html, pattern) for pattern in _DECLARATIONS))
@@ -145,7 +145,7 @@ def identify_languages(
             weights = np.maximum(all_votes - own, 0) + trust.smoothing * prior
             prior = weights / weights.sum(axis=1, keepdims=True)
         posterior = _normalised(to_matrix(likelihoods) + np.log(prior)) * own.any(axis=1)[:, None]
-        return {"language": languages[posterior.argmax(axis=1)], "confidence": posterior.max(axis=1)}
+        return {"language": languages[posterior.argmax(1)], "confidence": posterior.max(1)}
 
     inputs = ["likelihoods", "votes", *(f"{level}_votes" for level in _LEVELS)]
     fused = derive(located, inputs, fuse, "language string, confidence double")

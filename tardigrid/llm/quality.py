@@ -123,7 +123,7 @@ def fit_quality_model(
 def _centre_and_spread(statistics: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The mean and standard deviation of each statistic. One that never varies has spread 1."""
     values = [F.col("statistics")[index] for index in range(len(NAMES))]
-    moments = [F.array(*(F.zeroifnull(of(each)) for each in values)) for of in (F.avg, F.stddev_pop)]
+    moments = [F.array(*(F.zeroifnull(of(one)) for one in values)) for of in (F.avg, F.stddev_pop)]
     centre, spread = map(np.array, statistics.agg(*moments).first())
     return centre, np.where(spread > 1e-9, spread, 1.0)
 

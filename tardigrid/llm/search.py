@@ -2,9 +2,9 @@
 
 Every shard is searched with :mod:`~tardigrid.llm.wand`, under the document frequencies and the mean
 length of the whole corpus, so the best hits of the shards merge into the exact answer. Shards take
-their turn in waves of growing size. The k-th hit so far is a floor for the next wave, which lets its
-shards prune from the start and report only what enters the list. So the rows that are merged grow
-with the logarithm of the number of shards.
+their turn in waves of growing size. The k-th hit so far is a floor for the next wave, which lets
+its shards prune from the start and report only what enters the list. So the rows that are merged
+grow with the logarithm of the number of shards.
 
 Queries are not broadcast. They wait in the shared folder, and pass each shard in blocks.
 
@@ -54,7 +54,8 @@ class Bm25:
     b: float = 0.75
 
     def saturation(self, counts: np.ndarray, relative_lengths: np.ndarray) -> np.ndarray:
-        return counts * (self.k1 + 1) / (counts + self.k1 * (1 - self.b + self.b * relative_lengths))
+        damping = self.k1 * (1 - self.b + self.b * relative_lengths)
+        return counts * (self.k1 + 1) / (counts + damping)
 
 
 DEFAULT_BM25 = Bm25()
@@ -64,9 +65,9 @@ def _inverted(values: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.nd
     """The distinct terms, and by term and row every posting's term number, row and count."""
     words = pc.ascii_split_whitespace(pc.utf8_lower(values.cast(pa.large_string())))
     terms = pc.ascii_trim(words.flatten(), string.punctuation).dictionary_encode()
-    numbers = terms.indices.to_numpy()
+    numbers, empty = terms.indices.to_numpy(), terms.dictionary.index("").as_py()
     keys = numbers * np.int64(len(values)) + words.value_parent_indices().to_numpy()
-    keys, counts = np.unique(keys[numbers != terms.dictionary.index("").as_py()], return_counts=True)
+    keys, counts = np.unique(keys[numbers != empty], return_counts=True)
     return terms.dictionary, *np.divmod(keys, len(values)), counts
 
 
@@ -99,10 +100,10 @@ class SearchIndex:
     def search(self, queries: DataFrame, k: int = 10, bm25: Bm25 = DEFAULT_BM25) -> DataFrame:
         """For each query, up to ``k`` rows: ``query_id``, ``rank`` from 1, ``doc_id``, ``score``.
 
-        Queries have ``doc_id`` and ``text`` like documents, and a term counts as often as it occurs.
-        Only documents that share a term are hits, so a null or blank query has none, and neither has
-        any query in an empty index. Ties go to the smaller id, with null last. Rows that agree in id
-        and text are one query.
+        Queries have ``doc_id`` and ``text`` like documents, and a term counts as often as it
+        occurs. Only documents that share a term are hits, so a null or blank query has none, and
+        neither has any query in an empty index. Ties go to the smaller id, with null last. Rows
+        that agree in id and text are one query.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
@@ -147,12 +148,13 @@ class SearchIndex:
         self, asked: DataFrame, best: DataFrame, shards: range, searcher: "_ShardSearch"
     ) -> DataFrame:
         """The best hits so far, merged with those of further shards."""
+        query = F.struct(*_QUERY)
         floors = best.where(F.col("place") == searcher.k).select(
-            *_QUERY, F.col("score").alias("floor"), F.col("doc_id").alias("floor_id")
+            query.alias("query"), F.col("score").alias("floor"), F.col("doc_id").alias("floor_id")
         )
         with scratch_folder(self._spark, "queries") as waiting:
-            blocks = asked.join(floors, [asked[c].eqNullSafe(floors[c]) for c in _QUERY], "left")
-            blocks.select(asked["*"], "floor", "floor_id").write.mode("append").parquet(waiting.path)
+            blocks = asked.withColumn("query", query).join(floors, "query", "left").drop("query")
+            blocks.write.mode("append").parquet(waiting.path)
             numbers = self._spark.range(shards.start, shards.stop, numPartitions=len(shards))
             hits = map_partitions(numbers, partial(searcher, waiting.uri), _HITS)
             order = [F.desc("score"), F.asc_nulls_last("doc_id")]
@@ -246,7 +248,8 @@ class _ShardSearch:
         lengths = postings["holders"].to_numpy()
         holders, counts = (pc.list_flatten(postings[n]).to_numpy() for n in ("documents", "counts"))
         relative_lengths = docs["length"].to_numpy() / self.mean_length
-        impacts = np.repeat(weights, lengths) * self.bm25.saturation(counts, relative_lengths[holders])
+        impacts = self.bm25.saturation(counts, relative_lengths[holders])
+        impacts *= np.repeat(weights, lengths)
         return ImpactLists(offsets_of(lengths), holders, impacts, len(docs))
 
 

@@ -26,7 +26,7 @@ _ENTRY = "rules array<string>, hits array<struct<rule: string, start: int, end:
 class SecretLedger:
     """The ledger in ``folder``, or else in scratch space. It has one writer at a time.
 
-    Each run that scans anything adds one folder by a single rename, so a run that dies adds nothing.
+    A run that scans anything adds one folder by a single rename, so a run that dies adds nothing.
     """
 
     def __init__(
@@ -43,8 +43,8 @@ class SecretLedger:
 
         The location says where a ``text`` is kept, for instance by path and commit. A finding has
         ``kind``, ``start`` and ``end``; they are ordered by start and then as the rules are. A null
-        text counts as empty and has none. Locations may be null or repeated, and all their rows come
-        back. An empty table gives an empty result and leaves the ledger as it is.
+        text counts as empty and has none. Locations may be null or repeated, and all their rows
+        come back. An empty table gives an empty result and leaves the ledger as it is.
         """
         addressed = versions.select(
             F.struct(*location).alias("location"),

@@ -8,7 +8,7 @@ count have their bits compared.
 One index for a whole corpus would have a 256th of it in every list, so the index is sharded. A pair
 that reaches the count has at least half of it within one half of the fingerprint. A shard holds the
 fingerprints that agree on one such choice of bytes, and indexes their other bytes. With ``d = 3``
-each fingerprint is in 8 of 134 million shards, and 30 billion documents leave about seven in a list.
+each fingerprint is in 8 of 134 million shards, and 30 billion documents leave about 7 in a list.
 """
 
 import math
@@ -167,7 +167,8 @@ def _close_pairs(
     order = np.argsort(keys, axis=None, kind="stable")
     postings = order // _BYTES
     starts = np.argsort(order).reshape(count, _BYTES) + 1
-    lengths = np.where(in_shard_key, 0, np.searchsorted(keys.ravel()[order], keys, "right") - starts)
+    ends = np.searchsorted(keys.ravel()[order], keys, "right")
+    lengths = np.where(in_shard_key, 0, ends - starts)
 
     visits = lengths.sum(axis=1)
     needed = _BYTES - max_distance - in_shard_key.sum(axis=1)

@@ -2,8 +2,8 @@
 
 The threshold is the k-th best score so far. A document is scored only if it passes two tests that
 no document above the threshold can fail. The *pivot* test bounds each long list by its greatest
-impact, and the *block* test by its greatest impact within the document's block. Survivors are scored
-in growing runs, most promising first, and each run raises the threshold for those that remain.
+impact, and the *block* test by its greatest impact within the document's block. Survivors are
+scored in growing runs, most promising first, and each run raises the threshold for the rest.
 
 Cursors that move one posting at a time would cost more in Python than they save. So each test is
 applied to all documents at once, and short lists, where a block would hold about one posting, enter
@@ -19,7 +19,10 @@ from tardigrid.llm.arrays import ranges
 
 SCORE_UNIT = 2.0**-30
 
-BLOCK_DOCUMENTS = 32
+# The bound of a block adds up the best of all its documents. With queries of hundreds of terms it
+# rules documents out only if blocks are small, and only for terms that are common and weigh little.
+BLOCK_DOCUMENTS = 4
+LONG_LIST_SHARE = 1 / 8
 
 _FIRST_RUN = 32
 
@@ -42,7 +45,7 @@ class ImpactLists:
         self.scored = 0
 
         blocks = -(-document_count // BLOCK_DOCUMENTS)
-        long = np.flatnonzero(self._lengths > blocks)
+        long = np.flatnonzero(self._lengths > LONG_LIST_SHARE * document_count)
         self._rows = np.full(len(self._lengths), -1)
         self._rows[long] = np.arange(len(long))
         postings = ranges(self._starts[long], self._lengths[long])

@@ -86,11 +86,11 @@ def read_warc(stream: BinaryIO) -> Iterator[WarcRecord]:
 
 
 def from_arc(records: Iterator[ArcRecord], origin: str) -> Iterator[WarcRecord]:
-    """The equivalent of each record of the ARC file at ``origin``, with the same bytes as its block.
+    """The equivalent of each record of the ARC file at ``origin``, with its content as the block.
 
     A version block becomes ``warcinfo``, an HTTP or DNS answer a ``response``, any other content a
-    ``resource``, and a stray line ``metadata``. Identifiers follow from the origin and the position,
-    so converting again gives the same ones.
+    ``resource``, and a stray line ``metadata``. Identifiers follow from origin and position, so
+    converting again gives the same ones.
     """
     info = {}
     for position, record in enumerate(records):
@@ -136,4 +136,5 @@ def _capture_fields(record: ArcRecord) -> dict[str, str]:
         fields["WARC-IP-Address"] = old["address"]
     if record.is_cut_off:
         fields["WARC-Truncated"] = "unspecified"
-    return fields | {new: old[name] for name, new in _KEPT_FIELDS.items() if old.get(name, "-") != "-"}
+    kept = {new: old[name] for name, new in _KEPT_FIELDS.items() if old.get(name, "-") != "-"}
+    return fields | kept
