@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
-Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its result
-is written as Parquet and read again, so losing an executor repeats at most part of one stage. All
-stages but the last return the columns that they were given, whatever these are called.
+Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its
+result is written as Parquet and read again, so losing an executor repeats at most part of one
+stage. All stages but the last return the columns that they were given, whatever these are called.
 
 A null text counts as empty, ids and sources may be null, and an empty table stays empty.
 """
@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row, repeated ones too: its token ids, and digests of these and of their decoding."""
+    """For every row, repeated ones too: its token ids, with digests of these and their decoding."""
     return bpe.with_digests(bpe.round_trip(docs, vocabulary_file(bpe.RANK_FILE)))
 
 
