@@ -6,6 +6,7 @@ two neighbours, so a pre-token of megabytes takes about as long per byte as a wo
 
 Ids are binary values of little-endian, unsigned 32-bit integers. Every input row gives one output
 row, whether its id is null or repeated. A null or empty text has no ids. Nothing is shuffled.
+What counts as a letter or a digit follows the Unicode version of the ``regex`` package.
 """
 
 import base64

@@ -45,7 +45,7 @@ def convert_archives(
     stays a response and the others revisit it. That is the least by ``precedence``, a column over
     ``url``, ``date`` and ``http_head`` which defaults to the date, and then by path and position.
 
-    Null and repeated paths are ignored, an empty file gives an empty one, and no files give none.
+    Null and repeated paths are ignored, an empty file is not listed, and no files give none.
     Repeated records are all converted. See :func:`~tardigrid.llm.arc.read_arc` for damaged ones.
     """
     spark = arc_files.sparkSession
