@@ -20,6 +20,11 @@ def flag(text: Column) -> Column:
     return F.when(text == "true", True).when(text == "false", False)
 
 
+def text_key(text: Column) -> Column:
+    """A key to join a text by: never null, and of at most 32 bytes however long the text is."""
+    return F.coalesce(F.unhex(F.sha2(text, 256)), F.lit(b""))
+
+
 def zero_if_tiny(number: Column, tolerance: float = 1e-6) -> Column:
     """Remove floating-point noise around zero."""
     return F.when(F.abs(number) <= tolerance, 0.0).otherwise(number)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tardigrid.scratch import materialize
@@ -19,25 +19,24 @@ def salted_join(
 
     The rows are read more than once, so costly ones should be stored first.
     """
-    keys = list(keys)
-    hot = F.broadcast(_hot_keys(rows, keys))
+    digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    hot, is_hot = F.broadcast(_hot_keys(rows, digest)), digest == F.col("_digest")
     ways = F.coalesce("_ways", F.lit(1))
     # The salt comes from the row's content, so a task that is run again salts alike.
-    salted = rows.join(hot, keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*rows.columns), ways)
+    salt, every_salt = F.pmod(F.xxhash64(*rows.columns), ways), F.sequence(F.lit(0), ways - 1)
+    salted = rows.join(hot, is_hot, "left").select(*rows.columns, salt.alias("_salt"))
+    copies = table.join(hot, is_hot, "left").select(
+        *table.columns, F.explode(every_salt).alias("_salt")
     )
-    copies = table.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
-    )
-    return salted.drop("_ways").join(copies.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more than one task's share of the rows: fewer than there are tasks."""
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+def _hot_keys(rows: DataFrame, digest: Column) -> DataFrame:
+    """The keys with more than one task's share of the rows: under 16 bytes for each task."""
+    counts = rows.groupBy(digest.alias("_digest")).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / rows.agg(F.count("*")).scalar()
     ways = F.ceil(share * shuffle_partitions(rows.sparkSession))
-    return counts.select(*keys, ways.alias("_ways")).where("_ways > 1")
+    return counts.select("_digest", ways.alias("_ways")).where("_ways > 1")
 
 
 class Lookup:
