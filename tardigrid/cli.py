@@ -123,17 +123,19 @@ def _rules(arguments: argparse.Namespace, **more) -> Rules:
     )
 
 
-def _feed(spark: SparkSession, arguments: argparse.Namespace) -> tuple[DataFrame, str | None]:
-    """The chosen stream of lines, and the folder for the job that reads it."""
+def _is_resumable(arguments: argparse.Namespace) -> bool:
+    """A socket is not: it numbers its lines anew on every connection."""
+    return bool(arguments.captures or arguments.feed_table or arguments.kafka)
+
+
+def _feed(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.captures:
-        return capture_feed(spark, arguments.captures), arguments.output
+        return capture_feed(spark, arguments.captures)
     if arguments.feed_table:
-        return table_feed(spark, arguments.feed_table), arguments.output
+        return table_feed(spark, arguments.feed_table)
     if arguments.kafka:
-        return kafka_feed(spark, *arguments.kafka), arguments.output
-    # A socket numbers its lines anew on every connection, so an old checkpoint would not fit.
-    folder = arguments.output and f"{arguments.output}/connection-{uuid.uuid4().hex}"
-    return socket_feed(spark, arguments.host, arguments.port), folder
+        return kafka_feed(spark, *arguments.kafka)
+    return socket_feed(spark, arguments.host, arguments.port)
 
 
 def _interval(arguments: argparse.Namespace) -> str | None:
@@ -156,7 +158,9 @@ def _answer(arguments: argparse.Namespace) -> None:
 def _follow(arguments: argparse.Namespace) -> None:
     """Keep one question answered from a live feed, and print it at every trigger."""
     spark = build_session(f"tardigrid follow {arguments.mode}")
-    lines, folder = _feed(spark, arguments)
+    lines, folder = _feed(spark, arguments), arguments.output
+    if folder and not _is_resumable(arguments):
+        folder = f"{folder}/connection-{uuid.uuid4().hex}"
     remember_ms = arguments.remember_seconds and arguments.remember_seconds * 1000
     rules = _rules(arguments, clock=arguments.clock, remember_ms=remember_ms)
     live = LiveQuestions(spark, [arguments.mode], folder, rules, print_rows)
@@ -169,8 +173,8 @@ def _follow(arguments: argparse.Namespace) -> None:
 def _record(arguments: argparse.Namespace) -> None:
     """Record a live feed into capture files."""
     spark = build_session("tardigrid record")
-    lines, folder = _feed(spark, arguments)
-    await_all([Recorder(spark, folder).start(lines, _interval(arguments))])
+    recorder = Recorder(spark, arguments.output, _is_resumable(arguments))
+    await_all([recorder.start(_feed(spark, arguments), _interval(arguments))])
 
 
 def _ingest(arguments: argparse.Namespace) -> None:

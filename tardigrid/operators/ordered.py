@@ -36,14 +36,26 @@ def with_equal_ranges(
     only places the borders; a sketch of all rows would have one task merge all partitions. Every
     row gets a range, and as the borders are constants, a task that is run again cuts alike.
     """
-    count = count or 4 * shuffle_partitions(rows.sparkSession)
-    placed = rows.withColumn("_position", value.cast("double"))
-    probes = placed.sample(min(1.0, _PROBES_PER_RANGE * count / max(rows.count(), 1)), seed=0)
-    shares = [step / count for step in range(1, count)]
-    borders = probes.approxQuantile("_position", shares, 0.1 / count) if shares else []
+    borders = range_borders(rows, value, count or 4 * shuffle_partitions(rows.sparkSession))
+    return with_range(rows, value, name, borders)
+
+
+def range_borders(rows: DataFrame, value: Column, count: int) -> list[float]:
+    """The rising values that cut the rows into at most ``count`` ranges of about equal size."""
+    if count == 1:
+        return []
+    share = min(1.0, _PROBES_PER_RANGE * count / max(rows.count(), 1))
+    probes = rows.select(value.cast("double").alias("position")).sample(share, seed=0)
+    steps = [step / count for step in range(1, count)]
+    return sorted(set(probes.approxQuantile("position", steps, 0.1 / count)))
+
+
+def with_range(rows: DataFrame, value: Column, name: str, borders: Sequence[float]) -> DataFrame:
+    """Add how many of the borders a non-null ``value`` reaches. It works on streams too."""
     if not borders:
         return rows.withColumn(name, F.lit(0))
-    splits = [float("-inf"), *sorted(set(borders)), float("inf")]
+    splits = [float("-inf"), *borders, float("inf")]
+    placed = rows.withColumn("_position", value.cast("double"))
     ranged = Bucketizer(splits=splits, inputCol="_position", outputCol="_range").transform(placed)
     return ranged.withColumn(name, F.col("_range").cast("int")).drop("_position", "_range")
 

@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing a megabyte takes longer than opening a file, so even small inputs are split.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.ui.enabled": "false",
     # Noting the Python line behind every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -78,15 +78,22 @@ class BatchLog:
         self._by_day = by_day
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        rows = rows.select(*self._schema.names)
+        layout = [DAY] if self._by_day else []
+        with _stage(rows.select(*self._schema.names), self._folder, layout) as staged:
+            self.adopt(staged, batch_id)
+
+    def adopt(self, written: Folder, batch_id: int) -> None:
+        """Move in a batch that is written already, in folders by day if the log has those."""
         batch = f"batch_id={batch_id}"
-        if not self._by_day:
-            _stage(rows, self._folder).publish_as(self._folder / batch)
-            return
-        staged = _stage(rows, self._folder, [DAY])
-        for day in staged.partitions(DAY):
-            (staged / f"{DAY}={day}").move_to(self._folder / f"{DAY}={day}/{batch}")
-        staged.remove()
+        if self._by_day:
+            for day in written.partitions(DAY):
+                (written / f"{DAY}={day}").move_to(self._folder / f"{DAY}={day}/{batch}")
+        else:
+            written.move_to(self._folder / batch)
+
+    def batch_ids(self) -> list[int]:
+        """The batches of a log that is not laid out by day, in order."""
+        return sorted(int(batch) for batch in self._folder.partitions("batch_id"))
 
     def read_batches(self) -> DataFrame:
         """All rows, each with the ``batch_id`` that brought it."""
@@ -97,15 +104,24 @@ class BatchLog:
         return batches.select(*schema.names)
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch. Without a layout by day, no other batch is even listed."""
-        if self._by_day:
-            return self.read_batches().where(F.col("batch_id") == batch_id).drop("batch_id")
-        path = f"{self._folder.path}/batch_id={batch_id}"
-        return self._folder.spark.read.schema(self._schema).parquet(path)
+        """The rows of one batch. No other batch is even listed."""
+        spark, batch = self._folder.spark, f"batch_id={batch_id}"
+        days = [f"{DAY}={day}/" for day in self._folder.partitions(DAY)] if self._by_day else [""]
+        places = [place.path for day in days if (place := self._folder / (day + batch)).exists()]
+        if not places:
+            return empty_table(spark, self._schema)
+        reader = spark.read.schema(self._schema).option("basePath", self._folder.path)
+        return reader.parquet(*places).select(*self._schema.names)
 
     def read(self) -> DataFrame:
         return self.read_batches().drop("batch_id")
 
+    def read_latest(self, *keys: str) -> DataFrame:
+        """For each key, its row in the last batch that has one."""
+        values = [name for name in self._schema.names if name not in keys]
+        latest = [F.max_by(name, "batch_id").alias(name) for name in values]
+        return self.read_batches().groupBy(*keys).agg(*latest)
+
 
 class SnapshotTable:
     """A table that is replaced as a whole, one ``version=N`` folder at a time.

@@ -5,67 +5,50 @@ with a declared schema. Spark's JSON source would skip blank lines, which ledger
 accept arrays and glued-together lines, which the quarantine rejects.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A stream that has fallen behind catches up in micro-batches of about this size.
-BYTES_PER_TRIGGER = 64 * 2**30
+from tardigrid.folders import Folder
+from tardigrid.schema import CAPTURE_SCHEMA
+from tardigrid.sources.files import file_stream
 
 _LINE_SCHEMA = "raw_line string"
-_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-
-# Plain text would take ten times the room of the table. A compressed part has a single reader, so
-# parts are kept to about 100 MB of text.
-LINES_PER_PART = 200_000
-_COMPRESSED = {"compression": "lz4", "maxRecordsPerFile": LINES_PER_PART}
+_FILE_SYSTEM = r"^[^:]+:(//[^/]*)?"
 
 
 def read_capture_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under the folder, as ``raw_line``."""
-    return spark.read.schema(_LINE_SCHEMA).options(**_OPTIONS).format("text").load(folder)
+    return spark.read.schema(_LINE_SCHEMA).text(folder, lineSep="\n", recursiveFileLookup=True)
 
 
-def watch_capture_folder(
-    spark: SparkSession, folder: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
-) -> DataFrame:
+def watch_capture_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the lines of files that land in the folder.
 
-    Beside ``raw_line`` it gives ``file_name``, and the file's time as ``received_at``.
+    Beside ``raw_line`` it gives the file's path within the folder as ``file_name``, and the file's
+    time as ``received_at``.
     """
-    reader = spark.readStream.schema(_LINE_SCHEMA).format("text")
-    lines = reader.options(maxBytesPerTrigger=bytes_per_trigger, **_OPTIONS).load(folder)
+    lines = file_stream(spark, _LINE_SCHEMA).text(folder, lineSep="\n")
     return lines.select(
-        _capture_name().alias("file_name"),
+        _path_within(Folder(spark, folder)).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         "raw_line",
     )
 
 
-def _capture_name() -> Column:
-    """A file's own name or, for a part from :func:`export_files`, the name of the whole."""
-    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    exported = F.unhex(F.substring_index(parent, "=x", -1)).cast("string")
-    own = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return F.when(parent.startswith("capture=x"), exported).otherwise(own)
-
+def _path_within(folder: Folder) -> Column:
+    """Spark gives an escaped address, so the folder is cut off by its depth and not by its name."""
+    depth = re.sub(_FILE_SYSTEM, "", folder.uri).rstrip("/").count("/")
+    escaped = F.regexp_replace("_metadata.file_path", rf"{_FILE_SYSTEM}(/[^/]+){{{depth}}}/", "")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
-def export_lines(capture_lines: DataFrame, folder: str, compress: bool = True) -> None:
-    """Write a table of capture lines out as JSON-lines files, for jobs that ignore file names."""
-    options = _COMPRESSED if compress else {}
-    capture_lines.select("raw_line").write.mode("append").options(**options).text(folder)
 
+def watch_packed_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of capture files that land packed into Parquet, each line with its ``file_name``."""
+    return file_stream(spark, CAPTURE_SCHEMA).parquet(folder).select("file_name", "raw_line")
 
-def export_files(capture_lines: DataFrame, folder: str) -> None:
-    """Write a table of capture lines out file by file, keeping the names.
 
-    Each file becomes a folder of parts, so that many tasks share a huge one. The folder spells the
-    name in hexadecimal, which every file system can hold for names of up to 120 bytes.
-    """
-    (
-        capture_lines.repartition("file_name", F.floor(F.col("line_no") / LINES_PER_PART))
-        .select(F.concat(F.lit("x"), F.hex("file_name")).alias("capture"), "raw_line")
-        .write.mode("append")
-        .options(**_COMPRESSED)
-        .partitionBy("capture")
-        .text(folder)
-    )
+def export_lines(capture_lines: DataFrame, folder: str) -> None:
+    """Write a table of capture lines out as plain JSON-lines files, which tasks can split."""
+    capture_lines.select("raw_line").write.mode("append").text(folder)

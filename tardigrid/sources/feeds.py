@@ -1,17 +1,12 @@
 """Streams of feed lines. Each has the line as ``value`` and its arrival as ``received_at``."""
 
-import math
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardigrid.folders import Folder
-from tardigrid.operators.ordered import with_equal_ranges
 from tardigrid.schema import FEED_SCHEMA
-from tardigrid.scratch import SPLITTABLE
-from tardigrid.sources.captures import BYTES_PER_TRIGGER, watch_capture_folder
-from tardigrid.sources.tables import feed_lines, feed_path, spread_if_small
+from tardigrid.sources.captures import watch_capture_folder
+from tardigrid.sources.files import BYTES_PER_TRIGGER, file_stream
+from tardigrid.sources.tables import feed_path
 from tardigrid.sources.wire import unwrap
 
 _TYPICAL_LINE_BYTES = 512
@@ -46,48 +41,11 @@ def capture_feed(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("received_at", F.coalesce("value", F.lit("")).alias("value"))
 
 
-def table_feed(
-    spark: SparkSession, path: str, bytes_per_trigger: int | None = BYTES_PER_TRIGGER
-) -> DataFrame:
+def table_feed(spark: SparkSession, path: str, paced: bool = True) -> DataFrame:
     """Lines from a Parquet feed table as it grows, with their ``message_id``."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", True)
-    if bytes_per_trigger:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
-    return reader.parquet(path)
+    return file_stream(spark, FEED_SCHEMA, paced).parquet(path)
 
 
 def recorded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed table of a data folder as a stream, in place and in no particular order."""
-    path = feed_path(data_dir)
-    return spread_if_small(table_feed(spark, path), path, "message_id")
-
-
-def replay(
-    folder: Folder, data_dir: str, arrival: str, min_deliveries: int = 1
-) -> Iterator[DataFrame]:
-    """Play the feed table back in the order of the column ``arrival``, for jobs that depend on it.
-
-    Each step of the iteration yields a stream with one more *delivery*, to be drained before the
-    next step. A table that fits one trigger is a single delivery and is read in place. A table
-    keeps no order among its files, so a larger one is first cut into consecutive deliveries, in one
-    pass without a shuffle. They wait in the job's ``folder``, and a replay that was interrupted
-    goes on from there.
-    """
-    spark, path = folder.spark, feed_path(data_dir)
-    count = max(min_deliveries, math.ceil(Folder(spark, path).size() / BYTES_PER_TRIGGER))
-    if count == 1:
-        yield recorded_feed(spark, data_dir)
-        return
-
-    def cut(target: str) -> None:
-        lines = with_equal_ranges(feed_lines(spark, data_dir), F.col(arrival), "delivery", count)
-        lines.write.mode("append").options(**SPLITTABLE).partitionBy("delivery").parquet(target)
-
-    waiting, inbox = folder.fill_once("waiting", cut), folder / "inbox"
-    inbox.create()
-    numbers = sorted(waiting.partitions("delivery"), key=int)
-    if inbox.names() or not numbers:
-        yield table_feed(spark, inbox.path, bytes_per_trigger=None)
-    for number in numbers:
-        (waiting / f"delivery={number}").move_to(inbox / f"delivery-{number}")
-        yield table_feed(spark, inbox.path, bytes_per_trigger=None)
+    return table_feed(spark, feed_path(data_dir))

@@ -1,35 +1,10 @@
 """The three tables of a data folder, each stored as ``NAME.parquet``, and typed report tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tardigrid.folders import Folder
 from tardigrid.schema import ARCHIVE_SCHEMA, CAPTURE_SCHEMA, FEED_SCHEMA, TYPED_SCHEMA
-from tardigrid.sources.captures import export_lines
 from tardigrid.sources.wire import clean
 
-# Spark gives a task at least 4 MB of a table. With half that per core, half the cores would idle.
-_SMALL_BYTES_PER_CORE = 2 * 2**20
-_LINE_NUMBERS_PER_HAND = 256
-
-
-def _is_small(spark: SparkSession, path: str) -> bool:
-    cores = spark.sparkContext.defaultParallelism
-    return Folder(spark, path).size() < cores * _SMALL_BYTES_PER_CORE
-
-
-def spread_if_small(lines: DataFrame, path: str, number: str, *scope: str) -> DataFrame:
-    """Deal out the lines of a table that is too small to be read by all cores.
-
-    Parsing a line costs several times more than moving it. Lines with a close ``number`` within
-    their ``scope`` stay together, as they tend to share groups. A larger table is never shuffled.
-    """
-    if not _is_small(lines.sparkSession, path):
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    hand = F.floor(F.col(number) / _LINE_NUMBERS_PER_HAND) + (F.hash(*scope) if scope else 0)
-    return lines.repartitionById(cores, F.pmod(hand, F.lit(cores)).cast("int"))
-
 
 def feed_path(data_dir: str) -> str:
     return f"{data_dir}/feed_lines.parquet"
@@ -37,26 +12,16 @@ def feed_path(data_dir: str) -> str:
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded live feed: ``message_id``, ``received_at`` and the line as ``value``."""
-    path = feed_path(data_dir)
-    return spread_if_small(spark.read.schema(FEED_SCHEMA).parquet(path), path, "message_id")
+    return spark.read.schema(FEED_SCHEMA).parquet(feed_path(data_dir))
 
 
-def _capture_path(data_dir: str) -> str:
+def capture_path(data_dir: str) -> str:
     return f"{data_dir}/capture_lines.parquet"
 
 
 def capture_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all capture files: ``file_name``, ``line_no`` and ``raw_line``."""
-    path = _capture_path(data_dir)
-    lines = spark.read.schema(CAPTURE_SCHEMA).parquet(path)
-    return spread_if_small(lines, path, "line_no", "file_name")
-
-
-def unpack_captures(spark: SparkSession, data_dir: str, folder: str) -> None:
-    """Write the capture lines out as files. A small table stays plain, for tasks to split."""
-    path = _capture_path(data_dir)
-    lines = spark.read.schema(CAPTURE_SCHEMA).parquet(path)
-    export_lines(lines, folder, compress=not _is_small(spark, path))
+    return spark.read.schema(CAPTURE_SCHEMA).parquet(capture_path(data_dir))
 
 
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,13 @@ from tardigrid.operators.latest import service_track
 from tardigrid.operators.lookup import Lookup
 from tardigrid.operators.ordered import with_equal_ranges, with_max_before
 from tardigrid.operators.quantiles import count_values, quantile
-from tardigrid.scratch import cached
-from tardigrid.sinks.tables import BatchLog, SnapshotTable
+from tardigrid.scratch import cached, stored
+from tardigrid.sinks.state import VehicleTable, of_vehicles
+from tardigrid.sinks.tables import BatchLog
 from tardigrid.sources.feeds import recorded_feed
 from tardigrid.sources.tables import archive
 from tardigrid.sources.wire import feed_reports
+from tardigrid.streaming.backlog import OrderedJob
 from tardigrid.streaming.job import StreamJob
 
 _BEFORE_ALL_MESSAGES = -(2**63)
@@ -26,7 +28,7 @@ def _delay_reports(lines: DataFrame, *fields: str) -> DataFrame:
     return known.select("message_id", "id", "lastupdate", "delay", *fields)
 
 
-class DelayAlerts(StreamJob):
+class DelayAlerts(OrderedJob):
     """Raises an alert when a vehicle becomes delayed, and clears it when it is on time again.
 
     Reports are taken in the order of ``message_id``, which batches must follow. One that is not
@@ -34,11 +36,14 @@ class DelayAlerts(StreamJob):
 
     The report in force is the first one with the greatest time so far. That is a running maximum,
     which many tasks can share; a state machine would run all of a vehicle's reports through one.
+    A trigger fetches and stores that report only for the vehicles that it heard.
     """
 
+    arrival = "message_id"
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._state = SnapshotTable(
+        self._state = VehicleTable(
             self.folder / "state", "id string, lastupdate bigint, delay double"
         )
         self._alerts = BatchLog(
@@ -46,11 +51,17 @@ class DelayAlerts(StreamJob):
             "message_id bigint, id string, kind string, lastupdate bigint, delay double",
         )
 
-    def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return _delay_reports(lines).writeStream.foreachBatch(self._apply)
+    def extract(self, lines: DataFrame) -> DataFrame:
+        return _delay_reports(lines)
+
+    def consume(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.foreachBatch(self._apply)
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        with stored(batch) as reports:
+            self._judge(reports, of_vehicles(self._state.read(before=batch_id), reports), batch_id)
 
-    def _apply(self, reports: DataFrame, batch_id: int) -> None:
-        state = self._state.read(before=batch_id)
+    def _judge(self, reports: DataFrame, state: DataFrame, batch_id: int) -> None:
         carried = state.withColumn("message_id", F.lit(_BEFORE_ALL_MESSAGES))
         claim = F.struct("lastupdate", F.bitwise_not("message_id").alias("earliness"), "delay")
         newer = F.coalesce(F.col("lastupdate") > F.col("in_force.lastupdate"), F.lit(True))
@@ -65,7 +76,7 @@ class DelayAlerts(StreamJob):
             )
             self._alerts.append(alerts, batch_id)
             in_force = rows.groupBy("id").agg(F.max(claim).alias("report"))
-            self._state.write(in_force.select("id", "report.lastupdate", "report.delay"), batch_id)
+            self._state.upsert(in_force.select("id", "report.lastupdate", "report.delay"), batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -108,7 +119,7 @@ def stream_delay_alerts_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Every moment in the feed at which a vehicle became delayed or was on time again."""
-    return DelayAlerts(spark, output).drain_in_order(data_dir, "message_id")
+    return DelayAlerts(spark, output).drain_in_order(data_dir)
 
 
 def stream_delay_vs_history_job(

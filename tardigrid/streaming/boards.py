@@ -17,10 +17,11 @@ from tardigrid.operators.intervals import top_at_steps
 from tardigrid.operators.ordered import CHUNK_MS, EARLIER_ROWS
 from tardigrid.plans.questions import DEFAULT_RULES
 from tardigrid.schema import ATTRIBUTES, TRAIN
-from tardigrid.scratch import cached
+from tardigrid.scratch import stored
+from tardigrid.sinks.state import VehicleTable, of_vehicles
 from tardigrid.sinks.tables import BatchLog, SnapshotTable
 from tardigrid.sources.wire import clean, parse_lines
-from tardigrid.streaming.job import StreamJob
+from tardigrid.streaming.backlog import OrderedJob
 
 
 def _trigger_at() -> Column:
@@ -62,12 +63,12 @@ def _standing_reports(steps: DataFrame, first: int, last: int) -> DataFrame:
     )
 
 
-class _BoardHistory(StreamJob):
-    """Appends the rows of every finished edition to a log. Batches must follow ``received_at``.
+class _BoardHistory(OrderedJob):
+    """Writes what each micro-batch does to a board. Batches must follow ``received_at``.
 
     A *step* is the number of an edition. The newest one is still open, as the next batch may add to
-    it. The state holds each vehicle's greatest report within the open step and, under a null step,
-    its greatest report from before.
+    it. The state holds each vehicle's greatest report so far, and a trigger updates it only for the
+    vehicles that it heard.
     """
 
     measure: str
@@ -76,72 +77,98 @@ class _BoardHistory(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         report = f"struct<lastupdate: bigint, {self.measure}: {ATTRIBUTES[self.measure]}>"
-        state_schema = f"id string, step bigint, report {report}"
-        self._state = SnapshotTable(self.folder / "state", state_schema)
-        self._finished = BatchLog(self.folder / "history", self.schema)
-        self._open = SnapshotTable(self.folder / "open", self.schema)
+        self._state = VehicleTable(self.folder / "state", f"id string, report {report}")
+        self._open_step = SnapshotTable(self.folder / "open_step", "step bigint")
+        self._history = BatchLog(self.folder / "history", self.schema)
 
     @abstractmethod
     def counts(self) -> Column:
         """Whether a report with a time matters to the board."""
 
     @abstractmethod
-    def editions(self, steps: DataFrame, first: int, last: int) -> DataFrame:
-        """The rows of all editions from step ``first`` to step ``last``."""
+    def relevant(self, state: DataFrame, heard: DataFrame) -> DataFrame:
+        """The rows of the state that bear on a batch in which some vehicles were ``heard``."""
+
+    @abstractmethod
+    def publish(self, steps: DataFrame, first: int, last: int, batch_id: int) -> None:
+        """Write the editions from step ``first`` to step ``last``."""
 
-    def writer(self, lines: DataFrame) -> DataStreamWriter:
+    def extract(self, lines: DataFrame) -> DataFrame:
         fields = ["id", "vtype", "isinactive", "lastupdate", self.measure]
         counts = self.counts() & F.col("lastupdate").isNotNull()
         # Any line makes an edition appear, so the others stay, without a vehicle and a report.
-        rows = clean(parse_lines(lines, fields)).select(
+        return clean(parse_lines(lines, fields)).select(
+            "received_at",
             F.when(counts, F.col("id")).alias("id"),
-            period_number(received_ms(), TICK_MS).alias("step"),
             F.when(counts, F.struct("lastupdate", self.measure)).alias("report"),
         )
+
+    def consume(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.foreachBatch(self._apply)
 
     def _apply(self, rows: DataFrame, batch_id: int) -> None:
-        state = self._state.read(before=batch_id)
+        opened = self._open_step.read(before=batch_id)
         # Should the receiver's clock step back, the line joins the open edition.
-        fresh = rows.withColumn("step", F.greatest("step", state.agg(F.max("step")).scalar()))
+        step = F.greatest(period_number(received_ms(), TICK_MS), opened.scalar()).alias("step")
+        fresh = rows.select("id", step, "report").unionByName(opened, allowMissingColumns=True)
         greatest = F.max("report").alias("report")
-        with cached(state.unionByName(fresh).groupBy("id", "step").agg(greatest)) as steps:
+        with stored(fresh.groupBy("id", "step").agg(greatest)) as steps:
             first, last = steps.agg(F.min("step"), F.max("step")).first()
             if last is None:
                 return
-            with cached(self.editions(steps, first, last)) as editions:
-                finished = F.col("trigger_at") <= last * TICK_MS
-                self._finished.append(editions.where(finished), batch_id)
-                self._open.write(editions.where(~finished), batch_id)
-            open_step = F.when(F.col("step") == last, F.col("step")).alias("step")
-            self._state.write(steps.groupBy("id", open_step).agg(greatest), batch_id)
-
-    def result(self) -> DataFrame:
-        """The finished editions, and the open one as it stands."""
-        batch_id = max(self._open.versions(), default=-1)
-        finished = self._finished.read_batches().where(F.col("batch_id") <= batch_id)
-        return finished.drop("batch_id").unionByName(self._open.read(before=batch_id + 1))
+            heard = steps.where(F.col("report").isNotNull()).drop("step")
+            with stored(self.relevant(self._state.read(before=batch_id), heard)) as known:
+                both = steps.unionByName(known, allowMissingColumns=True)
+                self.publish(both, first, last, batch_id)
+                self._state.upsert(heard.unionByName(known).groupBy("id").agg(greatest), batch_id)
+        self._open_step.write(self.spark.range(last, last + 1, 1, 1).toDF("step"), batch_id)
 
 
 class DelayBoardEditions(_BoardHistory):
-    """Every edition of the board of the five most delayed vehicles."""
+    """Every edition of the board of the five most delayed vehicles.
+
+    An edition joins the history when it is finished. Until then it stands in the table ``open``.
+    """
 
     measure = "delay"
     schema = "trigger_at bigint, place int, id string, lastupdate bigint, delay double"
 
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        super().__init__(spark, folder)
+        self._open = SnapshotTable(self.folder / "open", self.schema)
+
     def counts(self) -> Column:
         return is_active()
 
-    def editions(self, steps: DataFrame, first: int, last: int) -> DataFrame:
+    def relevant(self, state: DataFrame, heard: DataFrame) -> DataFrame:
+        """Of the vehicles that stayed silent, only the five most delayed can be on the board."""
+        silent = of_vehicles(state, heard, "left_anti")
+        leaders = silent.orderBy(F.desc("report.delay"), "id").limit(DEFAULT_RULES.board_size)
+        return of_vehicles(state, heard).unionByName(leaders)
+
+    def publish(self, steps: DataFrame, first: int, last: int, batch_id: int) -> None:
         spans = _standing_reports(steps, first, last).where(is_delayed()).drop("step")
         published = steps.select("step").where(F.col("step").isNotNull()).distinct()
         order = [F.desc("delay"), F.asc("id")]
         leaders = top_at_steps(spans, published, order, DEFAULT_RULES.board_size, last + 2 - first)
-        return leaders.select(_trigger_at(), "place", "id", "lastupdate", "delay")
+        finished = F.col("trigger_at") <= last * TICK_MS
+        with stored(leaders.select(_trigger_at(), "place", "id", "lastupdate", "delay")) as rows:
+            self._history.append(rows.where(finished), batch_id)
+            self._open.write(rows.where(~finished), batch_id)
+
+    def result(self) -> DataFrame:
+        """The finished editions, and the open one as it stands."""
+        batch_id = max(self._open.versions(), default=-1)
+        finished = self._history.read_batches().where(F.col("batch_id") <= batch_id)
+        return finished.drop("batch_id").unionByName(self._open.read(before=batch_id + 1))
 
 
 class TrainBoardUpdates(_BoardHistory):
-    """The changes to the train board from edition to edition; replaying them rebuilds any one."""
+    """The changes to the train board from edition to edition; replaying them rebuilds any one.
+
+    A change is logged at once. If the next batch changes the same train within the same edition,
+    its row supersedes the earlier one.
+    """
 
     measure = "laststopid"
     schema = "trigger_at bigint, id string, lastupdate bigint, laststopid int"
@@ -149,20 +176,26 @@ class TrainBoardUpdates(_BoardHistory):
     def counts(self) -> Column:
         return is_active() & (F.col("vtype") == TRAIN)
 
-    def editions(self, steps: DataFrame, first: int, last: int) -> DataFrame:
+    def relevant(self, state: DataFrame, heard: DataFrame) -> DataFrame:
+        return of_vehicles(state, heard)
+
+    def publish(self, steps: DataFrame, first: int, last: int, batch_id: int) -> None:
         changes = _standing_reports(steps, first, last).where(F.col("step") >= first)
-        return changes.select(_trigger_at(), "id", "lastupdate", "laststopid")
+        self._history.append(changes.withColumn("trigger_at", _trigger_at()), batch_id)
+
+    def result(self) -> DataFrame:
+        return self._history.read_latest("trigger_at", "id")
 
 
 def stream_top_delayed_per_trigger_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Every ten-second edition of the five most delayed vehicles."""
-    return DelayBoardEditions(spark, output).drain_in_order(data_dir, "received_at")
+    return DelayBoardEditions(spark, output).drain_in_order(data_dir)
 
 
 def stream_train_board_updates_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The log of changes to the live train board."""
-    return TrainBoardUpdates(spark, output).drain_in_order(data_dir, "received_at")
+    return TrainBoardUpdates(spark, output).drain_in_order(data_dir)

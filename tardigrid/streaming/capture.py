@@ -1,6 +1,6 @@
 """Recording the feed, cleaning it of redeliveries, and loading recorded files."""
 
-from functools import partial
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,37 +8,43 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tardigrid.operators.filters import is_active
 from tardigrid.schema import TYPED_SCHEMA
-from tardigrid.scratch import cached
-from tardigrid.sinks.tables import BatchLog, empty_table
-from tardigrid.sources.captures import export_files, watch_capture_folder
-from tardigrid.sources.feeds import table_feed
-from tardigrid.sources.tables import capture_lines, feed_path
+from tardigrid.sinks.tables import DAY, BatchLog
+from tardigrid.sources.captures import watch_packed_captures
+from tardigrid.sources.feeds import recorded_feed
+from tardigrid.sources.tables import capture_path
 from tardigrid.sources.wire import fully_typed, parse_lines, rejection_reason, unwrap
+from tardigrid.streaming.backlog import OrderedJob
 from tardigrid.streaming.job import StreamJob
-from tardigrid.streaming.operators import first_sightings, timely_reports
+from tardigrid.streaming.operators import first_sightings, timely_reports, watermarked
 
 
 class Recorder(StreamJob):
     """Appends every feed line, untouched, to capture files in ``files``.
 
-    Each task writes its own file. Spark's file sink logs which files are complete, and readers of
-    the folder follow that log, so no line is seen twice after a crash.
+    Each task writes its own file, and a micro-batch appears by one rename, so readers never see a
+    line twice. A source that is not ``resumable``, such as a socket, numbers its lines anew on
+    every connection. It gets a checkpoint of its own each time, and still adds to the same folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, resumable: bool = True):
         super().__init__(spark, folder)
         self.files = self.folder / "files"
+        self.files.create()
+        self._source = "feed" if resumable else f"connection-{uuid.uuid4().hex}"
+        self.checkpoint = self.checkpoint / self._source
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return lines.select("value").writeStream.format("json").option("path", self.files.path)
+        return lines.select("value").writeStream.foreachBatch(self._append)
+
+    def _append(self, lines: DataFrame, batch_id: int) -> None:
+        self.files.fill_once(f"{self._source}-{batch_id:09d}", lines.write.mode("append").json)
 
     def result(self) -> DataFrame:
-        if not self.files.exists():
-            return empty_table(self.spark, "value string")
-        return self.spark.read.schema("value string").json(self.files.path)
+        reader = self.spark.read.schema("value string")
+        return reader.json(self.files.path, recursiveFileLookup=True)
 
 
-class Deduplicator(StreamJob):
+class Deduplicator(OrderedJob):
     """Appends each timely report once. A correction is a report of its own.
 
     A report is remembered only for as long as a timely copy of it could still arrive.
@@ -53,8 +59,11 @@ class Deduplicator(StreamJob):
         super().__init__(spark, folder)
         self._reports = BatchLog(self.folder / "reports", self._SCHEMA)
 
-    def writer(self, lines: DataFrame) -> DataStreamWriter:
-        new = first_sightings(timely_reports(lines, ["globalid", "bearing", "delay", "laststopid"]))
+    def extract(self, lines: DataFrame) -> DataFrame:
+        return timely_reports(lines, ["globalid", "bearing", "delay", "laststopid"])
+
+    def consume(self, rows: DataFrame) -> DataStreamWriter:
+        new = first_sightings(watermarked(rows))
         return new.writeStream.outputMode("update").foreachBatch(self._reports.append)
 
     def result(self) -> DataFrame:
@@ -64,8 +73,8 @@ class Deduplicator(StreamJob):
 class CaptureIngest(StreamJob):
     """Loads capture files as they land: ``reports`` by day, a ``quarantine``, and a ledger.
 
-    It takes the stream of :func:`~tardigrid.sources.captures.watch_capture_folder`. A batch is
-    parsed once and all three tables are written from that, so they agree.
+    It takes either stream of :mod:`tardigrid.sources.captures`. One pass without a shuffle parses
+    a batch and writes both tables. The ledger is counted from what they then hold, so it agrees.
     """
 
     _LEDGER_SCHEMA = (
@@ -91,22 +100,28 @@ class CaptureIngest(StreamJob):
                 "raw_line": F.when(rejected, F.col("raw_line")),
             }
         )
-        return sorted_out.drop("value").writeStream.foreachBatch(self._load)
+        return sorted_out.drop("value", "received_at").writeStream.foreachBatch(self._load)
 
     def _load(self, lines: DataFrame, batch_id: int) -> None:
+        with self.folder.new_child("_staged") as staged:
+            lines.write.mode("append").partitionBy("readable", DAY).parquet(staged.path)
+            self.reports.adopt(staged / "readable=true", batch_id)
+            # A rejected line has no time, so there is at most the one folder for no day.
+            for no_day in (staged / "readable=false").names():
+                self.quarantine.adopt(staged / f"readable=false/{no_day}", batch_id)
+        loaded = self.reports.read_batch(batch_id).unionByName(
+            self.quarantine.read_batch(batch_id), allowMissingColumns=True
+        )
         active_time = F.when(is_active(), F.col("lastupdate"))
-        with cached(lines):
-            self.reports.append(lines.where("readable"), batch_id)
-            self.quarantine.append(lines.where(~F.col("readable")), batch_id)
-            entries = lines.groupBy("file_name").agg(
-                F.count("*").alias("line_count"),
-                F.count_if("readable").alias("report_count"),
-                F.count_if(~F.col("readable")).alias("rejected_count"),
-                F.count_if(is_active()).alias("active_count"),
-                F.min(active_time).alias("first_time"),
-                F.max(active_time).alias("last_time"),
-            )
-            self._ledger.append(entries, batch_id)
+        entries = loaded.groupBy("file_name").agg(
+            F.count("*").alias("line_count"),
+            F.count_if(F.isnull("reason")).alias("report_count"),
+            F.count("reason").alias("rejected_count"),
+            F.count_if(is_active()).alias("active_count"),
+            F.min(active_time).alias("first_time"),
+            F.max(active_time).alias("last_time"),
+        )
+        self._ledger.append(entries, batch_id)
 
     def result(self) -> DataFrame:
         """The ledger. The parts of one file may have come in different batches."""
@@ -121,20 +136,18 @@ class CaptureIngest(StreamJob):
 
 def raw_capture_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Record the feed into capture files, and read them back."""
-    return Recorder(spark, output).drain(table_feed(spark, feed_path(data_dir)))
+    return Recorder(spark, output).drain(recorded_feed(spark, data_dir))
 
 
 def stream_dedup_reports_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The timely reports of the feed, without redeliveries."""
-    return Deduplicator(spark, output).drain_in_order(data_dir, "received_at")
+    return Deduplicator(spark, output).drain_in_order(data_dir)
 
 
 def stream_capture_ingest_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load the capture files as a stream, and give the ledger."""
-    ingest = CaptureIngest(spark, output)
-    inbox = ingest.folder.fill_once("inbox", partial(export_files, capture_lines(spark, data_dir)))
-    return ingest.drain(watch_capture_folder(spark, inbox.path))
+    """Load the capture files that are new in a data folder, and give the ledger."""
+    return CaptureIngest(spark, output).drain(watch_packed_captures(spark, capture_path(data_dir)))

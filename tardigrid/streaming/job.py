@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tardigrid.folders import Folder
 from tardigrid.scratch import output_path
 from tardigrid.session import default_settings
-from tardigrid.sources.feeds import replay
 
 TRIGGER_INTERVAL = "10 seconds"
 
@@ -56,22 +55,18 @@ class StreamJob(ABC):
 
     def start(self, lines: DataFrame, interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
         """Run every ``interval`` or, given None, until the lines available now are done."""
+        return self._launch(self.writer(lines), interval)
+
+    def _launch(self, writer: DataStreamWriter, interval: str | None) -> StreamingQuery:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.writer(lines).trigger(**trigger)
         with default_settings(self.spark, self.defaults):
-            return writer.option("checkpointLocation", self.checkpoint.path).start()
+            return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint.path)
 
     def drain(self, lines: DataFrame) -> DataFrame:
         """Process the lines that are available, stop, and return the result."""
         await_all([self.start(lines, interval=None)])
         return self.result()
 
-    def drain_in_order(self, data_dir: str, arrival: str, min_deliveries: int = 1) -> DataFrame:
-        """Process the feed table of a data folder in the order of the column ``arrival``."""
-        for lines in replay(self.folder, data_dir, arrival, min_deliveries):
-            await_all([self.start(lines, interval=None)])
-        return self.result()
-
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries end. If one fails or the wait is interrupted, stop them all."""

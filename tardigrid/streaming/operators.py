@@ -10,25 +10,25 @@ from tardigrid.operators.filters import active, attributable
 from tardigrid.sources.wire import feed_reports
 
 
-def timely_reports(
-    lines: DataFrame,
-    fields: Sequence[str],
-    tolerance_ms: int = RECENT_MS,
-    disorder_ms: int = TICK_MS,
-) -> DataFrame:
-    """Active reports made within ``tolerance_ms`` of their arrival, watermarked on ``event_time``.
+def timely_reports(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Active reports made within three minutes of their ``received_at``.
 
     Lateness is judged by the receiver's clock, so the same reports are dropped however the stream
-    is cut, and a vehicle whose clock runs ahead cannot drag the watermark along. The watermark only
-    frees state. It trails by the whole width of the accepted band, and therefore drops nothing as
-    long as batches follow the order of arrival to within ``disorder_ms``.
+    is cut, and a vehicle whose clock runs ahead cannot drag a watermark along.
     """
     reports = attributable(active(feed_reports(lines, ["id", "isinactive", "lastupdate", *fields])))
-    return (
-        reports.where(F.abs(lag_ms()) <= tolerance_ms)
-        .select("id", "lastupdate", *fields, F.timestamp_millis("lastupdate").alias("event_time"))
-        .withWatermark("event_time", duration(2 * tolerance_ms + disorder_ms))
-    )
+    timely = reports.where(F.abs(lag_ms()) <= RECENT_MS)
+    return timely.select("id", "lastupdate", *fields, "received_at")
+
+
+def watermarked(timely: DataFrame, disorder_ms: int = TICK_MS) -> DataFrame:
+    """Timely reports with a watermark on ``event_time``, which takes the place of their arrival.
+
+    The watermark only frees state. It trails by the whole width of the accepted band, and therefore
+    drops nothing as long as batches follow the order of arrival to within ``disorder_ms``.
+    """
+    reports = timely.drop("received_at").withColumn("event_time", F.timestamp_millis("lastupdate"))
+    return reports.withWatermark("event_time", duration(2 * RECENT_MS + disorder_ms))
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:

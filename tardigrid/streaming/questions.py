@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tardigrid.folders import Folder
 from tardigrid.functions.clock import duration, received_ms
 from tardigrid.operators.filters import heading, is_active
 from tardigrid.plans.questions import (
@@ -38,8 +37,10 @@ from tardigrid.schema import FEED_SCHEMA
 from tardigrid.scratch import SPLITTABLE, output_path, stored
 from tardigrid.sinks.console import print_rows
 from tardigrid.sinks.tables import BatchLog, SnapshotTable, empty_table
-from tardigrid.sources.feeds import recorded_feed, replay, socket_feed
+from tardigrid.sources.feeds import recorded_feed, socket_feed
+from tardigrid.sources.files import file_stream
 from tardigrid.sources.wire import clean, parse_lines
+from tardigrid.streaming.backlog import Backlog
 from tardigrid.streaming.job import TRIGGER_INTERVAL, StreamJob, await_all
 from tardigrid.streaming.operators import first_sightings
 
@@ -71,7 +72,7 @@ class _SharedParse(StreamJob):
 
     def result(self) -> DataFrame:
         """The table as a stream."""
-        return self.spark.readStream.schema(self._schema).parquet(self._table.path)
+        return file_stream(self.spark, self._schema).parquet(self._table.path)
 
 
 class _QuestionJob(StreamJob):
@@ -234,13 +235,20 @@ class LiveQuestions:
     def start(self, lines: DataFrame, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:
         """Resume, and publish every ``interval`` until the returned queries are stopped."""
         if self._parser is None:
-            return self._start_jobs(_counted_values(lines, self._fields), interval)
+            return self._start_jobs(self.extract(lines), interval)
         parsing = self._parser.start(lines, interval)
         return [parsing, *self._start_jobs(self._parser.result(), interval)]
 
     def drain(self, lines: DataFrame) -> None:
         """Resume, process the lines that are available, and stop."""
-        values = self._parser.drain(lines) if self._parser else _counted_values(lines, self._fields)
+        self.drain_extracted(self._parser.drain(lines) if self._parser else self.extract(lines))
+
+    def extract(self, lines: DataFrame) -> DataFrame:
+        """What the questions need of each line, and its ``received_at``."""
+        return _counted_values(lines, self._fields)
+
+    def drain_extracted(self, values: DataFrame) -> None:
+        """Like :meth:`drain`, for a stream that has been through :meth:`extract`."""
         await_all(self._start_jobs(values, interval=None))
 
     def _start_jobs(self, values: DataFrame, interval: str | None) -> list[StreamingQuery]:
@@ -381,7 +389,9 @@ def stream_run_modes_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """All six live answers as one table, from a run that stops midway and is started anew."""
-    folder = Folder(spark, output_path(spark, output))
-    for lines in replay(folder, data_dir, "message_id", min_deliveries=2):
-        LiveQuestions(spark, MODES, folder.path).drain(lines)
-    return combine_answers(spark, LiveQuestions(spark, MODES, folder.path).answers())
+    folder = output_path(spark, output)
+    new_run = partial(LiveQuestions, spark, MODES, folder)
+    backlog = Backlog(spark, f"{folder}/backlog", new_run().extract, "received_at")
+    for values in backlog.deliveries(data_dir, at_least=2):
+        new_run().drain_extracted(values)
+    return combine_answers(spark, new_run().answers())

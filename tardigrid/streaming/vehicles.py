@@ -6,9 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tardigrid.functions.clock import RECENT_MS
 from tardigrid.operators.filters import active, attributable, is_active, timed
-from tardigrid.operators.latest import latest_by_key
 from tardigrid.plans.questions import DEFAULT_RULES, VEHICLES, needed_fields, vehicle_facts
 from tardigrid.scratch import cached
+from tardigrid.sinks.state import VehicleTable
 from tardigrid.sinks.tables import SnapshotTable
 from tardigrid.sources.feeds import recorded_feed
 from tardigrid.sources.wire import feed_reports
@@ -29,7 +29,7 @@ class VehicleState(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._table = SnapshotTable(self.folder / "vehicles", self._SCHEMA)
+        self._table = VehicleTable(self.folder / "vehicles", self._SCHEMA)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         def at_latest_time(column: str) -> Column:
@@ -56,14 +56,7 @@ class VehicleState(StreamJob):
                 "report_count",
             )
         )
-        return vehicles.writeStream.outputMode("update").foreachBatch(self._upsert)
-
-    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        # Every change raises the count, so of two rows for a vehicle the higher one is the newer.
-        both = self._table.read(before=batch_id).unionByName(changed)
-        values = [name for name in changed.columns if name not in ("id", "report_count")]
-        merged = latest_by_key(both, ["id"], ["report_count"], values)
-        self._table.write(merged.select(*changed.columns), batch_id)
+        return vehicles.writeStream.outputMode("update").foreachBatch(self._table.upsert)
 
     def result(self) -> DataFrame:
         return self._table.read()

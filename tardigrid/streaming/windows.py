@@ -1,86 +1,104 @@
-"""Windows of time over the feed. Batches must follow ``received_at``."""
-
-from abc import abstractmethod
+"""Windows of time over the feed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tardigrid.functions.clock import HOUR_MS, MINUTE_MS, RECENT_MS, TICK_MS, duration, lag_ms
+from tardigrid.functions.clock import (
+    HOUR_MS,
+    MINUTE_MS,
+    RECENT_MS,
+    TICK_MS,
+    duration,
+    lag_ms,
+    period_start,
+)
 from tardigrid.operators.filters import is_active, is_delayed
 from tardigrid.sinks.tables import BatchLog, SnapshotTable
+from tardigrid.sources.feeds import recorded_feed
 from tardigrid.sources.wire import clean, parse_lines
+from tardigrid.streaming.backlog import OrderedJob
 from tardigrid.streaming.job import STREAM_DEFAULTS, StreamJob
-from tardigrid.streaming.operators import timely_reports
+from tardigrid.streaming.operators import timely_reports, watermarked
 
+_PANE_SUMS = ("report_count", "delayed_count", "delay_count", "delay_sum")
 
-class _WindowLog(StreamJob):
-    """Every trigger appends the windows that it changed, so they can be seen while still open.
 
-    The last row written for a ``key`` is its value.
-    """
+def _added_up(parts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in _PANE_SUMS]
+    return parts.groupBy("window_start", "lineid").agg(*sums, F.max("max_delay").alias("max_delay"))
 
-    key: tuple[str, ...]
-    schema: str
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
-        self._changes = BatchLog(self.folder / "windows", self.schema)
+def sliding_sums(reports: DataFrame) -> DataFrame:
+    """Counts and sums per line and window.
 
-    @abstractmethod
-    def windows(self, lines: DataFrame) -> DataFrame:
-        """The aggregation, grouped by a ``window``."""
-
-    def writer(self, lines: DataFrame) -> DataStreamWriter:
-        windows = self.windows(lines).withColumn("window_start", F.unix_millis("window.start"))
-        return windows.writeStream.outputMode("update").foreachBatch(self._changes.append)
+    Reports are summed up in panes of ten seconds, and it is the panes that join 18 windows each.
+    """
+    pane = period_start(F.col("lastupdate"), TICK_MS).alias("pane")
+    panes = reports.groupBy(pane, "lineid").agg(
+        F.count("*").alias("report_count"),
+        F.count_if(is_delayed()).alias("delayed_count"),
+        F.count("delay").alias("delay_count"),
+        F.sum("delay").alias("delay_sum"),
+        F.max("delay").alias("max_delay"),
+    )
+    starts = F.sequence(F.col("pane") - RECENT_MS + TICK_MS, "pane", F.lit(TICK_MS))
+    return _added_up(panes.withColumn("window_start", F.explode(starts)))
 
-    def result(self) -> DataFrame:
-        changes = self._changes.read_batches()
-        figures = changes.drop(*self.key, "batch_id").columns
-        last_written = [F.max_by(name, "batch_id").alias(name) for name in figures]
-        return changes.groupBy(*self.key).agg(*last_written)
 
+class SlidingDelay(StreamJob):
+    """Each line's delay by its timely reports, in three-minute windows ten seconds apart.
 
-class SlidingDelay(_WindowLog):
-    """Each line's delay by its timely reports, in three-minute windows ten seconds apart."""
+    Every trigger appends what it adds to each window, so windows can be seen while still open. The
+    parts add up in any order: the job needs no state, and no batch comes too late.
+    """
 
-    key = ("window_start", "lineid")
-    schema = (
+    _SCHEMA = (
         "window_start bigint, lineid int, report_count bigint, delayed_count bigint, "
-        "average_delay double, max_delay double"
+        "delay_count bigint, delay_sum double, max_delay double"
     )
 
-    def windows(self, lines: DataFrame) -> DataFrame:
-        return (
-            timely_reports(lines, ["lineid", "delay"])
-            .groupBy(F.window("event_time", duration(RECENT_MS), duration(TICK_MS)), "lineid")
-            .agg(
-                F.count("*").alias("report_count"),
-                F.count_if(is_delayed()).alias("delayed_count"),
-                F.avg("delay").alias("average_delay"),
-                F.max("delay").alias("max_delay"),
-            )
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        super().__init__(spark, folder)
+        self._parts = BatchLog(self.folder / "windows", self._SCHEMA)
+
+    def writer(self, lines: DataFrame) -> DataStreamWriter:
+        return timely_reports(lines, ["lineid", "delay"]).writeStream.foreachBatch(self._append)
+
+    def _append(self, reports: DataFrame, batch_id: int) -> None:
+        self._parts.append(sliding_sums(reports), batch_id)
+
+    def result(self) -> DataFrame:
+        average = F.try_divide("delay_sum", "delay_count").alias("average_delay")
+        return _added_up(self._parts.read()).select(
+            "window_start", "lineid", "report_count", "delayed_count", average, "max_delay"
         )
 
 
-class FeedHealth(_WindowLog):
+class FeedHealth(OrderedJob):
     """What arrives per minute, and how much of it the other live jobs pass over in silence.
 
-    It tells a quiet fleet from a broken feed. A minute in which nothing arrived has no row.
+    It tells a quiet fleet from a broken feed. A minute in which nothing arrived has no row. Every
+    trigger appends the minutes that it changed, so they can be seen while still open.
     """
 
-    key = ("window_start",)
-    schema = (
+    _SCHEMA = (
         "window_start bigint, line_count bigint, unreadable_count bigint, active_count bigint, "
         "timeless_count bigint, untimely_count bigint"
     )
 
-    def windows(self, lines: DataFrame) -> DataFrame:
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        super().__init__(spark, folder)
+        self._changes = BatchLog(self.folder / "windows", self._SCHEMA)
+
+    def extract(self, lines: DataFrame) -> DataFrame:
+        fields = ["isinactive", "lastupdate"]
+        return clean(parse_lines(lines, fields)).select("received_at", "readable", *fields)
+
+    def consume(self, rows: DataFrame) -> DataStreamWriter:
         readable = F.col("readable")
-        return (
-            clean(parse_lines(lines, ["isinactive", "lastupdate"]))
-            .withWatermark("received_at", duration(HOUR_MS))
+        minutes = (
+            rows.withWatermark("received_at", duration(HOUR_MS))
             .groupBy(F.window("received_at", duration(MINUTE_MS)))
             .agg(
                 F.count("*").alias("line_count"),
@@ -89,10 +107,15 @@ class FeedHealth(_WindowLog):
                 F.count_if(readable & F.col("lastupdate").isNull()).alias("timeless_count"),
                 F.count_if(F.abs(lag_ms()) > RECENT_MS).alias("untimely_count"),
             )
+            .withColumn("window_start", F.unix_millis("window.start"))
         )
+        return minutes.writeStream.outputMode("update").foreachBatch(self._changes.append)
+
+    def result(self) -> DataFrame:
+        return self._changes.read_latest("window_start")
 
 
-class VehicleSessions(StreamJob):
+class VehicleSessions(OrderedJob):
     """Each vehicle's spells of service, which a silence of over three minutes ends.
 
     A session is appended to the table once the watermark shows that no report can extend it. Until
@@ -113,9 +136,12 @@ class VehicleSessions(StreamJob):
         self.closed = BatchLog(self.folder / "sessions", self._SCHEMA)
         self.open = SnapshotTable(self.folder / "open", self._SCHEMA)
 
-    def writer(self, lines: DataFrame) -> DataStreamWriter:
+    def extract(self, lines: DataFrame) -> DataFrame:
+        return timely_reports(lines, ["delay"])
+
+    def consume(self, rows: DataFrame) -> DataStreamWriter:
         sessions = (
-            timely_reports(lines, ["delay"])
+            watermarked(rows)
             .groupBy("id", F.session_window("event_time", duration(RECENT_MS)))
             .agg(F.count("*").alias("report_count"), F.max("delay").alias("max_delay"))
         )
@@ -157,18 +183,18 @@ def stream_sliding_delay_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Each line's delay in sliding three-minute windows."""
-    return SlidingDelay(spark, output).drain_in_order(data_dir, "received_at")
+    return SlidingDelay(spark, output).drain(recorded_feed(spark, data_dir))
 
 
 def stream_feed_health_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Per minute, how many lines arrived, and how many were unreadable or had a bad time."""
-    return FeedHealth(spark, output).drain_in_order(data_dir, "received_at")
+    return FeedHealth(spark, output).drain_in_order(data_dir)
 
 
 def stream_vehicle_sessions_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Every vehicle's spells of service in the feed."""
-    return VehicleSessions(spark, output).drain_in_order(data_dir, "received_at")
+    return VehicleSessions(spark, output).drain_in_order(data_dir)

@@ -1,6 +1,7 @@
 """Building reports, lines and tables. All of it, the corrupt text too, is made up for the tests."""
 
 import json
+import os
 import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -101,6 +102,12 @@ def write_capture_file(path: Path, reports: Iterable[dict], more: Iterable[str]
     path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
 
 
+def backdate(path: Path, days: int) -> None:
+    """Make a file look as if it had been moved in from an old backlog."""
+    written = path.stat().st_mtime - days * 86_400
+    os.utime(path, (written, written))
+
+
 def forget_last_commit(folder: Path) -> None:
     """Leave a job as if it had crashed after writing a batch's output and before noting that."""
     for commits in folder.rglob("commits"):

@@ -6,8 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from tardigrid import catalog
+from tardigrid import catalog, cli
 from tardigrid.cli import main
+from tardigrid.sources.feeds import recorded_feed
 from tests.samples import feed_rows, report, write_capture_file, write_tables
 
 LONG_ID = "x" * 200
@@ -51,6 +52,21 @@ def test_a_recording_can_be_answered_followed_and_loaded(run, tmp_path):
     assert run("answer", "--mode", "mostdelayed", "--table", tmp_path / "typed/reports") == board
 
 
+def test_a_socket_recording_goes_on_across_connections(spark, run, tmp_path, monkeypatch):
+    """File streams stand in for two connections to a socket."""
+    tape, boards, typed = (tmp_path / name for name in ("tape", "boards", "typed"))
+    for number, (sent, average) in enumerate([(REPORTS[:2], "4.5"), (REPORTS[2:], "3.0")]):
+        data_dir = write_tables(tmp_path / f"connection{number}", feed_lines=feed_rows(sent))
+        lines = recorded_feed(spark, data_dir)
+        monkeypatch.setattr(cli, "socket_feed", lambda *address, lines=lines: lines)
+        run("record", "--host", "feed.invalid", "--output", tape, "--once")
+        following = ["--captures", tape / "files", "--output", boards, "--once"]
+        assert run("follow", "--mode", "avgdelay", *following) == [average]
+        run("ingest", "--input", tape / "files", "--output", typed, "--once")
+        assert run("answer", "--mode", "avgdelay", "--table", typed / "reports") == [average]
+    assert spark.read.parquet(str(typed / "reports")).count() == len(REPORTS)
+
+
 def test_a_thousand_rows_are_printed_and_all_are_written(spark, run, tmp_path):
     files, output = tmp_path / "files", tmp_path / "north"
     write_capture_file(files / "a.json", [report(at=at, bearing=0.0) for at in range(1200)])

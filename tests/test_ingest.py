@@ -1,7 +1,5 @@
 """Loads account for every line, and can be run again."""
 
-import pytest
-
 from tardigrid import catalog
 from tardigrid.plans.ingest import (
     ShreddedFeed,
@@ -13,9 +11,17 @@ from tardigrid.plans.ingest import (
 )
 from tardigrid.sources.captures import export_lines, read_capture_folder, watch_capture_folder
 from tardigrid.sources.tables import capture_lines, feed_lines, raw_archive
-from tardigrid.streaming.capture import CaptureIngest
+from tardigrid.streaming.capture import CaptureIngest, stream_capture_ingest_job
 from tests.comparison import assert_matches_sql, assert_rows, rows
-from tests.samples import MIDNIGHT, forget_last_commit, report, write_capture_file
+from tests.samples import (
+    MIDNIGHT,
+    backdate,
+    capture_rows,
+    forget_last_commit,
+    report,
+    write_capture_file,
+    write_tables,
+)
 
 
 def test_shredding_puts_every_line_in_one_place_once(spark, rough_data, tmp_path):
@@ -52,10 +58,9 @@ def test_a_second_backfill_touches_no_file(spark, rough_data, tmp_path):
     assert files and set(path.rglob("*.parquet")) == files
 
 
-@pytest.mark.parametrize("compress", [False, True])
-def test_exported_lines_read_back_unchanged(spark, rough_data, tmp_path, compress):
+def test_exported_lines_read_back_unchanged(spark, rough_data, tmp_path):
     lines = capture_lines(spark, rough_data)
-    export_lines(lines, str(tmp_path), compress)
+    export_lines(lines, str(tmp_path))
     assert_rows(read_capture_folder(spark, str(tmp_path)), lines.select("raw_line"))
 
 
@@ -85,3 +90,19 @@ def test_capture_files_are_loaded_once_as_they_land(spark, tmp_path):
         ("a b+c%.json", "blank", ""),
         ("a b+c%.json", "no_value", "{}"),
     ]
+
+
+def test_old_files_long_names_and_namesakes_each_get_their_row(spark, tmp_path):
+    inbox, ingest = tmp_path / "in box%", CaptureIngest(spark)
+    names = ["fresh.json", "r1/new.json", "r2/new.json", "x" * 250 + ".json"]
+    for days_old, landing in ((0, names[:1]), (30, names[1:])):
+        for name in landing:
+            write_capture_file(inbox / name, [report()])
+            backdate(inbox / name, days_old)
+        ledger = ingest.drain(watch_capture_folder(spark, str(inbox)))
+    assert rows(ledger.select("file_name", "line_count")) == [(name, 1) for name in names]
+
+
+def test_a_packed_file_may_have_a_name_of_any_length(spark, tmp_path):
+    data_dir = write_tables(tmp_path, capture_lines=capture_rows([report()], "ž" * 1000))
+    assert rows(stream_capture_ingest_job(spark, data_dir).select("file_name")) == [("ž" * 1000,)]

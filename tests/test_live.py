@@ -4,10 +4,12 @@ import itertools
 from queue import Queue
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from tardigrid import catalog
 from tardigrid.plans.questions import Rules
 from tardigrid.sources.feeds import socket_feed, table_feed
+from tardigrid.streaming import questions
 from tardigrid.streaming.capture import Deduplicator
 from tardigrid.streaming.questions import LiveQuestions
 from tardigrid.streaming.vehicles import LiveFleet
@@ -99,6 +101,37 @@ def test_a_socket_is_a_feed_like_any_other(spark):
     assert dict(lines.dtypes) == {"value": "string", "received_at": "timestamp"}
 
 
+def test_the_console_follows_an_address_every_ten_seconds(spark, deliver, monkeypatch, capsys):
+    """A file stream stands in for the socket, and the job is stopped after its first trigger."""
+    trains = [report(f"{number:0200d}", vtype=5) for number in range(1200)]
+    asked, set_trigger = [], DataStreamWriter.trigger
+
+    def connect(session, host, port):
+        asked.append((host, port))
+        return deliver(*trains)
+
+    def note_trigger(writer, **trigger):
+        asked.append(trigger)
+        return set_trigger(writer, **trigger)
+
+    def await_first_trigger(queries):
+        [query] = queries
+        while not query.lastProgress:
+            query.awaitTermination(timeout=1)
+        query.stop()
+
+    monkeypatch.setattr(questions, "socket_feed", connect)
+    monkeypatch.setattr(questions, "await_all", await_first_trigger)
+    monkeypatch.setattr(DataStreamWriter, "trigger", note_trigger)
+    questions.stream_socket_console_job(spark, "unused", address=("feed.invalid", 4711))
+
+    assert asked == [("feed.invalid", 4711), {"processingTime": "10 seconds"}]
+    title, *lines = capsys.readouterr().out.splitlines()
+    header, *shown = (line.split("|")[1].strip() for line in lines if line.startswith("|"))
+    assert (title, header) == ("trains, batch 0", "id")
+    assert len(set(shown)) == 1000 and set(shown) <= {train["id"] for train in trains}
+
+
 def test_the_deduplicator_forgets_old_reports(spark, deliver):
     job = Deduplicator(spark)
     for hour in range(4):
@@ -125,6 +158,6 @@ def test_a_late_report_joins_two_sessions(spark, deliver):
 
 def test_an_unordered_table_is_replayed_in_order_of_arrival(spark, rough_data):
     job = Deduplicator(spark)
-    passed = job.drain_in_order(rough_data, "received_at", min_deliveries=3)
+    passed = job.drain_in_order(rough_data, min_deliveries=3)
     assert job.last_committed_batch() == 2
     assert_matches_sql(passed.toArrow(), rough_data, catalog.statement("stream_dedup_reports"))

@@ -3,8 +3,10 @@
 import pytest
 
 from tardigrid import catalog
+from tardigrid.folders import Folder
+from tardigrid.sources import files
 from tests.comparison import assert_matches_sql
-from tests.samples import forget_last_commit, rough_tables, write_rows
+from tests.samples import backdate, forget_last_commit, rough_tables, write_rows
 
 ORDER_BLIND = (
     "raw_capture",
@@ -15,6 +17,8 @@ ORDER_BLIND = (
     "stream_live_fleet",
     "stream_north_heading",
     "stream_recent_delayed",
+    "stream_run_modes",
+    "stream_sliding_delay",
     "stream_top_delayed",
     "stream_trains_latest_stop",
     "stream_vehicle_state",
@@ -23,7 +27,6 @@ IN_ARRIVAL_ORDER = (
     "stream_dedup_reports",
     "stream_delay_alerts",
     "stream_feed_health",
-    "stream_sliding_delay",
     "stream_top_delayed_per_trigger",
     "stream_train_board_updates",
     "stream_vehicle_sessions",
@@ -46,3 +49,42 @@ def test_stops_and_a_crash_change_nothing(request, side_by_side, tmp_path, rough
         return result.toArrow()
 
     assert_matches_sql(side_by_side(request, run), rough_data, catalog.statement(name))
+
+
+@pytest.mark.parametrize(
+    ("name", "table"), [("raw_capture", "feed_lines"), ("stream_capture_ingest", "capture_lines")]
+)
+def test_a_rerun_takes_new_files_once_however_old(spark, tmp_path, rough_data, name, table):
+    lines, folder = rough_tables()[table], tmp_path / f"{table}.parquet"
+    for number, days_old in enumerate((0, 30)):
+        write_rows(folder / f"{number}.parquet", table, lines[number::2])
+        backdate(folder / f"{number}.parquet", days_old)
+        result = catalog.jobs()[name](spark, str(tmp_path), str(tmp_path / "output"))
+        forget_last_commit(tmp_path / "output")
+    assert_matches_sql(result.toArrow(), rough_data, catalog.statement(name))
+
+
+@pytest.fixture(scope="module")
+def tiny_triggers():
+    """The first part of the growing table fits one trigger, and the whole takes several."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "BYTES_PER_TRIGGER", 35_000)
+        yield
+
+
+@pytest.mark.usefixtures("tiny_triggers")
+@pytest.mark.parametrize("name", [*IN_ARRIVAL_ORDER, "stream_sliding_delay", "stream_run_modes"])
+def test_a_feed_may_outgrow_a_trigger(request, side_by_side, tmp_path, rough_data, name):
+    def run(spark, name):
+        table, output = tmp_path / name / "feed_lines.parquet", tmp_path / name / "output"
+        lines = sorted(rough_tables()["feed_lines"], key=lambda line: line["message_id"])
+        write_rows(table / "first.parquet", "feed_lines", lines[:200])
+        assert files.triggers_for(Folder(spark, table).size()) == 1
+        catalog.jobs()[name](spark, str(table.parent), str(output))
+        # The later files each span the whole rest of the time.
+        write_rows(table / "even.parquet", "feed_lines", lines[200::2])
+        write_rows(table / "odd.parquet", "feed_lines", lines[201::2])
+        assert files.triggers_for(Folder(spark, table).size()) > 2
+        return catalog.jobs()[name](spark, str(table.parent), str(output)).toArrow()
+
+    assert_matches_sql(side_by_side(request, run), rough_data, catalog.statement(name))

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from tardigrid.folders import Folder
 from tardigrid.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, stored
+from tardigrid.sinks import state
 from tardigrid.sinks.tables import BatchLog, SnapshotTable, insert_missing, write_table
 from tests.comparison import assert_rows, rows
 
@@ -70,3 +71,20 @@ def test_snapshots_prune_only_their_own_old_versions(spark, tmp_path):
     assert table.versions() == [0, 2, 3]
     assert rows(table.read()) == [(3,)]
     assert rows(table.read(before=3)) == [(2,)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_changes_lie_over_the_base_until_they_are_folded_in(
+    spark, tmp_path, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(state, "BROADCAST_ROWS", broadcast_rows)
+    schema, expected = "id string, stop int", {str(number): 0 for number in range(3000)} | {None: 0}
+    table = state.VehicleTable(Folder(spark, tmp_path), schema, max_changes=2)
+    table.upsert(spark.createDataFrame(expected.items(), schema), 0)
+    for batch_id, vehicle in ((1, None), (2, "7"), (2, "7"), (3, ""), (4, None), (5, "7")):
+        table.upsert(spark.createDataFrame([(vehicle, batch_id)], schema), batch_id)
+        expected[vehicle] = batch_id
+        assert_rows(table.read(), list(expected.items()))
+    assert dict(rows(table.read(before=5)))["7"] == 2
+    kept = {"base=2", "changes=2", "changes=3", "changes=4", "base=4", "changes=5"}
+    assert {path.name for path in tmp_path.iterdir()} == kept
