@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tardigrid.scratch import iterate, materialize
 
-_HOPS_PER_PASS = 6
+# Every hop reads its predecessor twice. Spark runs that once, but the plan doubles.
+_HOPS_PER_PASS = 3
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -62,27 +63,11 @@ def nearest_goal(links: DataFrame, goals: DataFrame) -> DataFrame:
     Among equally near goals the least wins. This is Bellman-Ford from all goals at once, in which
     only the nodes that improved in the last hop make offers to their neighbours.
     """
-    moves = links.select(F.col("target").alias("node"), "source", F.col("cost").alias("length"))
-    # A free move from every node to itself carries its best offer over to the next hop.
-    everyone = links.select(F.col("source").alias("node")).union(goals.select("node")).distinct()
-    stays = everyone.select("node", F.col("node").alias("source"), F.lit(0).alias("length"))
-    moves = materialize(moves.unionByName(stays))
-    staying = F.col("length") == 0
-
-    def hop(best: DataFrame) -> DataFrame:
-        cost = (F.col("cost") + F.col("length")).alias("cost")
-        offer = F.struct(cost, "goal", (~staying).alias("improved"))
-        return (
-            best.join(moves, "node")
-            .where(staying | F.col("improved"))
-            .groupBy(F.col("source").alias("node"))
-            .agg(F.min(offer).alias("offer"))
-            .select("node", "offer.*")
-        )
+    links = materialize(links.select("source", "target", "cost"))
 
     def several_hops(best: DataFrame) -> DataFrame:
         for _ in range(_HOPS_PER_PASS):
-            best = hop(best)
+            best = relax(best, links)
         return best
 
     start = goals.select(
@@ -93,3 +78,19 @@ def nearest_goal(links: DataFrame, goals: DataFrame) -> DataFrame:
     )
     settled = iterate(start, several_hops, lambda best: best.where("improved").isEmpty())
     return settled.drop("improved")
+
+
+def relax(best: DataFrame, links: DataFrame) -> DataFrame:
+    """One hop: only the ``improved`` nodes meet their links, and their offers join the rest."""
+    frontier = best.where("improved").select(
+        F.col("node").alias("target"), F.col("cost").alias("onward"), "goal"
+    )
+    offers = frontier.join(links, "target").select(
+        F.col("source").alias("node"),
+        (F.col("cost") + F.col("onward")).alias("cost"),
+        "goal",
+        F.lit(True).alias("improved"),
+    )
+    both = best.withColumn("improved", F.lit(False)).unionByName(offers)
+    least = F.min(F.struct("cost", "goal", "improved")).alias("least")
+    return both.groupBy("node").agg(least).select("node", "least.*")

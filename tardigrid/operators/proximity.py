@@ -6,20 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tardigrid.functions.geo import distance_m, earth_centred
+from tardigrid.operators.lookup import Lookup
+from tardigrid.scratch import materialize
+from tardigrid.session import shuffle_partitions
 
 _AXES = ("_x", "_y", "_z")
 
 # Narrower cubes would mean more copies to shuffle, wider ones more distances to work out.
 _CUBE_WIDTH_IN_RADII = 8
 
+# A cube with more points on a side is cut into blocks of about this many.
+BLOCK_SIZE = 128
 
-def close_pairs(points: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
+
+def close_pairs(
+    points: DataFrame, keys: Sequence[str], radius_m: float, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """The keys, ``id_a`` and ``id_b`` of every two points with equal keys within ``radius_m``.
 
     ``points`` has one row per keys and ``id``, with ``lat`` and ``lng``. Space is cut into cubes. A
     point searches its own and, of the others that its radius reaches, those that sort after it: 1.5
     cubes on average. So every close pair meets exactly once, at the poles and the date line too.
+    The pairs of a crowded cube are shared out among tasks.
     """
+    points = materialize(points.select(*keys, "id", "lat", "lng"))
     position = earth_centred(F.col("lat"), F.col("lng"))
     width, reach = _CUBE_WIDTH_IN_RADII * radius_m, 1 / _CUBE_WIDTH_IN_RADII
     placed = points.withColumns({axis: metres / width for axis, metres in zip(_AXES, position)})
@@ -37,11 +47,32 @@ def close_pairs(points: DataFrame, keys: Sequence[str], radius_m: float) -> Data
     cube = F.array(*_AXES)
     apart = distance_m(F.col("lat_a"), F.col("lng_a"), F.col("lat_b"), F.col("lng_b"))
     pair = {"id_a": F.least("id_a", "id_b"), "id_b": F.greatest("id_a", "id_b")}
+    visitors = visitors.where(cube >= F.col("_home")).withColumn("_away", cube != F.col("_home"))
     return (
-        visitors.where(cube >= F.col("_home"))
-        .withColumn("_away", cube != F.col("_home"))
-        .join(residents, [*keys, *_AXES])
+        _join_in_blocks(visitors.drop("_home"), residents, [*keys, *_AXES], block_size)
         .where((F.col("_away") | (F.col("id_a") < F.col("id_b"))) & (apart <= radius_m))
         .withColumns(pair)
         .select(*keys, *pair)
     )
+
+
+def _join_in_blocks(a: DataFrame, b: DataFrame, keys: list[str], block_size: int) -> DataFrame:
+    """An inner join in which each block of one side of a key meets each of the other by itself."""
+    group = F.xxhash64(*keys).alias("_group")
+    sides = a.select(group, F.lit("a").alias("side")).union(b.select(group, F.lit("b")))
+    blocks = [F.ceil(F.count_if(F.col("side") == s) / block_size).alias(f"_n{s}") for s in "ab"]
+    crowds = Lookup(sides.groupBy("_group").agg(*blocks).where("_na * _nb > 1"), ["_group"])
+    cell = [*keys, "_block_a", "_block_b"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_count, other_count = (F.coalesce(f"_n{side}", F.lit(1)) for side in (own, other))
+        return (
+            crowds.join(rows.select("*", group), "left")
+            .withColumn(f"_block_{own}", F.pmod(F.xxhash64(f"id_{own}"), own_count))
+            .withColumn(f"_block_{other}", F.explode(F.sequence(F.lit(0), other_count - 1)))
+            .drop("_group", "_na", "_nb")
+            # With a fixed number, Spark does not merge tasks that read little but write much.
+            .repartition(shuffle_partitions(rows.sparkSession), *cell)
+        )
+
+    return dealt(a, "a", "b").join(dealt(b, "b", "a"), cell)

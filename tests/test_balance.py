@@ -1,25 +1,21 @@
 """No job sends a hot key to one task, and none plans a step that cannot scale.
 
 All jobs run over tables in which one vehicle, one set of copies and one file each hold a third of
-the rows, and one line and one pair of stops even more. They run in a Spark application of their
-own, planned as for large tables, and are judged by its event log.
+the rows, and one line and one pair of stops even more. A crowd of vehicles also stands at one spot.
 """
 
-import json
-import multiprocessing
-from collections import Counter, defaultdict
-from concurrent.futures import ProcessPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tardigrid import catalog
-from tardigrid.sources import captures
+from tests.event_log import Usage, label, observe
 from tests.samples import archive_rows, capture_rows, feed_rows, report, write_tables
-from tests.sessions import job_threads, local_session
 
 THIRD = 12_000
-JOB_PROPERTY = "tardigrid.test.job"
+CROWD = 1_500
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
@@ -36,7 +32,8 @@ def lopsided_tables(folder: Path) -> str:
         for unit in range(THIRD // 100)
         for step in range(100)
     ]
-    reports = sorted(talkative + repeated + others, key=lambda each: each["lastupdate"])
+    crowd = [moving(f"parked{unit}", 0, 0) for unit in range(CROWD)]
+    reports = sorted(talkative + repeated + others + crowd, key=lambda each: each["lastupdate"])
     lines = capture_rows(reports)
     for line in lines[THIRD:]:
         line["file_name"] = f"{line['line_no'] % 20}.json"
@@ -45,59 +42,34 @@ def lopsided_tables(folder: Path) -> str:
     )
 
 
-def run_jobs(names: list[str], data_dir: str, events: Path) -> None:
-    captures.LINES_PER_PART = THIRD // 10
-    spark = local_session(
-        {
-            "spark.eventLog.enabled": "true",
-            "spark.eventLog.dir": str(events),
-            "spark.eventLog.compress": "false",
-            "spark.eventLog.rolling.enabled": "false",
-            "spark.sql.shuffle.partitions": "16",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
-
-    def run(name: str) -> None:
-        spark.sparkContext.setLocalProperty(JOB_PROPERTY, name)
-        result = catalog.jobs()[name](spark.newSession(), data_dir)
-        result.write.format("noop").mode("overwrite").save()
-
-    with job_threads(spark) as threads:
-        list(threads.map(run, names))
-    spark.stop()
+def run_job(data_dir: str, spark: SparkSession, name: str) -> None:
+    label(spark, name)
+    catalog.jobs()[name](spark, data_dir).write.format("noop").mode("overwrite").save()
 
 
 @pytest.fixture(scope="module")
-def observed(request, tmp_path_factory) -> tuple[Counter, dict[str, set[str]]]:
-    """Per job, the most rows that a task got from a shuffle, and the unscalable steps planned."""
+def observed(request, tmp_path_factory) -> dict[str, Usage]:
     selected = [case for case in request.session.items if case.module is request.module]
-    names = [case.callspec.params["name"] for case in selected]
-    data_dir = lopsided_tables(tmp_path_factory.mktemp("lopsided"))
-    events = tmp_path_factory.mktemp("events")
-    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
-        process.submit(run_jobs, names, data_dir, events).result()
-
-    heaviest, steps, plans, stage_jobs = Counter(), defaultdict(set), {}, {}
-    [log] = events.glob("local-*")
-    with log.open() as lines:
-        for event in map(json.loads, lines):
-            if event["Event"].endswith("SQLExecutionStart"):
-                plans[str(event["executionId"])] = event["physicalPlanDescription"]
-            elif event["Event"] == "SparkListenerJobStart":
-                name = event["Properties"][JOB_PROPERTY]
-                plan = plans.get(event["Properties"].get("spark.sql.execution.id"), "")
-                steps[name] |= {step for step in UNSCALABLE if step in plan}
-                stage_jobs |= dict.fromkeys(event["Stage IDs"], name)
-            elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
-                received = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-                heaviest |= Counter({stage_jobs[event["Stage ID"]]: received})
-    return heaviest, dict(steps)
+    names = sorted({case.callspec.params["name"] for case in selected})
+    work = partial(run_job, lopsided_tables(tmp_path_factory.mktemp("lopsided")))
+    return observe(work, names, tmp_path_factory.mktemp("events"))
 
 
 @pytest.mark.parametrize("name", catalog.jobs())
 def test_work_is_spread_over_the_tasks(observed, name):
-    heaviest, steps = observed
-    assert heaviest[name] < THIRD / 2
-    assert steps[name] == set()
+    usage = observed[name]
+    assert max(usage.rows_received) < THIRD / 2
+    assert max(usage.rows_written) < CROWD * (CROWD - 1) / 2 / 4
+    assert not [step for step in UNSCALABLE for plan in usage.plans if step in plan]
+
+
+@pytest.mark.parametrize("name", catalog.jobs())
+def test_only_the_uncut_history_gathers_the_bytes_of_a_key_in_one_task(observed, name):
+    large = [sizes for sizes in observed[name].bytes_received.values() if max(sizes) > 8 * THIRD]
+    assert any(max(sizes) > sum(sizes) / 3 for sizes in large) == (name == "report_history")
+
+
+@pytest.mark.parametrize("name", ["stream_capture_ingest"])
+def test_loading_captures_neither_shuffles_nor_caches_the_lines(observed, name):
+    assert sum(observed[name].rows_received) < THIRD / 10
+    assert not [plan for plan in observed[name].plans if "InMemory" in plan]

@@ -168,7 +168,8 @@ def metres_apart(first: tuple, second: tuple) -> float:
     return 2 * EARTH_RADIUS_M * math.asin(math.dist(unit_vector(*first), unit_vector(*second)) / 2)
 
 
-def test_close_pairs_are_found_once_everywhere_on_earth(spark, dice):
+@pytest.mark.parametrize("block_size", [4, 1000])
+def test_close_pairs_are_found_once_everywhere_on_earth(spark, dice, block_size):
     places = [(38 + dice.random() / 100, -46 + dice.random() / 100) for _ in range(300)]
     places += [(90 - dice.random() / 500, dice.uniform(-180, 180)) for _ in range(40)]
     places += [(dice.random() / 500, side * 179.9998) for side in (1, -1) for _ in range(20)]
@@ -180,7 +181,7 @@ def test_close_pairs_are_found_once_everywhere_on_earth(spark, dice):
         for a, b in itertools.combinations(sorted(points), 2)
         if a[0] == b[0] and metres_apart(a[2:], b[2:]) <= 100
     ]
-    assert_rows(close_pairs(table, ["line"], 100), expected)
+    assert_rows(close_pairs(table, ["line"], 100, block_size), expected)
 
 
 def test_components_span_long_chains_and_hubs(spark, dice):

@@ -6,12 +6,15 @@ import pytest
 
 from tardigrid import catalog
 from tardigrid.operators.filters import active
+from tardigrid.operators.graph import relax
 from tardigrid.plans.ingest import shred_reports_job
 from tardigrid.plans.journeys import hops, stop_headways, stop_track
 from tardigrid.plans.questions import distinct_headings, two_newest_times
 from tardigrid.plans.rhythm import gap_statistics
-from tardigrid.sources.tables import archive, feed_lines, typed_reports
+from tardigrid.scratch import materialize
+from tardigrid.sources.tables import archive, capture_lines, feed_lines, typed_reports
 from tardigrid.sources.wire import feed_reports
+from tardigrid.streaming.windows import sliding_sums
 
 
 @pytest.fixture
@@ -56,11 +59,22 @@ def test_a_line_and_its_time_are_parsed_once_under_any_filter(spark, rough_data,
     assert text.count("from_json(StructField(attributes") == text.count("[0-9]{1,13}") == 1
 
 
-def test_only_a_small_table_is_shuffled_before_parsing(spark, rough_data, tmp_path, plan):
-    assert "Exchange" in plan(feed_lines(spark, rough_data))
-    lines = spark.range(300_000).selectExpr("id as message_id", "sha2(string(id), 256) as value")
-    lines.write.parquet(f"{tmp_path}/feed_lines.parquet", compression="none")
-    assert "Exchange" not in plan(feed_lines(spark, str(tmp_path)))
+@pytest.mark.parametrize("table", [feed_lines, capture_lines])
+def test_raw_lines_are_never_shuffled(spark, rough_data, plan, table):
+    assert "Exchange" not in plan(table(spark, rough_data))
+
+
+def test_panes_and_not_reports_are_copied_into_sliding_windows(spark, plan):
+    reports = spark.createDataFrame([], "lastupdate bigint, lineid int, delay double")
+    steps = re.findall(r"^\(\d+\) (\w+)", plan(sliding_sums(reports)), re.MULTILINE)
+    assert "Expand" not in steps and steps.index("Exchange") < steps.index("Generate")
+
+
+def test_only_the_frontier_is_joined_to_the_links(spark, plan):
+    numbers = spark.range(9)
+    best = numbers.selectExpr("id AS node", "id AS cost", "id AS goal", "id = 0 AS improved")
+    links = numbers.selectExpr("id AS source", "id + 1 AS target", "id AS cost")
+    assert "EqualTo(improved,true)" in plan(relax(materialize(best), links))
 
 
 def test_the_two_newest_times_are_chosen_before_the_shuffle(spark, rough_data, plan):
