@@ -93,20 +93,20 @@ def conflicting_reports(reports: DataFrame) -> DataFrame:
     )
 
 
-def _lags(lines: DataFrame) -> DataFrame:
+def _lags(reports: DataFrame) -> DataFrame:
     """The reports with a vehicle and a time, and how long after that time they arrived."""
-    return attributable(feed_reports(lines, ["id", "lastupdate"])).select(
-        "id", "message_id", "lastupdate", lag_ms().alias("lag_ms")
-    )
+    return attributable(reports).select("id", "message_id", "lastupdate", lag_ms().alias("lag_ms"))
 
 
 def clock_offsets(lines: DataFrame, tolerance_ms: int = RECENT_MS) -> DataFrame:
     """How far each vehicle's clock is behind the receiver's, by the median lag of its reports.
 
     A vehicle with a ``wrong_clock`` is never recent, or pushes all others out of the recent window.
-    Stragglers do not move a median, so they are not taken for a wrong clock.
+    Only active reports count, as the questions see no others. Stragglers do not move a median, so
+    they are not taken for a wrong clock.
     """
-    medians = quantile(count_values(_lags(lines), ["id"], "lag_ms"), ["id"], "lag_ms", MEDIAN)
+    lags = _lags(active(feed_reports(lines, ["id", "isinactive", "lastupdate"])))
+    medians = quantile(count_values(lags, ["id"], "lag_ms"), ["id"], "lag_ms", MEDIAN)
     return medians.select(
         "id",
         F.col("total").alias("report_count"),
@@ -121,7 +121,8 @@ def arrival_lateness(lines: DataFrame, late_after_ms: int = RECENT_MS) -> DataFr
     These are the figures from which to choose a watermark. A report is behind by as much as its
     time is less than the greatest time that its vehicle had delivered before it.
     """
-    chunked = with_equal_ranges(materialize(_lags(lines)), F.col("message_id"), "chunk")
+    lags = materialize(_lags(feed_reports(lines, ["id", "lastupdate"])))
+    chunked = with_equal_ranges(lags, F.col("message_id"), "chunk")
     compared = with_max_before(
         chunked, ["id"], "message_id", F.col("chunk"), F.col("lastupdate"), "seen_time"
     )
