@@ -25,8 +25,8 @@ def describe_gaps(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count, least, lower median, greatest and mean of the ``gap_ms`` between a group's events.
 
     The gaps of a group add up to the time that it spans, so few of them can differ: at most 13,145
-    in a day and 251,000 in a year. That is why one window per group is enough. Null gaps only make
-    the group appear.
+    in a day and 251,000 in a year. Waits with an upper limit are bounded likewise. That is why one
+    window per group is enough. Null gaps only make the group appear.
     """
     gap = F.col("gap_ms")
     weight = F.when(gap.isNotNull(), F.col("weight"))
