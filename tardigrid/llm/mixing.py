@@ -3,8 +3,8 @@
 Every source gets a target in words. Each of its documents is certain to be taken as often as the
 whole source fits into that target. The words that are still missing come from a sample with unequal
 probabilities: a document's rank is its random odds divided by its odds of inclusion, and the lowest
-ranks are taken. The size of the sample is fixed in words, not in documents, so a source misses its
-target by at most half a document.
+ranks are taken until the sample has its fixed size, the one that the probabilities add up to. With
+that size measured in words, a source misses its target by at most half a document.
 
 The plan of a mix has one row per source, and tells from a document alone how often it is taken. So
 texts are never shuffled, and no source is ranked in a single task.
@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tardigrid.functions.values import text_key
 from tardigrid.llm.corpus import SPACES, doc_id, documents, text_hash, whole_text
 from tardigrid.operators.lookup import Lookup
 from tardigrid.operators.ordered import with_sum_before
@@ -25,6 +26,10 @@ from tardigrid.session import shuffle_partitions
 _SOURCE = "source_key"
 
 
+def _source() -> Column:
+    return F.col("source").cast("string")
+
+
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Column:
     """Weights by the name of the source."""
     matches = [F.when(F.col("source").eqNullSafe(name), weight) for name, weight in weights.items()]
@@ -43,8 +48,9 @@ class Mix:
     ``weight`` is a column over the table of sources, which has ``source`` and ``source_size``. No
     source gives more than ``max_epochs`` times its size; what it cannot give goes to the others by
     weight. Probabilities of inclusion are proportional to a document's size to the power of
-    ``size_exponent``, as far as they stay within 1. Random odds are drawn from ``seed``, the id and
-    the text, so reruns agree whatever the partitioning.
+    ``size_exponent``, as far as they stay within 1. With ``fix_documents`` a sample has a fixed
+    number of documents instead of words, and meets its target only on average. Random odds are
+    drawn from ``seed``, the id and the text, so reruns agree whatever the partitioning.
 
     A null source is a source. One whose weight is null or not positive gives nothing. A null or
     blank text has size 0, and gets its source's whole copies only. Rows that agree in source, id
@@ -58,10 +64,12 @@ class Mix:
         total_share: float = 1.0,
         max_epochs: float = 2.0,
         size_exponent: float = 0.5,
+        fix_documents: bool = False,
         seed: int = 0,
     ):
+        self._unit = F.lit(1) if fix_documents else F.col("size")
         self._docs, self._size_exponent, self._seed = docs, size_exponent, seed
-        self._sizes = materialize(docs.select(doc_id(), "source", *self._measures()))
+        self._sizes = materialize(docs.select(doc_id(), _source(), *self._measures()))
         bars = materialize(self._sizes.groupBy(_SOURCE, "source", "size").count())
         targets = Lookup(_targets(bars, weight, total_share, max_epochs), [_SOURCE])
         scaled = Lookup(targets.table.join(self._scales(bars, targets), _SOURCE, "left"), [_SOURCE])
@@ -87,7 +95,7 @@ class Mix:
         return planned.select("row", repeats).select("row.*")
 
     def _measures(self) -> list[Column]:
-        key = F.coalesce(F.unhex(F.sha2(F.col("source").cast("string"), 256)), F.lit(b""))
+        key = text_key(_source())
         size = F.regexp_count(whole_text(), F.lit(f"[^{SPACES}]+")).cast("bigint")
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(self._seed), doc_id(), text_hash()), 12)
         return [key.alias(_SOURCE), size.alias("size"), ((bits + 0.5) / 2**52).alias("draw")]
@@ -107,17 +115,21 @@ class Mix:
         return F.col("whole_copies") + F.when(self._rank() <= F.col("cutoff"), 1).otherwise(0)
 
     def _scales(self, bars: DataFrame, targets: Lookup) -> DataFrame:
-        """Per source, the factor on importance at which the missing words are expected.
+        """Per source, the factor on importance that expects the missing words, and the ``quota``.
 
         The window runs over distinct sizes, of which ``n`` words can make only ``sqrt(2 n)``.
         """
         words = F.col("count") * F.col("size")
-        sized = targets.join(bars.where("size > 0"))
         scale = _water_level([_SOURCE], F.col("missing"), words, words * self._importance())
-        return sized.select(_SOURCE, scale.alias("scale")).distinct()
+        return (
+            targets.join(bars.where("size > 0"))
+            .withColumn("scale", scale)
+            .groupBy(_SOURCE, "scale")
+            .agg(F.sum(F.col("count") * self._inclusion() * self._unit).alias("quota"))
+        )
 
     def _cutoffs(self, scaled: Lookup) -> DataFrame:
-        """Per source, the last rank of the lowest ranks whose words come nearest to those missing.
+        """Per source, the rank up to which the sample comes nearest to its quota.
 
         The logarithm of a rank is logistic, so a chunk of this width has at most one task's share.
         """
@@ -125,13 +137,13 @@ class Mix:
             scaled.join(self._sizes)
             .withColumn("rank", self._rank())
             .where(F.col("rank").isNotNull())
-            .groupBy(_SOURCE, "missing", "rank")
-            .agg(F.sum("size").alias("words"))
+            .groupBy(_SOURCE, "quota", "rank")
+            .agg(F.sum(self._unit).alias("units"))
         )
         chunk = F.floor(F.log("rank") * shuffle_partitions(ranks.sparkSession) / 4)
         return (
-            with_sum_before(ranks, [_SOURCE], "rank", chunk, F.col("words"), "before")
-            .where("before + words / 2 <= missing")
+            with_sum_before(ranks, [_SOURCE], "rank", chunk, F.col("units"), "before")
+            .where("before + units / 2 <= quota")
             .groupBy(_SOURCE)
             .agg(F.max("rank").alias("cutoff"))
         )

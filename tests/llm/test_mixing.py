@@ -60,6 +60,12 @@ def test_documents_are_taken_as_often_as_their_unequal_probabilities_say(three_s
         assert share == pytest.approx(wanted, abs=0.025)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_a_sample_can_be_fixed_at_the_expected_number_of_documents(three_sizes, seed):
+    mix = Mix(three_sizes, F.lit(1), 20_800 / 34_000, fix_documents=True, seed=seed)
+    assert mix.documents().count() == 10 + 1800 + 600
+
+
 def test_the_seed_decides_the_sample_and_the_partitioning_does_not(three_sizes):
     def sample(docs, seed):
         return rows(Mix(docs, F.lit(1), 0.4, seed=seed).documents().select("doc_id"))
