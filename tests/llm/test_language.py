@@ -83,7 +83,7 @@ def test_a_text_does_not_vouch_for_itself(spark, model):
 def test_a_page_gives_its_visible_text_its_declaration_and_its_host(spark):
     meta = '<meta content="fr" http-equiv=Content-Language>'
     web_pages = [
-        (1, "https://ann@Www.site.test:80/a?b", '<HTML xml:lang="de-AT"><nav>x</nav>Tag&nbsp;<b>so'),
+        (1, "https://ann@Www.site.test:80/a", '<HTML xml:lang="de-AT"><nav>x</nav>Tag&nbsp;<b>so'),
         (2, "no address", f'{meta}<script>"</p>"</script><!-- <p>x -->oui'),
         (3, None, None),
     ]

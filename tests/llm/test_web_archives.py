@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from tardigrid.llm.__main__ import main
 from tardigrid.llm.arc import read_arc
 from tardigrid.llm.warc import digest, from_arc, read_warc
 from tardigrid.llm.web_archives import convert_archives, read_archives
@@ -30,7 +31,8 @@ def converted(*parts: bytes, origin: str = "old.arc") -> list:
 
 
 def paths(spark, *files):
-    return spark.createDataFrame([(file and str(file), 1) for file in files], "path string, url int")
+    named = [(file and str(file), 1) for file in files]
+    return spark.createDataFrame(named, "path string, position int")
 
 
 def test_a_capture_gets_the_equivalent_fields():
@@ -109,8 +111,8 @@ def test_large_payloads_are_stored_once_across_files(spark, tmp_path, by_date, o
     plain.write_bytes(b"".join([version_block(1), *old]))
     empty.touch()
 
-    sources, order = paths(spark, plain, packed, plain, None, empty), None if by_date else F.col("url")
-    files = convert_archives(sources, str(tmp_path / "out"), order)
+    sources = paths(spark, plain, packed, plain, None, empty)
+    files = convert_archives(sources, str(tmp_path / "out"), None if by_date else F.col("url"))
     assert files.count() == 2
     records = {row.url: row for row in read_archives(files).where("url IS NOT NULL").collect()}
     first = records[original].record_id
@@ -122,6 +124,17 @@ def test_large_payloads_are_stored_once_across_files(spark, tmp_path, by_date, o
     assert {row.http_head for row in records.values()} == {HEAD.decode()}
 
 
+def test_the_command_converts_the_archives_of_a_folder(spark, tmp_path):
+    crawl, files, listing = (tmp_path / name for name in ("crawl", "files", "listing"))
+    crawl.mkdir()
+    (crawl / "a.arc.gz").write_bytes(gzip.compress(version_block(1) + record("a", HEAD)))
+    (crawl / "notes.txt").write_text("not an archive")
+    main(["convert-crawl", "--data", str(crawl), "--files", str(files), "--output", str(listing)])
+    [file] = files.iterdir()
+    assert len(list(read_warc(gzip.open(file)))) == 2
+    assert rows(spark.read.parquet(str(listing))) == [(f"file:{file}",)]
+
+
 def test_no_files_give_no_records(spark, tmp_path):
     assert_rows(read_archives(convert_archives(paths(spark), str(tmp_path))), [])
 
