@@ -7,6 +7,8 @@ stage. All stages but the last return the columns that they were given, whatever
 A null text counts as empty, ids and sources may be null, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tardigrid.llm.mixing import standard_mix
 from tardigrid.llm.simhash import drop_near_duplicates
 from tardigrid.llm.trigram_model import fit_trigram_model
 from tardigrid.scratch import materialize
+from tardigrid.session import build_session
+from tardigrid.sinks.tables import write_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="holds documents.parquet")
+    parser.add_argument("--output", required=True, metavar="PATH", help="a new table of token ids")
+    arguments = parser.parse_args()
+    write_table(run(build_session("tardigrid corpus pipeline"), arguments.data), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
