@@ -44,6 +44,11 @@ def pack(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def to_bytes(values: pa.Array) -> list[bytes]:
+    """Texts as their UTF-8, without decoding them first."""
+    return values.cast(pa.large_binary()).to_pylist()
+
+
 def to_matrix(lists: pa.Array) -> np.ndarray:
     """One or more equally long lists of numbers as the rows of a matrix."""
     return lists.flatten().to_numpy().reshape(len(lists), -1)

@@ -20,9 +20,9 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardigrid.llm.arrays import TOKEN_ID, pack, unpack
+from tardigrid.llm.arrays import TOKEN_ID, pack, to_bytes, unpack
 from tardigrid.llm.corpus import doc_id, documents, texts, vocabulary_file
-from tardigrid.llm.pieces import SPLIT_PATTERN, PieceCache
+from tardigrid.llm.pieces import SPLIT_PATTERN, PieceCache, encode_each
 from tardigrid.llm.tasks import Columns, derive
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -84,12 +84,13 @@ class BytePairCodec:
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
         self._queue = RankQueue(len(self._tokens))
         self._pattern = regex.compile(pattern)
-        self._pieces = PieceCache(self.encode_text)
+        self._pieces = PieceCache(self.encode_text, np.diff(unpack(self._tokens)[1]))
 
     def encode(self, values: pa.Array) -> pa.Array:
         """The ids of each text."""
-        uncut = np.full(len(values), self._pattern.pattern != SPLIT_PATTERN)
-        return pack(*self._pieces.encode(values, uncut))
+        if self._pattern.pattern != SPLIT_PATTERN:
+            return encode_each(self.encode_text, to_bytes(values))
+        return pack(*self._pieces.encode(values))
 
     def decode(self, values: pa.Array) -> pa.Array:
         """The bytes that each run of ids stands for. An unknown id is an error."""

@@ -1,15 +1,17 @@
 """Encoding each word once, however often it occurs.
 
 Under :data:`SPLIT_PATTERN` no match runs on from a letter into anything else, and no match looks
-back. A text can therefore be cut wherever a word ends, and its pieces be encoded one by one.
+back. A text can therefore be cut wherever a letter meets an ASCII character that is none, and its
+pieces be encoded apart. For the same reason, pieces may be strung together to encode many at once.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-from tardigrid.llm.arrays import TOKEN_ID, pack, unpack
+from tardigrid.llm.arrays import TOKEN_ID, offsets_of, pack, unpack
 
 # The usual pre-tokens of byte-level BPE: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -18,6 +20,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _CACHED_PIECES = 1_200_000
 _CACHED_PIECE_BYTES = 32
 
+_PIECES_PER_CALL = 32
+
 
 def _letter_endings() -> np.ndarray:
     """For two bytes in a row, whether they end a letter whose UTF-8 has one or two bytes."""
@@ -29,38 +33,76 @@ def _letter_endings() -> np.ndarray:
 
 
 _ENDS_LETTER = _letter_endings()
-_IS_ASCII_SIGN = np.array([code < 128 and not chr(code).isalpha() for code in range(256)])
+_IS_ASCII_SIGN = bytes(code < 128 and not chr(code).isalpha() for code in range(256))
 
 
-class PieceCache:
-    """Applies an encoder to the distinct pieces of texts, and remembers the results."""
+def _are_signs(content: np.ndarray) -> np.ndarray:
+    return np.frombuffer(content.tobytes().translate(_IS_ASCII_SIGN), bool)
 
-    def __init__(self, encode: Callable[[str], Sequence[int]], capacity: int = _CACHED_PIECES):
-        self._encode = encode
-        self._capacity = capacity
+
+class PieceCache:
+    """Applies an encoder to the distinct pieces of texts, and remembers the results.
+
+    ``token_bytes`` holds, by id, how many bytes of text a token stands for.
+    """
+
+    def __init__(
+        self,
+        encode: Callable[[str], Sequence[int]],
+        token_bytes: np.ndarray,
+        capacity: int = _CACHED_PIECES,
+    ):
+        self._encode, self._token_bytes, self._capacity = encode, token_bytes, capacity
         self._known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: pa.Array, uncut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts and their offsets. Texts marked in ``uncut`` are encoded whole."""
+    def encode(self, texts: pa.Array, uncut: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and their offsets. The texts numbered in ``uncut`` stay whole."""
         content, offsets = unpack(texts)
-        signs = np.flatnonzero(_IS_ASCII_SIGN[content[2:]]) + 2
+        signs = np.flatnonzero(_are_signs(content[2:])) + 2
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[signs] = _ENDS_LETTER[content[signs - 2], content[signs - 1]]
-        for start, end in zip(offsets[:-1][uncut], offsets[1:][uncut]):
-            is_cut[start:end] = False
+        for number in uncut:
+            is_cut[offsets[number] : offsets[number + 1]] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
         pieces = pack(content, cuts).dictionary_encode()
-        distinct, recall = pieces.dictionary.to_numpy(zero_copy_only=False), self._known.get
-        encoded = pa.array([recall(piece) or self._learn(piece) for piece in distinct], pa.binary())
-        ids, piece_offsets = unpack(encoded.take(pieces.indices), TOKEN_ID)
+        ids, piece_offsets = unpack(self._recall(pieces.dictionary).take(pieces.indices), TOKEN_ID)
         return ids, piece_offsets[np.searchsorted(cuts, offsets)]
 
-    def _learn(self, piece: bytes) -> bytes:
-        ids = np.array(self._encode(piece.decode()), TOKEN_ID).tobytes()
-        if len(piece) <= _CACHED_PIECE_BYTES:
-            if len(self._known) >= self._capacity:
-                self._known.clear()
-            self._known[piece] = ids
-        return ids
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of each piece. Those not known yet are encoded, and short ones kept."""
+        pieces = distinct.to_numpy(zero_copy_only=False)
+        encoded = np.fromiter(map(self._known.get, pieces), object, len(pieces))
+        is_new = np.equal(encoded, None)
+
+        content, offsets = unpack(distinct)
+        starts, ends = offsets[:-1], offsets[1:]
+        ends_word = _ENDS_LETTER[content[np.maximum(ends - 2, starts)], content[ends - 1]]
+        is_word = _are_signs(content[starts]) & ends_word
+        encoded[is_new & is_word] = self._encode_together(pieces[is_new & is_word])
+        encoded[is_new & ~is_word] = encode_each(self._encode, pieces[is_new & ~is_word])
+
+        kept = np.flatnonzero(is_new & (ends - starts <= _CACHED_PIECE_BYTES))[: self._capacity]
+        if len(self._known) + len(kept) > self._capacity:
+            self._known.clear()
+        self._known.update(zip(pieces[kept], encoded[kept]))
+        return pa.array(encoded, pa.large_binary())
+
+    def _encode_together(self, words: np.ndarray) -> pa.Array:
+        """A call costs more than a word, so words share one. The lengths of tokens part them."""
+        starts = range(0, len(words), _PIECES_PER_CALL)
+        runs = (b"".join(words[start : start + _PIECES_PER_CALL]).decode() for start in starts)
+        ids = np.fromiter(chain.from_iterable(map(self._encode, runs)), TOKEN_ID)
+        token_ends = offsets_of(self._token_bytes[ids])
+        word_ends = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
+        if not np.isin(word_ends, token_ends).all():
+            # Two words happened to spell a special token between them.
+            return encode_each(self._encode, words)
+        return pack(ids, np.searchsorted(token_ends, word_ends))
+
+
+def encode_each(encode: Callable[[str], Sequence[int]], texts: Sequence[bytes]) -> pa.Array:
+    """The packed ids of each text, from one call of the encoder per text."""
+    encoded = [np.array(encode(text.decode()), TOKEN_ID).tobytes() for text in texts]
+    return pa.array(encoded, pa.large_binary())

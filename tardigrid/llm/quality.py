@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardigrid.llm.arrays import to_matrix
+from tardigrid.llm.arrays import to_bytes, to_matrix
 from tardigrid.llm.corpus import doc_id, documents, is_held_out, labels, texts
 from tardigrid.llm.tasks import Columns, derive, map_partitions
 from tardigrid.llm.text_statistics import NAMES, text_statistics
@@ -78,8 +78,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     """
 
     def compute(values: pa.Array) -> Columns:
-        encoded = values.cast(pa.large_binary()).to_pylist()
-        return {"statistics": [text_statistics(text) for text in encoded]}
+        return {"statistics": [text_statistics(text) for text in to_bytes(values)]}
 
     return materialize(derive(texts(docs), ["text"], compute, "statistics array<double>"))
 

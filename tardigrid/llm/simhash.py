@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardigrid.llm.arrays import ranges, slices_within
+from tardigrid.llm.arrays import ranges, slices_within, to_bytes
 from tardigrid.llm.corpus import documents, drop_documents, text_hash, texts
 from tardigrid.llm.tasks import Columns, derive, map_partitions, whole_groups
 from tardigrid.operators.graph import connected_components
@@ -63,8 +63,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         raise ValueError("a shingle needs at least one word")
 
     def compute(values: pa.Array) -> Columns:
-        encoded = values.cast(pa.large_binary()).to_pylist()
-        return {"fingerprint": [fingerprint(text, shingle_words) for text in encoded]}
+        return {"fingerprint": [fingerprint(text, shingle_words) for text in to_bytes(values)]}
 
     return derive(texts(docs, text_hash()), ["text"], compute, "fingerprint bigint")
 

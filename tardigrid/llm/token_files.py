@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tardigrid.llm import vbyte
-from tardigrid.llm.arrays import TOKEN_ID, offsets_of, pack, ranges, unpack
+from tardigrid.llm.arrays import TOKEN_ID, offsets_of, pack, ranges, to_bytes, unpack
 from tardigrid.llm.corpus import doc_id, documents, texts, vocabulary_file
 from tardigrid.llm.files import empty_folder, list_files, open_file, publish
-from tardigrid.llm.pieces import PieceCache
+from tardigrid.llm.pieces import PieceCache, encode_each
 from tardigrid.llm.tasks import Columns, derive, map_partitions
 from tardigrid.operators.ordered import with_equal_ranges
 from tardigrid.scratch import output_path, stored
@@ -54,9 +54,9 @@ class _TextEncoder:
     """A tokenizer of the ``tokenizers`` library that sees each word once, where that is safe."""
 
     def __init__(self, definition: str):
-        tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        self._tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         splitter = settings["pre_tokenizer"] or {}
         self._splits_at_words = (
             settings["normalizer"] is None
@@ -65,14 +65,21 @@ class _TextEncoder:
             and not splitter["add_prefix_space"]
         )
         self._added = "|".join(re.escape(token["content"]) for token in settings["added_tokens"])
-        self._pieces = PieceCache(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+        # A byte-level vocabulary spells every byte as one character.
+        lengths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        token_bytes = np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
+        self._pieces = PieceCache(self._encode_text, token_bytes)
 
     def encode(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        uncut = np.full(len(values), not self._splits_at_words)
-        if self._added:
-            uncut |= pc.match_substring_regex(values, self._added).to_numpy(zero_copy_only=False)
+        """The ids of all texts and their offsets. A text that holds an added token stays whole."""
+        if not self._splits_at_words:
+            return unpack(encode_each(self._encode_text, to_bytes(values)), TOKEN_ID)
+        uncut = np.flatnonzero(pc.match_substring_regex(values, self._added)) if self._added else ()
         return self._pieces.encode(values, uncut)
 
+    def _encode_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
 
 @lru_cache(maxsize=1)
 def _text_encoder(definition: str) -> _TextEncoder:

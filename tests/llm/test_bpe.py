@@ -92,8 +92,9 @@ def test_a_merge_may_open_up_a_lower_rank(seed):
 
 
 def test_a_full_cache_changes_no_result():
-    cache = PieceCache(lambda piece: list(piece.encode()), capacity=2)
-    ids, offsets = cache.encode(pa.array(["one two three two", "", "one"]), np.zeros(3, bool))
+    cache = PieceCache(lambda piece: list(piece.encode()), np.ones(256, int), capacity=2)
+    cache.encode(pa.array(["one four"]))
+    ids, offsets = cache.encode(pa.array(["one two three two", "", "one"]))
     assert (bytes(ids.tolist()), offsets.tolist()) == (b"one two three twoone", [0, 17, 17, 20])
 
 

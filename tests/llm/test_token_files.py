@@ -15,6 +15,7 @@ from tests.comparison import assert_rows, rows
 from tests.llm.samples import corpus, odd_rows, read_rows
 
 ENCODED = "doc_id bigint, ids binary"
+BYTE_BORDERS = [256**length + step for length in (1, 2, 3) for step in (-1, 0)]
 
 
 def packed(ids) -> bytes:
@@ -26,7 +27,7 @@ def test_lengths_go_into_the_control_byte_and_values_into_the_data():
     assert (control.tolist(), data.tolist()) == ([0b11_10_01_00], list(range(1, 11)))
 
 
-@given(st.lists(st.sampled_from([0, 255, 256, 2**16, 2**24 - 1, 2**24]) | st.integers(0, 2**32 - 1)))
+@given(st.lists(st.sampled_from(BYTE_BORDERS) | st.integers(0, 2**32 - 1)))
 def test_any_values_survive_the_coding(values):
     control, data = vbyte.encode(np.array(values * 4))
     assert vbyte.DATA_BYTES[control].sum() == len(data)
@@ -43,6 +44,13 @@ def test_odd_rows_get_the_ids_of_their_whole_texts(spark, name):
     assert_rows(token_files.tokenize(corpus(spark, odd_rows()), vocabulary_file(name), 7), expected)
 
 
+def test_words_of_different_texts_never_spell_a_special_token(spark):
+    file = vocabulary_file(token_files.TOKENIZER_FILE)
+    documents = [(1, "<|endoftext"), (1, "|>next")]
+    expected = [(1, packed([*Tokenizer.from_file(file).encode(t).ids, 0])) for _, t in documents]
+    assert_rows(token_files.tokenize(corpus(spark, documents), file), expected)
+
+
 def test_files_hold_all_rows_in_order_of_id(spark, tmp_path):
     dice = np.random.default_rng(3)
     ordered = [(None, [4]), (None, [4, 5]), (-(2**63), []), (5, [1]), (5, [1]), (5, [2, 2])]
