@@ -1,26 +1,33 @@
 """Encoding each word once, however often it occurs.
 
-Under :data:`SPLIT_PATTERN` no match runs on from a letter into anything else, and no match looks
-back. A text can therefore be cut wherever a letter meets an ASCII character that is none, and its
-pieces be encoded apart. For the same reason, pieces may be strung together to encode many at once.
+Under :data:`SPLIT_PATTERN` no match runs on from a letter into anything else, or from a visible
+character into white space, and no match looks back. A text can therefore be cut at such places, and
+its pieces be encoded apart. For the same reason, words may be strung together and encoded at once.
 """
 
-from collections.abc import Callable, Sequence
-from itertools import chain
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from tardigrid.llm.arrays import TOKEN_ID, offsets_of, pack, unpack
+from tardigrid.llm.arrays import TOKEN_ID, offsets_of, pack, ranges, to_bytes, unpack
 
 # The usual pre-tokens of byte-level BPE: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Together these keep the cache of a worker below about 300 MB, and usually at half of that.
-_CACHED_PIECES = 1_200_000
-_CACHED_PIECE_BYTES = 32
+# A cache is emptied when it holds this many ids, at which it takes some 150 MB.
+_CACHED_IDS = 2**23
+_SLOT_BITS = 23
 
-_PIECES_PER_CALL = 32
+# A piece shorter than this is its own key, filled up with a byte that UTF-8 never uses.
+_KEY_BYTES = 24
+_FILLING = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
+_MULTIPLIERS = np.random.default_rng(0).integers(2**64, size=_KEY_BYTES // 8, dtype=np.uint64) | 1
+
+# As many keys as fit the processor's cache.
+_KEYS_AT_ONCE = 8192
 
 
 def _letter_endings() -> np.ndarray:
@@ -40,66 +47,146 @@ def _are_signs(content: np.ndarray) -> np.ndarray:
     return np.frombuffer(content.tobytes().translate(_IS_ASCII_SIGN), bool)
 
 
+def _safe_cuts(content: np.ndarray) -> np.ndarray:
+    """Before which bytes a match is sure to end. Only ASCII bytes are considered."""
+    signs = np.flatnonzero(_are_signs(content[2:]))
+    first, second, sign = (content[skip:].take(signs) for skip in range(3))
+    after_letter = _ENDS_LETTER.take(first.astype(np.uint16) << 8 | second)
+    before_space = ((sign == ord(" ")) | (sign == ord("\n"))) & (second > ord(" ")) & (second < 127)
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[2:][signs] = after_letter | before_space
+    return is_cut
+
+
+def _keys(pieces: pa.Array) -> Iterator[np.ndarray]:
+    """The keys of the pieces as rows of 64-bit integers, a block at a time."""
+    content, offsets = unpack(pieces)
+    padded = np.pad(content, (0, _KEY_BYTES))
+    windows = np.ndarray(len(content) + 1, f"V{_KEY_BYTES}", padded, strides=1)
+    for start in range(0, len(pieces) + 1, _KEYS_AT_ONCE):
+        borders = offsets[start : start + _KEYS_AT_ONCE + 1]
+        filling = _FILLING.take(np.diff(borders), axis=0, mode="clip")
+        yield windows[borders[:-1]].view(np.uint64).reshape(filling.shape) | filling
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return ((keys ^ keys >> 32) @ _MULTIPLIERS >> 64 - _SLOT_BITS).view(np.int64)
+
+
+def _extended(items: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
+    """Put ``more`` behind the ``used`` items, in an array of twice the size if room runs out."""
+    if used + len(more) > len(items):
+        old, items = items, np.empty((2 * (used + len(more)), *items.shape[1:]), items.dtype)
+        items[:used] = old[:used]
+    items[used : used + len(more)] = more
+    return items
+
+
+class _PieceTable:
+    """A hash table from pieces to their ids, in arrays, so that no Python runs per piece.
+
+    A slot points to the last entry that hashed to it, so a collision merely forgets a piece. Long
+    pieces get an entry but no slot. Entry 0 is the empty piece, and also stands for an unknown one.
+    """
+
+    def __init__(self):
+        self._slots = np.zeros(2**_SLOT_BITS, np.int32)
+        self._keys, self._offsets = _FILLING[:1].copy(), np.zeros(2, np.int64)
+        self._ids = np.zeros(0, TOKEN_ID)
+        self._entry_count, self.id_count = 1, 0
+
+    def find(self, pieces: pa.Array) -> np.ndarray:
+        found = []
+        for keys in _keys(pieces):
+            entries = self._slots.take(_slots(keys))
+            differences = self._keys.take(entries, axis=0) ^ keys
+            found.append(entries * (reduce(np.bitwise_or, differences.T) == 0))
+        return np.concatenate(found)
+
+    def add(self, pieces: pa.Array, encoded: pa.Array) -> np.ndarray:
+        """Store the packed ids of the pieces, and give their entries."""
+        keys, (ids, offsets) = np.concatenate([*_keys(pieces)]), unpack(encoded, TOKEN_ID)
+        entries = self._entry_count + np.arange(len(pieces))
+        self._keys = _extended(self._keys, self._entry_count, keys)
+        self._offsets = _extended(self._offsets, self._entry_count, self.id_count + offsets)
+        self._ids = _extended(self._ids, self.id_count, ids)
+        self._entry_count += len(pieces)
+        self.id_count += len(ids)
+        is_short = np.diff(unpack(pieces)[1]) < _KEY_BYTES
+        self._slots[_slots(keys)[is_short]] = entries[is_short]
+        return entries
+
+    def ids_of(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the entries, one after the other, and how many each has."""
+        ids, counts = [], []
+        for block in np.split(entries, range(_KEYS_AT_ONCE, len(entries), _KEYS_AT_ONCE)):
+            starts = self._offsets.take(block)
+            counts.append(self._offsets[1:].take(block) - starts)
+            ids.append(self._ids.take(ranges(starts, counts[-1])))
+        return np.concatenate(ids), np.concatenate(counts)
+
+
 class PieceCache:
     """Applies an encoder to the distinct pieces of texts, and remembers the results.
 
-    ``token_bytes`` holds, by id, how many bytes of text a token stands for.
+    ``token_bytes`` holds, by id, how many bytes of text a token stands for. The encoder gets
+    ``per_call`` words at a time.
     """
 
     def __init__(
         self,
         encode: Callable[[str], Sequence[int]],
         token_bytes: np.ndarray,
-        capacity: int = _CACHED_PIECES,
+        per_call: int = 32,
+        capacity: int = _CACHED_IDS,
     ):
-        self._encode, self._token_bytes, self._capacity = encode, token_bytes, capacity
-        self._known: dict[bytes, bytes] = {}
+        self._encode, self._token_bytes = encode, token_bytes
+        self._per_call, self._capacity = per_call, capacity
+        self._known = _PieceTable()
 
     def encode(self, texts: pa.Array, uncut: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets. The texts numbered in ``uncut`` stay whole."""
         content, offsets = unpack(texts)
-        signs = np.flatnonzero(_are_signs(content[2:])) + 2
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[signs] = _ENDS_LETTER[content[signs - 2], content[signs - 1]]
+        is_cut = _safe_cuts(content)
         for number in uncut:
             is_cut[offsets[number] : offsets[number + 1]] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
-        pieces = pack(content, cuts).dictionary_encode()
-        ids, piece_offsets = unpack(self._recall(pieces.dictionary).take(pieces.indices), TOKEN_ID)
-        return ids, piece_offsets[np.searchsorted(cuts, offsets)]
-
-    def _recall(self, distinct: pa.Array) -> pa.Array:
-        """The packed ids of each piece. Those not known yet are encoded, and short ones kept."""
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, pieces), object, len(pieces))
-        is_new = np.equal(encoded, None)
-
-        content, offsets = unpack(distinct)
+        if self._known.id_count > self._capacity:
+            self._known = _PieceTable()
+        pieces = pack(content, cuts)
+        entries = self._known.find(pieces)
+        unknown = np.flatnonzero(entries == 0)
+        new = pieces.take(unknown).dictionary_encode()
+        entries[unknown] = self._learn(new.dictionary)[new.indices.to_numpy()]
+        ids, counts = self._known.ids_of(entries)
+        return ids, offsets_of(counts)[np.searchsorted(cuts, offsets)]
+
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
+        """Encode and store pieces. A *word* is one with a place to cut at both of its ends."""
+        content, offsets = unpack(pieces)
         starts, ends = offsets[:-1], offsets[1:]
-        ends_word = _ENDS_LETTER[content[np.maximum(ends - 2, starts)], content[ends - 1]]
-        is_word = _are_signs(content[starts]) & ends_word
-        encoded[is_new & is_word] = self._encode_together(pieces[is_new & is_word])
-        encoded[is_new & ~is_word] = encode_each(self._encode, pieces[is_new & ~is_word])
-
-        kept = np.flatnonzero(is_new & (ends - starts <= _CACHED_PIECE_BYTES))[: self._capacity]
-        if len(self._known) + len(kept) > self._capacity:
-            self._known.clear()
-        self._known.update(zip(pieces[kept], encoded[kept]))
-        return pa.array(encoded, pa.large_binary())
-
-    def _encode_together(self, words: np.ndarray) -> pa.Array:
+        ends_letter = _ENDS_LETTER[content[np.maximum(ends - 2, starts)], content[ends - 1]]
+        is_word = _are_signs(content[starts]) & ends_letter
+        words, others = pieces.filter(is_word), pieces.filter(~is_word)
+        entries = np.empty(len(pieces), np.int64)
+        entries[is_word] = self._known.add(words, self._encode_together(words))
+        entries[~is_word] = self._known.add(others, encode_each(self._encode, to_bytes(others)))
+        return entries
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
         """A call costs more than a word, so words share one. The lengths of tokens part them."""
-        starts = range(0, len(words), _PIECES_PER_CALL)
-        runs = (b"".join(words[start : start + _PIECES_PER_CALL]).decode() for start in starts)
+        content, word_ends = unpack(words)
+        borders = [*word_ends[: -1 : self._per_call], len(content)]
+        runs = (content[start:end].tobytes().decode() for start, end in pairwise(borders))
         ids = np.fromiter(chain.from_iterable(map(self._encode, runs)), TOKEN_ID)
         token_ends = offsets_of(self._token_bytes[ids])
-        word_ends = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
-        if not np.isin(word_ends, token_ends).all():
+        offsets = np.searchsorted(token_ends, word_ends)
+        if not np.array_equal(token_ends.take(offsets, mode="clip"), word_ends):
             # Two words happened to spell a special token between them.
-            return encode_each(self._encode, words)
-        return pack(ids, np.searchsorted(token_ends, word_ends))
+            return encode_each(self._encode, to_bytes(words))
+        return pack(ids, offsets)
 
 
 def encode_each(encode: Callable[[str], Sequence[int]], texts: Sequence[bytes]) -> pa.Array:

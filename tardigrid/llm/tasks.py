@@ -32,14 +32,20 @@ def map_partitions(
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str | StructType,
 ) -> DataFrame:
-    """The rows that ``work`` yields for each partition, which it gets as non-empty slices."""
+    """The rows that ``work`` yields for each partition, which it gets as non-empty slices.
+
+    Columns of the schema that it leaves out are null.
+    """
     _ship_package(rows.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(_sliced(batches)):
-            yield pa.RecordBatch.from_pydict(columns, layout)
+            count = len(next(iter(columns.values())))
+            absent = (field for field in layout if field.name not in columns)
+            nulls = {field.name: pa.nulls(count, field.type) for field in absent}
+            yield pa.RecordBatch.from_pydict({**columns, **nulls}, layout)
 
     return rows.mapInArrow(run, fields)
 

@@ -16,7 +16,7 @@ import math
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
@@ -45,6 +45,7 @@ TOKENS_PER_FILE = 2**26
 # Every task gets the table of ranks, which this limit keeps within 16 MB.
 MAX_VOCABULARY = 2**22
 
+_QUICK_ZSTD = {"compression": "zstd", "parquet.compression.codec.zstd.level": "2"}
 _MAGIC = b"TGIDS1\r\n"
 _FILE_HEADER = struct.Struct("<8sQQ")
 _BLOCK_HEADER = struct.Struct("<QQI")
@@ -87,35 +88,64 @@ def _text_encoder(definition: str) -> _TextEncoder:
     return _TextEncoder(definition)
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
-    """``doc_id`` and the ``ids`` of its whole text, as unsigned 32-bit integers, then ``end_id``.
+def tokenize_to_files(
+    docs: DataFrame,
+    tokenizer_file: str,
+    folder: str,
+    end_id: int = 0,
+    tokens_per_file: int = TOKENS_PER_FILE,
+) -> None:
+    """Like :func:`write_token_files`, for the ids of each whole text followed by ``end_id``.
 
-    No other special token is added. A null or empty text has just the end id. Every row gives one
-    row, whether its id is null or repeated.
+    No other special token is added. A null or empty text has just the end id.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
-    def compute(values: pa.Array) -> Columns:
+    def to_ids(values: pa.Array) -> pa.Array:
         ids, offsets = _text_encoder(definition).encode(values)
-        return {"ids": pack(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))}
+        return pack(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
-    return derive(texts(docs), ["text"], compute, "ids binary")
+    _write(_ids_and_counts(texts(docs), to_ids), folder, tokens_per_file)
 
 
 def write_token_files(
     encoded: DataFrame, folder: str, tokens_per_file: int = TOKENS_PER_FILE
 ) -> None:
-    """Write ``doc_id`` and ``ids`` into a new or empty folder, with at least one task per core.
+    """Write ``doc_id`` and packed ``ids`` into a new or empty folder, with a task or more per core.
 
-    Only the coded bytes are shuffled. Null ids come first, rows with equal ids are all kept and
-    ordered by their content, and null stands for no tokens. An empty table gives no file.
+    Only the coded bytes are shuffled. Rows with a null id come first, and rows with equal ids are
+    all kept, ordered by their content. Null stands for no tokens. An empty table gives no file.
     """
-    spark = encoded.sparkSession
+    rows = encoded.select(doc_id(), "ids")
+    _write(_ids_and_counts(rows, lambda ids: ids.fill_null(b"")), folder, tokens_per_file)
+
+
+def _ids_and_counts(rows: DataFrame, to_ids: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """One row per document, and then, from each task, one with the ``uses`` of each ``token``."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        totals = np.zeros(0, np.int64)
+        for doc_ids, content in (batch.columns for batch in batches):
+            packed = to_ids(content)
+            ids, offsets = unpack(packed, TOKEN_ID)
+            if ids.max(initial=0) >= MAX_VOCABULARY:
+                raise ValueError(f"token ids must be below {MAX_VOCABULARY}")
+            counts = np.bincount(ids, minlength=len(totals))
+            counts[: len(totals)] += totals
+            totals = counts
+            yield {"doc_id": doc_ids, "ids": packed, "n_tokens": np.diff(offsets)}
+        yield {"token": np.flatnonzero(totals), "uses": totals[totals > 0]}
+
+    schema = "doc_id bigint, ids binary, n_tokens bigint, token int, uses bigint"
+    return map_partitions(rows, work, schema)
+
+
+def _write(ids_and_counts: DataFrame, folder: str, tokens_per_file: int) -> None:
+    spark = ids_and_counts.sparkSession
     target = empty_folder(spark, folder).uri
-    rows = encoded.select(doc_id(), F.coalesce("ids", F.lit(b"")).alias("ids"))
-    n_tokens = (F.length("ids") / TOKEN_ID.itemsize).cast("bigint")
-    with stored(rows.withColumn("n_tokens", n_tokens), compression="zstd") as tokens:
-        counts = _token_counts(tokens)
+    with stored(ids_and_counts, **_QUICK_ZSTD) as both:
+        tokens = both.where("token IS NULL").drop("token", "uses")
+        counts = _sums_by_number(both.where("token IS NOT NULL"), "token", "uses")
         id_of_rank = np.argsort(-counts, kind="stable").astype(TOKEN_ID)
         cores = spark.sparkContext.defaultParallelism
         file_count = max(cores, math.ceil(counts.sum() / tokens_per_file))
@@ -131,24 +161,6 @@ def write_token_files(
         map_partitions(ordered, write, "file int").count()
 
 
-def _token_counts(tokens: DataFrame) -> np.ndarray:
-    """How often each id occurs in all rows. Every task sends one count per id that it met."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        totals = np.zeros(0, np.int64)
-        for batch in batches:
-            ids, _ = unpack(batch["ids"], TOKEN_ID)
-            if ids.max(initial=0) >= MAX_VOCABULARY:
-                raise ValueError(f"token ids must be below {MAX_VOCABULARY}")
-            counts = np.bincount(ids, minlength=len(totals))
-            counts[: len(totals)] += totals
-            totals = counts
-        yield {"token": np.flatnonzero(totals), "uses": totals[totals > 0]}
-
-    uses = map_partitions(tokens.select("ids"), count, "token int, uses bigint")
-    return _sums_by_number(uses, "token", "uses")
-
-
 def _sums_by_number(rows: DataFrame, number: str, value: str) -> np.ndarray:
     """The sums of ``value`` as an array indexed by ``number``, a token id or a file's number."""
     found = rows.groupBy(number).agg(F.sum(value).alias(value)).toArrow()
@@ -245,7 +257,7 @@ def token_files_job(
     """Write the corpus as token files, and give each document's place and checksum in them."""
     folder = output_path(spark, output)
     tokenizer_file = tokenizer_file or vocabulary_file(TOKENIZER_FILE)
-    write_token_files(tokenize(documents(spark, data_dir), tokenizer_file), folder)
+    tokenize_to_files(documents(spark, data_dir), tokenizer_file, folder)
     return read_token_files(spark, folder).select(
         "doc_id",
         "start",

@@ -22,6 +22,18 @@ def packed(ids) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
+@pytest.fixture
+def tokenized(spark, tmp_path):
+    """Gives the ids of documents as they come back from their files."""
+
+    def through_files(documents, name=token_files.TOKENIZER_FILE, end_id=0):
+        docs, folder = corpus(spark, documents), str(tmp_path)
+        token_files.tokenize_to_files(docs, vocabulary_file(name), folder, end_id)
+        return read_token_files(spark, folder).drop("start")
+
+    return through_files
+
+
 def test_lengths_go_into_the_control_byte_and_values_into_the_data():
     control, data = vbyte.encode(np.array([1, 0x0302, 0x060504, 0x0A090807]))
     assert (control.tolist(), data.tolist()) == ([0b11_10_01_00], list(range(1, 11)))
@@ -35,20 +47,20 @@ def test_any_values_survive_the_coding(values):
 
 
 @pytest.mark.parametrize("name", [token_files.TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_odd_rows_get_the_ids_of_their_whole_texts(spark, name):
+def test_odd_rows_get_the_ids_of_their_whole_texts(tokenized, name):
     tokenizer = Tokenizer.from_file(vocabulary_file(name))
     expected = [
         (doc_id, packed([*tokenizer.encode(text or "", add_special_tokens=False).ids, 7]))
         for doc_id, text in odd_rows()
     ]
-    assert_rows(token_files.tokenize(corpus(spark, odd_rows()), vocabulary_file(name), 7), expected)
+    assert_rows(tokenized(odd_rows(), name, end_id=7), expected)
 
 
-def test_words_of_different_texts_never_spell_a_special_token(spark):
+def test_words_of_different_texts_never_spell_a_special_token(tokenized):
     file = vocabulary_file(token_files.TOKENIZER_FILE)
     documents = [(1, "<|endoftext"), (1, "|>next")]
     expected = [(1, packed([*Tokenizer.from_file(file).encode(t).ids, 0])) for _, t in documents]
-    assert_rows(token_files.tokenize(corpus(spark, documents), file), expected)
+    assert_rows(tokenized(documents), expected)
 
 
 def test_files_hold_all_rows_in_order_of_id(spark, tmp_path):
@@ -78,10 +90,8 @@ def test_a_common_token_takes_one_byte_however_large_its_id(spark, tmp_path):
         list(read_token_file(str(file)))
 
 
-def test_an_empty_table_gives_no_file(spark, tmp_path):
-    encoded = token_files.tokenize(corpus(spark, []), vocabulary_file(token_files.TOKENIZER_FILE))
-    write_token_files(encoded, str(tmp_path))
-    assert list(tmp_path.iterdir()) == rows(read_token_files(spark, str(tmp_path))) == []
+def test_an_empty_table_gives_no_file(tokenized, tmp_path):
+    assert rows(tokenized([])) == list(tmp_path.iterdir()) == []
 
 
 def test_the_job_gives_each_documents_place_and_checksum(spark, mixed_dir):
