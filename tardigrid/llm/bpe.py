@@ -2,7 +2,8 @@
 
 The symbols of a pre-token form a linked list. Each pair of neighbours that could merge waits in the
 bucket of its rank, and a tree of bitmaps finds the lowest bucket in use. A merge touches only its
-two neighbours, so a pre-token of megabytes takes about as long per byte as a word.
+two neighbours, so a pre-token of megabytes takes about as long per byte as a word. Short pre-tokens
+share one list and one pass of the queue, so that a bucket serves many merges once it is found.
 
 Ids are binary values of little-endian, unsigned 32-bit integers. Every input row gives one output
 row, whether its id is null or repeated. A null or empty text has no ids. Nothing is shuffled.
@@ -10,8 +11,11 @@ What counts as a letter or a digit follows the Unicode version of the ``regex``
 """
 
 import base64
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +31,9 @@ from tardigrid.llm.tasks import Columns, derive
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+_PRETOKENS_AT_ONCE = 2048
+_NO_RANK = -1
+
 
 class RankQueue:
     """Hands out list positions by rising rank, and from left to right within a rank.
@@ -37,39 +44,45 @@ class RankQueue:
 
     def __init__(self, rank_count: int):
         self._buckets: dict[int, list[int]] = {}
+        self._lowest = 0
         self._levels = [[0] * (rank_count // 64 + 1)]
         while len(self._levels[-1]) > 1:
             self._levels.append([0] * (len(self._levels[-1]) // 64 + 1))
 
-    def __bool__(self) -> bool:
-        return bool(self._buckets)
-
     def push(self, rank: int, position: int) -> None:
         if rank in self._buckets:
             heappush(self._buckets[rank], position)
             return
         self._buckets[rank] = [position]
+        self._lowest = min(self._lowest, rank)
         for level in self._levels:
-            level[rank >> 6] |= 1 << (rank & 63)
-            rank >>= 6
-
-    def pop(self) -> tuple[int, int]:
-        """Take out the first entry, found by one find-first-set per level."""
+            rank, bit = divmod(rank, 64)
+            level[rank] |= 1 << bit
+
+    def drain(self) -> Iterator[tuple[int, int]]:
+        """Take out the first entry until none is left. Entries may be pushed meanwhile."""
+        while self._buckets:
+            rank = self._lowest = self._find_first_set()
+            bucket = self._buckets[rank]
+            while bucket and rank == self._lowest:
+                yield rank, heappop(bucket)
+            if not bucket:
+                self._release(rank)
+
+    def _find_first_set(self) -> int:
         rank = 0
         for level in reversed(self._levels):
             word = level[rank]
             rank = 64 * rank + (word & -word).bit_length() - 1
-        bucket = self._buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self._buckets[rank]
-            index = rank
-            for level in self._levels:
-                index >>= 6
-                level[index] &= level[index] - 1
-                if level[index]:
-                    break
-        return rank, position
+        return rank
+
+    def _release(self, rank: int) -> None:
+        del self._buckets[rank]
+        for level in self._levels:
+            rank, bit = divmod(rank, 64)
+            level[rank] ^= 1 << bit
+            if level[rank]:
+                break
 
 
 class BytePairCodec:
@@ -84,7 +97,8 @@ class BytePairCodec:
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
         self._queue = RankQueue(len(self._tokens))
         self._pattern = regex.compile(pattern)
-        self._pieces = PieceCache(self.encode_text, np.diff(unpack(self._tokens)[1]))
+        token_bytes = np.diff(unpack(self._tokens)[1])
+        self._pieces = PieceCache(self.encode_text, token_bytes, _PRETOKENS_AT_ONCE)
 
     def encode(self, values: pa.Array) -> pa.Array:
         """The ids of each text."""
@@ -102,48 +116,50 @@ class BytePairCodec:
         return pack(content, token_offsets[offsets])
 
     def encode_text(self, text: str) -> list[int]:
-        ids = []
-        for match in self._pattern.findall(text, concurrent=False):
-            ids += self._merge(match.encode())
+        pretokens, ids = list(map(str.encode, self._pattern.findall(text, concurrent=False))), []
+        for start in range(0, len(pretokens), _PRETOKENS_AT_ONCE):
+            ids += self._merge(pretokens[start : start + _PRETOKENS_AT_ONCE])
         return ids
 
-    def _merge(self, pretoken: bytes) -> list[int]:
-        """Merge the lowest-ranked pair, the leftmost of equals, until no pair has a rank.
+    def _merge(self, pretokens: list[bytes]) -> Iterator[int]:
+        """In each pre-token, keep merging the pair with the lowest rank, the leftmost of equals.
 
         A symbol is known by the position of its first byte. Entries are never taken back from the
         queue: one is stale if the pair at its position has another rank by now.
         """
-        ranks, queue, end = self._ranks, self._queue, len(pretoken)
-        if pretoken in ranks:
-            return [ranks[pretoken]]
-        before, after = list(range(-1, end)), list(range(1, end + 1))
-        pair_ranks: list[int | None] = [None] * end
-
-        def offer(left: int) -> None:
-            right = after[left]
-            rank = ranks.get(pretoken[left : after[right]]) if right < end else None
-            pair_ranks[left] = rank
-            if rank is not None:
-                queue.push(rank, left)
-
-        for left in range(end - 1):
-            offer(left)
-        while queue:
-            rank, left = queue.pop()
-            if pair_ranks[left] != rank:
-                continue
-            right = after[left]
-            pair_ranks[right] = None
-            after[left], before[after[right]] = after[right], left
-            offer(left)
-            if left:
-                offer(before[left])
-
-        ids, left = [], 0
-        while left < end:
-            ids.append(ranks[pretoken[left : after[left]]])
+        content, rank_of, push = b"".join(pretokens), self._ranks.get, self._queue.push
+        size = len(content)
+        before, after = array("i", range(-1, size)), array("i", range(1, size + 1))
+        pair_ranks, is_border = array("i", [_NO_RANK]) * size, bytearray(size + 1)
+
+        def offer(left: int, end: int) -> None:
+            rank = pair_ranks[left] = rank_of(content[left:end], _NO_RANK)
+            if rank != _NO_RANK:
+                push(rank, left)
+
+        for start, end in pairwise(accumulate(map(len, filter(None, pretokens)), initial=0)):
+            is_border[start] = is_border[end] = True
+            if content[start:end] in self._ranks:
+                after[start] = end
+            else:
+                for left in range(start, end - 1):
+                    offer(left, left + 2)
+
+        for rank, left in self._queue.drain():
+            if pair_ranks[left] == rank:
+                right = after[left]
+                end = after[left] = after[right]
+                before[end] = left
+                pair_ranks[left] = pair_ranks[right] = _NO_RANK
+                if not is_border[end]:
+                    offer(left, after[end])
+                if not is_border[left]:
+                    offer(before[left], end)
+
+        left = 0
+        while left < size:
+            yield rank_of(content[left : after[left]])
             left = after[left]
-        return ids
 
 
 @lru_cache(maxsize=1)

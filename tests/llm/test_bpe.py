@@ -50,14 +50,18 @@ def codec(rank_file):
 @pytest.mark.parametrize("rank_count", [1, 64, 65, 4096, 300_000])
 def test_the_queue_behaves_like_a_heap(rank_count):
     dice, queue, heap = random.Random(1), bpe.RankQueue(rank_count), []
-    for step in range(3000):
-        if heap and (step > 2000 or dice.random() < 0.4):
-            assert queue.pop() == heapq.heappop(heap)
-        else:
+
+    def push_some(count: int) -> None:
+        for _ in range(count):
             entry = dice.choice((0, rank_count - 1, dice.randrange(rank_count))), dice.randrange(9)
             queue.push(*entry)
             heapq.heappush(heap, entry)
-        assert bool(queue) == bool(heap)
+
+    push_some(1000)
+    for entry in queue.drain():
+        assert entry == heapq.heappop(heap)
+        push_some(dice.choice((0, 0, 2)))
+    assert not heap
 
 
 @settings(deadline=None, max_examples=300, derandomize=True)
