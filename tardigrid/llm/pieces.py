@@ -17,9 +17,9 @@ from tardigrid.llm.arrays import TOKEN_ID, offsets_of, pack, ranges, to_bytes, u
 # The usual pre-tokens of byte-level BPE: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A cache is emptied when it holds this many ids, at which it takes some 150 MB.
-_CACHED_IDS = 2**23
-_SLOT_BITS = 23
+# A cache is emptied when it holds this many ids, at which it takes some 80 MB.
+_CACHED_IDS = 2**22
+_SLOT_BITS = 22
 
 # A piece shorter than this is its own key, filled up with a byte that UTF-8 never uses.
 _KEY_BYTES = 24

@@ -1,4 +1,4 @@
-"""Running Python over the Arrow batches of a DataFrame, a few megabytes at a time."""
+"""Running Python over the Arrow batches of a DataFrame, a megabyte at a time."""
 
 import io
 import threading
@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 from tardigrid.llm.arrays import slices_within
 from tardigrid.scratch import scratch_folder
 
-# Work on a text takes several times its size, so tasks take their rows in slices of this size.
-SLICE_BYTES = 8 * 2**20
+# Work on a text takes many times its size, so tasks take their rows in slices of this size.
+SLICE_BYTES = 2**20
 
 # Equally long lists, numpy arrays or Arrow arrays, by name.
 Columns = Mapping[str, Sequence]
@@ -46,6 +46,8 @@ def map_partitions(
             absent = (field for field in layout if field.name not in columns)
             nulls = {field.name: pa.nulls(count, field.type) for field in absent}
             yield pa.RecordBatch.from_pydict({**columns, **nulls}, layout)
+        # The worker lives on for other tasks, and should not sit on memory meanwhile.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 
