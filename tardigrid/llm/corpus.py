@@ -65,9 +65,12 @@ def drop_documents(docs: DataFrame, unwanted: DataFrame, and_repeats: bool = Fal
     With ``and_repeats``, only one of the rows that agree in id and text stays.
     """
     keyed = docs.select(F.struct("*").alias("row"), F.struct(doc_id(), text_hash()).alias("key"))
-    if and_repeats:
-        # Spark applies this limit before the shuffle as well, which the join then shares.
-        alike = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
-        keyed = keyed.withColumn("place", F.row_number().over(alike)).where("place = 1")
     named = unwanted.select(F.struct("doc_id", "text_hash").alias("key"))
-    return keyed.join(named, "key", "left_anti").select("row.*")
+    if not and_repeats:
+        return keyed.join(named, "key", "left_anti").select("row.*")
+    # One shuffle does both: only the first of a key stays, and a name without a row sorts first.
+    # Spark applies that limit before the shuffle as well.
+    alike = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
+    both = keyed.unionByName(named, allowMissingColumns=True)
+    firsts = both.withColumn("place", F.row_number().over(alike)).where("place = 1")
+    return firsts.where(F.isnotnull("row")).select("row.*")

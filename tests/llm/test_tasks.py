@@ -12,6 +12,7 @@ from tardigrid.llm.arrays import pack, ranges, slices_within, unpack
 from tardigrid.llm.corpus import drop_documents, text_hash, texts
 from tardigrid.llm.files import empty_folder, list_files, open_file, publish
 from tardigrid.llm.tasks import whole_groups
+from tardigrid.scratch import materialize
 from tests.comparison import assert_rows, rows
 from tests.llm.samples import corpus
 
@@ -68,3 +69,10 @@ def test_verdicts_find_their_rows_under_null_and_shared_ids(spark):
     assert_rows(kept.select("doc_id", "text"), [(None, "b"), (1, "b"), (1, "b"), (2, None)])
     once = drop_documents(docs, unwanted, and_repeats=True)
     assert_rows(once.select("doc_id", "text"), [(None, "b"), (1, "b"), (2, None)])
+
+
+def test_dropping_documents_and_repeats_moves_the_texts_once(spark, capsys):
+    docs = materialize(corpus(spark, [(1, "a")]))
+    drop_documents(docs, texts(docs, text_hash()), and_repeats=True).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("1, Partial") == 1
