@@ -119,28 +119,31 @@ class Mix:
 
         The window runs over distinct sizes, of which ``n`` words can make only ``sqrt(2 n)``.
         """
-        words = F.col("count") * F.col("size")
+        words, expected = F.col("count") * F.col("size"), F.col("count") * self._inclusion()
+        odds = F.try_divide(F.sum(expected), F.sum(F.col("count") - expected)).alias("mean_odds")
         scale = _water_level([_SOURCE], F.col("missing"), words, words * self._importance())
         return (
             targets.join(bars.where("size > 0"))
             .withColumn("scale", scale)
             .groupBy(_SOURCE, "scale")
-            .agg(F.sum(F.col("count") * self._inclusion() * self._unit).alias("quota"))
+            .agg(F.sum(expected * self._unit).alias("quota"), odds)
         )
 
     def _cutoffs(self, scaled: Lookup) -> DataFrame:
         """Per source, the rank up to which the sample comes nearest to its quota.
 
-        The logarithm of a rank is logistic, so a chunk of this width has at most one task's share.
+        Times the source's mean odds, a rank is about the odds of a uniform draw. That cuts every
+        source into even chunks, one for each task.
         """
         ranks = (
             scaled.join(self._sizes)
             .withColumn("rank", self._rank())
             .where(F.col("rank").isNotNull())
-            .groupBy(_SOURCE, "quota", "rank")
+            .groupBy(_SOURCE, "quota", "mean_odds", "rank")
             .agg(F.sum(self._unit).alias("units"))
         )
-        chunk = F.floor(F.log("rank") * shuffle_partitions(ranks.sparkSession) / 4)
+        uniform = 1 - 1 / (1 + F.col("rank") * F.col("mean_odds"))
+        chunk = F.floor(uniform * shuffle_partitions(ranks.sparkSession))
         return (
             with_sum_before(ranks, [_SOURCE], "rank", chunk, F.col("units"), "before")
             .where("before + units / 2 <= quota")
