@@ -11,9 +11,11 @@ from tardigrid.functions.clock import (
     TICK_MS,
     duration,
     lag_ms,
+    period_number,
     period_start,
 )
 from tardigrid.operators.filters import is_active, is_delayed
+from tardigrid.operators.ordered import CHUNK_MS, time_chunk
 from tardigrid.sinks.tables import BatchLog, SnapshotTable
 from tardigrid.sources.feeds import recorded_feed
 from tardigrid.sources.wire import clean, parse_lines
@@ -24,15 +26,17 @@ from tardigrid.streaming.operators import timely_reports, watermarked
 _PANE_SUMS = ("report_count", "delayed_count", "delay_count", "delay_sum")
 
 
-def _added_up(parts: DataFrame) -> DataFrame:
+def _added_up(parts: DataFrame, *within: str) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in _PANE_SUMS]
-    return parts.groupBy("window_start", "lineid").agg(*sums, F.max("max_delay").alias("max_delay"))
+    windows = parts.groupBy(*within, "window_start", "lineid")
+    return windows.agg(*sums, F.max("max_delay").alias("max_delay")).drop(*within)
 
 
 def sliding_sums(reports: DataFrame) -> DataFrame:
     """Counts and sums per line and window.
 
     Reports are summed up in panes of ten seconds, and it is the panes that join 18 windows each.
+    They first move to the chunks of time in which those windows start, so no copy is shuffled.
     """
     pane = period_start(F.col("lastupdate"), TICK_MS).alias("pane")
     panes = reports.groupBy(pane, "lineid").agg(
@@ -42,8 +46,15 @@ def sliding_sums(reports: DataFrame) -> DataFrame:
         F.sum("delay").alias("delay_sum"),
         F.max("delay").alias("max_delay"),
     )
-    starts = F.sequence(F.col("pane") - RECENT_MS + TICK_MS, "pane", F.lit(TICK_MS))
-    return _added_up(panes.withColumn("window_start", F.explode(starts)))
+    first = F.col("pane") - RECENT_MS + TICK_MS
+    chunks = F.sequence(period_number(first, CHUNK_MS), time_chunk("pane"))
+    copies = (
+        panes.withColumn("chunk", F.explode(chunks))
+        .repartition("chunk", "lineid")
+        .withColumn("window_start", F.explode(F.sequence(first, "pane", F.lit(TICK_MS))))
+        .where(time_chunk("window_start") == F.col("chunk"))
+    )
+    return _added_up(copies, "chunk")
 
 
 class SlidingDelay(StreamJob):

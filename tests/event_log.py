@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 from tests.sessions import job_threads, local_session
 
+TASKS = 16
+
 _LABEL = "tardigrid.test.label"
 
 
@@ -38,7 +40,7 @@ def _application(work: Callable[[SparkSession, str], None], names: list[str], ev
             "spark.eventLog.compress": "false",
             "spark.eventLog.rolling.enabled": "false",
             "spark.shuffle.compress": "false",
-            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.shuffle.partitions": str(TASKS),
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }

@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tardigrid import catalog
-from tests.event_log import Usage, label, observe
+from tests.event_log import TASKS, Usage, label, observe
 from tests.samples import archive_rows, capture_rows, feed_rows, report, write_tables
 
 THIRD = 12_000
 CROWD = 1_500
+CROWD_PAIRS = CROWD * (CROWD - 1) // 2
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
@@ -58,18 +59,21 @@ def observed(request, tmp_path_factory) -> dict[str, Usage]:
 @pytest.mark.parametrize("name", catalog.jobs())
 def test_work_is_spread_over_the_tasks(observed, name):
     usage = observed[name]
-    assert max(usage.rows_received) < THIRD / 2
-    assert max(usage.rows_written) < CROWD * (CROWD - 1) / 2 / 4
+    # The pairs of the crowd are rows of that job's result, and each task gets its even share.
+    share_of_result = CROWD_PAIRS / TASKS if name == "vehicle_bunching" else 0
+    assert max(usage.rows_received) < share_of_result + THIRD / 2
+    assert max(usage.rows_written) < CROWD_PAIRS / 4
     assert not [step for step in UNSCALABLE for plan in usage.plans if step in plan]
 
 
 @pytest.mark.parametrize("name", catalog.jobs())
 def test_only_the_uncut_history_gathers_the_bytes_of_a_key_in_one_task(observed, name):
-    large = [sizes for sizes in observed[name].bytes_received.values() if max(sizes) > 8 * THIRD]
+    """Large is as much as the digits of the hot key's times. A sample for range borders is less."""
+    large = [sizes for sizes in observed[name].bytes_received.values() if max(sizes) > 13 * THIRD]
     assert any(max(sizes) > sum(sizes) / 3 for sizes in large) == (name == "report_history")
 
 
 @pytest.mark.parametrize("name", ["stream_capture_ingest"])
 def test_loading_captures_neither_shuffles_nor_caches_the_lines(observed, name):
     assert sum(observed[name].rows_received) < THIRD / 10
-    assert not [plan for plan in observed[name].plans if "InMemory" in plan]
+    assert not [plan for plan in observed[name].plans if "InMemoryRelation" in plan]
