@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardigrid.folders import Folder
-from tardigrid.llm.arrays import offsets_of
+from tardigrid.llm.arrays import offsets_of, slices_within
 from tardigrid.llm.corpus import documents, text_hash, texts
 from tardigrid.llm.files import empty_folder, locate, publish
 from tardigrid.llm.tasks import Columns, map_partitions
@@ -39,6 +39,7 @@ from tardigrid.sinks.tables import empty_table
 # The text of a shard. A task holds one shard in memory, at about ten times this size.
 SHARD_BYTES = 24 * 2**20
 
+_TEXT_AT_ONCE = 2 * 2**20
 _QUERY_BLOCK_BYTES = 16 * 2**20
 _WAVE_GROWTH = 8
 _QUERY = ["query_id", "text_hash"]
@@ -62,13 +63,28 @@ DEFAULT_BM25 = Bm25()
 
 
 def _inverted(values: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct terms, and by term and row every posting's term number, row and count."""
-    words = pc.ascii_split_whitespace(pc.utf8_lower(values.cast(pa.large_string())))
+    """The distinct terms, and by term and row every posting's term number, row and count.
+
+    Single words take far more room than postings, so they exist for a few texts at a time.
+    """
+    parts = slices_within(pc.binary_length(values).to_numpy(), _TEXT_AT_ONCE)
+    terms, rows, counts = zip(*(_postings(values[part], part.start) for part in parts))
+    terms = pa.chunked_array(terms).unify_dictionaries()
+    numbers = np.concatenate([chunk.indices.to_numpy() for chunk in terms.chunks])
+    order = np.argsort(numbers, kind="stable")
+    rows, counts = np.concatenate(rows, dtype=np.int32), np.concatenate(counts, dtype=np.int32)
+    return terms.chunk(0).dictionary, numbers[order], rows[order], counts[order]
+
+
+def _postings(values: pa.Array, first_row: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    words = pc.ascii_split_whitespace(pc.utf8_lower(values))
     terms = pc.ascii_trim(words.flatten(), string.punctuation).dictionary_encode()
     numbers, empty = terms.indices.to_numpy(), terms.dictionary.index("").as_py()
     keys = numbers * np.int64(len(values)) + words.value_parent_indices().to_numpy()
     keys, counts = np.unique(keys[numbers != empty], return_counts=True)
-    return terms.dictionary, *np.divmod(keys, len(values)), counts
+    numbers, rows = np.divmod(keys, len(values))
+    named = pa.DictionaryArray.from_arrays(numbers.astype(np.int32), terms.dictionary)
+    return named, rows + first_row, counts
 
 
 class SearchIndex:
