@@ -7,7 +7,7 @@ share one list and one pass of the queue, so that a bucket serves many merges on
 
 Ids are binary values of little-endian, unsigned 32-bit integers. Every input row gives one output
 row, whether its id is null or repeated. A null or empty text has no ids. Nothing is shuffled.
-What counts as a letter or a digit follows the Unicode version of the ``regex`` package.
+What counts as a letter or a digit is settled in :mod:`~tardigrid.llm.split_patterns`.
 """
 
 import base64
@@ -20,13 +20,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardigrid.llm.arrays import TOKEN_ID, pack, to_bytes, unpack
 from tardigrid.llm.corpus import doc_id, documents, texts, vocabulary_file
 from tardigrid.llm.pieces import SPLIT_PATTERN, PieceCache, encode_each
+from tardigrid.llm.split_patterns import compile_split_pattern
 from tardigrid.llm.tasks import Columns, derive
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -96,13 +96,14 @@ class BytePairCodec:
         tokens = {rank: token for token, rank in self._ranks.items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
         self._queue = RankQueue(len(self._tokens))
-        self._pattern = regex.compile(pattern)
+        self._pattern = compile_split_pattern(pattern)
+        self._splits_at_words = pattern == SPLIT_PATTERN
         token_bytes = np.diff(unpack(self._tokens)[1])
         self._pieces = PieceCache(self.encode_text, token_bytes, _PRETOKENS_AT_ONCE)
 
     def encode(self, values: pa.Array) -> pa.Array:
         """The ids of each text."""
-        if self._pattern.pattern != SPLIT_PATTERN:
+        if not self._splits_at_words:
             return encode_each(self.encode_text, to_bytes(values))
         return pack(*self._pieces.encode(values))
 

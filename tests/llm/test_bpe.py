@@ -5,7 +5,7 @@ import hashlib
 import heapq
 import itertools
 import random
-import unicodedata
+import sys
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +18,7 @@ from hypothesis import strategies as st
 from tardigrid.llm import bpe
 from tardigrid.llm.corpus import vocabulary_file
 from tardigrid.llm.pieces import SPLIT_PATTERN, PieceCache
+from tardigrid.llm.split_patterns import compile_split_pattern
 from tests.comparison import assert_rows, rows
 from tests.llm.samples import corpus, odd_rows, read_rows
 
@@ -73,11 +74,24 @@ def test_texts_encode_alike_whatever_stands_beside_them(codec, expected, texts):
 
 
 def test_no_character_is_cut_off_at_the_wrong_place(codec, expected):
-    assigned = [sign for sign in map(chr, range(0x3100)) if unicodedata.category(sign) != "Cn"]
-    texts = [f"a{sign}. {sign}  {sign}'s1{sign}" for sign in assigned]
+    signs = map(chr, [*range(0x3100), *range(0x11DB0, 0x11DF0), 0x323B0])
+    texts = [f"a{sign}. {sign}  {sign}'s1{sign}" for sign in signs]
     assert codec.encode(pa.array(texts)).to_pylist() == [expected(text) for text in texts]
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s", r"[^\s\p{L}\p{N}]"])
+def test_all_of_unicode_falls_into_the_classes_of_tiktoken(pattern):
+    everything = "".join(map(chr, range(sys.maxunicode + 1))).encode(errors="ignore").decode()
+    ranks = {bytes([value]): value for value in range(256)}
+    encoding = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    members = set(encoding.decode(encoding.encode_ordinary(everything)))
+    assert not members.symmetric_difference(compile_split_pattern(pattern).findall(everything))
+
+
+def test_a_pattern_that_ignores_case_does_not_spell_letters_out():
+    assert compile_split_pattern("(?i:ss)").findall("Ss ß") == ["Ss"]
+
+
 def test_a_very_long_pre_token_is_encoded_whole(codec, expected):
     word = "".join(random.Random(2).choices("etaoinshr", k=30_000))
     assert codec.encode(pa.array([word])).to_pylist() == [expected(word)]
