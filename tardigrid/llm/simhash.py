@@ -76,6 +76,12 @@ def with_components(
     Equal fingerprints enter the index once. Tasks pass on a spanning forest of the links that they
     find, so a crowd of near copies gives rows in proportion to its size and not to its pairs.
     """
+    members = _with_least_node(prints, max_distance, block_size)
+    return members.select(*prints.columns, F.col("component.doc_id").alias("component_id"))
+
+
+def _with_least_node(prints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+    """Add ``component``, which tells components apart even if their least ids are equal or null."""
     if not 0 <= max_distance <= _BYTES - 2:
         raise ValueError("the distance must be from 0 to 6 bits")
     prints = materialize(prints)
@@ -85,10 +91,8 @@ def with_components(
         _node("doc_id", "fingerprint").alias("source"), _node("root_id", "root").alias("target")
     )
     nodes = distinct.select(_node("doc_id", "fingerprint").alias("node"))
-    components = connected_components(nodes, links).select(
-        "node.fingerprint", F.col("component.doc_id").alias("component_id")
-    )
-    return salted_join(prints, components, ["fingerprint"]).select(*prints.columns, "component_id")
+    components = connected_components(nodes, links).select("node.fingerprint", "component")
+    return salted_join(prints, components, ["fingerprint"])
 
 
 def _node(doc_id: str, bits: str) -> Column:
@@ -208,10 +212,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the least id of each component, once and with all its columns.
 
-    Should that id stand for several different texts, each of them stays.
+    A null id is last. If that id stands for several of its texts, the least ``text_hash`` stays.
     """
-    components = near_duplicates(docs, shingle_words, max_distance)
-    others = components.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    prints = fingerprints(docs, shingle_words)
+    members = materialize(_with_least_node(prints, max_distance, BLOCK_SIZE))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first")
+    firsts = members.groupBy("component").agg(first).select("first.doc_id", "first.text_hash")
+    others = members.select("doc_id", "text_hash").distinct().subtract(firsts)
     return drop_documents(docs, others, and_repeats=True)
 
 

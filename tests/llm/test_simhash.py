@@ -79,6 +79,13 @@ def test_one_document_of_each_group_stays(spark):
     assert rows(kept.select("doc_id")) == [(2,), (9,)]
 
 
+def test_just_one_document_of_a_group_stays_under_null_and_shared_ids(spark):
+    groups = [(doc_id, prose(seed, 200)) for seed, doc_id in enumerate([None, None, 5, 5])]
+    cased = [(doc_id, case(text)) for doc_id, text in groups for case in (str.lower, str.upper)]
+    kept = simhash.drop_near_duplicates(corpus(spark, cased * 2))
+    assert_rows(kept.selectExpr("doc_id", "lower(text)"), groups)
+
+
 def test_an_empty_table_has_no_components(spark):
     assert rows(simhash.near_duplicates(corpus(spark, []))) == []
 
