@@ -16,7 +16,7 @@ from tardigrid.folders import Folder
 from tardigrid.llm.corpus import documents, whole_text
 from tardigrid.llm.secret_rules import BASE_RULES, DEFAULT_RULES, Rule
 from tardigrid.llm.tasks import Columns, derive
-from tardigrid.operators.lookup import salted_join
+from tardigrid.operators.lookup import BROADCAST_ROWS, salted_join
 from tardigrid.scratch import materialize, output_path
 from tardigrid.sinks.tables import BatchLog
 
@@ -38,16 +38,22 @@ class SecretLedger:
         self._rules = {rule.version: rule for rule in rules}
         self.entries = BatchLog(self._folder, f"blob binary, {_ENTRY}")
 
-    def scan(self, versions: DataFrame, location: Sequence[str]) -> DataFrame:
+    def scan(
+        self, versions: DataFrame, location: Sequence[str], delivery: Column | None = None
+    ) -> DataFrame:
         """Per row of ``versions``: its ``location`` columns, its ``blob`` and its ``findings``.
 
         The location says where a ``text`` is kept, for instance by path and commit. A finding has
         ``kind``, ``start`` and ``end``; they are ordered by start and then as the rules are. A null
         text counts as empty and has none. Locations may be null or repeated, and all their rows
         come back. An empty table gives an empty result and leaves the ledger as it is.
+
+        ``delivery`` tells which rows came in together, such as their file or day, and may be null.
+        It changes no result, but texts are shuffled only from deliveries with something to scan.
         """
         addressed = versions.select(
             F.struct(*location).alias("location"),
+            F.pmod(F.xxhash64(F.lit(delivery)), F.lit(BROADCAST_ROWS)).alias("delivery"),
             F.xxhash64(*location).alias("place"),
             F.unhex(F.sha2(whole_text(), 256)).alias("blob"),
             whole_text().alias("text"),
@@ -65,9 +71,9 @@ class SecretLedger:
         unseen = F.array_except(F.lit(list(rules)), F.coalesce("seen", F.array()))
         pending = materialize(
             holders.groupBy("blob")
-            .agg(F.min("place").alias("place"))
+            .agg(F.min(F.struct("delivery", "place")).alias("holder"))
             .join(seen, "blob", "left")
-            .select("blob", "place", unseen.alias("rules"))
+            .select("blob", "holder.*", unseen.alias("rules"))
             .where(F.size("rules") > 0)
         )
         if pending.isEmpty():
@@ -80,7 +86,10 @@ class SecretLedger:
             ]
             return {"rules": wanted, "hits": hits}
 
-        fetched = contents.join(pending, ["blob", "place"]).drop("place")
+        # Deliveries are numbered below the broadcast limit. Two with one number open together.
+        deliveries = F.broadcast(pending.select("delivery").distinct())
+        opened = contents.join(deliveries, "delivery", "left_semi")
+        fetched = opened.join(pending, ["blob", "delivery", "place"]).drop("delivery", "place")
         scanned = derive(fetched, ["text", "rules"], search, _ENTRY).dropDuplicates(["blob"])
         run = max(map(int, self._folder.partitions("batch_id")), default=-1) + 1
         self.entries.append(scanned, run)
@@ -123,7 +132,8 @@ def secret_spans_job(spark: SparkSession, data_dir: str, output: str | None = No
         spans = F.transform(findings, lambda at: F.concat_ws(":", at.kind, at.start, at.end))
         return F.array_join(spans, ",")
 
-    scanned = SecretLedger(spark, output).scan(documents(spark, data_dir), ["doc_id"])
+    file = F.col("_metadata.file_path")
+    scanned = SecretLedger(spark, output).scan(documents(spark, data_dir), ["doc_id"], file)
     return scanned.select(
         "doc_id",
         *(F.size(of_kinds(rule)).cast("bigint").alias(f"n_{rule.kind}") for rule in BASE_RULES),
