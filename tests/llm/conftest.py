@@ -1,11 +1,18 @@
 """Fixtures for the tests of the corpus operators."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, document_table, read_rows
 
 
+@pytest.fixture(scope="session", autouse=True)
+def warm_arrow() -> None:
+    """Arrow imports pandas for its first array, which would use up a timed example's deadline."""
+    pa.array([b""], pa.binary())
+
+
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
