@@ -8,6 +8,7 @@ A null text counts as empty, ids and sources may be null, and an empty table sta
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tardigrid.llm.language import keep_languages
 from tardigrid.llm.mixing import standard_mix
 from tardigrid.llm.simhash import drop_near_duplicates
 from tardigrid.llm.trigram_model import fit_trigram_model
-from tardigrid.scratch import materialize
+from tardigrid.scratch import materialize, stored
 from tardigrid.session import build_session
 from tardigrid.sinks.tables import write_table
 
@@ -63,11 +64,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
+    """Apply all stages to the documents of a data folder.
+
+    A stage's table is removed once the next one is written, so at most two take up room at a time.
+    """
     docs = documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as held:
+        for stage in earlier:
+            with held.pop_all():
+                docs = held.enter_context(stored(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
 
 
 def main() -> None:
