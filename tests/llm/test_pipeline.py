@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from tardigrid.folders import Folder
 from tardigrid.scratch import materialize
 from tests.comparison import assert_rows, rows
 from tests.llm.samples import corpus, odd_rows, prose, read_rows
@@ -48,6 +49,21 @@ def test_an_empty_table_stays_empty(spark):
     assert not any(ids_after_each_stage(spark, []).values())
 
 
+def test_a_run_frees_each_table_once_the_next_is_written(spark, mixed_dir, monkeypatch):
+    inputs, present = [], []
+
+    def stage(spark, docs, sf_dir):
+        inputs.append(Folder(spark, docs.inputFiles()[0]))
+        present.append([number for number, file in enumerate(inputs) if file.exists()])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 4)
+    result = corpus_pipeline.run(spark, mixed_dir)
+    assert present == [[0], [0, 1], [0, 2], [0, 3]]
+    assert [file.exists() for file in inputs] == [True, False, False, False]
+    assert_rows(result.select("doc_id"), read_rows(mixed_dir, "documents", "doc_id"))
+
+
 def test_a_run_encodes_distinct_texts_of_the_corpus_at_most_twice(spark, mixed_dir):
     texts = dict(read_rows(mixed_dir, "documents", "doc_id", "text"))
     encoded = rows(corpus_pipeline.run(spark, mixed_dir).select("doc_id", "decoded_sha256"))
