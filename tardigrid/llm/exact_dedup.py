@@ -1,21 +1,25 @@
 """Exact duplicates: grouped by a 128-bit hash of their content, and confirmed byte by byte.
 
 Texts cross one shuffle, in which they are grouped by hash and bytes. Copies merge inside each input
-partition first, so a text that makes up a third of the corpus arrives once per partition. All that
-follows handles hashes and ids only, unless different texts turn out to share a hash.
+partition first, so a text that makes up a third of the corpus arrives once per partition. Verdicts
+go back to the rows by hashes and ids only, unless different texts turn out to share a hash.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tardigrid.llm.corpus import SPACES, documents, drop_documents, text_hash, texts, whole_text
+from tardigrid.llm.corpus import SPACES, doc_id, documents, text_hash, texts, whole_text
 from tardigrid.operators.lookup import salted_join
 from tardigrid.scratch import materialize
+from tardigrid.session import shuffle_partitions
 
 OfText = Callable[[Column], Column]
 
+# About what a row weighs in a shuffle beside its text.
+_ROW_BYTES = 100
+
 DUPLICATES_IGNORING_SPACES_SQL = r"""
 SELECT doc_id,
        first_value(doc_id) OVER best_first AS keep_id,
@@ -39,6 +43,20 @@ def hash_128(content: Column) -> Column:
     return F.unhex(F.md5(content))
 
 
+def _claim(prefer: OfText | None) -> Column:
+    """Of a group, the row with the least claim stays."""
+    return F.struct(
+        (-prefer(whole_text()) if prefer else F.lit(0)).alias("shortfall"),
+        F.isnull("doc_id").alias("nameless"),
+        doc_id(),
+        text_hash(),
+    )
+
+
+def _content(normalise: OfText | None) -> Column:
+    return normalise(whole_text()) if normalise else whole_text()
+
+
 def exact_duplicates(
     docs: DataFrame,
     normalise: OfText | None = None,
@@ -53,16 +71,9 @@ def exact_duplicates(
     Null and empty texts are copies of each other. Rows that agree in both id and text all count
     and all get the same verdict. An empty table gives an empty result.
     """
-    text = F.col("text")
-    claim = F.struct(
-        (-prefer(text) if prefer else F.lit(0)).alias("shortfall"),
-        F.isnull("doc_id").alias("nameless"),
-        "doc_id",
-        "text_hash",
-    )
     rows = (
-        texts(docs, text_hash(), *carry)
-        .withColumns({"_claim": claim, "_content": normalise(text) if normalise else text})
+        texts(docs, *carry)
+        .withColumns({"_claim": _claim(prefer), "_content": _content(normalise)})
         .select("_claim", "_content", content_hash(F.col("_content")).alias("_hash"), *carry)
     )
     groups = materialize(_groups(rows).drop("_content"))
@@ -92,11 +103,39 @@ def _groups(rows: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(
-    docs: DataFrame, normalise: OfText | None = None, prefer: OfText | None = None
+    docs: DataFrame,
+    normalise: OfText | None = None,
+    prefer: OfText | None = None,
+    content_hash: OfText = hash_128,
 ) -> DataFrame:
-    """One row, with all its columns, of each group of :func:`exact_duplicates`."""
-    copies = exact_duplicates(docs, normalise, prefer).where(~F.col("kept"))
-    return drop_documents(docs, copies, and_repeats=True)
+    """The row that stays of each group of :func:`exact_duplicates`, once and with all its columns.
+
+    Whole rows are dealt by hash, and are normalised and compared where they arrive, so no verdict
+    has to be joined back. The rows of a crowded hash are thinned out before the shuffle as well.
+    """
+    # The generator keeps Catalyst from hashing a text once more for the joins.
+    digest = F.explode(F.array(content_hash(_content(normalise))))
+    rows = docs.select(F.struct("*").alias("row"), digest.alias("hash"))
+    crowded = F.broadcast(_crowded_hashes(rows))
+
+    def firsts(some: DataFrame) -> DataFrame:
+        other_columns = F.to_json(F.col("row").dropFields("text"))
+        group = Window.partitionBy("hash", _content(normalise))
+        place = F.row_number().over(group.orderBy(_claim(prefer), other_columns))
+        placed = some.select("*", "row.doc_id", "row.text").select("row", place.alias("place"))
+        return placed.where("place = 1")
+
+    common = rows.join(crowded, "hash", "left_semi")
+    rare = rows.join(crowded, "hash", "left_anti").repartition("hash")
+    return firsts(common).union(firsts(rare)).select("row.*")
+
+
+def _crowded_hashes(rows: DataFrame) -> DataFrame:
+    """The hashes with more than one task's share of the bytes: fewer than there are tasks."""
+    weight = F.octet_length(whole_text("row.text")).cast("bigint") + _ROW_BYTES
+    loads = materialize(rows.groupBy("hash").agg(F.sum(weight).alias("load")))
+    share = loads.agg(F.sum("load")).scalar() / shuffle_partitions(rows.sparkSession)
+    return loads.where(F.col("load") > share).select("hash")
 
 
 def exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tardigrid.llm.__main__ import JOBS
+from tardigrid.llm.corpus import documents
+from tardigrid.llm.exact_dedup import drop_exact_duplicates, without_spaces
 from tests.event_log import Usage, label, observe
-from tests.llm.samples import document_table, prose
+from tests.llm.samples import document_table, prose, read_rows
 
 THIRD = 4_000
 GROUPING_JOBS = ["exact-duplicates", "languages", "mix", "near-duplicates", "quality", "secrets"]
@@ -32,21 +34,40 @@ def lopsided_corpus(folder: Path) -> str:
     return str(folder)
 
 
+def without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drop_exact_duplicates(documents(spark, data_dir), without_spaces)
+
+
+WORK = {name: JOBS[name] for name in GROUPING_JOBS} | {"without-copies": without_copies}
+
+
 def run_job(data_dir: str, spark: SparkSession, name: str) -> None:
     """The sizes from which Spark splits a skewed join are scaled down with the data."""
     for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         spark.conf.set(f"spark.sql.adaptive.{setting}", "16k")
     label(spark, name)
-    JOBS[name](spark, data_dir).write.format("noop").mode("overwrite").save()
+    WORK[name](spark, data_dir).write.format("noop").mode("overwrite").save()
 
 
 @pytest.fixture(scope="module")
-def observed(tmp_path_factory) -> dict[str, Usage]:
-    work = partial(run_job, lopsided_corpus(tmp_path_factory.mktemp("lopsided")))
-    return observe(work, GROUPING_JOBS, tmp_path_factory.mktemp("events"))
+def lopsided(tmp_path_factory) -> str:
+    return lopsided_corpus(tmp_path_factory.mktemp("lopsided"))
+
+
+@pytest.fixture(scope="module")
+def observed(lopsided, tmp_path_factory) -> dict[str, Usage]:
+    return observe(partial(run_job, lopsided), list(WORK), tmp_path_factory.mktemp("events"))
+
+
+def test_dropping_copies_shuffles_each_distinct_text_once(observed, lopsided):
+    distinct = set(read_rows(lopsided, "documents", "text"))
+    size = sum(len(text.encode()) for (text,) in distinct)
+    shuffles = map(sum, observed["without-copies"].bytes_received.values())
+    [moved] = [total for total in shuffles if total > size]
+    assert moved < 2 * size
 
 
-@pytest.mark.parametrize("name", GROUPING_JOBS)
+@pytest.mark.parametrize("name", WORK)
 def test_every_large_shuffle_is_spread_over_the_tasks(observed, name):
     large = [sizes for sizes in observed[name].bytes_received.values() if sum(sizes) > 24 * THIRD]
     assert [sizes for sizes in large if max(sizes) > 0.3 * sum(sizes)] == []

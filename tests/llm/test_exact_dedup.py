@@ -1,6 +1,7 @@
 """Exact duplicates are those with equal bytes, whatever their hashes say."""
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from tardigrid.llm import exact_dedup
@@ -51,8 +52,20 @@ def test_one_row_of_each_odd_text_stays_with_all_its_columns(spark):
     assert_rows(kept.select("doc_id", "text"), [row for row in set(odd_rows()) if row[1] != ""])
 
 
+@pytest.mark.parametrize("content_hash", [exact_dedup.hash_128, F.length])
+def test_dropping_keeps_what_the_verdicts_keep_in_crowded_and_small_groups(spark, content_hash):
+    crowd = [(n, ("a", "b")[n % 2] + " " * (n % 5) + "c") for n in range(200)]
+    documents = [*crowd, (None, "x y z"), (301, "xyz"), (302, "xyw"), (303, None), (304, " ")]
+    kept = drop_exact_duplicates(corpus(spark, documents), without_spaces, F.length, content_hash)
+    judged = verdicts(spark, documents, normalise=without_spaces, prefer=F.length)
+    expected = [(4,), (9,), (None,), (302,), (304,)]
+    assert_rows(kept.select("doc_id"), expected)
+    assert_rows(judged.where("kept").select("doc_id"), expected)
+
+
 def test_an_empty_table_has_no_duplicates(spark):
     assert rows(verdicts(spark, [])) == []
+    assert drop_exact_duplicates(corpus(spark, [])).isEmpty()
 
 
 def test_the_job_matches_its_statement(spark, mixed_dir):
