@@ -10,8 +10,9 @@ from functools import cached_property
 class Rule:
     """A pattern whose leftmost, non-overlapping matches are secrets of one ``kind``.
 
-    The secret is the group named ``secret``, or else the whole match. A match whose secret is
-    shorter than ``min_length`` is dropped. Classes and case follow ASCII.
+    The secret is the group named ``secret``, or else the whole match. A match is dropped if its
+    group named ``measured``, or else its secret, is shorter than ``min_length``. Classes and case
+    follow ASCII.
     """
 
     kind: str
@@ -28,16 +29,20 @@ class Rule:
         """Where each secret starts and ends, in code points and with the end excluded."""
         pattern = re.compile(self.pattern, re.ASCII)
         group = pattern.groupindex.get("secret", 0)
-        spans = (match.span(group) for match in pattern.finditer(text))
-        return [(start, end) for start, end in spans if end - start >= self.min_length]
+        measured = pattern.groupindex.get("measured", group)
+        return [
+            match.span(group)
+            for match in pattern.finditer(text)
+            if match.end(measured) - match.start(measured) >= self.min_length
+        ]
 
 
-# A value assigned to a telling name, a cloud access key id, and a long run of hexadecimal digits.
+# A telling name with its assigned value, a cloud access key id, and a long run of hex digits.
 BASE_RULES = (
     Rule(
         "assign",
         r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
-        r"(?P<secret>[A-Za-z0-9+/_.=-]+)",
+        r"(?P<measured>[A-Za-z0-9+/_.=-]+)",
         min_length=6,
     ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
