@@ -67,6 +67,12 @@ def test_dropping_copies_shuffles_each_distinct_text_once(observed, lopsided):
     assert moved < 2 * size
 
 
+def test_finding_copies_leaves_the_texts_without_one_in_place(observed, lopsided):
+    distinct = set(read_rows(lopsided, "documents", "text"))
+    size = sum(len(text.encode()) for (text,) in distinct)
+    assert sum(map(sum, observed["exact-duplicates"].bytes_received.values())) < size / 2
+
+
 @pytest.mark.parametrize("name", WORK)
 def test_every_large_shuffle_is_spread_over_the_tasks(observed, name):
     large = [sizes for sizes in observed[name].bytes_received.values() if sum(sizes) > 24 * THIRD]

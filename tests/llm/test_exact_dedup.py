@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tardigrid.llm import exact_dedup
 from tardigrid.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, without_spaces
 from tests.comparison import assert_rows, rows
-from tests.llm.samples import corpus, odd_rows
+from tests.llm.samples import corpus, document_table, odd_rows, prose
 
 
 def verdicts(spark, documents, **options):
@@ -45,6 +45,31 @@ def test_colliding_hashes_merge_nothing(spark):
     assert rows(colliding.where("kept").select("doc_id", "group_size")) == [(0, 8), (1, 4), (3, 8)]
 
 
+@pytest.mark.parametrize("content_hash", [exact_dedup.hash_128, lambda text: F.length(text) % 7])
+@pytest.mark.parametrize("broadcast_rows", [0, 2, 100])
+def test_verdicts_are_the_same_however_many_hashes_are_broadcast(
+    spark, broadcast_rows, content_hash
+):
+    spaced = [(300, "o" + " " * 9_000 + "ne"), (None, "a " * 5_000), (100, prose(3, 80))]
+    documents = [*odd_rows(), *spaced, (None, None), (None, None)]
+    with duckdb.connect() as database:
+        database.register("documents", document_table(documents))
+        expected = database.sql(exact_dedup.DUPLICATES_IGNORING_SPACES_SQL).to_arrow_table()
+    options = {"content_hash": content_hash, "broadcast_rows": broadcast_rows}
+    found = verdicts(spark, documents, normalise=without_spaces, prefer=F.length, **options)
+    # The statement keeps one of several rows with equal id and text; here they share a verdict.
+    kept = {row[:3] for row in rows(expected) if row[3]}
+    assert_rows(found, [(*row[:3], row[:3] in kept) for row in rows(expected)])
+
+
+@pytest.mark.parametrize(("limit", "listed", "least"), [(6, 6, 0), (5, 3, 3), (2, 1, 6), (0, 0, 9)])
+def test_the_repeated_hashes_of_the_longest_texts_fill_the_broadcast(spark, limit, listed, least):
+    twice = list(enumerate([2, 2, 2, 5, 5, 8])) * 2
+    claims = spark.createDataFrame([*twice, (6, 12)], "_hash int, _magnitude bigint")
+    repeated, least_magnitude = exact_dedup._repeated_hashes(claims, limit)
+    assert (repeated.count(), least_magnitude) == (listed, least)
+
+
 def test_one_row_of_each_odd_text_stays_with_all_its_columns(spark):
     docs = corpus(spark, odd_rows())
     kept = drop_exact_duplicates(docs)
