Vehicle trips: shuffle the reports once

Symptom: vehicle_trips wrote and read 57 MB of shuffle for 0.07 GB of reports.
Evidence: The reports were shuffled by instant to drop repeats (33 MB, 815,440 rows in and 812,919 out), then again by chunk of time to find runs (16 MB).
Fix: Deal them once by vehicle and chunk, and drop repeats in the sort that runs need anyway. A scan of ids and times finds crowded chunks, which are still reduced first.
Effect: at 1 GB of input CPU 400 -> 378 s, shuffle 0.64 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.33 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 134 -> 72 MB; at 6 GB of input CPU 808 -> 749 s, shuffle 4.07 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.98 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 304 -> 168 MB; with hot keys, at 1 GB of input CPU 447 -> 454 s, shuffle 0.93 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.33 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 134 -> 117 MB.

@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tardigrid.operators.crowds import is_crowded
 from tardigrid.operators.filters import active, attributable
+from tardigrid.operators.ordered import deal_by_chunk, time_chunk
 
 
 def latest_by_key(
@@ -28,20 +30,42 @@ def latest_reports(reports: DataFrame, keys: Sequence[str], columns: Sequence[st
     return latest_by_key(reports, keys, ["lastupdate", "report_id"], columns)
 
 
-def service_track(reports: DataFrame, *columns: str) -> DataFrame:
+def service_track(reports: DataFrame, *columns: str, by_chunk: bool = False) -> DataFrame:
     """What each vehicle did in service: one active report per time, with the given columns.
 
     The last report to arrive replaces repeats and earlier versions. Rows with equal ``report_id``
     are copies, so the columns can be picked one by one. Unlike a struct, that lets Spark aggregate
     by hashing instead of sorting.
+
+    ``by_chunk`` adds each time's ``chunk``, and deals and sorts the rows by vehicle and chunk. That
+    takes a scan of ids and times up front, and spares finding runs its own shuffle and sort.
     """
     known = attributable(active(reports))
+    picks = [F.max_by(column, "report_id").alias(column) for column in columns]
+    if by_chunk:
+        return _track_by_chunk(known, columns, picks)
     if not columns:
         return known.select("id", "lastupdate").distinct()
-    picks = [F.max_by(column, "report_id").alias(column) for column in columns]
     return known.groupBy("id", "lastupdate").agg(*picks)
 
 
+def _track_by_chunk(known: DataFrame, columns: Sequence[str], picks: Sequence[Column]) -> DataFrame:
+    """Repeats are dropped where their chunk arrives. A crowded chunk is thinned out before, too."""
+    crowded = is_crowded(known, "id", time_chunk())
+    ordinary = known.where(~crowded).select("id", "lastupdate", "report_id", *columns)
+    last_id = F.max("report_id").alias("report_id")
+    thinned = known.where(crowded).groupBy("id", "lastupdate").agg(last_id, *picks)
+    inside = Window.partitionBy("id", "chunk").orderBy("lastupdate", "report_id")
+    # As with max_by, a row whose report_id is null gives no values.
+    values = [F.when(F.isnotnull("report_id"), F.col(column)).alias(column) for column in columns]
+    return (
+        deal_by_chunk(ordinary.unionByName(thinned))
+        .withColumn("_next_time", F.lead("lastupdate").over(inside))
+        .where(~F.col("_next_time").eqNullSafe(F.col("lastupdate")))
+        .select("id", "lastupdate", *values, "chunk")
+    )
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
 ) -> DataFrame:

@@ -27,6 +27,16 @@ def time_chunk(time: str = "lastupdate") -> Column:
     return period_number(F.col(time), CHUNK_MS)
 
 
+def deal_by_chunk(reports: DataFrame) -> DataFrame:
+    """Add each report's ``chunk`` of time, and shuffle by vehicle and chunk.
+
+    Neighbouring reports compress well. The number of tasks is given, as Spark would otherwise merge
+    them by compressed size and leave each more rows to sort.
+    """
+    dealt = reports.repartition(shuffle_partitions(reports.sparkSession), "id", time_chunk())
+    return dealt.withColumn("chunk", time_chunk())
+
+
 def with_equal_ranges(
     rows: DataFrame, value: Column, name: str, count: int | None = None
 ) -> DataFrame:

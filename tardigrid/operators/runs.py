@@ -36,6 +36,8 @@ def run_pieces(
     changes or the vehicle is silent for more than ``max_gap_ms``. A piece has its own
     ``from_time``, ``end_time``, ``report_count`` and ``measures``, the ``opening`` columns of its
     first report, and the ``next_time`` at which the vehicle reported.
+
+    A track that is already dealt by vehicle and ``chunk`` of time brings that column along.
     """
     reports = Window.partitionBy("id", "chunk").orderBy("lastupdate")
     previous = F.struct(
@@ -43,9 +45,9 @@ def run_pieces(
         *(F.lag(column).over(reports).alias(column) for column in same),
     )
     opens_piece = _opens_run(F.col("before"), same, "lastupdate", max_gap_ms)
+    chunked = track if "chunk" in track.columns else track.withColumn("chunk", time_chunk())
     pieces = (
-        track.withColumn("chunk", time_chunk())
-        .withColumn("before", previous)
+        chunked.withColumn("before", previous)
         .withColumn("from_time", F.max(F.when(opens_piece, F.col("lastupdate"))).over(reports))
         .groupBy("id", "chunk", "from_time", *same)
         .agg(

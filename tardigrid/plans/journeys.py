@@ -138,7 +138,7 @@ def stop_headways(reports: DataFrame) -> DataFrame:
 
 def vehicle_trips(reports: DataFrame) -> DataFrame:
     """Each run of a vehicle on one line toward one destination, with the delay at both ends."""
-    track = having(service_track(reports, *_SERVICE, "delay", "laststopid"), *_SERVICE)
+    track = service_track(reports, *_SERVICE, "delay", "laststopid", by_chunk=True)
     measures = [
         F.max_by("delay", "lastupdate").alias("end_delay"),
         F.collect_set("laststopid").alias("stops"),
@@ -146,7 +146,7 @@ def vehicle_trips(reports: DataFrame) -> DataFrame:
     # A piece becomes one row per stop; its reports are counted on the first of them.
     reports_once = F.when(F.zeroifnull("position") == 0, F.col("report_count"))
     return (
-        run_pieces(track, _SERVICE, RECENT_MS, ["delay"], measures)
+        run_pieces(having(track, *_SERVICE), _SERVICE, RECENT_MS, ["delay"], measures)
         .select("*", F.posexplode_outer("stops").alias("position", "stop"))
         .groupBy("id", "start_time")
         .agg(

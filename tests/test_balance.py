@@ -73,6 +73,11 @@ def test_only_the_uncut_history_gathers_the_bytes_of_a_key_in_one_task(observed,
     assert any(max(sizes) > sum(sizes) / 3 for sizes in large) == (name == "report_history")
 
 
+@pytest.mark.parametrize("name", ["vehicle_trips"])
+def test_a_report_crosses_about_one_shuffle(observed, name):
+    assert sum(observed[name].rows_received) < 1.2 * (3 * THIRD + CROWD)
+
+
 @pytest.mark.parametrize("name", ["stream_capture_ingest"])
 def test_loading_captures_neither_shuffles_nor_caches_the_lines(observed, name):
     assert sum(observed[name].rows_received) < THIRD / 10

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tardigrid.functions.geo import EARTH_RADIUS_M
+from tardigrid.operators.crowds import is_crowded
 from tardigrid.operators.graph import connected_components, nearest_goal
 from tardigrid.operators.intervals import top_at_steps
+from tardigrid.operators.latest import service_track
 from tardigrid.operators.lookup import Lookup
 from tardigrid.operators.ordered import (
     CHUNK_MS,
@@ -213,3 +215,35 @@ def test_nearest_goals_agree_with_dijkstra(spark, dice):
         spark.createDataFrame([(goal,) for goal in goals], "node int"),
     )
     assert_rows(found.select("node", "cost", "goal"), list(best.values()))
+
+
+@pytest.mark.parametrize("hot", ["7", None])
+def test_a_hot_key_is_crowded_and_most_others_are_not(spark, hot):
+    keys = [(str(number),) for number in range(2_000)] + [(hot,)] * 500
+    table = spark.createDataFrame(keys, "key string")
+    crowded = is_crowded(table, "key")
+    ordinary = rows(table.where(~crowded))
+    assert (hot,) not in ordinary and len(ordinary) > 1_800
+    assert_rows(ordinary + rows(table.where(crowded)), keys)
+
+
+@pytest.mark.parametrize(("scattered", "stuck"), [(0, 0), (3_000, 0), (3_000, 1_000)])
+def test_a_track_dealt_by_chunk_has_the_same_rows(spark, dice, scattered, stuck):
+    vehicles = [None, "", *map(str, range(200))]
+    times = [None, 0, 1, CHUNK_MS - 1, CHUNK_MS, 5 * CHUNK_MS]
+    instants = [(dice.choice(vehicles), dice.choice(times)) for _ in range(scattered)]
+    deliveries = [
+        (
+            dice.choice([number] * 9 + [None]),
+            *instant,
+            dice.choice(["false"] * 8 + ["true", None]),
+            dice.choice([None, 0.0, 1.5, 4.0]),
+        )
+        for number, instant in enumerate(instants + [("1", 1)] * stuck)
+    ]
+    reports = spark.createDataFrame(
+        deliveries + deliveries[::7],
+        "report_id bigint, id string, lastupdate bigint, isinactive string, delay double",
+    )
+    dealt = service_track(reports, "delay", by_chunk=True)
+    assert_rows(dealt.drop("chunk"), service_track(reports, "delay"))
