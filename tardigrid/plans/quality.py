Conflicting reports: drop undisputed instants after one shuffle

Symptom: conflicting_reports wrote and read 54 MB of shuffle for 0.07 GB of reports.
Evidence: Over 800,000 rows crossed each of three shuffles (21, 18 and 15 MB), and only the last step cut them to 3,294 conflicts.
Fix: Deal the reports once by vehicle and chunk of time, and count only the instants whose versions differ. Crowded chunks, found by a scan of ids and times, go straight to the counting as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 262 -> 271 s, shuffle 0.61 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.31 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 201 -> 72 MB; at 6 GB of input CPU 750 -> 525 s, shuffle 3.70 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.85 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 738 -> 118 MB; with hot keys, at 1 GB of input CPU 259 -> 267 s, shuffle 0.61 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.31 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 201 -> 72 MB.

@@ -1,14 +1,20 @@
 """Checks on the data itself: drift of the format, broken values, contradictions and lateness."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tardigrid.functions.clock import RECENT_MS, lag_ms
 from tardigrid.functions.geo import is_bearing, is_position
 from tardigrid.functions.json_text import json_type, member_columns
 from tardigrid.functions.values import finite, flag
+from tardigrid.operators.crowds import is_crowded
 from tardigrid.operators.filters import active, attributable
-from tardigrid.operators.ordered import with_equal_ranges, with_max_before
+from tardigrid.operators.ordered import (
+    deal_by_chunk,
+    time_chunk,
+    with_equal_ranges,
+    with_max_before,
+)
 from tardigrid.operators.quantiles import MEDIAN, count_values, quantile
 from tardigrid.schema import ATTRIBUTES, WGS84
 from tardigrid.scratch import materialize, output_path
@@ -17,6 +23,9 @@ from tardigrid.sinks.tables import insert_missing
 from tardigrid.sources.tables import archive, feed_lines
 from tardigrid.sources.wire import feed_reports
 
+_INSTANT = ["id", "lastupdate"]
+_VERSION = ["bearing", "delay", "laststopid"]
+
 
 def field_audit(lines: DataFrame) -> DataFrame:
     """How many readable lines have each key under ``attributes`` in each JSON type.
@@ -75,14 +84,30 @@ def violations(reports: DataFrame) -> DataFrame:
     return found.where(F.col("rule").isNotNull()).distinct()
 
 
+def _possible_conflicts(known: DataFrame) -> DataFrame:
+    """The reports, less those of instants that one shuffle shows to have a single version.
+
+    A crowded chunk of time would swamp its task, so all its reports pass without that shuffle.
+    """
+    crowded = is_crowded(known, "id", time_chunk())
+    instant, version = Window.partitionBy(*_INSTANT, "chunk"), F.struct(*_VERSION)
+    disputed = (
+        deal_by_chunk(known.where(~crowded))
+        .withColumn("_disputed", F.min(version).over(instant) != F.max(version).over(instant))
+        .where("_disputed")
+        .drop("_disputed", "chunk")
+    )
+    return disputed.unionByName(known.where(crowded))
+
+
 def conflicting_reports(reports: DataFrame) -> DataFrame:
     """The instants for which a vehicle in service gave more than one bearing, delay or stop."""
-    instant = ["id", "lastupdate"]
+    known = attributable(active(reports)).select(*_INSTANT, *_VERSION, "report_id")
     return (
-        attributable(active(reports))
-        .groupBy(*instant, "bearing", "delay", "laststopid")
+        _possible_conflicts(known)
+        .groupBy(*_INSTANT, *_VERSION)
         .agg(F.count_distinct("report_id").alias("deliveries"))
-        .groupBy(*instant)
+        .groupBy(*_INSTANT)
         .agg(
             F.count("*").alias("version_count"),
             F.sum("deliveries").alias("delivery_count"),

@@ -73,7 +73,7 @@ def test_only_the_uncut_history_gathers_the_bytes_of_a_key_in_one_task(observed,
     assert any(max(sizes) > sum(sizes) / 3 for sizes in large) == (name == "report_history")
 
 
-@pytest.mark.parametrize("name", ["vehicle_trips"])
+@pytest.mark.parametrize("name", ["vehicle_trips", "conflicting_reports"])
 def test_a_report_crosses_about_one_shuffle(observed, name):
     assert sum(observed[name].rows_received) < 1.2 * (3 * THIRD + CROWD)
 

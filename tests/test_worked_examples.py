@@ -8,7 +8,7 @@ from tardigrid import catalog
 from tardigrid.plans.retention import RetentionRule, StoredArchive
 from tardigrid.sources.tables import raw_archive
 from tests.comparison import assert_rows
-from tests.samples import MIDNIGHT, archive_rows, feed_rows, report, write_tables
+from tests.samples import MIDNIGHT, NAN, archive_rows, feed_rows, report, write_tables
 
 DAY = 86_400_000
 
@@ -66,6 +66,31 @@ def test_a_trip_ends_with_its_destination_or_with_silence(run):
     )
 
 
+@pytest.mark.parametrize("stuck", [0, 2_000])
+def test_conflicts_are_the_same_in_an_ordinary_and_in_a_crowded_chunk(spark, tmp_path, stuck):
+    blank = {"bearing": None, "delay": None, "laststopid": None}
+    versions = [
+        [{}] * (2 + stuck) + [{"delay": 2.0}],
+        [{}, {}, {"delay": -0.0}, {"delay": 5.0, "isinactive": "true"}, {"lineid": 2}],
+        [{"delay": None}, {"delay": NAN}],
+        [{"delay": None}, {"delay": 3.0}],
+        [blank, blank, blank | {"bearing": 0.0}, blank | {"laststopid": 0}],
+        [{"id": None}, {"id": None, "delay": 1.0}],
+        [{"lastupdate": None}, {"lastupdate": "soon", "delay": 1.0}],
+    ]
+    reports = [report(at=at, **changes) for at, sent in enumerate(versions) for changes in sent]
+    stored = archive_rows(reports + [report(f"quiet{unit}") for unit in range(3_000)])
+    data = write_tables(tmp_path, reports=stored + stored[::2])
+    assert_rows(
+        catalog.jobs()["conflicting_reports"](spark, data),
+        [
+            ("1", MIDNIGHT, 2, 3 + stuck, 0.0, 2.0),
+            ("1", MIDNIGHT + 3, 2, 2, 3.0, 3.0),
+            ("1", MIDNIGHT + 4, 3, 4, None, None),
+        ],
+    )
+
+
 def test_headways_stay_within_a_day_and_take_the_lower_middle(run):
     arrivals = {"a": -1, "b": 0, "c": 0, "d": 10, "e": 40, "f": 2_000_040}
     reports = [each for vehicle, at in arrivals.items() for each in arriving(vehicle, at)]
