Exact dedup: broadcast no more hashes than pay for their memory

Symptom: On a corpus of mostly short copies, the exact_dedup query's list of repeated hashes raised a task's peak memory.
Evidence: The list filled up while few texts were unique, so each task held it beside nearly the whole sort.
Fix: Cut the list, shortest texts first, until it is no larger than the texts that an average task is spared.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 479 -> 418 s, shuffle 0.69 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.30 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 102 -> 36 MB; at 6 GB of input CPU 1950 -> 1851 s, shuffle 6.90 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 12.72 -> 13.01 GB, longest task 23 -> 30 s, peak JVM execution memory of a task 203 -> 102 MB; with hot keys, at 0.6 GB of input CPU 324 -> 319 s, shuffle 0.24 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.43 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 69 -> 38 MB.

@@ -6,9 +6,10 @@ partition first, so a text that makes up a third of the corpus arrives once per
 go back to the rows by hashes and ids only, unless different texts turn out to share a hash.
 """
 
+import itertools
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tardigrid.llm.corpus import SPACES, doc_id, documents, text_hash, texts, whole_text
@@ -21,6 +22,12 @@ OfText = Callable[[Column], Column]
 # About what a row weighs in a shuffle beside its text.
 _ROW_BYTES = 100
 
+# About the most that a digest takes in a broadcast table, which grows by doubling.
+_DIGEST_BYTES = 128
+
+# The ratio in size from one magnitude of text to the next.
+_STEP = 1.1
+
 DUPLICATES_IGNORING_SPACES_SQL = r"""
 SELECT doc_id,
        first_value(doc_id) OVER best_first AS keep_id,
@@ -60,7 +67,7 @@ def _content(normalise: OfText | None) -> Column:
 
 def _magnitude(content: Column) -> Column:
     """The size in steps of a tenth. There are fewer than 250 up to the longest possible text."""
-    return F.floor(F.log(1.1, F.octet_length(content) + 1))
+    return F.floor(F.log(_STEP, F.octet_length(content) + 1))
 
 
 def exact_duplicates(
@@ -87,13 +94,13 @@ def exact_duplicates(
         .select("_claim", "_content", content_hash(F.col("_content")).alias("_hash"), *carry)
         .withColumn("_magnitude", _magnitude(F.col("_content")))
     )
-    claims = materialize(rows.drop("_content"))
+    claims = materialize(rows.drop("_content").withColumn("_task", F.spark_partition_id()))
     repeated, least_magnitude = _repeated_hashes(claims, broadcast_rows)
     is_alone = F.isnull("_repeated") & (F.col("_magnitude") >= least_magnitude)
 
     def screened(some: DataFrame, wanted: Column) -> DataFrame:
         marked = some.join(F.broadcast(repeated), F.xxhash64("_hash") == F.col("_repeated"), "left")
-        return marked.where(wanted).drop("_repeated", "_magnitude")
+        return marked.where(wanted).drop("_repeated", "_magnitude", "_task")
 
     alone = screened(claims, is_alone).withColumns({"_keep": F.col("_claim"), "_size": F.lit(1)})
     compared = _compare(screened(rows, ~is_alone), materialize(screened(claims, ~is_alone)))
@@ -110,19 +117,27 @@ def exact_duplicates(
 def _repeated_hashes(claims: DataFrame, limit: int) -> tuple[DataFrame, int]:
     """Digests of all repeated hashes from some magnitude of text upward, and that magnitude.
 
-    It is the least that leaves at most ``limit`` digests, as long texts cost the most to move.
+    Long texts come first, as they cost the most to move. There are at most ``limit`` digests, and
+    they take no more memory than the texts that an average task then no longer has to sort.
     """
     repeated = materialize(
         claims.groupBy(F.xxhash64("_hash").alias("_repeated"))
         .agg(F.count("_hash").alias("_rows"), F.max("_magnitude").alias("_magnitude"))
         .where("_rows > 1")
     )
-    least, listed = 0, 0
-    for magnitude, count in sorted(repeated.groupBy("_magnitude").count().collect(), reverse=True):
-        listed += count
-        if listed > limit:
-            least = magnitude + 1
-            break
+    copies = repeated.groupBy("_magnitude").agg(F.sum("_rows"), F.count("*")).collect()
+    totals = claims.groupBy("_magnitude").agg(F.count("*"), F.max("_task")).dropna().collect()
+    tasks = 1 + max((task for _, _, task in totals), default=0)
+
+    def size(counts: list[Row], least: int) -> float:
+        return sum(rows * _STEP**magnitude for magnitude, rows, _ in counts if magnitude >= least)
+
+    def fits(least: int) -> bool:
+        listed = sum(digests for magnitude, _, digests in copies if magnitude >= least)
+        spared = (size(totals, least) - size(copies, least)) / tasks
+        return listed <= min(limit, spared / _DIGEST_BYTES)
+
+    least = next(filter(fits, itertools.count()))
     return repeated.where(F.col("_magnitude") >= least).select("_repeated"), least
 
 

@@ -65,11 +65,19 @@ def test_verdicts_are_the_same_however_many_hashes_are_broadcast(
 @pytest.mark.parametrize(("limit", "listed", "least"), [(6, 6, 0), (5, 3, 3), (2, 1, 6), (0, 0, 9)])
 def test_the_repeated_hashes_of_the_longest_texts_fill_the_broadcast(spark, limit, listed, least):
     twice = list(enumerate([2, 2, 2, 5, 5, 8])) * 2
-    claims = spark.createDataFrame([*twice, (6, 12)], "_hash int, _magnitude bigint")
+    claims = spark.createDataFrame([*twice, (6, 100)], "_hash int, _magnitude bigint")
+    claims = claims.withColumn("_task", F.lit(0))
     repeated, least_magnitude = exact_dedup._repeated_hashes(claims, limit)
     assert (repeated.count(), least_magnitude) == (listed, least)
 
 
+@pytest.mark.parametrize(("last_task", "listed"), [(0, 1), (999, 0)])
+def test_hashes_are_broadcast_only_if_that_saves_a_task_memory(spark, last_task, listed):
+    entries = [(1, 5, 0), (1, 5, 0), (2, 100, last_task)]
+    claims = spark.createDataFrame(entries, "_hash int, _magnitude bigint, _task int")
+    assert exact_dedup._repeated_hashes(claims, 100)[0].count() == listed
+
+
 def test_one_row_of_each_odd_text_stays_with_all_its_columns(spark):
     docs = corpus(spark, odd_rows())
     kept = drop_exact_duplicates(docs)
